@@ -1,0 +1,31 @@
+"""Upserts into a stored table that rewrite only the partitions they touch."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
+
+from gridtally.operators.joins import Lookup
+from gridtally.sources.versioned import VersionedTable
+
+
+def upsert(
+    table: VersionedTable,
+    changes: DataFrame,
+    keys: Sequence[str],
+    resolve: Callable[[DataFrame, DataFrame], DataFrame] = lambda stored, changes: changes,
+    carry_over: Callable[[DataFrame], DataFrame] = lambda stored: stored,
+) -> list[str]:
+    """Replace the stored rows of each key in ``changes``, and return the partitions that were touched.
+
+    ``changes`` has one row per key, and a row's partition must follow from its key. ``resolve`` gets
+    the stored rows of those keys and the changes, and gives the rows to keep for them. ``carry_over``
+    gets the other rows of the touched partitions. The table changes in one step, so after a stop the
+    same upsert can simply run again.
+    """
+    changed = Lookup(changes, keys)
+    if changed.row_count == 0:
+        return []
+    touched = table.partitions_of(changed.table)
+    contested, unaffected = changed.split(table.read(touched))
+    table.replace(carry_over(unaffected).unionByName(resolve(contested, changed.table)), touched)
+    return touched
