@@ -69,10 +69,10 @@ def _report(show: int, **settings) -> None:
 
 def _list() -> None:
     """List the jobs that the run command knows."""
+    lines = []
     for subject, jobs in JOBS_BY_SUBJECT.items():
-        print(subject)
-        for job in jobs:
-            print(f"  {job.__name__:<30}{_summary(job)}")
+        lines += [subject, *(f"  {job.__name__:<30}{_summary(job)}" for job in jobs)]
+    print("\n".join(lines))
 
 
 def _run(job: Callable, data_dir: str, save_to: str | None, show: int, **parameters) -> None:

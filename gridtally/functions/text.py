@@ -7,8 +7,3 @@ from pyspark.sql import functions as F
 def empty_as_null(text: Column | str) -> Column:
     """Null for the empty string; other text, even a single space, is unchanged."""
     return F.nullif(text, F.lit(""))
-
-
-def percent_decoded(text: Column | str) -> Column:
-    """A part of a URI path with its ``%XX`` escapes resolved. A plus sign stays a plus sign."""
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

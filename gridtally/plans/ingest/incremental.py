@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gridtally.functions.file_names import scanned_name
 from gridtally.functions.periods import Moment, in_range
-from gridtally.functions.text import percent_decoded
 from gridtally.operators.ordering import with_positions
 from gridtally.plans.ingest.validate import accepted_readings, rejected_lines
 from gridtally.schema import READINGS
@@ -65,7 +65,7 @@ class ExportLoader:
         """Load the new hourly exports in ``downloads``. Files that are already loaded aren't opened."""
         files.require_folder(self.spark, downloads)
         listing = self.spark.read.format("binaryFile").load(downloads, pathGlobFilter=HOURLY_EXPORTS)
-        present = listing.select("path", percent_decoded("_metadata.file_name").alias("file_name"))
+        present = listing.select("path", scanned_name().alias("file_name"))
         known = self.ledger.read()
         pending = with_positions(present.join(known, "file_name", "left_anti"), ["file_name"])
         last_run, last_load = known.agg(F.zeroifnull(F.max("load_run")), F.zeroifnull(F.max("load_id"))).first()

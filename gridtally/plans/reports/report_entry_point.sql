@@ -1,7 +1,7 @@
 -- The twelve result folders with their headers and numbers of rows.
 WITH variants AS (
     SELECT unnest(['rdd-csv-n', 'df-parquet-1']) AS variant,
-           (SELECT count(*) FROM (SELECT DISTINCT country, year(datetime_utc) FROM readings)) AS country_years,
+           (SELECT count(DISTINCT (nullif(country, ''), year(datetime_utc))) FROM readings) AS country_years,
            (SELECT count(DISTINCT date_trunc('month', datetime_utc)) FROM readings WHERE country = 'Italy') AS months
 ), monthly_tables AS (
     SELECT *, unnest([

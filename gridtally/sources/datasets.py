@@ -1,6 +1,7 @@
 """Readings datasets as headerless CSV, Parquet or Avro. A dataset's path ends in its format."""
 
 from collections.abc import Sequence
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType
@@ -42,7 +43,7 @@ def list_datasets(spark: SparkSession, folder: str, file_format: str) -> list[st
 
 def format_of(*paths: str) -> str:
     """The one format that the suffixes of ``paths`` name. Fails on unknown or mixed suffixes."""
-    suffixes = {str(path).rstrip("/").rpartition(".")[2] for path in paths}
+    suffixes = {PurePosixPath(path).suffix.removeprefix(".") for path in paths}
     if len(suffixes) != 1 or not suffixes <= set(FORMATS):
         raise ValueError(f"Expected paths that all end in the same one of {FORMATS}, got {list(paths)}")
     return suffixes.pop()

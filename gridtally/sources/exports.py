@@ -12,6 +12,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridtally.functions.file_names import stored_name
 from gridtally.sources import files
 from gridtally.sources.tables import read_table
 from gridtally.sources.text import read_numbered_lines
@@ -72,13 +73,11 @@ def _write_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
     system, directory = _open_folder(folder)
     blocks = (block for batch in batches for block in zip(batch["file_name"].to_pylist(), batch["content"]))
     for name, file_blocks in itertools.groupby(blocks, key=lambda block: block[0]):
-        if "/" in name or name in ("", ".", ".."):
-            raise ValueError(f"Not a plain file name: {name!r}")
         draft = f"{directory}/.{uuid.uuid4().hex}"
         with system.open_output_stream(draft) as stream:
             for _, content in file_blocks:
                 stream.write(content.as_buffer())
-        system.move(draft, f"{directory}/{name}")
+        system.move(draft, f"{directory}/{stored_name(name)}")
         yield pa.record_batch({"file_name": [name]})
 
 

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridtally.functions.text import percent_decoded
+from gridtally.functions.file_names import scanned_name
 from gridtally.operators.joins import Lookup
 
 # Files up to this size are read in one piece; a year of hourly readings takes about 1 MB.
@@ -19,7 +19,7 @@ _SPLIT = ["file_path", "split_start"]
 
 
 def _file_columns() -> list[Column]:
-    return [F.col("_metadata.file_path"), percent_decoded("_metadata.file_name").alias("file_name")]
+    return [F.col("_metadata.file_path"), scanned_name().alias("file_name")]
 
 
 def read_numbered_lines(

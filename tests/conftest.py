@@ -1,9 +1,15 @@
+import itertools
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
+from gridtally.operators import joins
 from gridtally.session import get_session
+from gridtally.sources import files
+from tests import odd_tables
+from tests.building import data_folder
 
 
 @pytest.fixture(scope="session")
@@ -22,11 +28,22 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def many_partitions(spark):
-    """Keep small shuffles spread over all their partitions, as large ones are."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+def as_if_large(spark, monkeypatch):
+    """Treat small data like large: shuffles keep all their partitions and no table fits a broadcast."""
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    for key in settings:
+        spark.conf.unset(key)
+
+
+@pytest.fixture(params=["small", "large"])
+def any_size(request):
+    """Run a test both ways."""
+    if request.param == "large":
+        request.getfixturevalue("as_if_large")
 
 
 @pytest.fixture(scope="session")
@@ -43,3 +60,33 @@ def small_data(data_root) -> str:
 @pytest.fixture(scope="session")
 def medium_data(data_root) -> str:
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_data(tmp_path_factory) -> str:
+    return data_folder(tmp_path_factory.mktemp("odd"), **odd_tables.all_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory) -> str:
+    return data_folder(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def stop_before_commit(monkeypatch):
+    """A context in which the run stops just before the ``nth`` new version of a table becomes visible."""
+
+    @contextmanager
+    def stopping(table_name: str, nth: int = 1):
+        publish, commits = files.publish_text, itertools.count(1)
+
+        def publish_or_stop(spark, path, text):
+            if f"/{table_name}/versions/" in path and next(commits) == nth:
+                raise RuntimeError("simulated stop")
+            publish(spark, path, text)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="simulated stop"):
+            patch.setattr(files, "publish_text", publish_or_stop)
+            yield
+
+    return stopping

@@ -1,4 +1,4 @@
-"""Every job whose result SQL can state, compared with that SQL on the sample tables."""
+"""Every job whose result SQL can state, compared with that SQL."""
 
 import pytest
 
@@ -11,3 +11,27 @@ STATED_IN_SQL = [name for name, job in JOBS.items() if sql_path(job).exists()]
 @pytest.mark.parametrize("name", STATED_IN_SQL)
 def test_on_sample_tables(spark, small_data, name):
     assert_matches_sql(JOBS[name](spark, small_data), JOBS[name], small_data)
+
+
+@pytest.mark.parametrize("name", STATED_IN_SQL)
+def test_on_odd_rows_with_the_plans_for_large_data(spark, odd_data, as_if_large, name):
+    assert_matches_sql(JOBS[name](spark, odd_data), JOBS[name], odd_data)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "raw_to_reports",
+        "ingest_new_exports",
+        "report_entry_point",
+        "refresh_monthly_stats",
+        "merge_run_points",
+        "carbon_duration_curve",
+        "yearly_quartiles",
+        "coupled_zone_groups",
+        "stream_monthly_rankings",
+        "stream_high_carbon_spells",
+    ],
+)
+def test_jobs_of_several_steps_on_empty_tables(spark, empty_data, name):
+    assert_matches_sql(JOBS[name](spark, empty_data), JOBS[name], empty_data)
