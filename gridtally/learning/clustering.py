@@ -144,14 +144,14 @@ def zone_clusters(readings: DataFrame, folder: str, seed: int = 0) -> DataFrame:
 
 def daily_shapes(readings: DataFrame) -> DataFrame:
     """Each complete, non-constant zone-day with its 24 values as ``point``, scaled to mean 0 and deviation 1."""
-    mean, deviation = F.col("mean"), F.col("deviation")
+    values = [f"profile[{hour}]" for hour in range(HOURS_PER_DAY)]
+    squares = [f"({value} - mean) * ({value} - mean)" for value in values]
     return (
         daily_profiles(readings)
-        .where(F.size(F.array_compact("profile")) == HOURS_PER_DAY)
-        .where(F.array_max("profile") - F.array_min("profile") > TOLERANCE)
-        .withColumn("mean", sum_of("profile") / HOURS_PER_DAY)
-        .withColumn("deviation", F.sqrt(sum_of(F.transform("profile", lambda v: (v - mean) ** 2)) / HOURS_PER_DAY))
-        .select("zone_id", "day", F.transform("profile", lambda value: (value - mean) / deviation).alias("point"))
+        .withColumn("mean", F.expr(" + ".join(values)) / HOURS_PER_DAY)
+        .where(F.col("mean").isNotNull() & (F.array_max("profile") - F.array_min("profile") > TOLERANCE))
+        .withColumn("deviation", F.sqrt(F.expr(" + ".join(squares)) / HOURS_PER_DAY))
+        .select("zone_id", "day", F.array(*(F.expr(f"({value} - mean) / deviation") for value in values)).alias("point"))
     )
 
 

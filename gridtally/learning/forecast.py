@@ -7,8 +7,7 @@ shared by all zones, learns how much of a recent departure from that level is st
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +31,9 @@ _FEATURES = [*_LAGS, *_SPANS]
 # A value further than this many interquartile ranges beyond the quartiles is cut back as a spike.
 _FENCE = 3.0
 
+# A slight pull, in squared g/kWh, towards the forecast that yesterday's departure simply persists.
+_RIDGE = 100.0
+
 _LEVEL_KEY = ["zone_id", "hour_of_day"]
 
 
@@ -44,7 +46,7 @@ class DayAheadModel:
 
     @classmethod
     def fit(cls, hourly: DataFrame) -> "DayAheadModel":
-        """Learn from hourly ``carbon`` values. With too little to learn from, yesterday's departure persists."""
+        """Learn from hourly ``carbon`` values."""
         # A zone's hour of day has one value per calendar day, few enough for exact quartiles.
         quartiles = hourly.groupBy("zone_id", F.hour(TIME).alias("hour_of_day")).agg(
             F.percentile("carbon", [0.25, 0.5, 0.75]).alias("quartiles")
@@ -53,14 +55,7 @@ class DayAheadModel:
         fence = _FENCE * (upper - lower)
         ranges = [median.alias("usual"), (lower - fence).alias("least"), (upper + fence).alias("most")]
         levels = Lookup(quartiles.select(*_LEVEL_KEY, *ranges), _LEVEL_KEY)
-
-        featured = _with_features(hourly, levels).where(F.col("one_day_ago") != 0)
-        examples = checkpoint(featured.select("departure", *_FEATURES))
-        if examples.agg(F.zeroifnull(F.stddev_pop("departure"))).first()[0] == 0:
-            return cls(levels, {name: float(name == "one_day_ago") for name in _FEATURES})
-        vectors = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(examples)
-        regression = LinearRegression(labelCol="departure", solver="normal", fitIntercept=False, regParam=1e-3)
-        return cls(levels, dict(zip(_FEATURES, regression.fit(vectors).coefficients.toArray().round(8).tolist())))
+        return cls(levels, _least_squares(_with_features(hourly, levels).where(F.col("day_before").isNotNull())))
 
     def predict(self, hourly: DataFrame) -> DataFrame:
         """``actual``, ``day_before`` and ``forecast`` for the hours that also have a value a day earlier.
@@ -106,6 +101,15 @@ def _with_features(hourly: DataFrame, levels: Lookup) -> DataFrame:
     return with_lookback(departures, history_hours(), features)
 
 
+def _least_squares(examples: DataFrame) -> dict[str, float]:
+    """Regress ``departure`` on the features. One aggregation gives the normal equations, a 6 by 7 matrix."""
+    products = (f"zeroifnull(sum({row} * {column}))" for row in _FEATURES for column in [*_FEATURES, "departure"])
+    equations = np.reshape(examples.selectExpr(*products).first(), (len(_FEATURES), -1))
+    persistence = np.array([name == "one_day_ago" for name in _FEATURES])
+    weights = np.linalg.solve(equations[:, :-1] + _RIDGE * np.eye(len(_FEATURES)), equations[:, -1] + _RIDGE * persistence)
+    return dict(zip(_FEATURES, weights.round(8).tolist()))
+
+
 def backtest(readings: DataFrame, folder: str, test_from: Moment) -> DataFrame:
     """Fit on the hours before ``test_from`` and forecast the later ones. Saves the model and its errors."""
     hourly = checkpoint(hourly_carbon(readings))

@@ -3,7 +3,7 @@
 A backslash escapes a following comma, space or equals sign. Any other backslash is plain text.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,24 +13,35 @@ from gridtally.functions.periods import epoch_micros, from_epoch_micros
 from gridtally.functions.tags import TAG_PREFIX
 from gridtally.functions.text import empty_as_null
 
-_SPACE, _COMMA, _EQUALS = (rf"(?<!\\){separator}" for separator in " ,=")
+# A line holds no line break, so these can hide its escaped separators. What is left splits on plain text.
+_STAND_INS = {",": "\nc", " ": "\ns", "=": "\ne"}
 
-_TEXT = r"(?:[^, =\\]++|\\[, =]?+)++"
+_TEXT = r"[^, =]++"
 
 # Each lookahead refuses a key that comes up again later in the same part of the line.
-_TAG = rf",(?<tag>{_TEXT})={_TEXT}(?!(?:,{_TEXT}={_TEXT})*?,\k<tag>=)"
-_FIELD = rf"(?<field>{_TEXT})={PLAIN_DECIMAL}(?!(?:,{_TEXT}={_TEXT})*?,\k<field>=)"
+_TAG = rf",(?<tag>{_TEXT})={_TEXT}(?!(?:,[^, ]++)*?,\k<tag>=)"
+_FIELD = rf"(?<field>{_TEXT})={PLAIN_DECIMAL}(?!(?:,[^, ]++)*?,\k<field>=)"
 _VALID_LINE = rf"^(?!#){_TEXT}(?:{_TAG})*+ (?:{_FIELD}(?:,(?! )|(?= )))++ \d{{19}}\z"
 
 
-def _escaped(text: Column | str, specials: str = ", =") -> Column:
-    for special in specials:
-        text = F.replace(text, F.lit(special), F.lit("\\" + special))
+def _replaced(text: Column | str, replacements: Mapping[str, str]) -> Column:
+    for old, new in replacements.items():
+        text = F.replace(text, F.lit(old), F.lit(new))
     return text
 
 
-def _unescaped(text: Column | str) -> Column:
-    return F.regexp_replace(text, r"\\(?=[, =])", "")
+def _escaped(text: Column | str, separators: str = ", =") -> Column:
+    return _replaced(text, {separator: "\\" + separator for separator in separators})
+
+
+def _masked_line() -> Column:
+    line = F.col("line_text")
+    escapes = {"\\" + separator: stand_in for separator, stand_in in _STAND_INS.items()}
+    return F.when(line.contains("\\"), _replaced(line, escapes)).otherwise(line)
+
+
+def _unmasked(text: Column | str, escape: str = "") -> Column:
+    return _replaced(text, {stand_in: escape + separator for separator, stand_in in _STAND_INS.items()})
 
 
 def encode_points(points: DataFrame) -> DataFrame:
@@ -55,7 +66,7 @@ def encode_points(points: DataFrame) -> DataFrame:
 
 def is_valid_line() -> Column:
     """Whether ``line_text`` is a whole point with plain decimal fields and a time of 19 digits."""
-    return F.col("line_text").rlike(_VALID_LINE)
+    return _masked_line().rlike(_VALID_LINE)
 
 
 def is_blank_or_comment() -> Column:
@@ -69,12 +80,7 @@ def split_lines(lines: DataFrame) -> DataFrame:
     Adds ``series`` (measurement and tags, still escaped), ``nanoseconds`` as text, ``field_name`` and
     ``field_value``.
     """
-    carried = [name for name in lines.columns if name != "line_text"]
-    parts = F.col("parts")
-    three_parts = lines.withColumn("parts", F.split("line_text", _SPACE)).select(
-        *carried, parts[0].alias("series"), parts[1].alias("fields"), parts[2].alias("nanoseconds")
-    )
-    return _explode_fields(three_parts)
+    return _explode_fields(_three_parts(lines).withColumn("series", _unmasked("series", escape="\\")))
 
 
 def decode_points(lines: DataFrame, tags: Sequence[str]) -> DataFrame:
@@ -82,28 +88,29 @@ def decode_points(lines: DataFrame, tags: Sequence[str]) -> DataFrame:
 
     ``tags`` names the tag columns to fill; a tag that a line lacks is null, and others are ignored.
     """
-    carried = [name for name in lines.columns if name != "line_text"]
-    parts = F.col("parts")
-    points = (
-        lines.where(is_valid_line())
-        .withColumn("parts", F.split("line_text", _SPACE))
-        .select(
-            *carried,
-            from_epoch_micros(F.substring(parts[2], 1, 16).cast("long")).alias("point_time"),
-            _unescaped(F.regexp_extract(parts[0], f"^{_TEXT}", 0)).alias("measurement"),
-            *(_tag_value(parts[0], tag.removeprefix(TAG_PREFIX)).alias(tag) for tag in tags),
-            parts[1].alias("fields"),
-        )
-        .withColumns({tag: empty_as_null(tag) for tag in tags})
-    )
-    return _explode_fields(points)
+    identity = {
+        "point_time": from_epoch_micros(F.substring("nanoseconds", 1, 16).cast("long")),
+        "measurement": _unmasked(F.substring_index("series", ",", 1)),
+        **{tag: _tag_value(tag.removeprefix(TAG_PREFIX)) for tag in tags},
+    }
+    points = _three_parts(lines.where(is_valid_line())).withColumns(identity)
+    return _explode_fields(points.drop("series", "nanoseconds"))
+
+
+def _three_parts(lines: DataFrame) -> DataFrame:
+    parts = {name: F.col("parts")[index] for index, name in enumerate(["series", "fields", "nanoseconds"])}
+    return lines.withColumn("parts", F.split(_masked_line(), " ")).withColumns(parts).drop("line_text", "parts")
 
 
-def _tag_value(series: Column, key: str) -> Column:
-    return _unescaped(F.regexp_extract(series, rf",(?<!\\,)\Q{key}\E=({_TEXT})", 1))
+def _tag_value(key: str) -> Column:
+    opening = f",{key}="
+    value = F.substring_index(F.substring_index("series", opening, -1), ",", 1)
+    return F.when(F.col("series").contains(opening), _unmasked(value))
 
 
 def _explode_fields(points: DataFrame) -> DataFrame:
-    fields = F.explode(F.str_to_map("fields", F.lit(_COMMA), F.lit(_EQUALS))).alias("field_name", "field_value")
-    typed = {"field_name": _unescaped("field_name"), "field_value": F.col("field_value").cast("double")}
-    return points.select("*", fields).drop("fields").withColumns(typed)
+    field = {
+        "field_name": _unmasked(F.substring_index("field", "=", 1)),
+        "field_value": F.substring_index("field", "=", -1).cast("double"),
+    }
+    return points.withColumn("field", F.explode(F.split("fields", ","))).withColumns(field).drop("fields", "field")

@@ -15,6 +15,12 @@ from gridtally.workspace import checkpoint
 
 Order = Sequence[Column | str]
 
+# A group of up to this many rows may go through an ordinary window.
+WINDOW_ROWS = 250_000
+
+_GROUP_BUCKETS = 16_384
+_TOLERATED_IMBALANCE = 4
+
 
 def position_over(window: WindowSpec) -> Column:
     """A row's position from 0 in a window. For groups that the calendar or a fixed vocabulary bounds."""
@@ -24,12 +30,9 @@ def position_over(window: WindowSpec) -> Column:
 def with_positions(rows: DataFrame, order: Order) -> DataFrame:
     """Sort ``rows`` and add ``position``, which counts from 0 without gaps. The result stays in order."""
     ranged = _sorted_ranges(rows, order)
-    ranges = ranged.groupBy("range_id").agg(F.count("*").alias("size"), F.min("row_id").alias("first_id"))
-    summary = sorted(ranges.collect())
-    starts = accumulate((entry.size for entry in summary), initial=0)
-    shifts = {entry.range_id: start - entry.first_id for entry, start in zip(summary, starts)}
-    by_range = ", ".join(f"{shifts.get(index, 0)}L" for index in range(max(shifts, default=0) + 1))
-    position = F.col("row_id") + F.expr(f"array({by_range})[range_id]")
+    position = F.col("row_id")
+    if ranged.rdd.getNumPartitions() > 1:
+        position += _range_shift(ranged)
     return ranged.select(*rows.columns, position.alias("position"))
 
 
@@ -42,37 +45,71 @@ def with_scan_positions(rows: DataFrame, order: Order) -> DataFrame:
     return with_positions(numbered, [*order, "scan_id"]).drop("scan_id")
 
 
-def with_running_total(rows: DataFrame, group: Sequence[str], order: Order, weight: Column) -> DataFrame:
-    """Add ``weight_before``, the weight of the group's earlier rows in ``order``, and ``group_weight``."""
-    ranged = _sorted_ranges(rows, [*group, *order])
-    whole_group = Window.partitionBy(*group)
-    if ranged.rdd.getNumPartitions() <= 1:
-        before, total = F.sum(weight).over(whole_group.orderBy("row_id")) - weight, F.sum(weight).over(whole_group)
-        return ranged.select(*rows.columns, before.alias("weight_before"), total.alias("group_weight"))
+def with_group_positions(
+    rows: DataFrame, group: Sequence[str], order: Order, weight: str | None = None, next_of: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``position``: the number of earlier rows in the row's group, or the sum of their ``weight``.
 
-    # A slice is the part of one group in one range. As a struct, it joins null to null.
-    slice_key = F.struct("range_id", *group).alias("slice")
-    size = F.col("slice_weight")
-    slices = (
-        ranged.groupBy("range_id", *group)
-        .agg(F.sum(weight).alias("slice_weight"))
-        .select(
-            slice_key,
-            (F.sum(size).over(whole_group.orderBy("range_id")) - size).alias("earlier_slices"),
-            F.sum(size).over(whole_group).alias("group_weight"),
-        )
-    )
-    within_slice = F.sum(weight).over(Window.partitionBy("slice").orderBy("row_id")) - weight
-    before = (F.col("earlier_slices") + within_slice).alias("weight_before")
-    return ranged.select("*", slice_key).join(slices, "slice").select(*rows.columns, before, "group_weight")
+    For each column in ``next_of``, ``next_NAME`` is its value in the group's next row. The groups are
+    measured first, and only if one is too large for a window do they take the longer way through ranges.
+    """
+    rows = checkpoint(rows)
+    size = F.lit(1) if weight is None else F.col(weight)
+    if _has_oversized_group(rows, group):
+        return _positions_across_ranges(rows, group, order, size, next_of)
+    in_order = Window.partitionBy(*group).orderBy(*order)
+    following = {f"next_{name}": F.lead(name).over(in_order) for name in next_of}
+    return rows.withColumns({"position": _sum_before(size, in_order), **following})
+
+
+def _sum_before(size: Column | str, window: WindowSpec) -> Column:
+    return F.zeroifnull(F.sum(size).over(window.rowsBetween(Window.unboundedPreceding, -1)))
 
 
-def with_group_positions(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
-    """Add ``position``, which counts from 0 within each group."""
-    counted = with_running_total(rows, group, order, F.lit(1))
-    return counted.withColumnRenamed("weight_before", "position").drop("group_weight")
+def _has_oversized_group(rows: DataFrame, group: Sequence[str]) -> bool:
+    """Whether a group could overload a task. Groups are counted in hash buckets, which shuffles next to nothing."""
+    if rows.rdd.getNumPartitions() <= 1:
+        return False
+    buckets = rows.groupBy(F.pmod(F.xxhash64(*group), _GROUP_BUCKETS)).count()
+    largest, total = buckets.agg(F.zeroifnull(F.max("count")), F.zeroifnull(F.sum("count"))).first()
+    return largest > max(WINDOW_ROWS, _TOLERATED_IMBALANCE * total / _GROUP_BUCKETS)
 
 
 def _sorted_ranges(rows: DataFrame, order: Order) -> DataFrame:
     ids = {"range_id": F.spark_partition_id(), "row_id": F.monotonically_increasing_id()}
     return checkpoint(rows.orderBy(*order).withColumns(ids))
+
+
+def _range_shift(ranged: DataFrame) -> Column:
+    """What turns a ``row_id`` into a position: one number for each range."""
+    ranges = ranged.groupBy("range_id").agg(F.count("*").alias("size"), F.min("row_id").alias("first_id"))
+    summary = sorted(ranges.collect())
+    starts = accumulate((entry.size for entry in summary), initial=0)
+    shifts = {entry.range_id: start - entry.first_id for entry, start in zip(summary, starts)}
+    by_range = ", ".join(f"{shifts.get(index, 0)}L" for index in range(max(shifts, default=0) + 1))
+    return F.expr(f"array({by_range})[range_id]")
+
+
+def _positions_across_ranges(
+    rows: DataFrame, group: Sequence[str], order: Order, size: Column, next_of: Sequence[str]
+) -> DataFrame:
+    """Run the window over slices, the parts of one group in one range, and carry over what lies beyond them."""
+    ranged = _sorted_ranges(rows, [*group, *order])
+    # As a struct, the key joins null to null.
+    slice_key = F.struct("range_id", *group).alias("slice")
+    carried = F.struct("row_id", *next_of)
+    along_group = Window.partitionBy(*group).orderBy("range_id")
+    slices = (
+        ranged.groupBy("range_id", *group)
+        .agg(F.sum(size).alias("slice_size"), F.min(carried).alias("first_row"))
+        .select(
+            slice_key,
+            _sum_before("slice_size", along_group).alias("slice_start"),
+            F.lead("first_row").over(along_group).alias("row_after_slice"),
+        )
+    )
+    along_slice = Window.partitionBy("slice").orderBy("row_id")
+    position = (F.col("slice_start") + _sum_before(size, along_slice)).alias("position")
+    next_row = F.coalesce(F.lead(carried).over(along_slice), "row_after_slice")
+    following = [next_row[name].alias(f"next_{name}") for name in next_of]
+    return ranged.select("*", slice_key).join(slices, "slice").select(*rows.columns, position, *following)

@@ -1,11 +1,17 @@
 """Exact and approximate quantiles of groups of any size."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridtally.operators.ordering import with_running_total
+from gridtally.operators.joins import Lookup
+from gridtally.operators.ordering import with_group_positions
+
+# Histogram bins per factor of e. They are about 1.5 percent wide, and all doubles fit in 91,000 of them.
+_BINS_PER_LOG_UNIT = 64
 
 
 def exact_quantiles(
@@ -13,22 +19,34 @@ def exact_quantiles(
 ) -> DataFrame:
     """``value_count`` and one linearly interpolated quantile per named fraction, for each group.
 
-    Spark's ``percentile`` keeps a group's distinct values in one task's memory. Here equal values are
-    counted first and the counts are summed along a range sort, which finds the values at any rank.
+    Spark's ``percentile`` keeps a group's distinct values in one task's memory. Here a first pass builds
+    a histogram, which tells in which bins the wanted ranks lie, and a second orders only those bins.
     """
-    counts = rows.where(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count("*").alias("copies"))
-    ranked = with_running_total(counts, group, [value], F.col("copies"))
+    number = F.col(value)
+    bin_index = F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BINS_PER_LOG_UNIT)
+    binned = rows.where(number.isNotNull()).select(*group, value, bin_index.alias("bin"))
+    ranks = {name: (F.col("value_count") - 1) * float(fraction) for name, fraction in fractions.items()}
+
+    bins = Lookup(_bins_around(binned, group, ranks.values()), [*group, "bin"])
+    counts = bins.attach(binned).groupBy(*bins.table.columns, value).agg(F.count("*").alias("copies"))
+    ranked = with_group_positions(counts, bins.keys, [value], weight="copies")
 
     def value_at(rank: Column) -> Column:
-        return F.max(F.when(F.col("weight_before") <= rank, F.col(value)))
+        return F.max(F.when(F.col("bin_start") + F.col("position") <= rank, number))
 
-    def quantile(fraction: float) -> Column:
-        rank = (F.col("group_weight") - 1) * float(fraction)
+    def quantile(rank: Column) -> Column:
         below, above = value_at(F.floor(rank)), value_at(F.ceil(rank))
-        return below + (above - below) * F.max(rank - F.floor(rank))
+        return below + (above - below) * (rank - F.floor(rank))
+
+    return ranked.groupBy(*group, "value_count").agg(*(quantile(rank).alias(name) for name, rank in ranks.items()))
+
 
-    quantiles = [quantile(fraction).alias(name) for name, fraction in fractions.items()]
-    return ranked.groupBy(*group).agg(F.max("group_weight").alias("value_count"), *quantiles)
+def _bins_around(binned: DataFrame, group: Sequence[str], ranks: Iterable[Column]) -> DataFrame:
+    """The bins that hold a neighbour of any of ``ranks``, with the rank at which each starts."""
+    size, start, whole_group = F.col("count"), F.col("bin_start"), Window.partitionBy(*group)
+    totals = {"bin_start": F.sum(size).over(whole_group.orderBy("bin")) - size, "value_count": F.sum(size).over(whole_group)}
+    wanted = reduce(or_, ((rank > start - 1) & (rank < start + size) for rank in ranks))
+    return binned.groupBy(*group, "bin").count().withColumns(totals).where(wanted).drop("count")
 
 
 def approximate_quantiles(

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridtally.functions.numbers import sum_of, tie_rounded
+from gridtally.functions.numbers import TOLERANCE, sum_of, tie_rounded
 from gridtally.functions.periods import hours, midnight
 from gridtally.operators.series import HOURS_PER_DAY, daily_profiles, hourly_carbon, trailing_sum, with_lookback
 from gridtally.sources.tables import read_table
@@ -25,15 +25,20 @@ def trailing_means(readings: DataFrame, spans: Sequence[int] = SMOOTHING_HOURS)
 
 def cleanest_windows(readings: DataFrame, length: int = DEMAND_HOURS) -> DataFrame:
     """Per zone and day, the earliest run of ``length`` reported hours with the lowest mean carbon intensity."""
-    profile, starts = F.col("profile"), F.sequence(F.lit(0), F.lit(HOURS_PER_DAY - length))
-    means = F.transform(starts, lambda start: sum(profile[start + offset] for offset in range(length)) / length)
-    lowest = tie_rounded(F.array_min("means"))
-    known = F.array_compact(profile)
+    values = [f"profile[{hour}]" for hour in range(HOURS_PER_DAY)]
+    means = [f"({' + '.join(values[start : start + length])}) / {length}" for start in range(len(values) - length + 1)]
+    lowest, known = F.col("lowest"), F.array_compact("profile")
+
+    def ties_for_lowest(mean: Column) -> Column:
+        # Rounding is slow, so it is left to the few means that are close enough to tie.
+        return (mean - lowest < 2 * TOLERANCE) & (tie_rounded(mean) == tie_rounded(lowest))
+
     return (
         daily_profiles(readings)
-        .withColumn("means", means)
-        .withColumn("start", F.array_position(F.transform("means", tie_rounded), lowest).cast("int") - 1)
-        .where(F.col("start").isNotNull())
+        .withColumn("means", F.array(*map(F.expr, means)))
+        .withColumn("lowest", F.array_min("means"))
+        .where(lowest.isNotNull())
+        .withColumn("start", F.array_position(F.transform("means", ties_for_lowest), True).cast("int") - 1)
         .select(
             "zone_id",
             "day",

@@ -15,7 +15,8 @@ from gridtally.sources.tables import read_table
 EXPORT_YEARS = (2021, 2022, 2023, 2024)
 
 # One bit per type, narrowest first. A column has the first type that all its values fit.
-_TYPE_BITS = {"integer": 1, "double": 2, "timestamp": 4, "boolean": 8}
+_INTEGER, _DOUBLE, _TIMESTAMP, _BOOLEAN = 1, 2, 4, 8
+_TYPE_BITS = {"integer": _INTEGER, "double": _DOUBLE, "timestamp": _TIMESTAMP, "boolean": _BOOLEAN}
 
 
 def export_status(lines: DataFrame, years: Sequence[int] = EXPORT_YEARS) -> DataFrame:
@@ -53,12 +54,17 @@ def column_types(lines: DataFrame) -> DataFrame:
     values = lines.where(is_valid(line, [])).select(
         "file_name", F.posexplode(split_fields(line)).alias("index", "value")
     )
+    is_number = value.rlike(rf"^{PLAIN_DECIMAL}\z")
+    # The first character and the length rule out most types before any pattern is tried.
     types_of_value = (
         F.when(value == "", None)
-        .when(value.rlike(r"^-?\d++\z"), _TYPE_BITS["integer"] | _TYPE_BITS["double"])
-        .when(value.rlike(rf"^{PLAIN_DECIMAL}\z"), _TYPE_BITS["double"])
-        .when(is_real_time(value), _TYPE_BITS["timestamp"])
-        .when(value.rlike(rf"^{FLAG_TEXT}\z"), _TYPE_BITS["boolean"])
+        .when(
+            F.ascii(value) <= ord("9"),
+            F.when(is_number, F.when(value.contains("."), _DOUBLE).otherwise(_INTEGER | _DOUBLE))
+            .when(is_real_time(value), _TIMESTAMP)
+            .otherwise(0),
+        )
+        .when((F.octet_length(value) <= len("false")) & value.rlike(rf"^{FLAG_TEXT}\z"), _BOOLEAN)
         .otherwise(0)
     )
     fields = values.groupBy("file_name", (F.col("index") + 1).alias("field_no")).agg(

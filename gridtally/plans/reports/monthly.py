@@ -19,7 +19,7 @@ from gridtally.operators.ordering import position_over
 from gridtally.plans.reports.yearly import READINGS_VIEW
 from gridtally.schema import TIME
 from gridtally.session import run_together
-from gridtally.sources.results import save_csv
+from gridtally.sources.results import in_one_file, save_csv
 from gridtally.sources.tables import read_table
 from gridtally.workspace import checkpoint, output_folder
 
@@ -120,12 +120,13 @@ def monthly_tables_in_sql(
 
 
 def save_monthly(tables: Mapping[str, DataFrame], folder: str, single_file: bool = False) -> None:
-    """Save each table as ordered CSV with a header, in a subfolder of its name."""
-    writes = [
-        partial(save_csv, table, f"{folder}/{name}", TABLE_ORDERS[name].columns(), MONTHLY_HEADERS, single_file)
-        for name, table in tables.items()
-    ]
-    run_together(next(iter(tables.values())).sparkSession, writes)
+    """Save each of the ordered tables as CSV with a header, in a subfolder of its name."""
+
+    def save(name: str, table: DataFrame) -> None:
+        rows = in_one_file(table, TABLE_ORDERS[name].columns()) if single_file else table
+        save_csv(rows, f"{folder}/{name}", MONTHLY_HEADERS)
+
+    run_together(next(iter(tables.values())).sparkSession, [partial(save, *item) for item in tables.items()])
 
 
 def stack_in_order(tables: Mapping[str, DataFrame], name_column: str) -> DataFrame:
@@ -167,8 +168,8 @@ def monthly_rankings(
 ) -> DataFrame:
     """Save all of a country's months ranked by each metric; return them with the head and tail marked."""
     means = checkpoint(monthly_means(of_country(read_table(spark, data_dir, "readings"), country)))
-    tables = dict.fromkeys(RANKING_TABLES, means)
+    tables = {name: means.orderBy(*order.columns()) for name, order in RANKING_TABLES.items()}
     save_monthly(tables, f"{output_folder(spark, output)}/{MONTHLY_NAME}")
     position, length = F.col("position"), F.count("*").over(Window.partitionBy("ranking"))
     marks = {"in_head": position < months, "in_tail": position >= length - months}
-    return stack_in_order(tables, "ranking").withColumns(marks)
+    return stack_in_order(dict.fromkeys(tables, means), "ranking").withColumns(marks)

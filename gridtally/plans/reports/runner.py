@@ -130,8 +130,8 @@ def _yearly_result(spark: SparkSession, options: ReportOptions) -> ReportResult:
         stats = yearly.yearly_stats(readings)
     if options.cache:
         stats = checkpoint(stats)
-    tables = {"by_country": stats.orderBy(*yearly.YEARLY_ORDER)}
-    return ReportResult(tables, stats, yearly_points(stats), partial(yearly.save_yearly, stats))
+    report = stats.orderBy(*yearly.YEARLY_ORDER)
+    return ReportResult({"by_country": report}, stats, yearly_points(stats), partial(yearly.save_yearly, report))
 
 
 def _monthly_result(spark: SparkSession, options: ReportOptions) -> ReportResult:

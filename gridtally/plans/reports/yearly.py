@@ -14,7 +14,7 @@ from gridtally.operators.aggregates import STAT_COLUMNS, metric_stats
 from gridtally.operators.joins import join_side_by_side
 from gridtally.operators.ordering import with_positions
 from gridtally.schema import TIME
-from gridtally.sources.results import save_csv
+from gridtally.sources.results import in_one_file, save_csv
 from gridtally.sources.tables import read_table
 from gridtally.workspace import output_folder
 
@@ -59,9 +59,10 @@ def with_report_labels(stats: DataFrame) -> DataFrame:
     return stats.select(year_label("year").alias("date"), short_country().alias("country"), *values)
 
 
-def save_yearly(stats: DataFrame, path: str, single_file: bool = False) -> None:
-    """Save the report as CSV with a header, ordered by country and year."""
-    save_csv(stats.select("date", "country", *STAT_COLUMNS), path, YEARLY_ORDER, YEARLY_HEADERS, single_file)
+def save_yearly(report: DataFrame, path: str, single_file: bool = False) -> None:
+    """Save the report, already in ``YEARLY_ORDER``, as CSV with a header."""
+    rows = report.select("date", "country", *STAT_COLUMNS)
+    save_csv(in_one_file(rows, YEARLY_ORDER) if single_file else rows, path, YEARLY_HEADERS)
 
 
 def yearly_country_stats(

@@ -14,9 +14,7 @@ from gridtally.workspace import output_folder
 def version_history(updates: DataFrame) -> DataFrame:
     """One row per message, with its ``version`` from 1 and the time from which and until which it held.
 
-    ``valid_to`` is exclusive, and null for the version that still holds. A feed that republishes one
-    hour endlessly does no harm: versions are numbered along a range sort and find their successor by
-    number, so they never have to meet in one task.
+    ``valid_to`` is exclusive, and null for the version that still holds.
     """
     messages = updates.select(
         "update_id",
@@ -26,13 +24,9 @@ def version_history(updates: DataFrame) -> DataFrame:
         F.col(CFE).alias("cfe"),
         "data_estimated",
     ).distinct()
-    versions = with_group_positions(messages, ZONE_HOUR, ["valid_from", "update_id"])
-    successors = versions.select(*ZONE_HOUR, F.col("position").alias("version"), F.col("valid_from").alias("valid_to"))
-    return (
-        versions.withColumn("version", F.col("position") + 1)
-        .join(successors, [*ZONE_HOUR, "version"], "left")
-        .select("update_id", *ZONE_HOUR, "version", "valid_from", "valid_to", "carbon", "cfe", "data_estimated")
-    )
+    versions = with_group_positions(messages, ZONE_HOUR, ["valid_from", "update_id"], next_of=["valid_from"])
+    validity = [(F.col("position") + 1).alias("version"), "valid_from", F.col("next_valid_from").alias("valid_to")]
+    return versions.select("update_id", *ZONE_HOUR, *validity, "carbon", "cfe", "data_estimated")
 
 
 def as_of(history: DataFrame, moment: Moment) -> DataFrame:

@@ -74,17 +74,24 @@ def plan_coverage(points: DataFrame) -> DataFrame:
 
     Each label is reduced to one counter per planned configuration, so those without runs need no join.
     """
-    counts = (F.col("field_name") == "query_duration") & tag_is("mode", "composed")
 
-    def planned(*configuration: str | None) -> Column:
-        values = [F.lit(value).cast("string").alias(name) for name, value in zip(_PLAN_COLUMNS, configuration)]
-        runs = F.count_if(counts & (F.struct(*_PLAN_COLUMNS) == F.struct(*values)))
-        return F.struct(*values, runs.alias("runs"))
-
-    plan = [planned(measurement, *setup) for measurement in PLANNED_MEASUREMENTS for setup in PLANNED_SETUPS]
-    labels = points.where(F.col("tag_custom").isNotNull()).groupBy("tag_custom").agg(F.array(*plan).alias("plan"))
-    missing = F.greatest(PLANNED_RUNS - F.col("runs"), F.lit(0))
-    return labels.select("tag_custom", F.inline("plan")).withColumn("missing_runs", missing)
+    def literal(*configuration: str | None) -> Column:
+        return F.struct(*(F.lit(value).cast("string").alias(name) for name, value in zip(_PLAN_COLUMNS, configuration)))
+
+    plan = F.array(*(literal(measurement, *setup) for measurement in PLANNED_MEASUREMENTS for setup in PLANNED_SETUPS))
+    is_cluster_run = (F.col("field_name") == "query_duration") & tag_is("mode", "composed")
+    entry_no = F.array_position(plan, F.struct(*_PLAN_COLUMNS))
+    labels = (
+        points.where(F.col("tag_custom").isNotNull())
+        .groupBy("tag_custom", *_PLAN_COLUMNS)
+        .agg(F.count_if(is_cluster_run).alias("runs"))
+        .groupBy("tag_custom")
+        .agg(F.map_from_entries(F.collect_list(F.when(entry_no > 0, F.struct(entry_no, "runs")))).alias("recorded"))
+    )
+    runs = F.zeroifnull(F.try_element_at("recorded", F.col("index") + 1))
+    return labels.select("*", F.posexplode(plan).alias("index", "planned")).select(
+        "tag_custom", "planned.*", runs.alias("runs"), F.greatest(PLANNED_RUNS - runs, F.lit(0)).alias("missing_runs")
+    )
 
 
 def run_speedup_vs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,28 +7,20 @@ from pyspark.sql import Column, DataFrame
 from gridtally.sources.datasets import CSV_OPTIONS
 
 
-def save_csv(
-    rows: DataFrame,
-    path: str,
-    order: Sequence[Column | str] = (),
-    headers: Mapping[str, str] | None = None,
-    single_file: bool = False,
-) -> None:
-    """Write CSV files with headers that, taken in name order, hold the rows in ``order``.
-
-    Without ``order`` the rows are written as they lie. ``headers`` renames columns in the files.
-    ``single_file`` makes one task write everything and is meant for small reports.
+def save_csv(rows: DataFrame, path: str, headers: Mapping[str, str] | None = None) -> None:
+    """Write CSV files with headers. Sorted rows keep their order across the files, taken by name.
+
+    ``headers`` renames columns in the files.
     """
-    if single_file:
-        if not order:
-            raise ValueError("A single file needs an order")
-        rows = rows.repartition(1).sortWithinPartitions(*order)
-    elif order:
-        rows = rows.orderBy(*order)
     writer = rows.withColumnsRenamed(dict(headers or {})).write.options(**CSV_OPTIONS)
     writer.csv(path, mode="overwrite", header=True)
 
 
+def in_one_file(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Arrange ``rows`` to be written as one ordered file. One task does that, so it is meant for reports."""
+    return rows.repartition(1).sortWithinPartitions(*order)
+
+
 def save_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table and return a scan of it."""
     rows.write.parquet(path, mode="overwrite")

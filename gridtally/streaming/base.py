@@ -84,7 +84,7 @@ def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None
 
 def files_per_batch(file_count: int, batches: int = REPLAY_BATCHES) -> int:
     """The batch size that takes ``file_count`` files in about ``batches`` batches, or more if they are many."""
-    return min(max(math.ceil(file_count / batches), 1), MAX_FILES_PER_BATCH)
+    return min(max(round(file_count / batches), 1), MAX_FILES_PER_BATCH)
 
 
 def replay_table(
@@ -92,8 +92,8 @@ def replay_table(
 ) -> DataFrame:
     """An input table as a file stream of several batches, for backfilling a streaming job.
 
-    A table of many files is streamed where it lies. One with too few to form the batches is first dealt
-    out into ``folder``, once, so that a resumed stream finds the same files.
+    A table of many files is streamed where it lies. One with too few to form the batches is first cut
+    up into ``folder``, once, so that a resumed stream finds the same files.
     """
     path = table_path(data_dir, name)
     table = read_table(spark, data_dir, name).select(*columns)
@@ -101,7 +101,7 @@ def replay_table(
     if file_count < REPLAY_BATCHES:
         path = f"{folder}/arrivals"
         if not files.exists(spark, f"{path}/_SUCCESS"):
-            splits = max(table.rdd.getNumPartitions(), 1)
-            table.repartition(REPLAY_BATCHES * splits).write.parquet(path, mode="overwrite")
+            rows_per_file = math.ceil(table.count() / REPLAY_BATCHES)
+            table.write.option("maxRecordsPerFile", rows_per_file).parquet(path, mode="overwrite")
         file_count = len(files.list_names(spark, path))
     return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch(file_count)).parquet(path)

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from gridtally.operators import joins
+from gridtally.operators import joins, ordering
 from gridtally.session import get_session
 from gridtally.sources import files
 from tests import odd_tables
@@ -29,8 +29,9 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
-    """Treat small data like large: shuffles keep all their partitions and no table fits a broadcast."""
+    """Treat small data like large: shuffles keep their partitions, and nothing fits a broadcast or a window."""
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(ordering, "WINDOW_ROWS", 0)
     settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     for key, value in settings.items():
         spark.conf.set(key, value)

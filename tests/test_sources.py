@@ -10,7 +10,7 @@ from gridtally.schema import READING_COLUMNS, READINGS
 from gridtally.sources.datasets import FORMATS, read_readings, write_readings
 from gridtally.sources.exports import read_exports, restore_exports
 from gridtally.sources.point_store import PointStore
-from gridtally.sources.results import save_csv
+from gridtally.sources.results import in_one_file, save_csv
 from gridtally.sources.text import read_numbered_lines
 from gridtally.sources.versioned import VersionedTable, read_versioned
 from gridtally.workspace import checkpoint, output_folder, shared_folder
@@ -45,7 +45,8 @@ def test_a_malformed_csv_value_fails_the_read(spark, tmp_path):
 @pytest.mark.parametrize("single_file", [False, True])
 def test_saved_csv_is_ordered_and_replaces_earlier_output(spark, tmp_path, as_if_large, single_file):
     save_csv(spark.range(5000, 5009), str(tmp_path))
-    save_csv(spark.range(900).repartition(5), str(tmp_path), [F.desc("id")], {"id": "the-id"}, single_file)
+    rows = spark.range(900).repartition(5)
+    save_csv(in_one_file(rows, [F.desc("id")]) if single_file else rows.orderBy(F.desc("id")), str(tmp_path), {"id": "the-id"})
     written = csv_files(tmp_path)
     assert (len(written) == 1) == single_file
     assert {lines[0] for lines in written} == {"the-id"}
