@@ -1,13 +1,11 @@
 """Grouping similar zones, and similar days, with k-means."""
 
 import math
-import sys
 from collections.abc import Mapping, Sequence
 from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,9 +21,6 @@ from gridtally.sources.results import save_table
 from gridtally.sources.tables import read_table
 from gridtally.workspace import checkpoint, output_folder
 
-# Task code travels with the job, so executors don't need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 MAX_ZONE_CLUSTERS = 8
 DAILY_SHAPES = 6
 

@@ -6,11 +6,8 @@ and a robust regression splits the levels into trend and season. Spikes therefor
 remainder, and missing hours and days simply take no part.
 """
 
-import sys
-
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,9 +16,6 @@ from gridtally.operators.series import HOURS_PER_DAY, daily_profiles
 from gridtally.schema import TIME
 from gridtally.sources.tables import read_table
 
-# Task code travels with the job, so executors don't need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 _DAYS_PER_YEAR = 365.2425
 _SEASON_HARMONICS = 3
 _POLISH_SWEEPS = 3

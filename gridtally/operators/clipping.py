@@ -1,12 +1,10 @@
 """Sigma clipping: dropping values far from their group's mean, again and again, until none is left."""
 
-import sys
 from collections.abc import Iterator, Sequence
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -15,9 +13,6 @@ from gridtally.functions.numbers import TOLERANCE
 from gridtally.operators.joins import Lookup
 from gridtally.workspace import checkpoint
 
-# Task code travels with the job, so executors don't need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # A group of up to this many values, 4 MB of them, is clipped inside one task.
 SMALL_GROUP = 500_000
 

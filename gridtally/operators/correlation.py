@@ -6,7 +6,6 @@ bounded number of members, and each two blocks form a tile that one task multipl
 large family simply has more tiles, and no pair is a row before it is a result.
 """
 
-import sys
 from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
@@ -14,16 +13,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.functions.numbers import TIE_DECIMALS, TOLERANCE
 from gridtally.operators.joins import Lookup
 
-# Task code travels with the job, so executors don't need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 BLOCK_MEMBERS = 256
 
 # A variance below this share of its sum of squares has lost too many digits to be trusted.

@@ -1,14 +1,12 @@
 """The download folder: one CSV export per zone and year, each with a header line."""
 
 import itertools
-import sys
 import uuid
 from collections.abc import Iterator
 from functools import partial
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,9 +15,6 @@ from gridtally.sources import files
 from gridtally.sources.tables import read_table
 from gridtally.sources.text import read_numbered_lines
 
-# Task code travels with the job, so executors don't need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 _LINES_PER_BLOCK = 2048
 
 
