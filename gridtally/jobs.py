@@ -7,10 +7,16 @@ from gridtally.learning.forecast import forecast_day_ahead_carbon
 from gridtally.learning.imputation import impute_missing_carbon
 from gridtally.learning.run_time import predict_run_duration
 from gridtally.plans.analysis.countries import compare_two_countries, hour_of_day_profile, national_vs_zonal
-from gridtally.plans.analysis.coupling import coupled_zone_groups, zone_correlations
+from gridtally.plans.analysis.coupling import coupled_zone_groups, stand_in_zones, zone_correlations
 from gridtally.plans.analysis.distributions import carbon_duration_curve, yearly_quartiles
-from gridtally.plans.analysis.hourly import cleanest_daily_window, rolling_carbon_mean
-from gridtally.plans.analysis.zones import carbon_cfe_fit, monthly_extremes_by_zone, year_over_year, zone_country_rollup
+from gridtally.plans.analysis.hourly import cleanest_daily_window, load_shift_savings, rolling_carbon_mean
+from gridtally.plans.analysis.zones import (
+    carbon_cfe_fit,
+    monthly_extremes_by_zone,
+    year_over_year,
+    yearly_mean_bias,
+    zone_country_rollup,
+)
 from gridtally.plans.estimates.distinct_hours import approx_distinct_zone_hours
 from gridtally.plans.estimates.percentiles import approx_carbon_percentiles, approx_run_percentiles
 from gridtally.plans.estimates.preview import sampled_yearly_means
@@ -19,6 +25,7 @@ from gridtally.plans.ingest.combine import combine_raw_exports
 from gridtally.plans.ingest.convert import convert_to_avro, convert_to_parquet, scan_by_suffix
 from gridtally.plans.ingest.incremental import ingest_new_exports
 from gridtally.plans.ingest.inventory import infer_export_types, missing_exports
+from gridtally.plans.ingest.reconcile import reconcile_exports
 from gridtally.plans.ingest.validate import validate_exports
 from gridtally.plans.points.results import (
     publish_daily_points,
@@ -36,7 +43,7 @@ from gridtally.plans.reports.from_text import yearly_stats_from_text
 from gridtally.plans.reports.monthly import monthly_rankings, monthly_report, monthly_report_sql
 from gridtally.plans.reports.runner import report_entry_point, timed_report_run
 from gridtally.plans.reports.yearly import join_stats, yearly_country_stats, yearly_country_stats_sql
-from gridtally.plans.revisions.history import revision_history
+from gridtally.plans.revisions.history import revision_history, revision_impact
 from gridtally.plans.revisions.merge import merge_reading_updates, refresh_monthly_stats
 from gridtally.plans.timings.comparisons import (
     join_series,
@@ -48,7 +55,12 @@ from gridtally.plans.timings.comparisons import (
     runs_by_size_format,
     scan_points_range,
 )
-from gridtally.plans.timings.experiments import experiment_coverage, run_phase_shares, run_speedup_vs_baseline
+from gridtally.plans.timings.experiments import (
+    experiment_coverage,
+    run_gaps_to_fastest,
+    run_phase_shares,
+    run_speedup_vs_baseline,
+)
 from gridtally.plans.timings.robust import clipped_run_stats, run_slowdowns
 from gridtally.streaming.corrections import stream_estimate_corrections
 from gridtally.streaming.exports import stream_ingest_exports
@@ -67,6 +79,7 @@ JOBS_BY_SUBJECT = {
         missing_exports,
         scan_by_suffix,
         infer_export_types,
+        reconcile_exports,
     ),
     "Reports": (
         yearly_country_stats,
@@ -85,6 +98,7 @@ JOBS_BY_SUBJECT = {
         merge_reading_updates,
         refresh_monthly_stats,
         revision_history,
+        revision_impact,
     ),
     "Time-series points": (
         publish_yearly_points,
@@ -104,6 +118,7 @@ JOBS_BY_SUBJECT = {
         runs_by_size_cache,
         runs_by_size_format,
         run_speedup_vs_baseline,
+        run_gaps_to_fastest,
         run_phase_shares,
         experiment_coverage,
         run_slowdowns,
@@ -128,12 +143,15 @@ JOBS_BY_SUBJECT = {
         hour_of_day_profile,
         yearly_quartiles,
         year_over_year,
+        yearly_mean_bias,
         compare_two_countries,
         national_vs_zonal,
         rolling_carbon_mean,
         cleanest_daily_window,
+        load_shift_savings,
         zone_correlations,
         coupled_zone_groups,
+        stand_in_zones,
         carbon_cfe_fit,
     ),
     "Estimates": (

@@ -67,11 +67,14 @@ def silhouettes(assigned: DataFrame, cluster_counts: Sequence[int]) -> DataFrame
     x, y = F.col("point")[0], F.col("point")[1]
 
     def cell(axis: Column) -> Column:
-        return F.floor(F.least(F.greatest(axis, F.lit(-_GRID_DEVIATIONS)), F.lit(_GRID_DEVIATIONS)) * _CELLS_PER_DEVIATION)
+        on_grid = F.least(F.greatest(axis, F.lit(-_GRID_DEVIATIONS)), F.lit(_GRID_DEVIATIONS))
+        return F.floor(on_grid * _CELLS_PER_DEVIATION)
+
+    def membership(k: int) -> Column:
+        return F.struct(F.lit(k).alias("clusters"), F.col(f"cluster_of_{k}").alias("cluster"))
 
-    memberships = (F.struct(F.lit(k).alias("clusters"), F.col(f"cluster_of_{k}").alias("cluster")) for k in cluster_counts)
     cells = (
-        assigned.select("point", F.inline(F.array(*memberships)))
+        assigned.select("point", F.inline(F.array(*map(membership, cluster_counts))))
         .groupBy("clusters", "cluster", cell(x).alias("column"), cell(y).alias("row"))
         .agg(
             F.count("*").alias("size"),
@@ -141,12 +144,13 @@ def daily_shapes(readings: DataFrame) -> DataFrame:
     """Each complete, non-constant zone-day with its 24 values as ``point``, scaled to mean 0 and deviation 1."""
     values = [f"profile[{hour}]" for hour in range(HOURS_PER_DAY)]
     squares = [f"({value} - mean) * ({value} - mean)" for value in values]
+    scaled = [F.expr(f"({value} - mean) / deviation") for value in values]
     return (
         daily_profiles(readings)
         .withColumn("mean", F.expr(" + ".join(values)) / HOURS_PER_DAY)
         .where(F.col("mean").isNotNull() & (F.array_max("profile") - F.array_min("profile") > TOLERANCE))
         .withColumn("deviation", F.sqrt(F.expr(" + ".join(squares)) / HOURS_PER_DAY))
-        .select("zone_id", "day", F.array(*(F.expr(f"({value} - mean) / deviation") for value in values)).alias("point"))
+        .select("zone_id", "day", F.array(*scaled).alias("point"))
     )
 
 

@@ -2,15 +2,23 @@
 
 import logging
 from collections.abc import Sequence
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridtally.session import run_together
 from gridtally.sources.results import save_table
 
 logger = logging.getLogger(__name__)
 
 
+class Model(Protocol):
+    """Anything fitted that can write itself to a folder."""
+
+    def save(self, folder: str) -> None: ...
+
+
 def prediction_errors(rows: DataFrame, predictors: Sequence[str]) -> DataFrame:
     """For each predictor column: the rows it shares with ``actual``, and its ``mae`` and ``rmse`` on those."""
     error = F.col("predicted_value") - F.col("actual")
@@ -24,3 +32,9 @@ def prediction_errors(rows: DataFrame, predictors: Sequence[str]) -> DataFrame:
 def report_scores(scores: DataFrame, path: str) -> None:
     """Save a table of a few scores beside its model, and log it."""
     logger.info("%s: %s", path, [score.asDict() for score in save_table(scores, path).collect()])
+
+
+def save_with_errors(model: Model, errors: DataFrame, folder: str) -> None:
+    """Save a model in ``folder`` and report its errors as ``folder/test_errors``."""
+    writes = [lambda: model.save(folder), lambda: report_scores(errors, f"{folder}/test_errors")]
+    run_together(errors.sparkSession, writes)

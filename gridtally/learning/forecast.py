@@ -12,11 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.functions.periods import Moment, as_utc, in_range
-from gridtally.learning.evaluation import prediction_errors, report_scores
+from gridtally.learning.evaluation import prediction_errors, save_with_errors
 from gridtally.operators.joins import Lookup
 from gridtally.operators.series import along_series, hourly_carbon, trailing_sum, with_lookback
 from gridtally.schema import TIME, ZONE_HOUR
-from gridtally.session import run_together
 from gridtally.sources.results import save_table
 from gridtally.sources.tables import read_table
 from gridtally.workspace import checkpoint, output_folder
@@ -106,7 +105,8 @@ def _least_squares(examples: DataFrame) -> dict[str, float]:
     products = (f"zeroifnull(sum({row} * {column}))" for row in _FEATURES for column in [*_FEATURES, "departure"])
     equations = np.reshape(examples.selectExpr(*products).first(), (len(_FEATURES), -1))
     persistence = np.array([name == "one_day_ago" for name in _FEATURES])
-    weights = np.linalg.solve(equations[:, :-1] + _RIDGE * np.eye(len(_FEATURES)), equations[:, -1] + _RIDGE * persistence)
+    pulled = equations + _RIDGE * np.column_stack([np.eye(len(_FEATURES)), persistence])
+    weights = np.linalg.solve(pulled[:, :-1], pulled[:, -1])
     return dict(zip(_FEATURES, weights.round(8).tolist()))
 
 
@@ -116,10 +116,7 @@ def backtest(readings: DataFrame, folder: str, test_from: Moment) -> DataFrame:
     model = DayAheadModel.fit(hourly.where(in_range(TIME, None, test_from)))
     recent = hourly.where(in_range(TIME, as_utc(test_from) - timedelta(hours=history_hours()), None))
     forecasts = checkpoint(model.predict(recent).where(in_range(TIME, test_from, None)))
-    errors = prediction_errors(forecasts, ["forecast", "day_before"])
-    run_together(
-        readings.sparkSession, [lambda: model.save(folder), lambda: report_scores(errors, f"{folder}/test_errors")]
-    )
+    save_with_errors(model, prediction_errors(forecasts, ["forecast", "day_before"]), folder)
     return forecasts
 
 

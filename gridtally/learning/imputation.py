@@ -9,11 +9,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridtally.learning.evaluation import prediction_errors, report_scores
+from gridtally.learning.evaluation import prediction_errors, save_with_errors
 from gridtally.operators.joins import Lookup
 from gridtally.operators.series import hourly_means
 from gridtally.schema import TIME, ZONE_HOUR
-from gridtally.session import run_together
 from gridtally.sources.results import save_table
 from gridtally.sources.tables import read_table
 from gridtally.workspace import checkpoint, output_folder
@@ -98,10 +97,7 @@ def impute_and_test(readings: DataFrame, folder: str) -> DataFrame:
     held_out = F.dayofmonth(TIME).isin(*HELD_OUT_DAYS)
     model = MixModel.fit(hourly.where(~held_out))
     estimates = model.predict(hourly.where(held_out | F.isnull("carbon"))).withColumnRenamed("carbon", "actual")
-    errors = prediction_errors(estimates, ["imputed", "usual_carbon"])
-    run_together(
-        readings.sparkSession, [lambda: model.save(folder), lambda: report_scores(errors, f"{folder}/test_errors")]
-    )
+    save_with_errors(model, prediction_errors(estimates, ["imputed", "usual_carbon"]), folder)
     return estimates.select(*ZONE_HOUR, "cfe", "actual", "imputed")
 
 

@@ -17,11 +17,10 @@ from pyspark.sql import functions as F
 
 from gridtally.functions.numbers import tie_rounded
 from gridtally.functions.periods import Moment, in_range
-from gridtally.learning.evaluation import prediction_errors, report_scores
+from gridtally.learning.evaluation import prediction_errors, save_with_errors
 from gridtally.operators.joins import Lookup
 from gridtally.plans.timings.comparisons import read_run_times
 from gridtally.schema import RUN_POINT, RUN_TAGS
-from gridtally.session import run_together
 from gridtally.sources.results import save_table
 from gridtally.workspace import checkpoint, output_folder
 
@@ -97,8 +96,7 @@ def backtest(runs: DataFrame, folder: str, test_from: Moment) -> DataFrame:
     if model is None:
         return later.withColumn("predicted", F.lit(None).cast("double"))
     predictions = model.predict(later)
-    errors = prediction_errors(predictions, ["predicted"])
-    run_together(runs.sparkSession, [lambda: model.save(folder), lambda: report_scores(errors, f"{folder}/test_errors")])
+    save_with_errors(model, prediction_errors(predictions, ["predicted"]), folder)
     return predictions
 
 

@@ -1,7 +1,7 @@
 """Sigma clipping: dropping values far from their group's mean, again and again, until none is left."""
 
 from collections.abc import Iterator, Sequence
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridtally.functions.numbers import TOLERANCE
-from gridtally.operators.joins import Lookup
+from gridtally.operators.joins import Lookup, union_all
 from gridtally.workspace import checkpoint
 
 # A group of up to this many values, 4 MB of them, is clipped inside one task.
@@ -22,9 +22,7 @@ _ARROW_RESULT = pa.struct(
 )
 
 
-def clipped_stats(
-    rows: DataFrame, group: Sequence[str], value: str, deviations: float = 3.0, small_group: int = SMALL_GROUP
-) -> DataFrame:
+def clipped_stats(rows: DataFrame, group: Sequence[str], value: str, deviations: float = 3.0) -> DataFrame:
     """Per group: the ``rounds`` that dropped something, and ``kept``, ``dropped``, ``mean`` and ``stddev``.
 
     A round drops for good the values further than ``deviations`` sample standard deviations from the
@@ -35,7 +33,7 @@ def clipped_stats(
         raise ValueError("Clipping at less than one standard deviation could drop every value")
     values = rows.select(*group, F.col(value).alias("value")).where(F.col("value").isNotNull())
     sizes = values.groupBy(*group).agg(F.count("*").alias("size"))
-    large = Lookup(sizes.where(F.col("size") > small_group), group)
+    large = Lookup(sizes.where(F.col("size") > SMALL_GROUP), group)
     in_large, in_small = large.split(values)
 
     schema = StructType([*values.select(*group).schema, *StructType.fromDDL(_RESULT)])
@@ -43,7 +41,7 @@ def clipped_stats(
     results = [gathered.mapInArrow(partial(_clip_batches, deviations), schema)]
     if large.row_count:
         results += _clip_across_tasks(in_large, large.table, group, deviations)
-    return reduce(lambda first, second: first.unionByName(second), results)
+    return union_all(results)
 
 
 def _clip_across_tasks(

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridtally.functions.numbers import TIE_DECIMALS, TOLERANCE
+from gridtally.functions.numbers import TIE_DECIMALS, TOLERANCE, tie_rounded
 from gridtally.operators.joins import Lookup
 
 BLOCK_MEMBERS = 256
@@ -55,6 +55,18 @@ def correlated_links(
     return _for_each_tile(series, least_shared, block_members, links, "node string, neighbour string")
 
 
+def best_partners(series: DataFrame, least_shared: int, block_members: int = BLOCK_MEMBERS) -> DataFrame:
+    """Each ``member`` with the ``partner`` that it correlates with most; on a tie, the least one.
+
+    Every pair is compared, but a tile emits only one row per member.
+    """
+    schema = "member string, partner string, shared bigint, correlation double"
+    candidates = _for_each_tile(series, least_shared, block_members, _best_in_tile, schema)
+    preference = F.struct(-tie_rounded("correlation"), "partner")
+    best = F.min_by(F.struct("partner", "shared", "correlation"), preference)
+    return candidates.groupBy("member").agg(best.alias("best")).select("member", "best.*")
+
+
 def _for_each_tile(
     series: DataFrame, least_shared: int, block_members: int, emit: Callable[[_Pairs], pa.Table], schema: str
 ) -> DataFrame:
@@ -127,6 +139,22 @@ def _pair_rows(pairs: _Pairs) -> pa.Table:
     )
 
 
+def _best_in_tile(pairs: _Pairs) -> pa.Table:
+    defined = np.flatnonzero(~np.isnan(pairs.correlation))
+    ends = np.array([pairs.lesser[defined], pairs.greater[defined]])
+    member, partner, pair = ends.ravel(), ends[::-1].ravel(), np.tile(defined, 2)
+    order = np.lexsort([partner, -np.round(pairs.correlation[pair], TIE_DECIMALS)])
+    best = order[np.unique(member[order], return_index=True)[1]]
+    return pa.table(
+        {
+            "member": pairs.members.take(member[best]),
+            "partner": pairs.members.take(partner[best]),
+            "shared": pairs.shared[pair[best]].astype(np.int64),
+            "correlation": pairs.correlation[pair[best]],
+        }
+    )
+
+
 def _spanning_links(least_correlation: float, pairs: _Pairs) -> pa.Table:
     """Link each member to the least member that it reaches within the tile."""
     strong = np.round(pairs.correlation, TIE_DECIMALS) >= least_correlation

@@ -30,6 +30,6 @@ def _merge(spells: DataFrame, scope: Column) -> DataFrame:
         .withColumn("after_break", F.col("first_hour") > reached + hours(1))
         .withColumn("spell_no", F.count_if("after_break").over(in_order))
         .groupBy("scope", "zone_id", "spell_no")
-        .agg(F.min("first_hour").alias("first_hour"), F.max("last_hour").alias("last_hour"), F.max("peak").alias("peak"))
+        .agg(F.min("first_hour").alias("first_hour"), *(F.max(name).alias(name) for name in ("last_hour", "peak")))
         .select(*_SPELL)
     )

@@ -8,12 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
-from gridtally.workspace import checkpoint
+from gridtally.workspace import checkpoint_and_measure
 
-BROADCAST_BYTES = 32 * 1024 * 1024
+BROADCAST_BYTES = 64 * 1024 * 1024
 
-# A key is hot if it holds this share of the rows, so there are at most a thousand hot keys.
-_HOT_SHARE = 0.001
+# A key with about this many rows is hot. A sample that sees such a key some fifty times finds them.
+HOT_KEY_ROWS = 50_000
+_SIGHTINGS = 50
+
+# The hottest keys get their own join. Any beyond these hold under a thousandth of the rows each.
+_MAX_HOT_KEYS = 1000
 
 _BYTES_PER_VALUE = 16
 
@@ -21,51 +25,64 @@ _BYTES_PER_VALUE = 16
 class Lookup:
     """A flat table with one row per key, ready to be joined onto much larger ones. Null matches null.
 
-    The table is computed once and measured. If it fits ``broadcast_bytes`` it is broadcast and the
-    large side is never shuffled. Otherwise only the rows of the large side's hot keys are broadcast,
-    and the remaining keys, none of them large, go through an ordinary shuffle join.
+    The table is computed once and measured on the way; ``measures`` names further aggregates to take.
+    If it fits ``BROADCAST_BYTES`` it is broadcast and the large side is never shuffled. Otherwise only
+    its rows for the large side's hot keys are broadcast, and the other keys go through a shuffle join.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str], broadcast_bytes: int | None = None):
-        self.table = checkpoint(table)
+    def __init__(self, table: DataFrame, keys: Sequence[str], **measures: Column):
         self.keys = list(keys)
-        limit = BROADCAST_BYTES if broadcast_bytes is None else broadcast_bytes
-        fields = self.table.schema
-        self.row_count, key_bytes, all_bytes = self.table.agg(
-            F.count("*"), _total_bytes(fields[key] for key in keys), _total_bytes(fields)
-        ).first()
-        self._keys_fit = key_bytes <= limit
-        self._rows_fit = all_bytes <= limit
+        self.table, self.measures = checkpoint_and_measure(
+            table,
+            row_count=F.count("*"),
+            key_bytes=_total_bytes(table.schema[key] for key in keys),
+            row_bytes=_total_bytes(table.schema),
+            **measures,
+        )
+        self.row_count = self.measures["row_count"]
 
     def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """``rows`` with the table's other columns, by an ``inner`` or ``left`` join."""
-        return self._join(rows, self.table, self._rows_fit, [how])[0]
+        return self._join(self._sides(rows, self.table, self.measures["row_bytes"]), how)
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is in the table."""
-        return self._join(rows, self.table.select(*self.keys), self._keys_fit, ["left_semi"])[0]
-
-    def split(self, rows: DataFrame) -> list[DataFrame]:
-        """The rows whose key is in the table, and the others."""
-        return self._join(rows, self.table.select(*self.keys), self._keys_fit, ["left_semi", "left_anti"])
-
-    def _join(self, rows: DataFrame, table: DataFrame, fits: bool, kinds: Sequence[str]) -> list[DataFrame]:
-        if fits:
-            return [self._equi_join(rows, F.broadcast(table), how) for how in kinds]
+        return self.split(rows)[0]
+
+    def split(self, rows: DataFrame, ruled_out: Column | None = None) -> tuple[DataFrame, DataFrame]:
+        """The rows whose key is in the table, and the others.
+
+        ``ruled_out`` marks rows that are known not to match, which spares them any shuffle.
+        """
+        sides = self._sides(rows, self.table.select(*self.keys), self.measures["key_bytes"], ruled_out)
+        return self._join(sides, "left_semi"), self._join(sides, "left_anti")
+
+    def _sides(
+        self, rows: DataFrame, table: DataFrame, size: int, ruled_out: Column | None = None
+    ) -> list[tuple[DataFrame, DataFrame]]:
+        """Disjoint parts of ``rows``, each with the part of ``table`` that it can match."""
+        if size <= BROADCAST_BYTES:
+            return [(rows, F.broadcast(table))]
         fingerprint = F.xxhash64(*self.keys)
-        frequent = rows.select(fingerprint.alias("key")).freqItems(["key"], _HOT_SHARE).first()[0]
-        hot = fingerprint.isin(frequent)
-        return [
-            self._equi_join(rows.where(hot), F.broadcast(table.where(hot)), how).unionByName(
-                self._equi_join(rows.where(~hot), table.where(~hot).hint("merge"), how)
-            )
-            for how in kinds
-        ]
-
-    def _equi_join(self, rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
+        hot_keys = _frequent_values(rows, fingerprint)
+        if not hot_keys and ruled_out is None:
+            return [(rows, table.hint("merge"))]
+        hot = fingerprint.isin(hot_keys)
+        stays = hot if ruled_out is None else hot | ruled_out
+        return [(rows.where(stays), F.broadcast(table.where(hot))), (rows.where(~stays), table.hint("merge"))]
+
+    def _join(self, sides: Iterable[tuple[DataFrame, DataFrame]], how: str) -> DataFrame:
         aliases = {key: f"lookup_{key}" for key in self.keys}
         equal = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-        return rows.join(table.withColumnsRenamed(aliases), equal, how).drop(*aliases.values())
+        joined = (rows.join(table.withColumnsRenamed(aliases), equal, how) for rows, table in sides)
+        return union_all(joined).drop(*aliases.values())
+
+
+def _frequent_values(rows: DataFrame, value: Column) -> list:
+    fraction = min(_SIGHTINGS / HOT_KEY_ROWS, 1.0)
+    sightings = rows.select(value.alias("value")).sample(fraction, seed=0).groupBy("value").count()
+    frequent = sightings.where(F.col("count") >= fraction * HOT_KEY_ROWS)
+    return [row.value for row in frequent.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)]
 
 
 def _total_bytes(fields: Iterable[StructField]) -> Column:
@@ -92,7 +109,11 @@ def join_side_by_side(tables: Mapping[str, DataFrame], keys: Sequence[str]) -> D
     return reduce(lambda left, right: left.join(right, list(keys)), suffixed)
 
 
+def union_all(tables: Iterable[DataFrame]) -> DataFrame:
+    """Append tables by column name, keeping repeats. A column that a table lacks is null in its rows."""
+    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)
+
+
 def stack(tables: Mapping[str, DataFrame], name_column: str) -> DataFrame:
-    """Append named tables, keeping repeats, with each row's table name in a first column."""
-    named = [table.select(F.lit(name).alias(name_column), "*") for name, table in tables.items()]
-    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), named)
+    """``union_all`` of named tables, with each row's table name in a first column."""
+    return union_all(table.select(F.lit(name).alias(name_column), "*") for name, table in tables.items())

@@ -1,22 +1,26 @@
-"""Positions and running totals in a sort order, for tables and groups too large for one task.
+"""Positions, ranks and running totals in a sort order, for tables and groups too large for one task.
 
 A window sends a whole group to one task. These sort by range instead, which Spark balances whatever
-the distribution, and then tell each range how much lies before it. The sorted rows are checkpointed
-because range bounds come from a sample: computing them again could move rows between ranges.
+the distribution, and then tell each range how much lies before it. The part of one group in one range
+is a slice. The sorted rows are checkpointed because range bounds come from a sample: computing them
+again could move rows between ranges.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gridtally.workspace import checkpoint
+from gridtally.operators.joins import Lookup
+from gridtally.workspace import checkpoint, checkpoint_and_measure
 
 Order = Sequence[Column | str]
 
-# A group of up to this many rows may go through an ordinary window.
-WINDOW_ROWS = 250_000
+# Up to this many rows may be ordered by one task.
+WINDOW_ROWS = 100_000
 
 _GROUP_BUCKETS = 16_384
 _TOLERATED_IMBALANCE = 4
@@ -29,20 +33,15 @@ def position_over(window: WindowSpec) -> Column:
 
 def with_positions(rows: DataFrame, order: Order) -> DataFrame:
     """Sort ``rows`` and add ``position``, which counts from 0 without gaps. The result stays in order."""
-    ranged = _sorted_ranges(rows, order)
-    position = F.col("row_id")
-    if ranged.rdd.getNumPartitions() > 1:
-        position += _range_shift(ranged)
-    return ranged.select(*rows.columns, position.alias("position"))
+    rows, measures = checkpoint_and_measure(rows, size=F.count("*"))
+    if measures["size"] > WINDOW_ROWS:
+        return _positions_by_range(rows, order)
+    return rows.coalesce(1).sortWithinPartitions(*order).withColumn("position", F.monotonically_increasing_id())
 
 
 def with_scan_positions(rows: DataFrame, order: Order) -> DataFrame:
-    """``with_positions`` for rows straight from a scan, of which any number may be equal.
-
-    Their place in the scan, which a retried task reproduces, breaks ties so that they can span ranges.
-    """
-    numbered = rows.withColumn("scan_id", F.monotonically_increasing_id())
-    return with_positions(numbered, [*order, "scan_id"]).drop("scan_id")
+    """``with_positions`` for rows straight from a scan, of which any number may be equal."""
+    return _positions_by_range(_with_scan_ids(rows), [*order, "scan_id"]).drop("scan_id")
 
 
 def with_group_positions(
@@ -51,50 +50,106 @@ def with_group_positions(
     """Add ``position``: the number of earlier rows in the row's group, or the sum of their ``weight``.
 
     For each column in ``next_of``, ``next_NAME`` is its value in the group's next row. The groups are
-    measured first, and only if one is too large for a window do they take the longer way through ranges.
+    measured first, and only those that may be too large for a window take the longer way through ranges.
     """
-    rows = checkpoint(rows)
+    rows, measures = checkpoint_and_measure(rows, size=F.count("*"))
     size = F.lit(1) if weight is None else F.col(weight)
-    if _has_oversized_group(rows, group):
-        return _positions_across_ranges(rows, group, order, size, next_of)
     in_order = Window.partitionBy(*group).orderBy(*order)
     following = {f"next_{name}": F.lead(name).over(in_order) for name in next_of}
-    return rows.withColumns({"position": _sum_before(size, in_order), **following})
+    by_window = {"position": _sum_before(size, in_order), **following}
+    if measures["size"] <= WINDOW_ROWS:
+        return rows.coalesce(1).withColumns(by_window)
+
+    # Groups are counted in hash buckets, which shuffles next to nothing.
+    bucket = F.pmod(F.xxhash64(*group), _GROUP_BUCKETS)
+    tolerated = max(WINDOW_ROWS, _TOLERATED_IMBALANCE * measures["size"] / _GROUP_BUCKETS)
+    crowded = [row[0] for row in rows.groupBy(bucket).count().where(F.col("count") > tolerated).collect()]
+    if not crowded:
+        return rows.withColumns(by_window)
+    large = _group_positions_by_range(rows.where(bucket.isin(crowded)), group, order, size, next_of)
+    return rows.where(~bucket.isin(crowded)).withColumns(by_window).unionByName(large)
+
+
+def with_scan_ranks(rows: DataFrame, group: Sequence[str], value: str, tie_order: Order) -> DataFrame:
+    """Rank rows straight from a scan within their groups by a non-null number, in a single shuffle.
+
+    Adds ``position`` from 0, ``rank`` (the number of rows with a lower ``value``) and ``group_size``.
+    Any number of rows may share a value: a summary of the slices carries its rank from one to the next.
+    """
+    equal_before = F.arrow_udf(_count_equal_before, "long").asNondeterministic()
+    in_order = _with_scan_ids(rows).orderBy(*group, value, *tie_order, "scan_id")
+    ranged = _numbered_ranges(in_order.select(*rows.columns, equal_before(value).alias("equal_before")))
+
+    row_id, start = F.col("row_id"), F.col("slice_start")
+    along_group = Window.partitionBy(*group).orderBy("range_id")
+    continues_value = F.lag("highest").over(along_group) == F.col("lowest")
+    slices = (
+        ranged.groupBy("range_id", *group)
+        .agg(
+            F.count("*").alias("slice_size"),
+            F.min(row_id).alias("first_id"),
+            F.min(value).alias("lowest"),
+            F.max(value).alias("highest"),
+            F.greatest(F.max(row_id - F.col("equal_before")) - F.min(row_id), F.lit(0)).alias("below_highest"),
+        )
+        .withColumn("slice_start", _sum_before("slice_size", along_group))
+        .withColumn("highest_rank", F.min(start + F.col("below_highest")).over(Window.partitionBy(*group, "highest")))
+        .select(
+            "range_id",
+            *group,
+            "lowest",
+            F.when(continues_value, F.lag("highest_rank").over(along_group)).otherwise(start).alias("lowest_rank"),
+            (start - F.col("first_id")).alias("shift"),
+            F.sum("slice_size").over(Window.partitionBy(*group)).alias("group_size"),
+        )
+    )
+    position = row_id + F.col("shift")
+    rank = F.when(F.col(value) == F.col("lowest"), F.col("lowest_rank")).otherwise(position - F.col("equal_before"))
+    ranked = Lookup(slices, ["range_id", *group]).attach(ranged)
+    return ranked.select(*rows.columns, position.alias("position"), rank.alias("rank"), "group_size")
+
+
+def _count_equal_before(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """For each of a task's values, how many equal ones come directly before it."""
+    last_value, last_run = np.nan, 0
+    for batch in filter(len, batches):
+        values, index = batch.to_numpy(zero_copy_only=False), np.arange(len(batch))
+        is_new = values != np.append(last_value, values[:-1])
+        equal_before = index - np.maximum.accumulate(np.where(is_new, index, -last_run))
+        last_value, last_run = values[-1], equal_before[-1] + 1
+        yield pa.array(equal_before)
 
 
 def _sum_before(size: Column | str, window: WindowSpec) -> Column:
     return F.zeroifnull(F.sum(size).over(window.rowsBetween(Window.unboundedPreceding, -1)))
 
 
-def _has_oversized_group(rows: DataFrame, group: Sequence[str]) -> bool:
-    """Whether a group could overload a task. Groups are counted in hash buckets, which shuffles next to nothing."""
-    if rows.rdd.getNumPartitions() <= 1:
-        return False
-    buckets = rows.groupBy(F.pmod(F.xxhash64(*group), _GROUP_BUCKETS)).count()
-    largest, total = buckets.agg(F.zeroifnull(F.max("count")), F.zeroifnull(F.sum("count"))).first()
-    return largest > max(WINDOW_ROWS, _TOLERATED_IMBALANCE * total / _GROUP_BUCKETS)
+def _with_scan_ids(rows: DataFrame) -> DataFrame:
+    """Add each row's place in the scan. A retried task reproduces it, and it lets equal rows span ranges."""
+    return rows.withColumn("scan_id", F.monotonically_increasing_id())
 
 
-def _sorted_ranges(rows: DataFrame, order: Order) -> DataFrame:
+def _numbered_ranges(in_order: DataFrame) -> DataFrame:
     ids = {"range_id": F.spark_partition_id(), "row_id": F.monotonically_increasing_id()}
-    return checkpoint(rows.orderBy(*order).withColumns(ids))
+    return checkpoint(in_order.withColumns(ids))
 
 
-def _range_shift(ranged: DataFrame) -> Column:
-    """What turns a ``row_id`` into a position: one number for each range."""
+def _positions_by_range(rows: DataFrame, order: Order) -> DataFrame:
+    """Shift each range's row ids by one number. These are constants, since a join could undo the order."""
+    ranged = _numbered_ranges(rows.orderBy(*order))
     ranges = ranged.groupBy("range_id").agg(F.count("*").alias("size"), F.min("row_id").alias("first_id"))
     summary = sorted(ranges.collect())
     starts = accumulate((entry.size for entry in summary), initial=0)
     shifts = {entry.range_id: start - entry.first_id for entry, start in zip(summary, starts)}
     by_range = ", ".join(f"{shifts.get(index, 0)}L" for index in range(max(shifts, default=0) + 1))
-    return F.expr(f"array({by_range})[range_id]")
+    return ranged.select(*rows.columns, F.expr(f"row_id + array({by_range})[range_id]").alias("position"))
 
 
-def _positions_across_ranges(
+def _group_positions_by_range(
     rows: DataFrame, group: Sequence[str], order: Order, size: Column, next_of: Sequence[str]
 ) -> DataFrame:
-    """Run the window over slices, the parts of one group in one range, and carry over what lies beyond them."""
-    ranged = _sorted_ranges(rows, [*group, *order])
+    """Run the window over slices, and carry over what lies beyond them."""
+    ranged = _numbered_ranges(rows.orderBy(*group, *order))
     # As a struct, the key joins null to null.
     slice_key = F.struct("range_id", *group).alias("slice")
     carried = F.struct("row_id", *next_of)

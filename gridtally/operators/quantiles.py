@@ -44,7 +44,10 @@ def exact_quantiles(
 def _bins_around(binned: DataFrame, group: Sequence[str], ranks: Iterable[Column]) -> DataFrame:
     """The bins that hold a neighbour of any of ``ranks``, with the rank at which each starts."""
     size, start, whole_group = F.col("count"), F.col("bin_start"), Window.partitionBy(*group)
-    totals = {"bin_start": F.sum(size).over(whole_group.orderBy("bin")) - size, "value_count": F.sum(size).over(whole_group)}
+    totals = {
+        "bin_start": F.sum(size).over(whole_group.orderBy("bin")) - size,
+        "value_count": F.sum(size).over(whole_group),
+    }
     wanted = reduce(or_, ((rank > start - 1) & (rank < start + size) for rank in ranks))
     return binned.groupBy(*group, "bin").count().withColumns(totals).where(wanted).drop("count")
 

@@ -1,11 +1,11 @@
 """Repeatable simple random samples of an exact size per group."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.operators.joins import Lookup
 from gridtally.operators.ordering import with_group_positions
-from gridtally.workspace import checkpoint
+from gridtally.workspace import checkpoint_and_measure
 
 _COPIES_PER_CHUNK = 65_536
 
@@ -18,32 +18,35 @@ def stratified_sample(rows: DataFrame, quotas: Lookup, seed: int, margin: float
     tickets low enough to have a chance, by ``margin`` standard deviations, are sorted. Should that
     leave a group short, the margin is widened, which never changes who wins.
     """
-    total = quotas.table.agg(F.zeroifnull(F.sum("sample_size"))).first()[0]
-    tickets = quotas.attach(_with_tickets(rows, seed))
+    wanted = quotas.table.agg(F.zeroifnull(F.sum("sample_size"))).first()[0]
+    # A hash skips nulls, so rows that differ only in where a null stands need telling apart.
+    digest = F.xxhash64(F.lit(seed), *rows.columns, *map(F.isnull, rows.columns))
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    distinct = quotas.attach(counted).withColumn("digest", digest)
     while True:
-        admitted = F.col("sample_size") + margin * (F.sqrt("sample_size") + margin)
-        candidates = tickets.where(F.col("ticket") <= admitted / F.col("value_count"))
-        ranked = with_group_positions(candidates, quotas.keys, ["ticket"])
-        sample = checkpoint(ranked.where(F.col("position") < F.col("sample_size")).select(*rows.columns))
-        if sample.count() == total:
+        cutoff = (F.col("sample_size") + margin * (F.sqrt("sample_size") + margin)) / F.col("value_count")
+        hopeful = distinct.where((F.col("copies") > 1) | (_ticket(F.lit(1)) <= cutoff))
+        tickets = _each_copy(hopeful).withColumn("ticket", _ticket(F.col("copy")))
+        ranked = with_group_positions(tickets.where(F.col("ticket") <= cutoff), quotas.keys, ["ticket"])
+        winners = ranked.where(F.col("position") < F.col("sample_size")).select(*rows.columns)
+        sample, measures = checkpoint_and_measure(winners, drawn=F.count("*"))
+        if measures["drawn"] == wanted:
             return sample
-        if quotas.table.where(admitted < F.col("value_count")).isEmpty():
+        if quotas.table.where(cutoff < 1).isEmpty():
             raise ValueError("A group has fewer rows than its sample size")
         margin = 2 * margin + 1
 
 
-def _with_tickets(rows: DataFrame, seed: int) -> DataFrame:
-    """Add ``ticket``, uniform from 0 to 1. The copies of a much repeated row are numbered by many tasks."""
+def _ticket(copy: Column) -> Column:
+    """A number that is uniform from 0 to 1, for that copy of a row."""
+    return F.shiftrightunsigned(F.xxhash64("digest", copy.cast("long")), 11) / float(2**53)
+
+
+def _each_copy(counted: DataFrame) -> DataFrame:
+    """Repeat each row ``copies`` times, numbered as ``copy``. Many tasks share a much repeated row."""
     copies, first = F.col("copies"), F.col("first_copy")
-    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-    rare = counted.where(copies <= _COPIES_PER_CHUNK).withColumn("first_copy", F.lit(1).cast("long"))
-    frequent = (
-        counted.where(copies > _COPIES_PER_CHUNK)
-        .withColumn("first_copy", F.explode(F.sequence(F.lit(1), copies, F.lit(_COPIES_PER_CHUNK))))
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism)
-    )
-    copy_numbers = F.explode(F.sequence(first, F.least(first + (_COPIES_PER_CHUNK - 1), copies)))
-    # A hash skips nulls, so rows that differ only in where a null stands need telling apart.
-    digest = F.xxhash64(F.lit(seed), *rows.columns, *map(F.isnull, rows.columns), "copy")
-    ticket = F.shiftrightunsigned(digest, 11) / float(2**53)
-    return rare.unionByName(frequent).withColumn("copy", copy_numbers).select(*rows.columns, ticket.alias("ticket"))
+    counted, measures = checkpoint_and_measure(counted, most=F.zeroifnull(F.max(copies)))
+    chunks = counted.withColumn("first_copy", F.explode(F.sequence(F.lit(1), copies, F.lit(_COPIES_PER_CHUNK))))
+    if measures["most"] > _COPIES_PER_CHUNK:
+        chunks = chunks.repartition(counted.sparkSession.sparkContext.defaultParallelism)
+    return chunks.withColumn("copy", F.explode(F.sequence(first, F.least(first + (_COPIES_PER_CHUNK - 1), copies))))

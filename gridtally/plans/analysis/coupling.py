@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gridtally.functions.periods import day_of
 from gridtally.functions.places import zone_code
 from gridtally.operators.components import connected_components
-from gridtally.operators.correlation import correlated_links, pairwise_correlations
+from gridtally.operators.correlation import best_partners, correlated_links, pairwise_correlations
 from gridtally.operators.joins import Lookup
 from gridtally.schema import CARBON, TIME
 from gridtally.sources.tables import read_table
@@ -50,3 +50,9 @@ def zone_correlations(spark: SparkSession, data_dir: str, least_days: int = LEAS
 def coupled_zone_groups(spark: SparkSession, data_dir: str, least_correlation: float = LINK_CORRELATION) -> DataFrame:
     """Group each country's zones into blocks that move together, directly or through other zones."""
     return coupled_groups(read_table(spark, data_dir, "readings"), least_correlation)
+
+
+def stand_in_zones(spark: SparkSession, data_dir: str, least_days: int = LEAST_SHARED_DAYS) -> DataFrame:
+    """Name for each zone the one of its country that follows it most closely, to fall back on in an outage."""
+    series = daily_series(read_table(spark, data_dir, "readings"))
+    return best_partners(series, least_days).toDF("zone_id", "stand_in", "days", "correlation")

@@ -3,16 +3,14 @@
 One country can hold a large part of all readings, so nothing here sorts a country in one task.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.operators.aggregates import by_metric
-from gridtally.operators.joins import Lookup
-from gridtally.operators.ordering import WINDOW_ROWS, with_scan_positions
+from gridtally.operators.ordering import with_scan_ranks
 from gridtally.operators.quantiles import exact_quantiles
 from gridtally.schema import CARBON, TIME
 from gridtally.sources.tables import read_table
-from gridtally.workspace import checkpoint
 
 _GROUP = ["country", "year"]
 _QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -24,33 +22,22 @@ def quartiles(readings: DataFrame) -> DataFrame:
     return exact_quantiles(values, [*_GROUP, "metric"], "value", _QUARTILES)
 
 
-def duration_curve(readings: DataFrame, slice_rows: int = WINDOW_ROWS) -> DataFrame:
+def duration_curve(readings: DataFrame) -> DataFrame:
     """Every reading's position in its country and year, dirtiest first, and the share at or above its level.
 
-    All readings get one global position; subtracting where a group starts gives positions within it. The
-    share follows from the last position of a reading's level. That is found within slices of the order,
-    because one level may hold any number of readings. A level that runs on past a slice is the first of a
-    later one, so a summary of the slices says where it ends.
+    The readings are ranked the other way round, where a rank needs only the rows that came before.
     """
     values = readings.where(F.col(CARBON).isNotNull()).select(
         "country", F.year(TIME).alias("year"), TIME, "zone_id", F.col(CARBON).alias("carbon")
     )
-    position, start, level = F.col("position"), F.col("start"), [*_GROUP, "carbon"]
-    ranked = with_scan_positions(values, [*_GROUP, F.desc("carbon"), TIME, "zone_id"])
-    sliced = ranked.withColumn("slice", F.floor(position / slice_rows))
-    slices = checkpoint(
-        sliced.groupBy("slice", *_GROUP).agg(
-            F.min(position).alias("start"), F.count("*").alias("size"), F.max(F.struct("carbon", position)).alias("top")
-        )
-    )
-    groups = slices.groupBy(*_GROUP).agg(F.min(start).alias("start"), F.sum("size").alias("size"))
-    first_levels = slices.select(*_GROUP, "top.*").groupBy(*level).agg(F.max(position).alias("last_beyond"))
-
-    in_slice = sliced.withColumn("last_in_slice", F.max(position).over(Window.partitionBy("carbon", "slice", *_GROUP)))
-    curve = Lookup(groups, _GROUP).attach(Lookup(first_levels, level).attach(in_slice, "left"))
-    share = (F.greatest("last_in_slice", "last_beyond") - start + 1) / F.col("size")
-    return curve.select(
-        *_GROUP, (position - start).alias("position"), TIME, "zone_id", "carbon", share.alias("share_at_or_above")
+    size = F.col("group_size")
+    return with_scan_ranks(values, _GROUP, "carbon", [F.desc(TIME), F.desc("zone_id")]).select(
+        *_GROUP,
+        (size - 1 - F.col("position")).alias("position"),
+        TIME,
+        "zone_id",
+        "carbon",
+        ((size - F.col("rank")) / size).alias("share_at_or_above"),
     )
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridtally.functions.numbers import TOLERANCE, sum_of, tie_rounded
@@ -23,8 +23,10 @@ def trailing_means(readings: DataFrame, spans: Sequence[int] = SMOOTHING_HOURS)
     return with_lookback(hourly_carbon(readings), max(spans) - 1, columns)
 
 
-def cleanest_windows(readings: DataFrame, length: int = DEMAND_HOURS) -> DataFrame:
-    """Per zone and day, the earliest run of ``length`` reported hours with the lowest mean carbon intensity."""
+def _daily_windows(readings: DataFrame, length: int) -> DataFrame:
+    """The zone-days with a window: its ``means`` by starting hour, the cleanest ``start``, and ``day_mean``."""
+    if not 1 <= length <= HOURS_PER_DAY:
+        raise ValueError(f"A window lasts from 1 to {HOURS_PER_DAY} hours, not {length}")
     values = [f"profile[{hour}]" for hour in range(HOURS_PER_DAY)]
     means = [f"({' + '.join(values[start : start + length])}) / {length}" for start in range(len(values) - length + 1)]
     lowest, known = F.col("lowest"), F.array_compact("profile")
@@ -33,18 +35,47 @@ def cleanest_windows(readings: DataFrame, length: int = DEMAND_HOURS) -> DataFra
         # Rounding is slow, so it is left to the few means that are close enough to tie.
         return (mean - lowest < 2 * TOLERANCE) & (tie_rounded(mean) == tie_rounded(lowest))
 
+    start = F.array_position(F.transform("means", ties_for_lowest), True).cast("int") - 1
     return (
         daily_profiles(readings)
         .withColumn("means", F.array(*map(F.expr, means)))
         .withColumn("lowest", F.array_min("means"))
         .where(lowest.isNotNull())
-        .withColumn("start", F.array_position(F.transform("means", ties_for_lowest), True).cast("int") - 1)
-        .select(
-            "zone_id",
-            "day",
-            (midnight("day") + hours("start")).alias("window_start"),
-            F.get("means", "start").alias("window_mean"),
-            (sum_of(known) / F.size(known)).alias("day_mean"),
+        .select("zone_id", "day", "means", start.alias("start"), (sum_of(known) / F.size(known)).alias("day_mean"))
+    )
+
+
+def cleanest_windows(readings: DataFrame, length: int = DEMAND_HOURS) -> DataFrame:
+    """Per zone and day, the earliest run of ``length`` reported hours with the lowest mean carbon intensity."""
+    return _daily_windows(readings, length).select(
+        "zone_id",
+        "day",
+        (midnight("day") + hours("start")).alias("window_start"),
+        F.get("means", "start").alias("window_mean"),
+        "day_mean",
+    )
+
+
+def shifting_gains(readings: DataFrame, length: int = DEMAND_HOURS) -> DataFrame:
+    """Per zone and year, the carbon intensity that a daily load of ``length`` hours meets under three plans.
+
+    ``unplanned_mean`` is for running it at any time, ``planned_mean`` for the window that was cleanest the
+    day before, and ``best_mean`` for perfect foresight. ``days`` counts the days on which all are known.
+    """
+    # A zone has at most one row per calendar day here.
+    along_zone = Window.partitionBy("zone_id").orderBy("day")
+    follows_on = F.datediff("day", F.lag("day").over(along_zone)) == 1
+    planned = F.when(follows_on, F.get("means", F.lag("start").over(along_zone)))
+    return (
+        _daily_windows(readings, length)
+        .withColumn("planned", planned)
+        .where(F.col("planned").isNotNull())
+        .groupBy("zone_id", F.year("day").alias("year"))
+        .agg(
+            F.count("*").alias("days"),
+            F.avg("day_mean").alias("unplanned_mean"),
+            F.avg("planned").alias("planned_mean"),
+            F.avg(F.get("means", "start")).alias("best_mean"),
         )
     )
 
@@ -57,3 +88,8 @@ def rolling_carbon_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 def cleanest_daily_window(spark: SparkSession, data_dir: str, length: int = DEMAND_HOURS) -> DataFrame:
     """Find each zone's consecutive hours of lowest carbon intensity per day, for shifting flexible demand."""
     return cleanest_windows(read_table(spark, data_dir, "readings"), length)
+
+
+def load_shift_savings(spark: SparkSession, data_dir: str, length: int = DEMAND_HOURS) -> DataFrame:
+    """Show what flexible demand gains in each zone by running in the previous day's cleanest hours."""
+    return shifting_gains(read_table(spark, data_dir, "readings"), length)

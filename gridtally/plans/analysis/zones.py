@@ -65,6 +65,31 @@ def against_year_before(readings: DataFrame) -> DataFrame:
     ).withColumn("carbon_ratio", F.when(earlier >= TOLERANCE, F.col("carbon_mean") / earlier))
 
 
+def balanced_means(readings: DataFrame) -> DataFrame:
+    """Each country's yearly carbon mean over rows, beside one that uneven coverage can't tilt.
+
+    ``balanced_mean`` gives every zone the same weight within a month, and every month that of its days.
+    """
+    zones = (
+        readings.where(F.col(CARBON).isNotNull())
+        .groupBy("country", "zone_id", month_start(TIME).alias("month"))
+        .agg(F.sum(CARBON).alias("total"), row_count())
+    )
+    months = zones.groupBy("country", "month").agg(
+        F.sum("total").alias("total"),
+        F.sum("row_count").alias("row_count"),
+        F.avg(F.col("total") / F.col("row_count")).alias("mean"),
+    )
+    days = F.dayofmonth(F.last_day("month"))
+    reported, balanced = F.sum("total") / F.sum("row_count"), F.sum(F.col("mean") * days) / F.sum(days)
+    return months.groupBy("country", F.year("month").alias("year")).agg(
+        F.count("*").alias("months"),
+        reported.alias("reported_mean"),
+        balanced.alias("balanced_mean"),
+        (reported - balanced).alias("bias"),
+    )
+
+
 def yearly_lines(readings: DataFrame) -> DataFrame:
     """The least-squares line of carbon intensity on carbon-free share, per zone and year.
 
@@ -99,6 +124,11 @@ def year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return against_year_before(read_table(spark, data_dir, "readings"))
 
 
+def yearly_mean_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far gaps and repeats in some zones or months tilt the yearly report's carbon means."""
+    return balanced_means(read_table(spark, data_dir, "readings"))
+
+
 def carbon_cfe_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit carbon intensity against carbon-free share, showing how dirty a zone's other generation is."""
     return yearly_lines(read_table(spark, data_dir, "readings"))

@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 
 from gridtally.functions.file_names import scanned_name
 from gridtally.functions.periods import Moment, in_range
+from gridtally.operators.joins import stack
 from gridtally.operators.ordering import with_positions
 from gridtally.plans.ingest.validate import accepted_readings, rejected_lines
 from gridtally.schema import READINGS
@@ -36,7 +37,7 @@ class ExportTables:
 
     def store(self, lines: DataFrame, load_id: int) -> None:
         """Store the numbered lines of whole files as one load. Repeating a load replaces it."""
-        rows = data_lines(lines).withColumn("load_id", F.lit(load_id).cast("long"))
+        rows = data_lines(lines).withColumn("load_id", F.lit(load_id))
         origin, load = ["load_id", "file_name"], [str(load_id)]
         run_together(
             self.spark,
@@ -77,11 +78,10 @@ class ExportLoader:
             self._record(exports, load_id, last_run + 1)
 
     def _record(self, exports: DataFrame, load_id: int, load_run: int) -> None:
-        entries = exports.select("file_name")
-        for column, table in {"loaded": self.tables.readings, "rejected": self.tables.quarantine}.items():
-            counts = table.read([str(load_id)]).groupBy("file_name").agg(F.count("*").alias(column))
-            entries = entries.join(counts, "file_name", "left").fillna({column: 0})
-        self.ledger.append(entries.withColumns({"load_id": F.lit(load_id).cast("long"), "load_run": F.lit(load_run)}))
+        stored = {"loaded": self.tables.readings, "rejected": self.tables.quarantine}
+        rows = stack({"listed": exports} | {kind: table.read([str(load_id)]) for kind, table in stored.items()}, "kind")
+        entries = rows.groupBy("file_name").agg(*(F.count_if(F.col("kind") == kind).alias(kind) for kind in stored))
+        self.ledger.append(entries.withColumns({"load_id": F.lit(load_id), "load_run": F.lit(load_run)}))
 
 
 def ingest_new_exports(

@@ -47,9 +47,9 @@ def append_records(store: PointStore, records: DataFrame) -> None:
     store.append(run_record_points(records.distinct().join(stored_ids, "run_id", "left_anti")))
 
 
-def merge_records(store: PointStore, records: DataFrame) -> None:
+def merge_records(store: PointStore, records: DataFrame, initial: DataFrame | None = None) -> None:
     """Write the records' fields over the stored ones. Where records disagree, the greatest ``run_id`` wins."""
-    store.merge(last_writes(run_record_points(records), "run_id"))
+    store.merge(last_writes(run_record_points(records), "run_id"), initial)
 
 
 def load_lines(store: PointStore, lines: DataFrame, quarantine: str) -> None:
@@ -76,8 +76,7 @@ def store_run_points(spark: SparkSession, data_dir: str, output: str | None = No
 def merge_run_points(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Upsert the waiting run records into a store that starts as ``run_points``; return the final store."""
     store = PointStore.under(spark, output_folder(spark, output))
-    store.create(read_table(spark, data_dir, "run_points"))
-    merge_records(store, read_table(spark, data_dir, "run_log"))
+    merge_records(store, read_table(spark, data_dir, "run_log"), initial=read_table(spark, data_dir, "run_points"))
     return store.read().select(*RUN_POINTS.names)
 
 

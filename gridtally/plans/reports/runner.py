@@ -45,8 +45,9 @@ class ReportOptions:
     """What to run and where its results go.
 
     ``root`` is a folder on any file system that Spark can reach. Without ``datasets``, the input is every
-    dataset of ``file_format`` in its ``dataset/combined``. ``monthly_datasets`` spares the monthly report
-    from scanning other countries. ``cache`` computes each aggregate once for all its uses.
+    dataset of ``file_format`` in its ``dataset/combined``, and the monthly report takes only the one named
+    after ``country`` if there is one. ``monthly_datasets`` gives it an input of its own. ``cache`` computes
+    each aggregate once for all its uses.
     """
 
     root: str
@@ -118,12 +119,15 @@ def _run_report(spark: SparkSession, report: str, options: ReportOptions) -> Rep
     return result
 
 
-def _read_input(spark: SparkSession, options: ReportOptions, paths: Sequence[str]) -> DataFrame:
-    return read_readings(spark, *(paths or list_datasets(spark, combined_folder(options.root), options.file_format)))
+def _stored_datasets(spark: SparkSession, options: ReportOptions, country: str | None = None) -> list[str]:
+    folder = combined_folder(options.root)
+    paths = list_datasets(spark, folder, options.file_format)
+    own = country and dataset_path(folder, country.lower(), options.file_format)
+    return [own] if own in paths else paths
 
 
 def _yearly_result(spark: SparkSession, options: ReportOptions) -> ReportResult:
-    readings = _read_input(spark, options, options.datasets)
+    readings = read_readings(spark, *(options.datasets or _stored_datasets(spark, options)))
     if options.api == "sql":
         stats = yearly.with_report_labels(yearly.yearly_stats_in_sql(readings))
     else:
@@ -135,7 +139,8 @@ def _yearly_result(spark: SparkSession, options: ReportOptions) -> ReportResult:
 
 
 def _monthly_result(spark: SparkSession, options: ReportOptions) -> ReportResult:
-    readings = _read_input(spark, options, options.monthly_datasets or options.datasets)
+    paths = options.monthly_datasets or options.datasets or _stored_datasets(spark, options, options.country)
+    readings = read_readings(spark, *paths)
     build = monthly.monthly_tables_in_sql if options.api == "sql" else monthly.monthly_tables
     tables = build(monthly.of_country(readings, options.country), options.months, options.cache)
     series = tables[monthly.SERIES_TABLE]
@@ -198,9 +203,12 @@ def report_entry_point(spark: SparkSession, data_dir: str, output: str | None =
     readings = read_table(spark, data_dir, "readings")
     defaults = ReportOptions(root, save=True)
     runs = [defaults, replace(defaults, api="df", file_format="parquet", single_file=True)]
+    is_own = F.col("country").eqNullSafe(defaults.country)
+    datasets = {defaults.country.lower(): readings.where(is_own), "others": readings.where(~is_own)}
 
     def store_and_report(options: ReportOptions) -> None:
-        write_readings(readings, dataset_path(combined_folder(root), "all", options.file_format))
+        paths = {name: dataset_path(combined_folder(root), name, options.file_format) for name in datasets}
+        run_together(spark, [partial(write_readings, datasets[name], path) for name, path in paths.items()])
         run_reports(spark, options)
 
     run_together(spark, [partial(store_and_report, options) for options in runs])

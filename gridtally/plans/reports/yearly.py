@@ -3,20 +3,18 @@
 Every reading counts, repeats included, and a country's zones are pooled without weights.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.functions.periods import year_label
 from gridtally.functions.places import short_country
 from gridtally.operators.aggregates import STAT_COLUMNS, metric_stats
-from gridtally.operators.joins import join_side_by_side
+from gridtally.operators.joins import join_side_by_side, union_all
 from gridtally.operators.ordering import with_positions
 from gridtally.schema import TIME
 from gridtally.sources.results import in_one_file, save_csv
 from gridtally.sources.tables import read_table
-from gridtally.workspace import output_folder
+from gridtally.workspace import checkpoint, output_folder
 
 # The report's name in result folders and in the point store.
 YEARLY_NAME = "query_1"
@@ -43,8 +41,7 @@ YEARLY_STATS_STATEMENT = f"""
 
 def yearly_stats(*datasets: DataFrame) -> DataFrame:
     """The report over one or more readings datasets, in no particular order."""
-    readings = reduce(lambda first, second: first.unionByName(second), datasets)
-    return with_report_labels(readings.groupBy(F.year(TIME).alias("year"), "country").agg(*metric_stats()))
+    return with_report_labels(union_all(datasets).groupBy(F.year(TIME).alias("year"), "country").agg(*metric_stats()))
 
 
 def yearly_stats_in_sql(readings: DataFrame) -> DataFrame:
@@ -86,6 +83,8 @@ def reassemble_stats(means: DataFrame, minima: DataFrame, maxima: DataFrame) ->
 
 
 def join_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the yearly mean, minimum and maximum as separate tables and reassemble them."""
+    """Make a table each of the yearly means, minima and maxima, from one scan, and reassemble them."""
     groups = read_table(spark, data_dir, "readings").groupBy("country", F.year(TIME).alias("year"))
-    return reassemble_stats(*(groups.agg(*metric_stats([statistic])) for statistic in ("mean", "min", "max")))
+    stats = checkpoint(groups.agg(*metric_stats()))
+    tables = (stats.select("country", "year", f"carbon_{name}", f"cfe_{name}") for name in ("mean", "min", "max"))
+    return reassemble_stats(*tables)

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridtally.functions.periods import Moment, time_literal
+from gridtally.functions.periods import Moment, month_label, time_literal
 from gridtally.operators.ordering import with_group_positions
-from gridtally.schema import CARBON, CFE, ZONE_HOUR
+from gridtally.schema import CARBON, CFE, PUBLICATION_ORDER, TIME, ZONE_HOUR
 from gridtally.sources.results import save_table
 from gridtally.sources.tables import read_table
 from gridtally.workspace import output_folder
@@ -35,7 +35,32 @@ def as_of(history: DataFrame, moment: Moment) -> DataFrame:
     return history.where((F.col("valid_from") <= time) & (F.col("valid_to").isNull() | (F.col("valid_to") > time)))
 
 
+def first_against_latest(updates: DataFrame) -> DataFrame:
+    """Per country and month, the carbon intensity as first published against that of the newest messages.
+
+    A zone-hour counts for the country that its newest message names. It is revised if the two values
+    differ, or if only one of them is missing.
+    """
+    order = F.struct(*PUBLICATION_ORDER)
+    zone_hours = updates.groupBy(*ZONE_HOUR).agg(
+        F.min_by(CARBON, order).alias("first"), F.max_by(F.struct("country", CARBON), order).alias("newest")
+    )
+    first, latest = F.col("first"), F.col("newest")[CARBON]
+    return zone_hours.groupBy(F.col("newest.country").alias("country"), month_label(TIME).alias("date")).agg(
+        F.count("*").alias("zone_hours"),
+        F.count_if(~first.eqNullSafe(latest)).alias("revised_hours"),
+        F.avg(first).alias("first_mean"),
+        F.avg(latest).alias("latest_mean"),
+        F.max(F.abs(latest - first)).alias("largest_change"),
+    )
+
+
 def revision_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write every published version of a reading with its validity period; return the history."""
     history = version_history(read_table(spark, data_dir, "reading_updates"))
     return save_table(history, f"{output_folder(spark, output)}/revision_history")
+
+
+def revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far revisions have moved each country's monthly carbon mean from its first publication."""
+    return first_against_latest(read_table(spark, data_dir, "reading_updates"))

@@ -6,15 +6,12 @@ from pyspark.sql.types import StructType
 
 from gridtally.functions.periods import in_range, month_label, month_start
 from gridtally.operators.aggregates import latest, report_means, row_count
-from gridtally.operators.joins import Lookup
-from gridtally.operators.upsert import upsert
+from gridtally.operators.joins import Lookup, union_all
 from gridtally.schema import CARBON, CFE, PUBLICATION_ORDER, READING_COLUMNS, READING_UPDATES, TIME, ZONE_HOUR
 from gridtally.sources.tables import read_table
 from gridtally.sources.versioned import VersionedTable
 from gridtally.workspace import output_folder
 
-_ZONE_MONTH = ["zone_id", "date"]
-
 
 def newest_messages(updates: DataFrame, *extra: Column) -> DataFrame:
     """For each zone and hour, the message published last; of simultaneous ones, the greatest id."""
@@ -25,41 +22,31 @@ class RevisedReadings:
     """The stored readings, partitioned by month so that a merge rewrites only the months it revises.
 
     A revised row remembers the message it came from, so an older message that turns up in a later
-    merge can't undo a newer one.
+    merge can't undo a newer one. It also notes the last merge that concerned it, as ``merge_no``, and
+    whether its zone-hour ``was_stored`` before that.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = StructType([*READING_UPDATES]).add("action", "string")
+        schema = StructType([*READING_UPDATES]).add("merge_no", "integer").add("was_stored", "boolean")
         self.table = VersionedTable(spark, path, schema, month_label(TIME))
 
-    def create(self, readings: DataFrame) -> None:
-        """Start the table with ``readings``, unless an earlier run has already started it."""
-        unrevised = {name: F.lit(None).cast(READING_UPDATES[name].dataType) for name in PUBLICATION_ORDER}
-        self.table.create(readings.withColumns({**unrevised, "action": F.lit("kept")}))
-
-    def merge(self, updates: DataFrame) -> DataFrame:
-        """Make each zone-hour's newest message its only row.
+    def merge(self, updates: DataFrame, initial: DataFrame | None = None) -> DataFrame:
+        """Make each zone-hour's newest message its only row. A new table starts as the readings ``initial``.
 
         Returns the table after the merge, with an ``action`` that says what this merge did to each row:
         ``updated``, ``inserted`` or ``kept``.
         """
-        touched = upsert(
-            self.table,
-            newest_messages(updates),
-            ZONE_HOUR,
-            resolve=_newest_with_action,
-            carry_over=lambda rows: rows.withColumn("action", F.lit("kept")),
-        )
-        untouched = self.table.read(set(self.table.partitions()) - set(touched))
-        merged = self.table.read(touched).unionByName(untouched.withColumn("action", F.lit("kept")))
-        return merged.select(*READING_COLUMNS, "action")
+        merge_no = self.table.next_version()
 
+        def resolve(stored: DataFrame, messages: DataFrame) -> DataFrame:
+            rivals = union_all([stored.select(*READING_UPDATES.names, F.lit(True).alias("is_stored")), messages])
+            winners = newest_messages(rivals, (F.count("is_stored") > 0).alias("was_stored"))
+            return winners.drop("is_stored").withColumn("merge_no", F.lit(merge_no))
 
-def _newest_with_action(stored: DataFrame, messages: DataFrame) -> DataFrame:
-    was_stored = F.count("action") > 0
-    outcome = F.when(was_stored, "updated").otherwise("inserted").alias("outcome")
-    winners = newest_messages(stored.unionByName(messages, allowMissingColumns=True), outcome)
-    return winners.drop("action").withColumnRenamed("outcome", "action")
+        self.table.upsert(newest_messages(updates), ZONE_HOUR, resolve, initial)
+        outcome = F.when(F.col("was_stored"), "updated").otherwise("inserted")
+        action = F.when(F.col("merge_no") == merge_no, outcome).otherwise("kept")
+        return self.table.read().select(*READING_COLUMNS, action.alias("action"))
 
 
 def zone_month_means(readings: DataFrame) -> DataFrame:
@@ -73,12 +60,16 @@ def revised_zone_months(readings: DataFrame, updates: DataFrame) -> DataFrame:
     columns = [*ZONE_HOUR, CARBON, CFE]
     winners = Lookup(newest_messages(updates.select(*columns, *PUBLICATION_ORDER)).select(*columns), ZONE_HOUR)
     month = month_start(TIME).alias("month")
-    touched = Lookup(winners.table.select("zone_id", month).distinct(), ["zone_id", "month"])
+    touched = Lookup(
+        winners.table.select("zone_id", month).distinct(),
+        ["zone_id", "month"],
+        start=F.min("month").cast("string"),
+        stop=F.add_months(F.max("month"), 1).cast("string"),
+    )
 
     # The plain time range lets the scan skip most of the history before any join.
-    start, stop = touched.table.agg(F.min("month"), F.add_months(F.max("month"), 1)).first()
-    recent = readings.where(in_range(TIME, start, stop)).select(*columns, month)
-    _, surviving = winners.split(touched.matching(recent).drop("month"))
+    recent = readings.where(in_range(TIME, touched.measures["start"], touched.measures["stop"]))
+    _, surviving = winners.split(touched.matching(recent.select(*columns, month)).drop("month"))
     return zone_month_means(surviving.unionByName(winners.table))
 
 
@@ -93,18 +84,22 @@ class MonthlyZoneMeans:
 
     def create(self, readings: DataFrame) -> None:
         """Compute the table from ``readings``, unless an earlier run has already done so."""
-        self.table.create(zone_month_means(readings).withColumn("refreshed", F.lit(False)))
+        if self.table.next_version() == 1:
+            self.table.append(zone_month_means(readings).withColumn("refreshed", F.lit(False)))
 
     def refresh(self, readings: DataFrame, updates: DataFrame) -> None:
-        """Recompute the zone-months that ``updates`` touch. ``readings`` may include these updates or not."""
-        upsert(self.table, revised_zone_months(readings, updates).withColumn("refreshed", F.lit(True)), _ZONE_MONTH)
+        """Recompute the zone-months that ``updates`` touch.
+
+        ``readings`` must include the updates of earlier refreshes, and may include these ones or not.
+        """
+        revised = revised_zone_months(readings, updates).withColumn("refreshed", F.lit(True))
+        self.table.upsert(revised, ["zone_id", "date"])
 
 
 def merge_reading_updates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Upsert published revisions and new hours into the stored readings; return the merged table."""
     stored = RevisedReadings(spark, f"{output_folder(spark, output)}/revised_readings")
-    stored.create(read_table(spark, data_dir, "readings"))
-    return stored.merge(read_table(spark, data_dir, "reading_updates"))
+    return stored.merge(read_table(spark, data_dir, "reading_updates"), read_table(spark, data_dir, "readings"))
 
 
 def refresh_monthly_stats(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridtally.functions.numbers import TOLERANCE
+from gridtally.functions.numbers import TOLERANCE, tie_rounded
 from gridtally.functions.tags import tag_is, tag_is_not
+from gridtally.operators.aggregates import spread_stats
 from gridtally.plans.timings.comparisons import read_run_times
 from gridtally.schema import DURATION_FIELDS, RUN_CONFIGURATION, RUN_POINT
 from gridtally.sources.tables import read_table
@@ -25,16 +26,21 @@ PLANNED_SETUPS = (
 )
 PLANNED_RUNS = 10
 
+# A gap between two mean run times is clear if it exceeds this many standard errors.
+CLEAR_GAP_ERRORS = 2.0
+
 _PLAN_COLUMNS = ["measurement", "tag_api", "tag_format", "tag_cache"]
 
+# An experiment has one configuration per api, format and cache setting, so windows over these are small.
+_EXPERIMENT = ["measurement", "tag_mode", "tag_custom"]
+
 
 def speedups(run_times: DataFrame) -> DataFrame:
     """Each configuration's mean run time against the baseline of the same report, mode and label."""
     configurations = run_times.groupBy(*RUN_CONFIGURATION).agg(
         F.count("*").alias("runs"), F.avg("field_value").alias("mean")
     )
-    # An experiment has one row per api, format and cache setting, so this window is small.
-    experiment = Window.partitionBy("measurement", "tag_mode", "tag_custom")
+    experiment = Window.partitionBy(*_EXPERIMENT)
     mean, is_contender = F.col("mean"), tag_is_not("api", "baseline")
     baseline_runs = F.when(~is_contender, F.col("runs"))
     baseline_mean = F.sum(baseline_runs * mean).over(experiment) / F.sum(baseline_runs).over(experiment)
@@ -48,6 +54,20 @@ def speedups(run_times: DataFrame) -> DataFrame:
     ).where(is_contender)
 
 
+def gaps_to_fastest(run_times: DataFrame, errors: float = CLEAR_GAP_ERRORS) -> DataFrame:
+    """Each configuration's ``gap`` to the fastest of its experiment, and Welch's standard error of that gap.
+
+    Configurations with a single run are left out, since it says nothing about their spread.
+    """
+    configurations = run_times.groupBy(*RUN_CONFIGURATION).agg(*spread_stats("field_value")).where(F.col("count") > 1)
+    by_speed = Window.partitionBy(*_EXPERIMENT).orderBy(tie_rounded("mean"), *_PLAN_COLUMNS)
+    squared_error = F.col("stddev") ** 2 / F.col("count")
+    gap = F.col("mean") - F.first("mean").over(by_speed)
+    gap_error = F.sqrt(squared_error + F.first(squared_error).over(by_speed))
+    clearly_slower = gap > errors * gap_error + TOLERANCE
+    return configurations.withColumns({"gap": gap, "gap_error": gap_error, "clearly_slower": clearly_slower})
+
+
 def phase_shares(points: DataFrame) -> DataFrame:
     """Mean time spent computing, saving and publishing, over the runs that did all three."""
     runs = points.groupBy(*RUN_POINT).agg(
@@ -99,6 +119,11 @@ def run_speedup_vs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return speedups(read_run_times(spark, data_dir))
 
 
+def run_gaps_to_fastest(spark: SparkSession, data_dir: str, errors: float = CLEAR_GAP_ERRORS) -> DataFrame:
+    """Tell which configurations are really slower than the fastest, and which differ only by noise."""
+    return gaps_to_fastest(read_run_times(spark, data_dir), errors)
+
+
 def run_phase_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split run time into computing, saving and publishing, to see what single-file output costs."""
     return phase_shares(read_table(spark, data_dir, "run_points"))

@@ -1,5 +1,6 @@
 """Columns and types of the input tables and of the point store. All times mean UTC."""
 
+from pyspark.sql import DataFrame
 from pyspark.sql.types import (
     BooleanType,
     DataType,
@@ -104,3 +105,10 @@ INPUT_TABLES = {
     "run_log": RUN_LOG,
     "point_lines": POINT_LINES,
 }
+
+
+def conformed(rows: DataFrame, schema: StructType) -> DataFrame:
+    """``rows`` with exactly the columns of ``schema``, in its order and types. Those it lacks are null."""
+    values = dict.fromkeys(schema.names, "NULL") | {name: f"`{name}`" for name in rows.columns}
+    casts = (f"CAST({values[field.name]} AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
+    return rows.selectExpr(*casts)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType
 
 from gridtally.functions.text import empty_as_null
-from gridtally.schema import READING_COLUMNS, READINGS
+from gridtally.schema import READING_COLUMNS, READINGS, conformed
 from gridtally.sources import files
 
 # Avro goes by its class name, which Spark resolves without the separate connector package.
@@ -15,12 +15,10 @@ _SPARK_FORMATS = {"csv": "csv", "parquet": "parquet", "avro": "org.apache.spark.
 FORMATS = tuple(_SPARK_FORMATS)
 
 # The CSV dialect of exports and results: inner quotes are doubled and nothing is trimmed.
-CSV_OPTIONS = {
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
-}
+_CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+# Only writers name the time format. Without one, Spark reads such times with a faster parser.
+CSV_WRITE_OPTIONS = {**_CSV_DIALECT, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
 
 
 def combined_folder(root: str) -> str:
@@ -52,14 +50,19 @@ def format_of(*paths: str) -> str:
 def read_readings(spark: SparkSession, *paths: str) -> DataFrame:
     """Read datasets of one format as one table of the eleven readings columns, keeping repeats.
 
-    Parquet and Avro are read with their own schema. A malformed CSV value fails the read, so convert
-    or validate unchecked exports first.
+    Parquet and Avro are read with their own schema, and eleven columns under other names are taken in
+    order. A malformed CSV value fails the read, so convert or validate unchecked exports first.
     """
     file_format = format_of(*paths)
     reader = spark.read.format(_SPARK_FORMATS[file_format])
     if file_format == "csv":
-        reader = reader.schema(READINGS).options(mode="FAILFAST", **CSV_OPTIONS)
-    return reader.load([str(path) for path in paths]).select(*READING_COLUMNS)
+        reader = reader.schema(READINGS).options(mode="FAILFAST", **_CSV_DIALECT)
+    rows = reader.load([str(path) for path in paths])
+    if not set(READING_COLUMNS) <= set(rows.columns):
+        if len(rows.columns) != len(READING_COLUMNS):
+            raise ValueError(f"Expected the eleven readings columns, got {rows.columns}")
+        rows = rows.toDF(*READING_COLUMNS)
+    return conformed(rows, READINGS)
 
 
 def write_readings(readings: DataFrame, path: str, cluster_by: Sequence[str] = ()) -> None:
@@ -73,5 +76,5 @@ def write_readings(readings: DataFrame, path: str, cluster_by: Sequence[str] = (
     rows = readings.select(*READING_COLUMNS).withColumns({name: empty_as_null(name) for name in text_columns})
     if cluster_by:
         rows = rows.hint("rebalance", *cluster_by).sortWithinPartitions(*cluster_by)
-    options = CSV_OPTIONS if file_format == "csv" else {}
+    options = CSV_WRITE_OPTIONS if file_format == "csv" else {}
     rows.write.format(_SPARK_FORMATS[file_format]).options(**options).save(str(path), mode="overwrite")

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.functions.periods import Moment, as_utc, in_range
-from gridtally.operators.upsert import upsert
-from gridtally.schema import STORE_TAGS, STORED_POINTS
+from gridtally.schema import STORE_TAGS, STORED_POINTS, conformed
 from gridtally.sources.versioned import VersionedTable
 
 _FIELD_KEY = ["point_time", "measurement", *STORE_TAGS, "field_name"]
@@ -43,24 +42,23 @@ class PointStore:
         points = self.table.read(partitions).where(in_range("point_time", start, stop))
         return points if measurement is None else points.where(F.col("measurement") == measurement)
 
-    def create(self, points: DataFrame) -> None:
-        """Start the store with ``points``, unless an earlier run has already started it."""
-        self.table.create(_complete(points))
-
     def append(self, points: DataFrame) -> None:
         """Add points, keeping everything that the store holds."""
-        self.table.append(_complete(points))
+        self.table.append(points)
+
+    def merge(self, points: DataFrame, initial: DataFrame | None = None) -> None:
+        """Write fields, each given once, replacing the stored value of the same point and field.
 
-    def merge(self, points: DataFrame) -> None:
-        """Write fields, each given once, replacing the stored value of the same point and field."""
-        upsert(self.table, _complete(points), _FIELD_KEY)
+        A store that has never been written starts as the points ``initial``.
+        """
+        self.table.upsert(conformed(points, STORED_POINTS), _FIELD_KEY, initial=initial)
 
     def replace_measurement(self, measurement: str, points: DataFrame) -> None:
         """Make ``points`` the whole of ``measurement``. The files of other measurements stay untouched."""
         if not re.fullmatch(_PLAIN_NAME, measurement):
             raise ValueError(f"Expected a name of letters, digits and underscores, got {measurement!r}")
         named = points.withColumn("measurement", F.lit(measurement))
-        self.table.replace(_complete(named), self._partitions_for(measurement))
+        self.table.replace(named, self._partitions_for(measurement))
 
     def _partitions_for(self, measurement: str) -> list[str]:
         folder_name = measurement if re.fullmatch(_PLAIN_NAME, measurement) else _OTHER_NAMES
@@ -69,9 +67,3 @@ class PointStore:
 
 def _year_of(partition: str) -> int:
     return int(partition.partition("-")[2])
-
-
-def _complete(points: DataFrame) -> DataFrame:
-    given = points.columns
-    absent = {field.name: F.lit(None).cast(field.dataType) for field in STORED_POINTS if field.name not in given}
-    return points.withColumns(absent).select(*STORED_POINTS.names)

@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 
-from gridtally.sources.datasets import CSV_OPTIONS
+from gridtally.sources.datasets import CSV_WRITE_OPTIONS
 
 
 def save_csv(rows: DataFrame, path: str, headers: Mapping[str, str] | None = None) -> None:
@@ -12,7 +12,7 @@ def save_csv(rows: DataFrame, path: str, headers: Mapping[str, str] | None = Non
 
     ``headers`` renames columns in the files.
     """
-    writer = rows.withColumnsRenamed(dict(headers or {})).write.options(**CSV_OPTIONS)
+    writer = rows.withColumnsRenamed(dict(headers or {})).write.options(**CSV_WRITE_OPTIONS)
     writer.csv(path, mode="overwrite", header=True)
 
 

@@ -7,22 +7,38 @@ exists, readers see the table as it was. Partitions that a change doesn't touch
 
 import json
 import uuid
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gridtally.operators.joins import Lookup, union_all
+from gridtally.schema import conformed
 from gridtally.sources import files
 
+# A partition that appends have spread over this many folders is gathered into one again.
+MAX_FOLDERS = 64
+
 _PARTITION = "part"
 
 
+@dataclass(frozen=True)
+class _Version:
+    """One state of a table: the folders of each partition, and the last batch of a stream that it holds."""
+
+    number: int = 0
+    batch_id: int = -1
+    schema: dict | None = None
+    partitions: dict[str, list[str]] = field(default_factory=dict)
+
+
 class VersionedTable:
     """A table at ``path`` with one writer at a time and any number of readers.
 
     ``partition`` computes a row's partition: short text, never null, that is safe as a folder name.
-    A table that has never been written reads as empty.
+    Columns that written rows lack are null. A table that has never been written reads as empty.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, partition: Column):
@@ -30,27 +46,29 @@ class VersionedTable:
         self.path = str(path)
         self.schema = schema
         self.partition = partition.cast("string")
+        self._last_seen = _newest_version(spark, self.path)
 
     def partitions(self) -> list[str]:
         """The partitions that hold rows."""
-        return sorted(self._current()["partitions"])
+        return sorted(self._current().partitions)
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that ``rows`` belong to."""
-        return sorted(rows.agg(F.collect_set(self.partition)).first()[0])
+    def partitions_present(self) -> Column:
+        """An aggregate that lists the partitions that rows belong to."""
+        return F.sort_array(F.collect_set(self.partition))
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The table, or some partitions of it, as it is now. Later changes don't affect the result."""
         return _scan(self.spark, self.path, self._current(), self.schema, partitions)
 
-    def holds_batch(self, batch_id: int) -> bool:
-        """Whether that batch of a stream has been appended."""
-        return batch_id <= self._current()["batch_id"]
-
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add rows. Given a stream's ``batch_id``, a batch that is replayed after a stop is added once."""
-        if batch_id is None or not self.holds_batch(batch_id):
-            self._commit(rows, replaced=(), batch_id=batch_id)
+        current = self._current()
+        if batch_id is not None and batch_id <= current.batch_id:
+            return
+        scattered = [name for name, folders in current.partitions.items() if len(folders) >= MAX_FOLDERS]
+        if scattered:
+            rows = union_all([rows, self.read(scattered)])
+        self._commit(rows, replaced=scattered, batch_id=batch_id)
 
     def replace(self, rows: DataFrame, partitions: Collection[str], clustered: bool = False) -> None:
         """Drop ``partitions`` and add ``rows``, in one step.
@@ -59,74 +77,92 @@ class VersionedTable:
         """
         self._commit(rows, replaced=partitions, clustered=clustered)
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
-        self._commit(rows, replaced=self.partitions())
-
-    def create(self, rows: DataFrame) -> None:
-        """Start the table with ``rows``, unless an earlier run has already started it."""
-        if self._current()["version"] == 0:
-            self._commit(rows, replaced=())
-
-    def unused_folders(self) -> list[str]:
-        """Data folders of older versions and abandoned writes, for a retention job to remove."""
-        used = {folder for folders in self._current()["partitions"].values() for folder in folders}
-        writes = (f"data/{name}" for name in files.list_names(self.spark, f"{self.path}/data"))
-        folders = (folder for write in writes for folder in self._folders_of(write).values())
-        return [f"{self.path}/{folder}" for folder in folders if folder not in used]
-
-    def _current(self) -> dict:
-        return _current_version(self.spark, self.path)
-
-    def _folders_of(self, write: str) -> dict[str, str]:
-        names = files.list_names(self.spark, f"{self.path}/{write}")
-        return {name.removeprefix(f"{_PARTITION}="): f"{write}/{name}" for name in names}
+    def upsert(
+        self,
+        changes: DataFrame,
+        keys: Sequence[str],
+        resolve: Callable[[DataFrame, DataFrame], DataFrame] = lambda stored, changes: changes,
+        initial: DataFrame | None = None,
+    ) -> list[str]:
+        """Replace the stored rows of each key in ``changes``, and return the partitions of those keys.
+
+        ``changes`` has one row per key, and a row's partition must follow from its key. ``resolve`` gets
+        the stored rows of those keys and the changes, and gives the rows to keep for them. A table that
+        has never been written starts as ``initial``, which is stored in the same step. After a stop the
+        same upsert can simply run again.
+        """
+        changed = Lookup(changes, keys, partitions=self.partitions_present())
+        touched = changed.measures["partitions"]
+        if initial is not None and self._current().number == 0:
+            contested, others = changed.split(conformed(initial, self.schema), ruled_out=~self.partition.isin(touched))
+        elif touched:
+            contested, others = changed.split(self.read(touched))
+        else:
+            return []
+        self._commit(union_all([others, resolve(contested, changed.table)]), replaced=touched)
+        return touched
+
+    def next_version(self) -> int:
+        """The number that the next change will have, counting from 1."""
+        return self._current().number + 1
+
+    def _current(self) -> _Version:
+        if files.exists(self.spark, _version_path(self.path, self._last_seen.number + 1)):
+            self._last_seen = _newest_version(self.spark, self.path)
+        return self._last_seen
 
     def _commit(
         self, rows: DataFrame, replaced: Collection[str], batch_id: int | None = None, clustered: bool = False
     ) -> None:
         before = self._current()
         write = f"data/{uuid.uuid4().hex}"
-        laid_out = rows.select(*self.schema.names, self.partition.alias(_PARTITION))
+        laid_out = conformed(rows, self.schema).withColumn(_PARTITION, self.partition)
         if not clustered:
             # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
             laid_out = laid_out.hint("rebalance", _PARTITION)
         laid_out.write.partitionBy(_PARTITION).parquet(f"{self.path}/{write}")
 
-        partitions = {name: folders for name, folders in before["partitions"].items() if name not in replaced}
-        for name, folder in self._folders_of(write).items():
-            partitions.setdefault(name, []).append(folder)
-        after = {
-            "version": before["version"] + 1,
-            "batch_id": before["batch_id"] if batch_id is None else batch_id,
-            "schema": self.schema.jsonValue(),
-            "partitions": partitions,
-        }
-        files.publish_text(self.spark, f"{self.path}/versions/{after['version']:010}.json", json.dumps(after))
+        partitions = {name: folders for name, folders in before.partitions.items() if name not in replaced}
+        for folder in files.list_names(self.spark, f"{self.path}/{write}"):
+            name = folder.removeprefix(f"{_PARTITION}=")
+            partitions[name] = [*partitions.get(name, []), f"{write}/{folder}"]
+        last_batch = before.batch_id if batch_id is None else batch_id
+        after = _Version(before.number + 1, last_batch, self.schema.jsonValue(), partitions)
+        files.publish_text(self.spark, _version_path(self.path, after.number), json.dumps(asdict(after)))
+        self._last_seen = after
 
 
 def read_versioned(spark: SparkSession, path: str) -> DataFrame:
     """Read the current version of any table that a job has stored, given only its path."""
-    current = _current_version(spark, path)
-    if current["version"] == 0:
+    current = _newest_version(spark, path)
+    if current.number == 0:
         raise FileNotFoundError(f"No table at {path}")
-    return _scan(spark, path, current, StructType.fromJson(current["schema"]), None)
+    return _scan(spark, path, current, StructType.fromJson(current.schema), None)
+
+
+def unused_folders(spark: SparkSession, path: str) -> list[str]:
+    """A table's data folders of older versions and unfinished writes, for a retention job to remove."""
+    used = {folder for folders in _newest_version(spark, path).partitions.values() for folder in folders}
+    writes = (f"data/{name}" for name in files.list_names(spark, f"{path}/data"))
+    folders = (f"{write}/{name}" for write in writes for name in files.list_names(spark, f"{path}/{write}"))
+    return [f"{path}/{folder}" for folder in folders if folder not in used]
+
+
+def _version_path(path: str, number: int) -> str:
+    return f"{path}/versions/{number:010}.json"
 
 
-def _current_version(spark: SparkSession, path: str) -> dict:
+def _newest_version(spark: SparkSession, path: str) -> _Version:
     names = files.list_names(spark, f"{path}/versions")
-    if not names:
-        return {"version": 0, "batch_id": -1, "partitions": {}}
-    return json.loads(files.read_text(spark, f"{path}/versions/{names[-1]}"))
+    return _Version(**json.loads(files.read_text(spark, f"{path}/versions/{names[-1]}"))) if names else _Version()
 
 
 def _scan(
-    spark: SparkSession, path: str, version: dict, schema: StructType, partitions: Collection[str] | None
+    spark: SparkSession, path: str, version: _Version, schema: StructType, partitions: Collection[str] | None
 ) -> DataFrame:
-    stored = version["partitions"]
+    stored = version.partitions
     names = stored if partitions is None else sorted(stored.keys() & set(partitions))
     folders = [f"{path}/{folder}" for name in names for folder in stored[name]]
     if not folders:
-        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-        return spark.range(1).select(*nulls).limit(0)
+        return conformed(spark.range(1).select(), schema).limit(0)
     return spark.read.schema(schema).parquet(*folders)

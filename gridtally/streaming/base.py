@@ -5,6 +5,8 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -82,6 +84,21 @@ def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None
             spark.conf.unset(key)
 
 
+def first_deliveries(stream: DataFrame, id_column: str) -> DataFrame:
+    """One row for each id, however often and however late it is delivered again.
+
+    On a stream, ``dropDuplicates`` sends every copy of an id to one task. So the copies within each
+    block of some thousand rows are dropped first, where they are read.
+    """
+
+    def drop_nearby_copies(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks:
+            _, first_rows = np.unique(block[id_column].to_numpy(), return_index=True)
+            yield block.take(first_rows)
+
+    return stream.mapInArrow(drop_nearby_copies, stream.schema).dropDuplicates([id_column])
+
+
 def files_per_batch(file_count: int, batches: int = REPLAY_BATCHES) -> int:
     """The batch size that takes ``file_count`` files in about ``batches`` batches, or more if they are many."""
     return min(max(round(file_count / batches), 1), MAX_FILES_PER_BATCH)

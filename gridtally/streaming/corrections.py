@@ -68,8 +68,8 @@ class EstimateCorrections(StreamJob):
         return stream.select(*MESSAGE_COLUMNS).dropna(subset=[CARBON, "data_estimated"])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        zone_hours = Lookup(batch.select(*ZONE_HOUR).distinct(), ZONE_HOUR)
-        earlier = zone_hours.matching(self.messages.read(self.messages.partitions_of(zone_hours.table)))
+        zone_hours = Lookup(batch.select(*ZONE_HOUR).distinct(), ZONE_HOUR, months=self.messages.partitions_present())
+        earlier = zone_hours.matching(self.messages.read(zone_hours.measures["months"]))
         deliveries = earlier.withColumn("is_new", F.lit(False)).unionByName(batch.withColumn("is_new", F.lit(True)))
         messages = checkpoint(deliveries.groupBy(*MESSAGE_COLUMNS).agg(F.bool_and("is_new").alias("is_new")))
         # Pairs go first: once the messages are stored, a repeated batch would no longer see them as new.

@@ -13,7 +13,6 @@ from pyspark.sql.types import StructType
 from gridtally.functions.periods import month_label, month_start
 from gridtally.operators.aggregates import report_means
 from gridtally.operators.ordering import position_over
-from gridtally.operators.upsert import upsert
 from gridtally.plans.reports.monthly import RANKING_TABLES
 from gridtally.plans.revisions.merge import newest_messages
 from gridtally.schema import CARBON, CFE, PUBLICATION_ORDER, READING_UPDATES, TIME, ZONE_HOUR
@@ -33,7 +32,7 @@ class LatestReadings(StreamJob):
     def merge(self, messages: DataFrame) -> list[str]:
         """Upsert the messages that are newer than the stored ones, and return their months."""
         newest = newest_messages(messages.select(*self.table.schema.names))
-        return upsert(self.table, newest, ZONE_HOUR, lambda stored, new: newest_messages(stored.unionByName(new)))
+        return self.table.upsert(newest, ZONE_HOUR, lambda stored, new: newest_messages(stored.unionByName(new)))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.merge(batch)
@@ -63,13 +62,14 @@ class MonthlyRankings(StreamJob):
         months = self.latest.merge(batch)
         if not months:
             return
-        revised = self.latest.table.read(months).groupBy("country", month_start(TIME).alias("date")).agg(*report_means())
+        newest = self.latest.table.read(months)
+        revised = newest.groupBy("country", month_start(TIME).alias("date")).agg(*report_means())
         others = self.table.read().where(~F.col("date").isin(months)).select(*revised.columns)
         means = others.unionByName(revised.withColumn("date", month_label("date")))
         orders = {"carbon_position": RANKING_TABLES["by_carbon_intensity"], "cfe_position": RANKING_TABLES["by_cfe"]}
         country = Window.partitionBy("country")
         positions = {name: position_over(country.orderBy(*order.columns())) for name, order in orders.items()}
-        self.table.overwrite(means.withColumns(positions))
+        self.table.replace(means.withColumns(positions), self.table.partitions(), clustered=True)
 
     def result(self) -> DataFrame:
         return self.table.read()

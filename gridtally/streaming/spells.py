@@ -9,7 +9,7 @@ from gridtally.operators.intervals import merge_across_months, merge_within_mont
 from gridtally.schema import CARBON, TIME, ZONE_HOUR
 from gridtally.sources.versioned import VersionedTable
 from gridtally.streaming.base import StreamJob, replay_table
-from gridtally.workspace import checkpoint, output_folder
+from gridtally.workspace import checkpoint_and_measure, output_folder
 
 HIGH_CARBON = 400.0
 LEAST_SPELL_HOURS = 3
@@ -36,9 +36,9 @@ class HighCarbonSpells(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         peaks = batch.groupBy("zone_id", F.col(TIME).alias("first_hour")).agg(F.max(CARBON).alias("peak"))
-        high_hours = checkpoint(peaks).withColumn("last_hour", F.col("first_hour"))
-        months = self.table.partitions_of(high_hours)
-        if months:
+        peaks, measures = checkpoint_and_measure(peaks, months=self.table.partitions_present())
+        if months := measures["months"]:
+            high_hours = peaks.withColumn("last_hour", F.col("first_hour"))
             self.table.replace(merge_within_months(self.table.read(months).unionByName(high_hours)), months)
 
     def result(self) -> DataFrame:

@@ -8,12 +8,11 @@ from pyspark.sql.types import StructType
 
 from gridtally.functions.periods import hours, month_label, year_start
 from gridtally.operators.aggregates import STAT_COLUMNS, metric_stats, row_count, spread_stats
-from gridtally.operators.upsert import upsert
 from gridtally.plans.points.runs import normalise_records
 from gridtally.plans.reports.yearly import with_report_labels
 from gridtally.schema import CARBON, CFE, TIME
 from gridtally.sources.versioned import VersionedTable
-from gridtally.streaming.base import StreamJob, replay_table
+from gridtally.streaming.base import StreamJob, first_deliveries, replay_table
 from gridtally.workspace import output_folder
 
 # A message published more than this long after its hour is late.
@@ -31,7 +30,7 @@ class RunningAggregate(StreamJob):
         self.table = VersionedTable(spark, f"{folder}/result", StructType.fromDDL(f"{keys}, {values}"), partition)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        upsert(self.table, batch, self.keys)
+        self.table.upsert(batch, self.keys)
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -58,6 +57,8 @@ class SlidingCarbon(RunningAggregate):
     a message may be delivered again at any time.
     """
 
+    COLUMNS = ("update_id", "published_at", TIME, "zone_id", CARBON)
+
     def __init__(self, spark: SparkSession, folder: str):
         keys = "zone_id string, window_start timestamp_ntz"
         values = "messages bigint, late_messages bigint, carbon_mean double, carbon_max double"
@@ -67,7 +68,7 @@ class SlidingCarbon(RunningAggregate):
         late = F.col("published_at") > F.col(TIME) + hours(PROMPT_HOURS)
         prompt_carbon = F.when(~late, F.col(CARBON))
         windows = (
-            stream.dropDuplicates(["update_id"])
+            first_deliveries(stream.select(*self.COLUMNS), "update_id")
             .groupBy("zone_id", F.window(TIME, "24 hours", "6 hours"))
             .agg(
                 F.count_if(~late).alias("messages"),
@@ -92,7 +93,7 @@ class RunReport(RunningAggregate):
         runs = normalise_records(stream.where(F.col("query_duration").isNotNull())).select(
             "run_id", *self._CONFIGURATION, year_start("finished_at").alias("window_start"), "query_duration"
         )
-        return runs.dropDuplicates(["run_id"]).groupBy(*self.keys).agg(*spread_stats("query_duration"))
+        return first_deliveries(runs, "run_id").groupBy(*self.keys).agg(*spread_stats("query_duration"))
 
 
 def stream_yearly_stats(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -104,8 +105,7 @@ def stream_yearly_stats(spark: SparkSession, data_dir: str, output: str | None =
 def stream_sliding_carbon(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep each zone's sliding 24-hour carbon statistics current; return the final table."""
     job = SlidingCarbon(spark, f"{output_folder(spark, output)}/streams/sliding_carbon")
-    columns = ["update_id", "published_at", TIME, "zone_id", CARBON]
-    return job.catch_up(replay_table(spark, data_dir, "reading_updates", job.folder, columns))
+    return job.catch_up(replay_table(spark, data_dir, "reading_updates", job.folder, job.COLUMNS))
 
 
 def stream_run_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

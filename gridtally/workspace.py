@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from gridtally.sources import files
 
@@ -28,6 +28,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+    """``checkpoint``, and the values of the named aggregates over all rows, taken in the same pass."""
+    observation = Observation()
+    kept = checkpoint(rows.observe(observation, *(measure.alias(name) for name, measure in measures.items())))
+    return kept, observation.get
+
+
 def output_folder(spark: SparkSession, output: str | None) -> str:
     """Where a job writes: ``output``, or else a new shared folder that lasts as long as the application."""
     if output is not None:

@@ -42,9 +42,14 @@ def message(update_id: int, published: datetime | str, time: datetime | str, car
 
 
 def run_point(time: datetime | str, seconds: float, field="query_duration", measurement="t_q1", **tags) -> dict:
-    usual = {"mode": "composed", "api": "df", "format": "csv", "cache": "False", "coalesce": "False", "custom": "country"}
-    tag_columns = {f"tag_{name}": value for name, value in (usual | tags).items()}
-    return {"point_time": at(str(time)), "measurement": measurement, **tag_columns, "field_name": field, "field_value": seconds}
+    usual = dict(mode="composed", api="df", format="csv", cache="False", coalesce="False", custom="country")
+    return {
+        "point_time": at(str(time)),
+        "measurement": measurement,
+        **{f"tag_{name}": value for name, value in (usual | tags).items()},
+        "field_name": field,
+        "field_value": seconds,
+    }
 
 
 def run_record(run_id: int, time: datetime | str, seconds: float | None, **columns) -> dict:
@@ -63,7 +68,9 @@ def run_record(run_id: int, time: datetime | str, seconds: float | None, **colum
     }
 
 
-def export_line(time="2021-01-01 00:00:00", country="Italy", name="Italy", zone="IT", carbon="300", flag="false") -> str:
+def export_line(
+    time="2021-01-01 00:00:00", country="Italy", name="Italy", zone="IT", carbon="300", flag="false"
+) -> str:
     return f"{time},{country},{name},{zone},{carbon},350.5,40,30,grid.example,{flag},"
 
 

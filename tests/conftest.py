@@ -1,6 +1,6 @@
 import itertools
 import os
-from contextlib import contextmanager
+from contextlib import chdir, contextmanager
 from pathlib import Path
 
 import pytest
@@ -11,26 +11,42 @@ from gridtally.sources import files
 from tests import odd_tables
 from tests.building import data_folder
 
+# The event log is read for task sizes only, and these events would make up most of it.
+_PLAN_EVENTS = [
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionStart",
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
+]
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A local session in a time zone with clock changes, which no result may depend on."""
+    """A local session in a time zone with clock changes, which no result may depend on.
+
+    It starts outside the repository, so that, as on a cluster, its tasks can't import the package.
+    """
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Europe/Rome",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.eventLog.enabled": "true",
+        "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+        "spark.eventLog.compress": "false",
+        "spark.eventLog.rolling.enabled": "false",
+        "spark.eventLog.excludedPatterns": ",".join(_PLAN_EVENTS),
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }
-    return get_session("gridtally-tests", settings)
+    with chdir(tmp_path_factory.mktemp("elsewhere")):
+        return get_session("gridtally-tests", settings)
 
 
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
     """Treat small data like large: shuffles keep their partitions, and nothing fits a broadcast or a window."""
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 20)
     monkeypatch.setattr(ordering, "WINDOW_ROWS", 0)
     settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     for key, value in settings.items():

@@ -14,7 +14,8 @@ def readings() -> list[dict]:
     zones = {"IT": "Italy", "IT-N": "Italy", "IT-S-2": "Italy", "SE": "Sweden", "SE-1": "Sweden", "XX-A": None}
     rows = []
     # Stretches over a new year, a leap day, and both of Rome's clock changes.
-    for start, length in [("2021-03-27", 60), ("2021-10-30", 50), ("2022-03-20", 340), ("2023-12-29", 150), ("2024-02-28", 60)]:
+    stretches = {"2021-03-27": 60, "2021-10-30": 50, "2022-03-20": 340, "2023-12-29": 150, "2024-02-28": 60}
+    for start, length in stretches.items():
         for hour, (index, zone) in itertools.product(range(length), enumerate(zones)):
             weather = 90 * math.sin(hour / 40 + (2 if zone == "IT-S-2" else 0))
             carbon = round(360 - 40 * index + weather + 30 * math.sin(hour / 3.82) + draw.gauss(0, 4), 2)
@@ -37,7 +38,8 @@ def readings() -> list[dict]:
     rows += [reading(at("2022-03-20", hour), 12.5, 99.0, "SE-FLAT", "Sweden") for hour in range(300)]
     rows += [reading(at("2022-06-30 20:00", hour), hour * 1.5, None, "IT-GAPS") for hour in (0, 7, 15, 17, 18, 9000)]
     rows += [reading("2023-05-01", None, None, "VOID", "Void"), reading("2021-07-01", None, 55.0)]
-    rows += [reading("2023-08-01", 1e-9, 1.25e8, "TINY", "Tiny"), reading("1969-12-31 23:00", zone="OLD", country="Old")]
+    rows += [reading("2023-08-01", 1e-9, 1.25e8, "TINY", "Tiny")]
+    rows += [reading("1969-12-31 23:00", zone="OLD", country="Old")]
     rows += [reading(f"2020-{month:02}-01", 250.0 + month * 1e-8, 50.0) for month in (3, 2, 1)]
     rows += [reading("2024-02-28 05:00", 410.0)] * 200
     for source in [None, "", " ; ;", "A.example; a.example ;b", "É;é", "\tx", "x;" * 3000]:
@@ -94,7 +96,7 @@ def export_lines() -> list[dict]:
         "",
     ]
     early = {
-        "IT_2021_hourly.csv": ["﻿" + HEADER, *good, *bad],
+        "IT_2021_hourly.csv": ["\N{BYTE ORDER MARK}" + HEADER, *good, *bad],
         "IT-SE9_2022_hourly.csv": [HEADER, *good],
         "SE_2023_hourly.csv": [HEADER],
         "IT_2021_daily.csv": [HEADER, *good],
@@ -129,7 +131,8 @@ def run_points() -> list[dict]:
     for index in range(900):
         point = {"measurement": draw.choice(["t_q1", "t_q2"]), **_tags(draw)}
         fields = ["query_duration", "fs_duration", "influx_duration"][draw.choice([0, 0, 0, 1]) : draw.choice([2, 3])]
-        rows += [run_point(at("2023-01-01", index * 29), draw.choice([0.0, 0.5, 12.0, 7.125]), f, **point) for f in fields]
+        time = at("2023-01-01", index * 29)
+        rows += [run_point(time, draw.choice([0.0, 0.5, 12.0, 7.125]), field, **point) for field in fields]
     stragglers = [10.0 + index / 100 for index in range(40)] + [14.0, 30.0, 500.0, 12000000.0]
     rows += [run_point(at("2024-06-01", index), value, custom="stragglers") for index, value in enumerate(stragglers)]
     rows += [run_point(time, 0.001) for time in ["2024-01-01", "2025-01-01", "2024-03-31 02:30:00.123"]]
@@ -139,6 +142,7 @@ def run_points() -> list[dict]:
 
 def run_log() -> list[dict]:
     stored = "2024-03-31 02:30:00.123"
+    baseline = {"tag_api": "baseline", "tag_format": "", "tag_cache": None, "tag_coalesce": None}
     rows = [
         run_record(1, f"{stored}999", 1.23456, fs_duration=2.0625, influx_duration=0.0004),
         run_record(3, f"{stored}001", 5.0),
@@ -146,7 +150,7 @@ def run_log() -> list[dict]:
         run_record(4, stored, None),
         run_record(5, stored, 6.0, tag_custom=""),
         run_record(6, stored, 7.0, tag_custom=None),
-        run_record(7, "2023-12-31 23:59:59.9999", 8.0, tag_api="baseline", tag_format="", tag_cache=None, tag_coalesce=None),
+        run_record(7, "2023-12-31 23:59:59.9999", 8.0, **baseline),
         run_record(8, "2025-01-01", None, fs_duration=1.0, tag_cache=True, tag_custom=" ", measurement="t q/2"),
     ]
     return rows + rows[:2] * 20
@@ -154,6 +158,7 @@ def run_log() -> list[dict]:
 
 def point_lines() -> list[dict]:
     time = "1711852200123456789"
+    bad_series = ["t=q", "t,api", "t,api=", "t,=x", "t,a=b=c", "t,", "t,a=1,b=2,a=1"]
     lines = [
         f"t_q1,api=df,custom=two\\ nodes query_duration=9.25,fs_duration=1 {time}",
         f"t_q1,custom=two\\ nodes,api=df,host=ignored query_duration=-3 {time[:-1]}0",
@@ -170,7 +175,7 @@ def point_lines() -> list[dict]:
         f"t_q1 query_duration=1 {time} ",
         f"t_q1 query_duration=1 {time[:13]}",
         "t_q1 query_duration=1",
-        *(f"{series} query_duration=1 {time}" for series in ["t=q", "t,api", "t,api=", "t,=x", "t,a=b=c", "t,", "t,a=1,b=2,a=1"]),
+        *(f"{series} query_duration=1 {time}" for series in bad_series),
         *(f"t_q1 {fields} {time}" for fields in ["a=~1", "a=1e3", "a=1i", "a=", "=1", "a=1,", "a=1,b=2,a=3", "a=1b=2"]),
     ]
     return [{"line_id": index, "line_text": text} for index, text in enumerate(lines)]

@@ -39,7 +39,9 @@ def values_by_group(data: str, query: str) -> dict[tuple, list[float]]:
 
 
 @pytest.mark.parametrize(
-    ("job", "query"), [(approx_carbon_percentiles, CARBON_VALUES), (approx_run_percentiles, RUN_VALUES)], ids=["carbon", "runs"]
+    ("job", "query"),
+    [(approx_carbon_percentiles, CARBON_VALUES), (approx_run_percentiles, RUN_VALUES)],
+    ids=["carbon", "runs"],
 )
 def test_percentiles_are_real_values_near_their_rank(spark, data, job, query):
     groups, result = values_by_group(data, query), job(spark, data)
@@ -67,7 +69,8 @@ def test_distinct_zone_hours_are_within_five_percent(spark, data):
 
 def test_summaries_stay_small_and_repeats_dont_change_large_estimates(spark):
     january = from_epoch_hour(F.col("id") % 700).alias("datetime_utc")
-    rows = spark.range(350_000).select(F.lit("Italy").alias("country"), F.floor(F.col("id") / 700).alias("zone_id"), january)
+    zone = F.floor(F.col("id") / 700).alias("zone_id")
+    rows = spark.range(350_000).select(F.lit("Italy").alias("country"), zone, january)
     once = summarise_months({"a": rows})
     twice = summarise_months({"a": rows.repartition(3), "b": rows.where("zone_id < 200").coalesce(1)})
     assert once.agg(F.max(F.length("sketch"))).first()[0] <= 256 * 1024

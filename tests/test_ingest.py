@@ -50,7 +50,8 @@ def ledger(loader: ExportLoader):
 def test_the_loader_takes_only_new_files(spark, tmp_path):
     loader = ExportLoader(spark, str(tmp_path))
     loader.run(write_exports(tmp_path / "raw", {"A_hourly.csv": [GOOD, ""]}))
-    downloads = write_exports(tmp_path / "raw", {"A_hourly.csv": [GOOD] * 9, "B_hourly.csv": [], "B_hourly.csv.1": [GOOD]})
+    later = {"A_hourly.csv": [GOOD] * 9, "B_hourly.csv": [], "B_hourly.csv.1": [GOOD]}
+    downloads = write_exports(tmp_path / "raw", later)
     loader.run(downloads)
     stored_files = sorted(tmp_path.rglob("*"))
     loader.run(downloads)
@@ -61,8 +62,9 @@ def test_the_loader_takes_only_new_files(spark, tmp_path):
 @pytest.mark.parametrize("stopped_table", ["quarantine", "loaded_files"])
 def test_the_loader_resumes_without_loading_a_file_twice(spark, tmp_path, stop_before_commit, stopped_table):
     names = [f"{zone}_hourly.csv" for zone in "ABCD"]
+    downloads = write_exports(tmp_path / "raw", dict.fromkeys(names[1:], [GOOD, "x"]))
     with stop_before_commit(stopped_table, nth=2):
-        ExportLoader(spark, str(tmp_path), 2).run(write_exports(tmp_path / "raw", dict.fromkeys(names[1:], [GOOD, "x"])))
+        ExportLoader(spark, str(tmp_path), 2).run(downloads)
     loader = ExportLoader(spark, str(tmp_path), 2)
     loader.run(write_exports(tmp_path / "raw", {names[0]: [GOOD, "x"]}))
     assert_rows(ledger(loader).drop("load_run"), [(name, 1, 1) for name in names])

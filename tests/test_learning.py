@@ -60,7 +60,8 @@ def test_zone_clusters_beat_a_split_at_the_average(spark, medium_data, tmp_path)
 
 def test_the_number_of_zone_clusters_comes_from_the_data(spark, tmp_path):
     rows = [reading("2024-01-01", 200.0 * level + n, 50.0, f"{level}-{n}") for level in range(4) for n in range(6)]
-    clusters = zone_clusters(table(spark, "readings", [*rows, reading("2024-01-01", 5.0, None, "no cfe")]), str(tmp_path))
+    without_cfe = reading("2024-01-01", 5.0, None, "no cfe")
+    clusters = zone_clusters(table(spark, "readings", [*rows, without_cfe]), str(tmp_path))
     assert_rows(clusters.select("zone_id", "cluster"), [(row["zone_id"], int(row["zone_id"][0])) for row in rows])
 
 
@@ -98,11 +99,12 @@ def test_the_forecast_beats_the_day_before(spark, medium_data, tmp_path):
     result = forecast.forecast_day_ahead_carbon(spark, medium_data, str(tmp_path))
     expected = f"""
         SELECT a.zone_id, a.t, a.carbon, b.carbon FROM {HOURLY} a JOIN {HOURLY} b
-        ON a.zone_id = b.zone_id AND a.t = b.t + INTERVAL 24 HOURS WHERE a.t >= '2024-01-01' AND a.carbon + b.carbon NOTNULL
+        ON a.zone_id = b.zone_id AND a.t = b.t + INTERVAL 24 HOURS
+        WHERE a.t >= '2024-01-01' AND a.carbon + b.carbon NOTNULL
     """
     assert_rows(result.drop("forecast"), duck(medium_data).execute(expected).fetchall())
     rows = result.toPandas()
-    errors = {name: math.sqrt(np.mean((rows[name] - rows.actual).to_numpy() ** 2)) for name in ("forecast", "day_before")}
+    errors = {name: np.mean((rows[name] - rows.actual).to_numpy() ** 2) ** 0.5 for name in ("forecast", "day_before")}
     assert errors["forecast"] < 0.9 * errors["day_before"]
     reported = pd.read_parquet(tmp_path / "models/day_ahead/test_errors").set_index("predictor")
     assert reported.rmse.to_dict() == pytest.approx(errors)
@@ -144,7 +146,8 @@ def test_imputation_halves_the_error_of_the_zone_mean(spark, medium_data, tmp_pa
 def test_imputation_ignores_spikes_and_held_out_values(spark, tmp_path):
     rows = [reading(at("2024-01-01", hour), 5.0 * (80 - hour % 40), 20.0 + hour % 40) for hour in range(200)]
     rows[7][CARBON] = 9000.0
-    rows += [reading("2024-01-10", 7777.0, 30.0), reading("2024-01-11", None, 50.0), reading("2024-01-11", None, 90.0, "NEW")]
+    rows += [reading("2024-01-10", 7777.0, 30.0), reading("2024-01-11", None, 50.0)]
+    rows.append(reading("2024-01-11", None, 90.0, "NEW"))
     imputed = impute_and_test(table(spark, "readings", rows), str(tmp_path))
     assert_rows(imputed.select("cfe", "imputed"), [(30.0, 350.0), (50.0, 250.0), (90.0, 50.0)])
     hours = frame(spark, "zone_id string, cfe double", [("IT", 10.0)])
@@ -161,8 +164,9 @@ def test_predicted_run_times_beat_the_median(spark, medium_data, tmp_path):
     assert (rows.predicted - rows.actual).abs().mean() <= 0.85 * (median - rows.actual).abs().mean()
     assert (rows.groupby(["measurement", *RUN_TAGS], dropna=False).predicted.nunique() == 1).all()
 
-    unseen = table(spark, "run_points", [run_point("2025-01-01", 1.0, measurement="new", api=None, custom="unheard of")])
-    assert 0 < run_time.RunTimeModel.load(spark, str(tmp_path / "models/run_time")).predict(unseen).first().predicted < 100
+    unseen = run_point("2025-01-01", 1.0, measurement="new", api=None, custom="unheard of")
+    saved = run_time.RunTimeModel.load(spark, str(tmp_path / "models/run_time"))
+    assert 0 < saved.predict(table(spark, "run_points", [unseen])).first().predicted < 100
 
 
 @pytest.mark.parametrize(("earlier", "predicted"), [([], None), ([4.0], 4.0), ([0.0, 0.0], 0.001)])
@@ -230,7 +234,7 @@ def test_planted_faults_rank_first_and_a_constant_zone_is_normal(spark, tmp_path
         (detect_faulty_series, "score"),
     ],
 )
-def test_models_give_finite_values_on_odd_rows_and_none_on_none(spark, odd_data, empty_data, as_if_large, job, estimate):
+def test_models_are_finite_on_odd_rows_and_empty_on_none(spark, odd_data, empty_data, as_if_large, job, estimate):
     odd, empty = job(spark, odd_data), job(spark, empty_data)
     values = [row[estimate] for row in odd.collect()]
     assert values and all(map(math.isfinite, values))

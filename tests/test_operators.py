@@ -9,14 +9,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gridtally.operators import sampling
+from gridtally.operators import clipping, sampling
 from gridtally.operators.aggregates import latest
 from gridtally.operators.clipping import clipped_stats
 from gridtally.operators.components import connected_components
-from gridtally.operators.correlation import correlated_links, pairwise_correlations
+from gridtally.operators.correlation import best_partners, correlated_links, pairwise_correlations
 from gridtally.operators.intervals import merge_across_months, merge_within_months
 from gridtally.operators.joins import Lookup, join_side_by_side
-from gridtally.operators.ordering import with_group_positions, with_scan_positions
+from gridtally.operators.ordering import with_group_positions, with_scan_positions, with_scan_ranks
 from gridtally.operators.quantiles import exact_quantiles
 from gridtally.operators.series import trailing_sum, with_lookback
 from tests.building import at, frame
@@ -52,7 +52,8 @@ def test_lookup_matches_null_with_null(spark, any_size):
 
 
 def test_a_lookup_too_large_to_broadcast_keeps_a_hot_key_spread_out(spark, as_if_large):
-    rows = spark.range(60_000, numPartitions=8).select(F.when(F.col("id") % 2 == 0, 7).otherwise(F.col("id")).alias("key"))
+    key = F.when(F.col("id") % 2 == 0, 7).otherwise(F.col("id"))
+    rows = spark.range(60_000, numPartitions=8).select(key.alias("key"))
     joined = Lookup(spark.range(50_000).select(F.col("id").alias("key"), "id"), ["key"]).attach(rows, "left")
     assert joined.agg(F.count("*"), F.count_if(F.col("key") == F.col("id"))).first() == (60_000, 55_000)
     assert largest_share(joined) < 0.2
@@ -86,10 +87,29 @@ def test_positions_restart_in_each_group(spark, any_size):
     assert_rows(with_group_positions(rows, ["key"], ["value"]), expected)
 
 
+@pytest.mark.parametrize("ranges", [1, 13])
+def test_equal_values_share_a_rank_across_batches_and_ranges(spark, ranges):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    session.conf.set("spark.sql.shuffle.partitions", ranges)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
+    rows = skewed_values(1500) + [("hot", 3.0)] * 1500
+    rows += [("ends", 9.0), ("ends too", 9.0), ("zero", -0.0), ("zero", 0.0)]
+    groups = {key: sorted(values) for key, values in by_group(rows).items()}
+    expected = [
+        (key, value, position, values.index(value), len(values))
+        for key, values in groups.items()
+        for position, value in enumerate(values)
+    ]
+    known = frame(session, "key string, x double", rows).dropna(subset=["x"])
+    assert_rows(with_scan_ranks(known, ["key"], "x", []), expected)
+
+
 def test_exact_quantiles_equal_numpys(spark, any_size):
     draw = random.Random(6)
     rows = skewed_values() + [("wide", draw.choice([-1, 1]) * 10 ** draw.uniform(-30, 30)) for _ in range(500)]
-    rows += [("narrow", 100 + draw.random() * 1e-7) for _ in range(500)] + [("zeros", v) for v in (-0.0, 0.0, -1.0, 1.0)]
+    rows += [("narrow", 100 + draw.random() * 1e-7) for _ in range(500)]
+    rows += [("zeros", value) for value in (-0.0, 0.0, -1.0, 1.0)]
     fractions = {"least": 0, "lower": 0.25, "median": 0.5, "tail": 0.999, "most": 1}
     expected = [
         (key, len(values), *np.quantile(values, list(fractions.values())).tolist())
@@ -99,7 +119,8 @@ def test_exact_quantiles_equal_numpys(spark, any_size):
 
 
 @pytest.mark.parametrize("small_group", [10**6, 40], ids=["within tasks", "across tasks"])
-def test_clipping_equals_a_plain_loop(spark, small_group):
+def test_clipping_equals_a_plain_loop(spark, monkeypatch, small_group):
+    monkeypatch.setattr(clipping, "SMALL_GROUP", small_group)
     rows = skewed_values(300) + [("flat", 90.0)]
     expected = []
     for key, values in by_group(rows).items():
@@ -112,7 +133,7 @@ def test_clipping_equals_a_plain_loop(spark, small_group):
         stddev = statistics.stdev(kept) if len(kept) > 1 else None
         expected.append((key, len(history) - 1, len(kept), len(values) - len(kept), statistics.fmean(kept), stddev))
     assert max(row[1] for row in expected) >= 3
-    assert_rows(clipped_stats(frame(spark, "key string, x double", rows), ["key"], "x", 3, small_group), expected)
+    assert_rows(clipped_stats(frame(spark, "key string, x double", rows), ["key"], "x"), expected)
 
 
 def test_trailing_sums_cross_the_blocks_of_a_long_series(spark):
@@ -145,7 +166,9 @@ def family_series() -> dict[tuple, dict[int, float]]:
     weathers = [[draw.gauss(0, 1) for _ in range(40)] for _ in range(4)]
     series = {
         (family, f"{family}{index}"): {
-            day: 1e4 + level + draw.gauss(0, 0.6) for day, level in enumerate(weathers[index % 4]) if draw.random() < 0.6
+            day: 1e4 + level + draw.gauss(0, 0.6)
+            for day, level in enumerate(weathers[index % 4])
+            if draw.random() < 0.6
         }
         for family, size in [("big", 40), ("small", 3), ("lone", 1)]
         for index in range(size)
@@ -188,6 +211,14 @@ def test_few_links_connect_what_all_strong_pairs_connect(spark, family_series, b
     assert len(links) < len(strong)
 
 
+@pytest.mark.parametrize("block_members", [256, 4])
+def test_the_best_partner_is_the_best_of_all_pairs(spark, family_series, block_members):
+    pairs = [pair for pair in plain_correlations(family_series) if pair[3] is not None]
+    pairs += [(second, first, *rest) for first, second, *rest in pairs]
+    best = {pair[0]: pair for pair in sorted(pairs, key=lambda pair: (-round(pair[3], 6), pair[1]), reverse=True)}
+    assert_rows(best_partners(series_frame(spark, family_series), 10, block_members), best.values())
+
+
 def test_spells_join_across_whole_months_and_not_across_a_missing_hour(spark):
     hours = [*range(1500), *range(1501, 1503), 20, 21]
     rows = [("IT", at("2023-12-31", hour), at("2023-12-31", hour), float(hour % 900)) for hour in hours]
@@ -203,7 +234,8 @@ def test_spells_join_across_whole_months_and_not_across_a_missing_hour(spark):
 
 def draw_sample(spark, rows, sizes, seed=0, **options):
     counts = Counter(key for key, _ in rows)
-    quotas = frame(spark, "key string, value_count long, sample_size long", [(k, counts[k], n) for k, n in sizes.items()])
+    wanted = [(key, counts[key], size) for key, size in sizes.items()]
+    quotas = frame(spark, "key string, value_count long, sample_size long", wanted)
     values = frame(spark, "key string, value int", rows)
     return Counter(map(tuple, sampling.stratified_sample(values, Lookup(quotas, ["key"]), seed, **options).collect()))
 

@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridtally.schema import READING_COLUMNS, READINGS
+from gridtally.sources import versioned
 from gridtally.sources.datasets import FORMATS, read_readings, write_readings
 from gridtally.sources.exports import read_exports, restore_exports
 from gridtally.sources.point_store import PointStore
 from gridtally.sources.results import in_one_file, save_csv
 from gridtally.sources.text import read_numbered_lines
-from gridtally.sources.versioned import VersionedTable, read_versioned
+from gridtally.sources.versioned import VersionedTable, read_versioned, unused_folders
 from gridtally.workspace import checkpoint, output_folder, shared_folder
 from tests import odd_tables
-from tests.building import archive, at, csv_files, export_line, frame, reading, run_point, table
+from tests.building import archive, at, csv_files, export_line, reading, run_point, table
 from tests.comparing import assert_rows
 
 
@@ -30,6 +31,18 @@ def test_readings_survive_every_format(spark, tmp_path, file_format):
     assert_rows(both, [[None if row[name] == "" else row[name] for name in READING_COLUMNS] for row in rows * 2])
 
 
+def test_a_dataset_with_other_column_names_is_read_by_position(spark, tmp_path):
+    rows, path = table(spark, "readings", [reading("2021-06-01", 7.0)]), str(tmp_path / "foreign.parquet")
+    guessed_types = {"datetime_utc": "timestamp", "co2_intensity_direct": "int"}
+    foreign = rows.withColumns({name: F.col(name).cast(kind) for name, kind in guessed_types.items()})
+    foreign.toDF(*"abcdefghijk").write.parquet(path)
+    assert read_readings(spark, path).schema == READINGS
+    assert_rows(read_readings(spark, path), rows.collect())
+    rows.drop("country").write.parquet(path, mode="overwrite")
+    with pytest.raises(ValueError, match="eleven"):
+        read_readings(spark, path)
+
+
 @pytest.mark.parametrize("paths", [["a.json"], ["a.csv", "b.parquet"], ["csv"], []])
 def test_unknown_and_mixed_suffixes_fail(spark, paths):
     with pytest.raises(ValueError):
@@ -46,7 +59,8 @@ def test_a_malformed_csv_value_fails_the_read(spark, tmp_path):
 def test_saved_csv_is_ordered_and_replaces_earlier_output(spark, tmp_path, as_if_large, single_file):
     save_csv(spark.range(5000, 5009), str(tmp_path))
     rows = spark.range(900).repartition(5)
-    save_csv(in_one_file(rows, [F.desc("id")]) if single_file else rows.orderBy(F.desc("id")), str(tmp_path), {"id": "the-id"})
+    ordered = in_one_file(rows, [F.desc("id")]) if single_file else rows.orderBy(F.desc("id"))
+    save_csv(ordered, str(tmp_path), {"id": "the-id"})
     written = csv_files(tmp_path)
     assert (len(written) == 1) == single_file
     assert {lines[0] for lines in written} == {"the-id"}
@@ -86,7 +100,7 @@ def test_archived_exports_survive_a_round_trip_through_files(spark, tmp_path):
 def numbers(spark, tmp_path) -> VersionedTable:
     """The numbers below 30, partitioned by their tens."""
     stored = VersionedTable(spark, tmp_path / "numbers", StructType.fromDDL("id bigint"), F.floor(F.col("id") / 10))
-    stored.create(spark.range(30))
+    stored.append(spark.range(30))
     return stored
 
 
@@ -104,20 +118,33 @@ def test_replacing_partitions_leaves_other_files_and_earlier_readers_alone(spark
 
 
 def test_a_stop_during_a_change_leaves_the_old_table(spark, numbers, stop_before_commit):
-    assert numbers.unused_folders() == []
+    assert unused_folders(spark, numbers.path) == []
     with stop_before_commit("numbers"):
-        numbers.overwrite(spark.range(5))
+        numbers.replace(spark.range(5), numbers.partitions())
     assert ids(numbers.read()) == list(range(30))
-    assert ids(spark.read.parquet(*numbers.unused_folders())) == list(range(5))
+    assert ids(spark.read.parquet(*unused_folders(spark, numbers.path))) == list(range(5))
 
 
 def test_a_table_is_created_once_and_a_batch_appended_once(spark, numbers):
-    numbers.create(spark.range(3))
+    numbers.upsert(spark.range(2), ["id"], initial=spark.range(3))
     for batch_id in (0, 0, 1, 1):
         numbers.append(spark.range(1), batch_id)
     assert ids(numbers.read()) == [0, 0, *range(30)]
 
 
+def test_a_partition_scattered_by_appends_is_gathered_again(spark, numbers, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_FOLDERS", 3)
+    for _ in range(3):
+        numbers.append(spark.range(1))
+    assert len(numbers.read(["0"]).inputFiles()) == 1
+    assert ids(numbers.read()) == [0, 0, 0, *range(30)]
+
+
+def test_a_reader_sees_what_another_writer_has_stored_since(spark, numbers):
+    VersionedTable(spark, numbers.path, numbers.schema, numbers.partition).append(spark.range(30, 32))
+    assert ids(numbers.read()) == list(range(32))
+
+
 def test_reading_a_table_that_was_never_written_by_path_fails(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_versioned(spark, str(tmp_path))
@@ -126,9 +153,11 @@ def test_reading_a_table_that_was_never_written_by_path_fails(spark, tmp_path):
 def test_the_point_store_reads_by_measurement_and_time(spark, tmp_path):
     store = PointStore(spark, str(tmp_path))
     times = ["2023-12-31 23:59:59.999", "2024-01-01", "2024-07-01", "2026-01-01"]
-    store.append(table(spark, "run_points", [run_point(t, 1.0, measurement=m) for t in times for m in ("a", "b/ c", "é")]))
+    points = [run_point(time, 1.0, measurement=name) for time in times for name in ("a", "b/ c", "é")]
+    store.append(table(spark, "run_points", points))
     for name in ("a", "b/ c"):
-        assert_rows(store.read(name, "2024-01-01", "2024-07-01").select("measurement", "point_time"), [(name, at(times[1]))])
+        first_half = store.read(name, "2024-01-01", "2024-07-01")
+        assert_rows(first_half.select("measurement", "point_time"), [(name, at(times[1]))])
     store.replace_measurement("a", table(spark, "run_points", []))
     assert_rows(store.read().groupBy("measurement").count(), [("b/ c", 4), ("é", 4)])
 

@@ -15,7 +15,12 @@ from gridtally.sources.versioned import read_versioned
 from tests.building import data_folder, message, reading, run_point, run_record, table
 from tests.comparing import assert_rows
 
-STORED = [reading("2021-05-01", 1.0), reading("2024-01-01", 2.0), reading("2024-01-01", 3.0), reading("2024-01-02", 4.0)]
+STORED = [
+    reading("2021-05-01", 1.0),
+    reading("2024-01-01", 2.0),
+    reading("2024-01-01", 3.0),
+    reading("2024-01-02", 4.0),
+]
 UPDATES = [
     message(9, "2024-02-01", "2024-01-01", 10.0),
     message(1, "2024-02-02", "2024-01-01", 20.0),
@@ -25,7 +30,8 @@ UPDATES = [
 
 def test_a_stopped_merge_leaves_the_old_readings_and_a_rerun_completes_it(spark, tmp_path, stop_before_commit):
     data, output = data_folder(tmp_path, readings=STORED, reading_updates=UPDATES), str(tmp_path / "out")
-    with stop_before_commit("revised_readings", nth=2):
+    merge_reading_updates(spark, data_folder(tmp_path / "no updates", readings=STORED), output)
+    with stop_before_commit("revised_readings"):
         merge_reading_updates(spark, data, output)
     assert_rows(read_versioned(spark, f"{output}/revised_readings").select(CARBON), [(1.0,), (2.0,), (3.0,), (4.0,)])
 
@@ -34,9 +40,17 @@ def test_a_stopped_merge_leaves_the_old_readings_and_a_rerun_completes_it(spark,
     assert_rows(merge_reading_updates(spark, data, output).drop("action"), merged.drop("action").collect())
 
 
+def test_a_first_merge_that_stops_stores_nothing_and_can_run_again(spark, tmp_path, stop_before_commit):
+    data, output = data_folder(tmp_path, readings=STORED, reading_updates=UPDATES), str(tmp_path / "out")
+    with stop_before_commit("revised_readings"):
+        merge_reading_updates(spark, data, output)
+    assert RevisedReadings(spark, f"{output}/revised_readings").table.read().isEmpty()
+    assert_rows(merge_reading_updates(spark, data, output).select(CARBON), [(1.0,), (20.0,), (4.0,), (None,)])
+
+
 def test_a_merge_rewrites_only_revised_months_and_never_goes_back_in_time(spark, tmp_path):
     stored = RevisedReadings(spark, str(tmp_path))
-    stored.create(table(spark, "readings", STORED))
+    stored.merge(table(spark, "reading_updates", []), initial=table(spark, "readings", STORED))
     old_files = stored.table.read(["2021_05"]).inputFiles()
     stored.merge(table(spark, "reading_updates", UPDATES[1:]))
     merged = stored.merge(table(spark, "reading_updates", UPDATES[:1]))
@@ -82,7 +96,8 @@ def test_a_stopped_merge_leaves_the_old_points_and_reruns_add_nothing(spark, tmp
     points = [run_point("2024-01-01", 9.0, custom=None), run_point("2024-01-01", 1.0, "fs_duration", custom=None)]
     data = data_folder(tmp_path, run_points=points, run_log=[run_record(1, "2024-01-01", 1.23456, tag_custom="")])
     output = str(tmp_path / "out")
-    with stop_before_commit("points", nth=2):
+    merge_run_points(spark, data_folder(tmp_path / "no records", run_points=points), output)
+    with stop_before_commit("points"):
         merge_run_points(spark, data, output)
     assert_rows(PointStore.under(spark, output).read().select("field_value"), [(9.0,), (1.0,)])
     for _ in range(2):
@@ -97,7 +112,8 @@ def test_only_lines_meant_as_points_are_quarantined(spark, tmp_path):
 
 
 def test_exported_points_load_back_unchanged(spark, odd_data, tmp_path):
-    lines = [{"line_id": i, "line_text": row.line_text} for i, row in enumerate(runs_line_protocol(spark, odd_data).collect())]
+    exported = runs_line_protocol(spark, odd_data).collect()
+    lines = [{"line_id": i, "line_text": row.line_text} for i, row in enumerate(exported)]
     loaded = load_line_protocol(spark, data_folder(tmp_path, point_lines=lines))
     assert_rows(loaded, read_table(spark, odd_data, "run_points").collect())
 

@@ -64,14 +64,17 @@ def test_a_repeated_batch_is_not_counted_twice(spark, odd_data, tmp_path, kind,
 
 
 @pytest.mark.parametrize(
-    ("kind", "second_table", "job"),
-    [(MonthlyRankings, "result", stream_monthly_rankings), (EstimateCorrections, "messages", stream_estimate_corrections)],
+    ("kind", "second", "job"),
+    [
+        (MonthlyRankings, "result", stream_monthly_rankings),
+        (EstimateCorrections, "messages", stream_estimate_corrections),
+    ],
 )
-def test_a_stop_between_two_tables_loses_nothing(spark, odd_data, tmp_path, stop_before_commit, kind, second_table, job):
+def test_a_stop_between_two_tables_loses_nothing(spark, odd_data, tmp_path, stop_before_commit, kind, second, job):
     rows = odd_tables.reading_updates()
     kind(spark, tmp_path / "job").catch_up(deliver(spark, tmp_path / "in", "reading_updates", rows[::2]))
     stream = deliver(spark, tmp_path / "in", "reading_updates", rows[1::2])
-    with stop_before_commit(second_table):
+    with stop_before_commit(second):
         kind(spark, tmp_path / "job").catch_up(stream)
     assert_matches_sql(kind(spark, tmp_path / "job").catch_up(stream), job, odd_data)
 
@@ -80,9 +83,10 @@ def test_a_late_reading_joins_two_spells_across_a_month_edge(spark, tmp_path):
     job = HighCarbonSpells(spark, tmp_path / "job", threshold=100, least_hours=2)
     times = [at("2023-12-31 22:00", hour) for hour in range(5)]
     early = [reading(time, carbon) for time, carbon in zip(times, [100.0, 120.0, 99.0, 110.0, None])]
-    assert_rows(job.catch_up(deliver(spark, tmp_path / "in", "readings", early)), [("IT", times[0], times[1], 2, 120.0)])
-    late = [reading(times[2], 130.0)]
-    assert_rows(job.catch_up(deliver(spark, tmp_path / "in", "readings", late)), [("IT", times[0], times[3], 4, 130.0)])
+    spells = job.catch_up(deliver(spark, tmp_path / "in", "readings", early))
+    assert_rows(spells, [("IT", times[0], times[1], 2, 120.0)])
+    spells = job.catch_up(deliver(spark, tmp_path / "in", "readings", [reading(times[2], 130.0)]))
+    assert_rows(spells, [("IT", times[0], times[3], 4, 130.0)])
 
 
 def test_a_running_job_keeps_its_table_current(spark, tmp_path):
@@ -105,7 +109,8 @@ def test_watched_exports_are_loaded_once_across_a_stop(spark, tmp_path):
     stop_after_storing(ExportIngest(spark, tmp_path / "job"), watch_downloads(spark, downloads))
     write_exports(tmp_path / "raw", {"B_hourly.csv": [export_line()] * 2})
     job = ExportIngest(spark, tmp_path / "job")
-    assert_rows(job.catch_up(watch_downloads(spark, downloads)).groupBy("file_name").count(), [("A_hourly.csv", 1), ("B_hourly.csv", 2)])
+    loaded = job.catch_up(watch_downloads(spark, downloads))
+    assert_rows(loaded.groupBy("file_name").count(), [("A_hourly.csv", 1), ("B_hourly.csv", 2)])
     assert_rows(job.tables.quarantine.read().drop("load_id"), [("A_hourly.csv", 3, "blank", "")])
 
 

@@ -15,7 +15,10 @@ from tests.comparing import assert_rows
 # Each example is a whole Spark job over many lines, which is too slow to shrink.
 few_examples = settings(max_examples=3, deadline=None, derandomize=True, database=None, phases=[Phase.generate])
 
-POINT = "point_time timestamp_ntz, measurement string, tag_mode string, tag_api string, field_name string, field_value double"
+POINT = (
+    "point_time timestamp_ntz, measurement string, tag_mode string, tag_api string, "
+    "field_name string, field_value double"
+)
 
 
 def corrupt(draw, line: str, alphabet: str) -> str:
@@ -105,7 +108,10 @@ def parse_point_line(line: str) -> list[tuple]:
 @few_examples
 @given(st.randoms(use_true_random=True))
 def test_point_lines_are_decoded_like_the_plain_parser(spark, draw):
-    models = [r"m,api=a\ b\,mode\=c,mode=d,aapi=e a=1.5,aa=-2,b\ =3 1700000000123456789", r"t\ q a=1 1700000000000000000"]
+    models = [
+        r"m,api=a\ b\,mode\=c,mode=d,aapi=e a=1.5,aa=-2,b\ =3 1700000000123456789",
+        r"t\ q a=1 1700000000000000000",
+    ]
     texts = [corrupt(draw, draw.choice(models), "\\\\ ,=#a1") for _ in range(3000)]
     decoded = decode_points(frame(spark, "id int, line_text string", enumerate(texts)), ["tag_mode", "tag_api"])
     assert_rows(decoded, [(i, *row) for i, text in enumerate(texts) for row in parse_point_line(text)])
