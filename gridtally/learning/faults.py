@@ -4,17 +4,17 @@ Every zone-day gets a few symptoms, and each symptom is scored against that zone
 is always at zero is therefore not frozen, and one that always swings widely has no spikes.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridtally.functions.numbers import TOLERANCE, tie_rounded
-from gridtally.functions.periods import day_of
+from gridtally.functions.periods import day_of, hours
 from gridtally.learning.imputation import MixModel
 from gridtally.operators.joins import Lookup
 from gridtally.operators.ordering import with_positions
-from gridtally.operators.series import along_series, with_lookback
+from gridtally.operators.series import hourly_means
 from gridtally.plans.quality.cleaning import impossible_value_rules
-from gridtally.schema import CARBON, CFE, TIME, ZONE_HOUR
+from gridtally.schema import METRICS, TIME
 from gridtally.sources.results import save_table
 from gridtally.sources.tables import read_table
 from gridtally.workspace import checkpoint, output_folder
@@ -39,17 +39,13 @@ def daily_symptoms(readings: DataFrame) -> DataFrame:
     ``impossible_hours`` have numbers that are out of range or contradict each other.
     """
     impossible = F.greatest(*impossible_value_rules().values())
-    hourly = checkpoint(
-        readings.groupBy(*ZONE_HOUR).agg(
-            F.avg(CARBON).alias("carbon"), F.avg(CFE).alias("cfe"), F.bool_or(impossible).alias("impossible")
-        )
-    )
-
-    def step(column: str) -> Column:
-        return F.abs(F.col(column) - F.lag(column).over(along_series()))
+    hourly = checkpoint(hourly_means(readings, F.bool_or(impossible).alias("impossible")))
 
-    steps = {f"{metric}_step": F.when(step("epoch_hour") == 1, step(metric)) for metric in ("carbon", "cfe")}
-    explained = MixModel.fit(hourly).predict(with_lookback(hourly, 1, steps))
+    # A zone has at most one row per calendar hour here.
+    along_zone = Window.partitionBy("zone_id").orderBy(TIME)
+    follows_on = F.lag(TIME).over(along_zone) + hours(1) == F.col(TIME)
+    steps = {f"{name}_step": F.when(follows_on, F.abs(F.col(name) - F.lag(name).over(along_zone))) for name in METRICS}
+    explained = MixModel.fit(hourly).predict(hourly.withColumns(steps))
     mix_gap = F.when(F.col("cfe").isNotNull(), F.abs(F.col("carbon") - F.col("imputed")))
     return explained.groupBy("zone_id", day_of(TIME).alias("day")).agg(
         F.count("*").alias("hours"),

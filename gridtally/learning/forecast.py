@@ -8,13 +8,13 @@ from dataclasses import dataclass
 from datetime import timedelta
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.functions.periods import Moment, as_utc, in_range
 from gridtally.learning.evaluation import prediction_errors, save_with_errors
 from gridtally.operators.joins import Lookup
-from gridtally.operators.series import along_series, hourly_carbon, trailing_sum, with_lookback
+from gridtally.operators.series import along_series, daily_profiles, hours_of_day, trailing_sum, with_lookback
 from gridtally.schema import TIME, ZONE_HOUR
 from gridtally.sources.results import save_table
 from gridtally.sources.tables import read_table
@@ -33,38 +33,29 @@ _FENCE = 3.0
 # A slight pull, in squared g/kWh, towards the forecast that yesterday's departure simply persists.
 _RIDGE = 100.0
 
-_LEVEL_KEY = ["zone_id", "hour_of_day"]
-
 
 @dataclass(frozen=True)
 class DayAheadModel:
-    """``levels`` has each zone's usual value and plausible range per hour of day; ``weights`` is by feature."""
+    """``levels`` has each zone's usual value and plausible range by hour of day; ``weights`` is by feature."""
 
     levels: Lookup
     weights: dict[str, float]
 
     @classmethod
-    def fit(cls, hourly: DataFrame) -> "DayAheadModel":
-        """Learn from hourly ``carbon`` values."""
-        # A zone's hour of day has one value per calendar day, few enough for exact quartiles.
-        quartiles = hourly.groupBy("zone_id", F.hour(TIME).alias("hour_of_day")).agg(
-            F.percentile("carbon", [0.25, 0.5, 0.75]).alias("quartiles")
-        )
-        lower, median, upper = (F.col("quartiles")[index] for index in range(3))
-        fence = _FENCE * (upper - lower)
-        ranges = [median.alias("usual"), (lower - fence).alias("least"), (upper + fence).alias("most")]
-        levels = Lookup(quartiles.select(*_LEVEL_KEY, *ranges), _LEVEL_KEY)
-        return cls(levels, _least_squares(_with_features(hourly, levels).where(F.col("day_before").isNotNull())))
-
-    def predict(self, hourly: DataFrame) -> DataFrame:
-        """``actual``, ``day_before`` and ``forecast`` for the hours that also have a value a day earlier.
+    def fit(cls, days: DataFrame) -> "DayAheadModel":
+        """Learn from ``daily_profiles``."""
+        levels = Lookup(_usual_levels(days), ["zone_id"])
+        return cls(levels, _least_squares(_with_features(days, levels)))
+
+    def predict(self, days: DataFrame) -> DataFrame:
+        """``actual``, ``day_before`` and ``forecast`` for the hours of ``days`` with a value a day earlier.
 
         For a zone or an hour of day that the model has never seen, the forecast is the day before.
         """
         departure = sum(weight * F.col(name) for name, weight in self.weights.items())
         forecast = F.coalesce(F.col("usual") + departure, "day_before").alias("forecast")
-        featured = _with_features(hourly, self.levels).where(F.col("day_before").isNotNull())
-        return featured.select(*ZONE_HOUR, F.col("carbon").alias("actual"), "day_before", forecast)
+        actual = F.col("carbon").alias("actual")
+        return _with_features(days, self.levels).select(*ZONE_HOUR, actual, "day_before", forecast)
 
     def save(self, folder: str) -> None:
         """Replace the model in ``folder``."""
@@ -76,7 +67,7 @@ class DayAheadModel:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "DayAheadModel":
         """The model that ``save`` wrote."""
-        levels = Lookup(spark.read.parquet(f"{folder}/levels"), _LEVEL_KEY)
+        levels = Lookup(spark.read.parquet(f"{folder}/levels"), ["zone_id"])
         return cls(levels, spark.read.parquet(f"{folder}/weights").first().asDict())
 
 
@@ -85,11 +76,34 @@ def history_hours() -> int:
     return max(*_LAGS.values(), LEAD_HOURS + max(_SPANS.values()))
 
 
-def _with_features(hourly: DataFrame, levels: Lookup) -> DataFrame:
-    despiked = F.least(F.greatest("carbon", "least"), "most")
-    departures = levels.attach(hourly.withColumn("hour_of_day", F.hour(TIME)), "left").select(
-        *ZONE_HOUR, "carbon", "usual", (despiked - F.col("usual")).alias("departure")
+def _usual_levels(days: DataFrame) -> DataFrame:
+    """Per zone, arrays by hour of day: the median as ``usual``, and the fences ``least`` and ``most``."""
+
+    def sorted_values(hour: Column) -> Column:
+        return F.sort_array(F.array_compact(F.transform("profiles", lambda profile: F.get(profile, hour))))
+
+    def quantiles(fraction: float) -> Column:
+        return F.transform("by_hour", lambda values: F.get(values, (F.size(values) * fraction).cast("int")))
+
+    def fence(near: Column, far: Column) -> Column:
+        return near + _FENCE * (near - far)
+
+    # A zone has one profile per calendar day, few enough to sort in one row.
+    zones = days.groupBy("zone_id").agg(F.collect_list("profile").alias("profiles"))
+    return zones.withColumn("by_hour", F.transform(hours_of_day(), sorted_values)).select(
+        "zone_id",
+        quantiles(0.5).alias("usual"),
+        F.zip_with(quantiles(0.25), quantiles(0.75), fence).alias("least"),
+        F.zip_with(quantiles(0.75), quantiles(0.25), fence).alias("most"),
     )
+
+
+def _with_features(days: DataFrame, levels: Lookup) -> DataFrame:
+    """The hours that have a value a day earlier, each with its features."""
+    raised = F.zip_with("profile", "least", lambda value, least: F.greatest(value, least))
+    despiked = F.zip_with(raised, "most", lambda value, most: F.least(value, most))
+    departure = F.zip_with(despiked, "usual", lambda value, usual: value - usual).alias("departure")
+    departures = levels.attach(days, "left").select("zone_id", "day", "profile", "usual", departure)
     known = F.col("departure").isNotNull().cast("int")
     features = {"day_before": F.max("carbon").over(along_series().rangeBetween(-LEAD_HOURS, -LEAD_HOURS))}
     for name, lag in _LAGS.items():
@@ -97,7 +111,7 @@ def _with_features(hourly: DataFrame, levels: Lookup) -> DataFrame:
     for name, span in _SPANS.items():
         total, count = (trailing_sum(value, span, LEAD_HOURS) for value in ("departure", known))
         features[name] = F.zeroifnull(F.try_divide(total, count))
-    return with_lookback(departures, history_hours(), features)
+    return with_lookback(departures, history_hours(), features).where(F.col("day_before").isNotNull())
 
 
 def _least_squares(examples: DataFrame) -> dict[str, float]:
@@ -111,10 +125,10 @@ def _least_squares(examples: DataFrame) -> dict[str, float]:
 
 
 def backtest(readings: DataFrame, folder: str, test_from: Moment) -> DataFrame:
-    """Fit on the hours before ``test_from`` and forecast the later ones. Saves the model and its errors."""
-    hourly = checkpoint(hourly_carbon(readings))
-    model = DayAheadModel.fit(hourly.where(in_range(TIME, None, test_from)))
-    recent = hourly.where(in_range(TIME, as_utc(test_from) - timedelta(hours=history_hours()), None))
+    """Fit on the days before ``test_from`` and forecast the hours from then on. Saves the model and its errors."""
+    days, first_day = checkpoint(daily_profiles(readings)), as_utc(test_from).date()
+    model = DayAheadModel.fit(days.where(F.col("day") < first_day))
+    recent = days.where(F.col("day") >= (as_utc(test_from) - timedelta(hours=history_hours())).date())
     forecasts = checkpoint(model.predict(recent).where(in_range(TIME, test_from, None)))
     save_with_errors(model, prediction_errors(forecasts, ["forecast", "day_before"]), folder)
     return forecasts

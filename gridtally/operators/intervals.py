@@ -1,35 +1,34 @@
 """Spells of consecutive hours: ``zone_id``, ``first_hour`` and ``last_hour`` (both included), and ``peak``."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridtally.functions.periods import hours, month_start
+from gridtally.functions.periods import epoch_hour, hours, month_start
 
-_SPELL = ["zone_id", "first_hour", "last_hour", "peak"]
+
+def spell_hours() -> Column:
+    """The number of hours in a spell."""
+    return epoch_hour("last_hour") - epoch_hour("first_hour") + 1
 
 
 def merge_within_months(spells: DataFrame) -> DataFrame:
     """Join the spells of a zone and month that overlap or touch. No given spell may cross a month's edge.
 
-    Merging a spell in twice changes nothing.
+    Merging a spell in twice changes nothing, and its copies are combined before the shuffle.
     """
-    return _merge(spells, F.struct("zone_id", month_start("first_hour")))
+    return _merge(spells.withColumn("month", month_start("first_hour")), "month")
 
 
 def merge_across_months(spells: DataFrame) -> DataFrame:
     """Finish what ``merge_within_months`` began. Only the two spells at a month's edges are shuffled."""
     at_edge = month_start(F.col("first_hour") - hours(1)) != month_start(F.col("last_hour") + hours(1))
-    return spells.where(~at_edge).unionByName(_merge(spells.where(at_edge), F.col("zone_id")))
-
-
-def _merge(spells: DataFrame, scope: Column) -> DataFrame:
-    in_order = Window.partitionBy("scope").orderBy("first_hour", "last_hour")
-    reached = F.max("last_hour").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        spells.withColumn("scope", scope)
-        .withColumn("after_break", F.col("first_hour") > reached + hours(1))
-        .withColumn("spell_no", F.count_if("after_break").over(in_order))
-        .groupBy("scope", "zone_id", "spell_no")
-        .agg(F.min("first_hour").alias("first_hour"), *(F.max(name).alias(name) for name in ("last_hour", "peak")))
-        .select(*_SPELL)
+    return spells.where(~at_edge).unionByName(_merge(spells.where(at_edge)))
+
+
+def _merge(spells: DataFrame, *scope: str) -> DataFrame:
+    into_next_hour = F.make_interval(hours=spell_hours().cast("int"), mins=F.lit(1))
+    sessions = spells.groupBy("zone_id", *scope, F.session_window("first_hour", into_next_hour))
+    merged = sessions.agg(
+        F.min("first_hour").alias("first_hour"), F.max("last_hour").alias("last_hour"), F.max("peak").alias("peak")
     )
+    return merged.drop("session_window", *scope)

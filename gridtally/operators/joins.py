@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType, StructField
 
 from gridtally.workspace import checkpoint_and_measure
 
@@ -23,7 +23,7 @@ _BYTES_PER_VALUE = 16
 
 
 class Lookup:
-    """A flat table with one row per key, ready to be joined onto much larger ones. Null matches null.
+    """A table with one row per key, ready to be joined onto much larger ones. Null matches null.
 
     The table is computed once and measured on the way; ``measures`` names further aggregates to take.
     If it fits ``BROADCAST_BYTES`` it is broadcast and the large side is never shuffled. Otherwise only
@@ -86,14 +86,19 @@ def _frequent_values(rows: DataFrame, value: Column) -> list:
 
 
 def _total_bytes(fields: Iterable[StructField]) -> Column:
-    width = F.lit(0).cast("long")
+    widths = []
     for field in fields:
-        if isinstance(field.dataType, (ArrayType, MapType, StructType)):
-            raise TypeError(f"Can't measure the nested column {field.name}")
-        width += _BYTES_PER_VALUE
-        if isinstance(field.dataType, (StringType, BinaryType)):
-            width += F.zeroifnull(F.octet_length(field.name))
-    return F.zeroifnull(F.sum(width))
+        match field.dataType:
+            case StringType() | BinaryType():
+                content = f"zeroifnull(octet_length(`{field.name}`))"
+            case ArrayType(elementType=NumericType()):
+                content = f"zeroifnull(array_size(`{field.name}`)) * {_BYTES_PER_VALUE}L"
+            case AtomicType():
+                content = "0"
+            case _:
+                raise TypeError(f"Can't measure the nested column {field.name}")
+        widths.append(f"{_BYTES_PER_VALUE}L + {content}")
+    return F.expr(f"zeroifnull(sum({' + '.join(widths)}))")
 
 
 def join_side_by_side(tables: Mapping[str, DataFrame], keys: Sequence[str]) -> DataFrame:

@@ -1,34 +1,30 @@
 """Regular per-zone series made from raw readings.
 
-These start by reducing a zone to one row per hour. After that the calendar bounds every zone-day and
+These start by reducing a zone to one value per hour. After that the calendar bounds every zone-day and
 zone-month, however many readings a zone has, so windows and arrays over them stay small.
 """
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gridtally.functions.periods import day_of, epoch_hour
+from gridtally.functions.periods import day_of, from_epoch_hour
 from gridtally.schema import CARBON, METRICS, TIME, ZONE_HOUR
 
 HOURS_PER_DAY = 24
 
-_BLOCK_HOURS = 4096
+_BLOCK_DAYS = 180
 
 
-def hourly_means(readings: DataFrame, metrics: Mapping[str, str] = METRICS) -> DataFrame:
-    """One row per zone and hour with readings, with the mean of each metric under its short name."""
-    return readings.groupBy(*ZONE_HOUR).agg(*(F.avg(column).alias(name) for name, column in metrics.items()))
-
-
-def hourly_carbon(readings: DataFrame) -> DataFrame:
-    """One row per zone and hour that has a carbon intensity, with its mean as ``carbon``."""
-    return hourly_means(readings.where(F.col(CARBON).isNotNull()), {"carbon": CARBON})
+def hourly_means(readings: DataFrame, *extra: Column) -> DataFrame:
+    """One row per zone and hour with readings, with the means ``carbon`` and ``cfe`` and any ``extra`` aggregates."""
+    return readings.groupBy(*ZONE_HOUR).agg(*(F.avg(column).alias(name) for name, column in METRICS.items()), *extra)
 
 
 def daily_profiles(readings: DataFrame) -> DataFrame:
-    """One row per zone and ``day``, with its 24 hourly carbon values as ``profile``, null where missing."""
+    """One row per zone and ``day``, with its 24 hourly carbon means as ``profile``, null where missing."""
     values = readings.where(F.col(CARBON).isNotNull()).select(
         "zone_id", day_of(TIME).alias("day"), F.hour(TIME).alias("hour"), CARBON
     )
@@ -36,26 +32,38 @@ def daily_profiles(readings: DataFrame) -> DataFrame:
     return values.groupBy("zone_id", "day").agg(F.expr(f"array({means})").alias("profile"))
 
 
+def hours_of_day() -> Column:
+    """The numbers 0 to 23, which index a profile."""
+    return F.sequence(F.lit(0), F.lit(HOURS_PER_DAY - 1))
+
+
 def along_series() -> WindowSpec:
-    """The window for ``with_lookback``: one zone's rows in time order, with range frames in hours."""
+    """The window for ``with_lookback``: one zone's hours in order of ``epoch_hour``."""
     return Window.partitionBy("zone_id", "block").orderBy("epoch_hour")
 
 
-def with_lookback(hourly: DataFrame, lookback_hours: int, columns: Mapping[str, Column]) -> DataFrame:
-    """Add ``columns``: window functions over ``along_series()`` that look back at most that many hours.
+def with_lookback(days: DataFrame, lookback_hours: int, columns: Mapping[str, Column]) -> DataFrame:
+    """Unpack ``daily_profiles`` into a row per hour with a ``carbon`` value, and add ``columns`` to each.
+
+    Those are window functions over ``along_series()`` that look back at most ``lookback_hours``. Any
+    further columns of ``days`` are arrays by hour too, and are unpacked alike.
 
-    Each zone's series is cut into blocks of a few months that are worked on independently. A block
-    gets a copy of the hours just before it, which is dropped again afterwards.
+    Each zone's series is cut into blocks of a few months that are worked on independently. A block gets
+    a copy of the days just before it, which is dropped again afterwards. Days are shuffled still packed.
     """
-    hour = F.col("epoch_hour")
-    own_block = F.floor(hour / _BLOCK_HOURS)
-    blocks = F.sequence(own_block, F.floor((hour + lookback_hours) / _BLOCK_HOURS))
+    day, hour = F.unix_date("day"), F.col("hour")
+    own_block = F.floor(day / _BLOCK_DAYS)
+    blocks = F.sequence(own_block, F.floor((day + math.ceil(lookback_hours / HOURS_PER_DAY)) / _BLOCK_DAYS))
+    others = {name: F.get(name, hour) for name in days.columns if name not in ("zone_id", "day", "profile")}
     return (
-        hourly.withColumn("epoch_hour", epoch_hour(TIME))
-        .withColumn("block", F.explode(blocks))
+        days.withColumn("block", F.explode(blocks))
+        .repartition("zone_id", "block")
+        .select("*", F.posexplode("profile").alias("hour", "carbon"))
+        .where(F.col("carbon").isNotNull())
+        .withColumns({"epoch_hour": day * HOURS_PER_DAY + hour, **others})
         .withColumns(dict(columns))
         .where(F.col("block") == own_block)
-        .drop("epoch_hour", "block")
+        .select("zone_id", from_epoch_hour("epoch_hour").alias(TIME), "carbon", *others, *columns)
     )
 
 

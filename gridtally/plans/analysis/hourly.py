@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridtally.functions.numbers import TOLERANCE, sum_of, tie_rounded
 from gridtally.functions.periods import hours, midnight
-from gridtally.operators.series import HOURS_PER_DAY, daily_profiles, hourly_carbon, trailing_sum, with_lookback
+from gridtally.operators.series import HOURS_PER_DAY, daily_profiles, trailing_sum, with_lookback
 from gridtally.sources.tables import read_table
 
 SMOOTHING_HOURS = (24, 168)
@@ -20,7 +20,7 @@ def trailing_means(readings: DataFrame, spans: Sequence[int] = SMOOTHING_HOURS)
     for span in spans:
         count = trailing_sum(F.lit(1), span)
         columns |= {f"mean_{span}h": trailing_sum("carbon", span) / count, f"hours_{span}h": count}
-    return with_lookback(hourly_carbon(readings), max(spans) - 1, columns)
+    return with_lookback(daily_profiles(readings), max(spans) - 1, columns)
 
 
 def _daily_windows(readings: DataFrame, length: int) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gridtally.functions.periods import day_of, epoch_hour, from_epoch_hour, hours, month_label, month_start
 from gridtally.operators.aggregates import row_count
-from gridtally.operators.series import HOURS_PER_DAY, along_series, hourly_carbon, with_lookback
+from gridtally.operators.series import HOURS_PER_DAY, along_series, daily_profiles, with_lookback
 from gridtally.schema import CARBON, CFE, TIME
 from gridtally.sources.tables import read_table
 
@@ -97,7 +97,7 @@ def interpolate_gaps(readings: DataFrame, longest_gap: int = LONGEST_FILLED_GAP)
     to_fill = F.when(distance <= longest_gap + 1, distance - 1).otherwise(0)
     carbon = F.col("carbon") - F.when(back > 0, F.col("rise") * back / distance).otherwise(0.0)
     return (
-        with_lookback(hourly_carbon(readings), longest_gap + 1, previous)
+        with_lookback(daily_profiles(readings), longest_gap + 1, previous)
         .withColumn("back", F.explode(F.sequence(to_fill, F.lit(0))))
         .select("zone_id", (F.col(TIME) - hours(back)).alias(TIME), carbon.alias("carbon"), (back > 0).alias("filled"))
     )

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.functions.numbers import TOLERANCE, median_of
-from gridtally.functions.periods import month_start
-from gridtally.operators.series import hourly_carbon
+from gridtally.functions.periods import hours, midnight, month_start
+from gridtally.operators.series import daily_profiles, hours_of_day
 from gridtally.schema import TIME
 from gridtally.sources.tables import read_table
 
@@ -18,19 +18,26 @@ def monthly_outliers(readings: DataFrame, mads: float = OUTLIER_MADS, least_hour
 
     A zone-month has at most 744 hourly values, so both medians are taken exactly from one small array.
     """
+    median = F.col("median")
+    # The median stays outside the lambda, where a filter on the result would have it computed for every value.
+    distances = F.zip_with("sorted", F.array_repeat(median, F.size("sorted")), lambda value, mid: F.abs(value - mid))
     months = (
-        hourly_carbon(readings)
-        .groupBy("zone_id", month_start(TIME))
-        .agg(F.collect_list(F.struct(TIME, "carbon")).alias("hours"))
-        .where(F.size("hours") >= least_hours)
-        .withColumn("sorted", F.sort_array("hours.carbon"))
-        .withColumn("median", median_of("sorted"))
-        .withColumn("sorted", F.sort_array(F.transform("sorted", lambda value: F.abs(value - F.col("median")))))
+        daily_profiles(readings)
+        .groupBy("zone_id", month_start("day"))
+        .agg(F.collect_list(F.struct("day", "profile")).alias("days"))
+        .withColumn("sorted", F.sort_array(F.array_compact(F.flatten("days.profile"))))
+        .withColumn("median", F.when(F.size("sorted") >= least_hours, median_of("sorted")))
+        .withColumn("sorted", F.sort_array(distances))
         .withColumn("mad", median_of("sorted"))
     )
     reach = mads * F.col("mad") + TOLERANCE
-    outliers = F.filter("hours", lambda hour: F.abs(hour["carbon"] - F.col("median")) > reach)
-    return months.select("zone_id", F.inline(outliers), "median", "mad")
+    far_hours = F.filter(hours_of_day(), lambda hour: F.abs(F.get("profile", hour) - median) > reach)
+    time, carbon = midnight("day") + hours("hour"), F.get("profile", "hour")
+    return (
+        months.select("zone_id", F.inline("days"), "median", "mad")
+        .withColumn("hour", F.explode(far_hours))
+        .select("zone_id", time.alias(TIME), carbon.alias("carbon"), "median", "mad")
+    )
 
 
 def carbon_outliers(spark: SparkSession, data_dir: str, mads: float = OUTLIER_MADS) -> DataFrame:

@@ -60,14 +60,22 @@ class VersionedTable:
         """The table, or some partitions of it, as it is now. Later changes don't affect the result."""
         return _scan(self.spark, self.path, self._current(), self.schema, partitions)
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add rows. Given a stream's ``batch_id``, a batch that is replayed after a stop is added once."""
+    def append(
+        self,
+        rows: DataFrame,
+        batch_id: int | None = None,
+        condense: Callable[[DataFrame], DataFrame] = lambda stored: stored,
+    ) -> None:
+        """Add rows. Given a stream's ``batch_id``, a batch that is replayed after a stop is added once.
+
+        When a partition's folders are gathered into one, its stored rows pass through ``condense``.
+        """
         current = self._current()
         if batch_id is not None and batch_id <= current.batch_id:
             return
         scattered = [name for name, folders in current.partitions.items() if len(folders) >= MAX_FOLDERS]
         if scattered:
-            rows = union_all([rows, self.read(scattered)])
+            rows = union_all([rows, condense(self.read(scattered))])
         self._commit(rows, replaced=scattered, batch_id=batch_id)
 
     def replace(self, rows: DataFrame, partitions: Collection[str], clustered: bool = False) -> None:

@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gridtally.functions.periods import epoch_hour, month_label
-from gridtally.operators.intervals import merge_across_months, merge_within_months
+from gridtally.operators.intervals import merge_across_months, merge_within_months, spell_hours
 from gridtally.schema import CARBON, TIME, ZONE_HOUR
 from gridtally.sources.versioned import VersionedTable
 from gridtally.streaming.base import StreamJob, replay_table
-from gridtally.workspace import checkpoint_and_measure, output_folder
+from gridtally.workspace import output_folder
 
 HIGH_CARBON = 400.0
 LEAST_SPELL_HOURS = 3
@@ -18,8 +17,9 @@ LEAST_SPELL_HOURS = 3
 class HighCarbonSpells(StreamJob):
     """Tracks the spells at or above ``threshold``, which must stay the same when the job is resumed.
 
-    Spells are stored cut at month edges, and short ones too, since a late reading may extend or join
-    them. A batch merges its high hours into the spells of the months that it touches.
+    A batch joins its own high hours into spells and appends them, short ones too, since a late reading may
+    extend or join them. So a batch costs only as much as it holds. The spells of different batches are
+    joined when they are read, and for good whenever the table gathers a partition's files.
     """
 
     def __init__(
@@ -29,22 +29,18 @@ class HighCarbonSpells(StreamJob):
         self.threshold = threshold
         self.least_hours = least_hours
         schema = StructType.fromDDL("zone_id string, first_hour timestamp_ntz, last_hour timestamp_ntz, peak double")
-        self.table = VersionedTable(spark, f"{folder}/spells_by_month", schema, month_label("first_hour"))
+        self.table = VersionedTable(spark, f"{folder}/partial_spells", schema, F.year("first_hour"))
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.where(F.col(CARBON) >= self.threshold).select(*ZONE_HOUR, CARBON)
+        high_hours = stream.where(F.col(CARBON) >= self.threshold)
+        return high_hours.select("zone_id", TIME, TIME, CARBON).toDF(*self.table.schema.names)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        peaks = batch.groupBy("zone_id", F.col(TIME).alias("first_hour")).agg(F.max(CARBON).alias("peak"))
-        peaks, measures = checkpoint_and_measure(peaks, months=self.table.partitions_present())
-        if months := measures["months"]:
-            high_hours = peaks.withColumn("last_hour", F.col("first_hour"))
-            self.table.replace(merge_within_months(self.table.read(months).unionByName(high_hours)), months)
+        self.table.append(merge_within_months(batch), batch_id, condense=merge_within_months)
 
     def result(self) -> DataFrame:
-        length = (epoch_hour("last_hour") - epoch_hour("first_hour") + 1).alias("hours")
-        spells = merge_across_months(self.table.read()).select("zone_id", "first_hour", "last_hour", length, "peak")
-        return spells.where(F.col("hours") >= self.least_hours)
+        spells = merge_across_months(merge_within_months(self.table.read())).where(spell_hours() >= self.least_hours)
+        return spells.select("zone_id", "first_hour", "last_hour", spell_hours().alias("hours"), "peak")
 
 
 def stream_high_carbon_spells(

@@ -13,7 +13,7 @@ from gridtally.learning.clustering import cluster_daily_shapes, cluster_zones, s
 from gridtally.learning.decomposition import decompose, seasonal_decomposition
 from gridtally.learning.faults import detect_faulty_series
 from gridtally.learning.imputation import MixModel, impute_and_test, impute_missing_carbon
-from gridtally.operators.series import hourly_carbon
+from gridtally.operators.series import daily_profiles
 from gridtally.schema import CARBON, RUN_TAGS
 from gridtally.sources.tables import read_table
 from tests.building import at, data_folder, frame, reading, run_point, table
@@ -110,7 +110,7 @@ def test_the_forecast_beats_the_day_before(spark, medium_data, tmp_path):
     assert reported.rmse.to_dict() == pytest.approx(errors)
 
     saved = forecast.DayAheadModel.load(spark, str(tmp_path / "models/day_ahead"))
-    again = saved.predict(hourly_carbon(read_table(spark, medium_data, "readings")))
+    again = saved.predict(daily_profiles(read_table(spark, medium_data, "readings")))
     assert_rows(again.where(F.year("datetime_utc") >= 2024), result.collect())
 
 

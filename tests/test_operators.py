@@ -18,7 +18,7 @@ from gridtally.operators.intervals import merge_across_months, merge_within_mont
 from gridtally.operators.joins import Lookup, join_side_by_side
 from gridtally.operators.ordering import with_group_positions, with_scan_positions, with_scan_ranks
 from gridtally.operators.quantiles import exact_quantiles
-from gridtally.operators.series import trailing_sum, with_lookback
+from gridtally.operators.series import daily_profiles, trailing_sum, with_lookback
 from tests.building import at, frame
 from tests.comparing import assert_rows
 
@@ -140,9 +140,9 @@ def test_trailing_sums_cross_the_blocks_of_a_long_series(spark):
     draw = random.Random(7)
     values = {hour: float(draw.randrange(100)) for hour in range(10_000) if draw.random() < 0.3}
     rows = [("IT", at("2021-01-01", hour), value) for hour, value in values.items()]
-    hourly = frame(spark, "zone_id string, datetime_utc timestamp_ntz, carbon double", rows)
+    days = daily_profiles(frame(spark, "zone_id string, datetime_utc timestamp_ntz, co2_intensity_direct double", rows))
     expected = [(*row, sum(values.get(hour - back, 0.0) for back in range(24, 192))) for hour, row in zip(values, rows)]
-    assert_rows(with_lookback(hourly, 191, {"total": trailing_sum("carbon", 168, 24)}), expected)
+    assert_rows(with_lookback(days, 191, {"total": trailing_sum("carbon", 168, 24)}), expected)
 
 
 def components_of(links) -> dict:

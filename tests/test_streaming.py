@@ -3,6 +3,7 @@
 import pytest
 
 from gridtally.schema import INPUT_TABLES
+from gridtally.sources import versioned
 from gridtally.streaming.base import replay_table
 from gridtally.streaming.corrections import EstimateCorrections, stream_estimate_corrections
 from gridtally.streaming.exports import ExportIngest, watch_downloads
@@ -79,7 +80,9 @@ def test_a_stop_between_two_tables_loses_nothing(spark, odd_data, tmp_path, stop
     assert_matches_sql(kind(spark, tmp_path / "job").catch_up(stream), job, odd_data)
 
 
-def test_a_late_reading_joins_two_spells_across_a_month_edge(spark, tmp_path):
+@pytest.mark.parametrize("max_folders", [64, 1], ids=["as appended", "condensed"])
+def test_a_late_reading_joins_two_spells_across_a_month_edge(spark, tmp_path, monkeypatch, max_folders):
+    monkeypatch.setattr(versioned, "MAX_FOLDERS", max_folders)
     job = HighCarbonSpells(spark, tmp_path / "job", threshold=100, least_hours=2)
     times = [at("2023-12-31 22:00", hour) for hour in range(5)]
     early = [reading(time, carbon) for time, carbon in zip(times, [100.0, 120.0, 99.0, 110.0, None])]
