@@ -13,7 +13,6 @@ from gridtally.plans.reports.runner import APIS, MODES, RESULT_NAMES, ReportOpti
 from gridtally.session import get_session
 from gridtally.sources.datasets import FORMATS, combined_folder
 from gridtally.sources.exports import downloads_folder
-from gridtally.sources.results import save_table
 from gridtally.streaming.exports import ExportIngest, watch_downloads
 
 _SHOWN_ROWS = 100
@@ -79,7 +78,8 @@ def _run(job: Callable, data_dir: str, save_to: str | None, show: int, **paramet
     """Run one job on the input tables."""
     result = job(get_session(f"gridtally {job.__name__}"), data_dir, **parameters)
     if save_to:
-        result = save_table(result, save_to)
+        result.write.parquet(save_to)
+        result = result.sparkSession.read.parquet(save_to)
     if show:
         result.show(show, truncate=False)
 
@@ -148,7 +148,7 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Callable) -> None:
     """Offer each of the job's own parameters that a command line can state as an option."""
     parser.set_defaults(job=job)
     parser.add_argument("--data", dest="data_dir", required=True, help="folder or URI of the input tables")
-    parser.add_argument("--save-to", metavar="PATH", help="also write the returned rows there, as Parquet")
+    parser.add_argument("--save-to", metavar="PATH", help="a new folder for the returned rows, as Parquet")
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print (default: %(default)s)")
     for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
         flag, kinds = f"--{name.replace('_', '-')}", getattr(parameter.annotation, "__args__", [parameter.annotation])

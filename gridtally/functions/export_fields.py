@@ -74,9 +74,12 @@ def split_fields(line: Column) -> Column:
 
 
 def typed_fields(fields: Column, columns: Collection[str] = tuple(READING_COLUMNS)) -> list[Column]:
-    """The readings columns that the fields of a valid line stand for. An empty field is null."""
+    """The readings columns that the fields of a valid line stand for. An empty field is null.
+
+    They never raise, because Spark may move a later filter on them ahead of the check for validity.
+    """
     return [
-        empty_as_null(fields[index]).cast(column.dataType).alias(column.name)
+        empty_as_null(F.get(fields, index)).try_cast(column.dataType).alias(column.name)
         for index, column in enumerate(READINGS)
         if column.name in columns
     ]

@@ -89,7 +89,7 @@ def decode_points(lines: DataFrame, tags: Sequence[str]) -> DataFrame:
     ``tags`` names the tag columns to fill; a tag that a line lacks is null, and others are ignored.
     """
     identity = {
-        "point_time": from_epoch_micros(F.substring("nanoseconds", 1, 16).cast("long")),
+        "point_time": from_epoch_micros(F.substring("nanoseconds", 1, 16).try_cast("long")),
         "measurement": _unmasked(F.substring_index("series", ",", 1)),
         **{tag: _tag_value(tag.removeprefix(TAG_PREFIX)) for tag in tags},
     }
@@ -98,7 +98,7 @@ def decode_points(lines: DataFrame, tags: Sequence[str]) -> DataFrame:
 
 
 def _three_parts(lines: DataFrame) -> DataFrame:
-    parts = {name: F.col("parts")[index] for index, name in enumerate(["series", "fields", "nanoseconds"])}
+    parts = {name: F.get("parts", index) for index, name in enumerate(["series", "fields", "nanoseconds"])}
     return lines.withColumn("parts", F.split(_masked_line(), " ")).withColumns(parts).drop("line_text", "parts")
 
 
@@ -111,6 +111,6 @@ def _tag_value(key: str) -> Column:
 def _explode_fields(points: DataFrame) -> DataFrame:
     field = {
         "field_name": _unmasked(F.substring_index("field", "=", 1)),
-        "field_value": F.substring_index("field", "=", -1).cast("double"),
+        "field_value": F.substring_index("field", "=", -1).try_cast("double"),
     }
     return points.withColumn("field", F.explode(F.split("fields", ","))).withColumns(field).drop("fields", "field")

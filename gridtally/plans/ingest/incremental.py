@@ -31,8 +31,8 @@ class ExportTables:
         self.spark = spark
         origin = StructType.fromDDL("load_id bigint, file_name string")
         rejection = StructType.fromDDL("line_no bigint, reason string, line_text string")
-        load = F.col("load_id")
-        self.readings = VersionedTable(spark, f"{root}/readings", StructType([*origin, *READINGS]), load)
+        reading, load = StructType([*origin, *READINGS]), F.col("load_id")
+        self.readings = VersionedTable(spark, f"{root}/readings", reading, load, rebalance=False)
         self.quarantine = VersionedTable(spark, f"{root}/quarantine", StructType([*origin, *rejection]), load)
 
     def store(self, lines: DataFrame, load_id: int) -> None:
@@ -42,7 +42,7 @@ class ExportTables:
         run_together(
             self.spark,
             [
-                lambda: self.readings.replace(accepted_readings(rows, origin), load, clustered=True),
+                lambda: self.readings.replace(accepted_readings(rows, origin), load),
                 lambda: self.quarantine.replace(rejected_lines(rows, [*origin, "line_no"]), load),
             ],
         )

@@ -8,16 +8,14 @@ from gridtally.functions.text import empty_as_null
 from gridtally.operators.aggregates import metric_stats
 from gridtally.operators.line_protocol import encode_points, split_lines
 from gridtally.operators.points import to_points
-from gridtally.plans.reports.monthly import DEFAULT_COUNTRY, MONTHLY_HEADERS, MONTHLY_NAME, monthly_means, of_country
-from gridtally.plans.reports.yearly import YEARLY_HEADERS, YEARLY_NAME, yearly_stats
-from gridtally.schema import TIME
+from gridtally.plans.reports.monthly import DEFAULT_COUNTRY, MONTHLY_HEADERS, monthly_means, of_country
+from gridtally.plans.reports.yearly import YEARLY_HEADERS, yearly_stats
+from gridtally.schema import DAILY_NAME, MONTHLY_NAME, TIME, YEARLY_NAME
 from gridtally.sources.point_store import PointStore
 from gridtally.sources.results import save_lines
 from gridtally.sources.tables import read_table
 from gridtally.workspace import output_folder
 
-DAILY_NAME = "daily"
-
 
 def yearly_points(stats: DataFrame) -> DataFrame:
     """The yearly report as points at the start of each year, tagged by country."""

@@ -17,15 +17,12 @@ from gridtally.operators.aggregates import report_means
 from gridtally.operators.joins import stack
 from gridtally.operators.ordering import position_over
 from gridtally.plans.reports.yearly import READINGS_VIEW
-from gridtally.schema import TIME
+from gridtally.schema import MONTHLY_NAME, TIME
 from gridtally.session import run_together
 from gridtally.sources.results import in_one_file, save_csv
 from gridtally.sources.tables import read_table
 from gridtally.workspace import checkpoint, output_folder
 
-# The report's name in result folders and in the point store.
-MONTHLY_NAME = "query_2"
-
 # The names of the two means in saved and published results.
 MONTHLY_HEADERS = {"carbon_intensity": "carbon-intensity", "cfe": "cfe"}
 
@@ -96,9 +93,14 @@ def monthly_means(readings: DataFrame) -> DataFrame:
     return means.select(month_label("month").alias("date"), *MONTHLY_HEADERS)
 
 
+def _kept(means: DataFrame) -> DataFrame:
+    """Compute the means now. They are twelve rows a year, and in one partition they sort without a shuffle."""
+    return checkpoint(means).coalesce(1)
+
+
 def monthly_tables(readings: DataFrame, months: int = DEFAULT_MONTHS, cache: bool = True) -> dict[str, DataFrame]:
     """The report's five ordered tables by name. With ``cache`` they share one pass over the readings."""
-    means = checkpoint(monthly_means(readings)) if cache else monthly_means(readings)
+    means = _kept(monthly_means(readings)) if cache else monthly_means(readings)
     extremes = {name: means.orderBy(*order.columns()).limit(months) for name, order in EXTREME_TABLES.items()}
     return {SERIES_TABLE: means.orderBy("date"), **extremes}
 
@@ -111,7 +113,7 @@ def monthly_tables_in_sql(
     readings.createOrReplaceTempView(READINGS_VIEW)
     spark.sql(MEANS_VIEW_STATEMENT)
     if cache:
-        checkpoint(spark.table(MEANS_VIEW)).createOrReplaceTempView(MEANS_VIEW)
+        _kept(spark.table(MEANS_VIEW)).createOrReplaceTempView(MEANS_VIEW)
     clauses = {name: f"{order.in_sql()} LIMIT {months:d}" for name, order in EXTREME_TABLES.items()}
     return {
         name: spark.sql(f"SELECT date, carbon_intensity, cfe FROM {MEANS_VIEW} {clause}")
@@ -167,7 +169,7 @@ def monthly_rankings(
     months: int = DEFAULT_MONTHS,
 ) -> DataFrame:
     """Save all of a country's months ranked by each metric; return them with the head and tail marked."""
-    means = checkpoint(monthly_means(of_country(read_table(spark, data_dir, "readings"), country)))
+    means = _kept(monthly_means(of_country(read_table(spark, data_dir, "readings"), country)))
     tables = {name: means.orderBy(*order.columns()) for name, order in RANKING_TABLES.items()}
     save_monthly(tables, f"{output_folder(spark, output)}/{MONTHLY_NAME}")
     position, length = F.col("position"), F.count("*").over(Window.partitionBy("ranking"))

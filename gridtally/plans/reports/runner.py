@@ -13,7 +13,7 @@ from gridtally.functions.periods import time_literal
 from gridtally.plans.points.results import monthly_points, yearly_points
 from gridtally.plans.points.runs import run_record_points
 from gridtally.plans.reports import monthly, yearly
-from gridtally.schema import DURATION_FIELDS, RUN_LOG, RUN_POINTS
+from gridtally.schema import DURATION_FIELDS, MONTHLY_NAME, RUN_LOG, RUN_POINTS, TIMING_MEASUREMENTS, YEARLY_NAME
 from gridtally.session import run_together
 from gridtally.sources.datasets import (
     FORMATS,
@@ -35,9 +35,7 @@ APIS = ("rdd", "df", "sql", "default")
 # Where a run took place, as its timings are tagged: on one machine or on a cluster.
 MODES = ("local", "composed")
 
-# Each report's name in result folders and points, and the measurement that holds its timings.
-RESULT_NAMES = {"yearly": yearly.YEARLY_NAME, "monthly": monthly.MONTHLY_NAME}
-TIMING_MEASUREMENTS = {"yearly": "t_q1", "monthly": "t_q2"}
+RESULT_NAMES = {"yearly": YEARLY_NAME, "monthly": MONTHLY_NAME}
 
 
 @dataclass(frozen=True)

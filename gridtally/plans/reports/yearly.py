@@ -11,14 +11,11 @@ from gridtally.functions.places import short_country
 from gridtally.operators.aggregates import STAT_COLUMNS, metric_stats
 from gridtally.operators.joins import join_side_by_side, union_all
 from gridtally.operators.ordering import with_positions
-from gridtally.schema import TIME
+from gridtally.schema import TIME, YEARLY_NAME
 from gridtally.sources.results import in_one_file, save_csv
 from gridtally.sources.tables import read_table
 from gridtally.workspace import checkpoint, output_folder
 
-# The report's name in result folders and in the point store.
-YEARLY_NAME = "query_1"
-
 # Saved and published statistics are written with a hyphen: carbon-mean, carbon-min and so on.
 YEARLY_HEADERS = {column: column.replace("_", "-") for column in STAT_COLUMNS}
 YEARLY_ORDER = ["country", "date"]

@@ -43,7 +43,7 @@ class RevisedReadings:
             winners = newest_messages(rivals, (F.count("is_stored") > 0).alias("was_stored"))
             return winners.drop("is_stored").withColumn("merge_no", F.lit(merge_no))
 
-        self.table.upsert(newest_messages(updates), ZONE_HOUR, resolve, initial)
+        self.table.merge(updates, ZONE_HOUR, resolve, initial)
         outcome = F.when(F.col("was_stored"), "updated").otherwise("inserted")
         action = F.when(F.col("merge_no") == merge_no, outcome).otherwise("kept")
         return self.table.read().select(*READING_COLUMNS, action.alias("action"))
@@ -80,7 +80,7 @@ class MonthlyZoneMeans:
         schema = StructType.fromDDL(
             "zone_id string, date string, row_count bigint, carbon_intensity double, cfe double, refreshed boolean"
         )
-        self.table = VersionedTable(spark, path, schema, F.substring_index("date", "_", 1))
+        self.table = VersionedTable(spark, path, schema, F.substring_index("date", "_", 1), rebalance=False)
 
     def create(self, readings: DataFrame) -> None:
         """Compute the table from ``readings``, unless an earlier run has already done so."""

@@ -16,6 +16,7 @@ from gridtally.operators.aggregates import spread_stats
 from gridtally.operators.joins import join_side_by_side
 from gridtally.operators.ordering import with_group_positions
 from gridtally.operators.points import select_points
+from gridtally.schema import TIMING_MEASUREMENTS
 from gridtally.sources.tables import read_table
 
 
@@ -112,5 +113,5 @@ def scan_points_range(
 def join_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the run times of the yearly and the monthly report side by side, per interface, format and label."""
     runs, tags = read_run_times(spark, data_dir), ["tag_api", "tag_format", "tag_custom"]
-    first, second = (yearly_series(runs.where(F.col("measurement") == name), tags) for name in ("t_q1", "t_q2"))
-    return side_by_side(first, second, tags)
+    series = (yearly_series(runs.where(F.col("measurement") == name), tags) for name in TIMING_MEASUREMENTS.values())
+    return side_by_side(*series, tags)

@@ -7,11 +7,10 @@ from gridtally.functions.numbers import TOLERANCE, tie_rounded
 from gridtally.functions.tags import tag_is, tag_is_not
 from gridtally.operators.aggregates import spread_stats
 from gridtally.plans.timings.comparisons import read_run_times
-from gridtally.schema import DURATION_FIELDS, RUN_CONFIGURATION, RUN_POINT
+from gridtally.schema import DURATION_FIELDS, RUN_CONFIGURATION, RUN_POINT, TIMING_MEASUREMENTS
 from gridtally.sources.tables import read_table
 
 # The experiment plan: the api, format and cache setups that each report is run in, and how often.
-PLANNED_MEASUREMENTS = ("t_q1", "t_q2")
 PLANNED_SETUPS = (
     ("baseline", None, None),
     ("rdd", "csv", "True"),
@@ -98,7 +97,7 @@ def plan_coverage(points: DataFrame) -> DataFrame:
     def literal(*configuration: str | None) -> Column:
         return F.struct(*(F.lit(value).cast("string").alias(name) for name, value in zip(_PLAN_COLUMNS, configuration)))
 
-    plan = F.array(*(literal(measurement, *setup) for measurement in PLANNED_MEASUREMENTS for setup in PLANNED_SETUPS))
+    plan = F.array(*(literal(name, *setup) for name in TIMING_MEASUREMENTS.values() for setup in PLANNED_SETUPS))
     is_cluster_run = (F.col("field_name") == "query_duration") & tag_is("mode", "composed")
     entry_no = F.array_position(plan, F.struct(*_PLAN_COLUMNS))
     labels = (

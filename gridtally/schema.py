@@ -33,6 +33,13 @@ DURATION_FIELDS = ["query_duration", "fs_duration", "influx_duration"]
 # What decides how long a report takes to compute; single-file output only affects saving.
 RUN_CONFIGURATION = ["measurement", "tag_mode", "tag_api", "tag_format", "tag_cache", "tag_custom"]
 
+# The measurements of the point store. The two reports also go by these names in result folders.
+YEARLY_NAME = "query_1"
+MONTHLY_NAME = "query_2"
+DAILY_NAME = "daily"
+TIMING_MEASUREMENTS = {"yearly": "t_q1", "monthly": "t_q2"}
+MEASUREMENTS = (YEARLY_NAME, MONTHLY_NAME, DAILY_NAME, *TIMING_MEASUREMENTS.values())
+
 STORE_TAGS = [*RUN_TAGS, "tag_country", "tag_zone"]
 
 

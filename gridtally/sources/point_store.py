@@ -1,19 +1,17 @@
 """The store of time-series points: one row per field, partitioned by measurement and year."""
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.functions.periods import Moment, as_utc, in_range
-from gridtally.schema import STORE_TAGS, STORED_POINTS, conformed
+from gridtally.operators.joins import union_all
+from gridtally.schema import MEASUREMENTS, STORE_TAGS, STORED_POINTS, conformed
 from gridtally.sources.versioned import VersionedTable
 
 _FIELD_KEY = ["point_time", "measurement", *STORE_TAGS, "field_name"]
 
-# Measurements whose names can't be folder names share the partitions of this stand-in.
-_PLAIN_NAME = r"[A-Za-z][A-Za-z0-9_]{0,63}"
-_OTHER_NAMES = "other.names"
+# Loaded text can name any number of measurements, so all but the library's own share their partitions.
+_SHARED = "other"
 
 
 class PointStore:
@@ -21,9 +19,8 @@ class PointStore:
 
     def __init__(self, spark: SparkSession, path: str):
         name = F.col("measurement")
-        folder_name = F.when(name.rlike(rf"^{_PLAIN_NAME}\z"), name).otherwise(_OTHER_NAMES)
-        partition = F.concat_ws("-", folder_name, F.year("point_time"))
-        self.table = VersionedTable(spark, path, STORED_POINTS, partition)
+        partition = F.concat_ws("-", F.when(name.isin(*MEASUREMENTS), name).otherwise(_SHARED), F.year("point_time"))
+        self.table = VersionedTable(spark, path, STORED_POINTS, partition, rebalance=False)
 
     @classmethod
     def under(cls, spark: SparkSession, root: str) -> "PointStore":
@@ -51,18 +48,19 @@ class PointStore:
 
         A store that has never been written starts as the points ``initial``.
         """
-        self.table.upsert(conformed(points, STORED_POINTS), _FIELD_KEY, initial=initial)
+        self.table.upsert(conformed(points, STORED_POINTS), _FIELD_KEY, initial)
 
     def replace_measurement(self, measurement: str, points: DataFrame) -> None:
-        """Make ``points`` the whole of ``measurement``. The files of other measurements stay untouched."""
-        if not re.fullmatch(_PLAIN_NAME, measurement):
-            raise ValueError(f"Expected a name of letters, digits and underscores, got {measurement!r}")
-        named = points.withColumn("measurement", F.lit(measurement))
-        self.table.replace(named, self._partitions_for(measurement))
+        """Make ``points`` the whole of ``measurement``, leaving all other measurements as they are."""
+        partitions = self._partitions_for(measurement)
+        rows = points.withColumn("measurement", F.lit(measurement))
+        if measurement not in MEASUREMENTS:
+            rows = union_all([rows, self.table.read(partitions).where(F.col("measurement") != measurement)])
+        self.table.replace(rows, partitions)
 
     def _partitions_for(self, measurement: str) -> list[str]:
-        folder_name = measurement if re.fullmatch(_PLAIN_NAME, measurement) else _OTHER_NAMES
-        return [name for name in self.table.partitions() if name.partition("-")[0] == folder_name]
+        prefix = measurement if measurement in MEASUREMENTS else _SHARED
+        return [name for name in self.table.partitions() if name.partition("-")[0] == prefix]
 
 
 def _year_of(partition: str) -> int:

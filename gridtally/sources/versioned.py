@@ -38,14 +38,17 @@ class VersionedTable:
     """A table at ``path`` with one writer at a time and any number of readers.
 
     ``partition`` computes a row's partition: short text, never null, that is safe as a folder name.
-    Columns that written rows lack are null. A table that has never been written reads as empty.
+    ``rebalance`` shuffles rows into well-sized files before they are written; turn it off where a write
+    has only a handful of partitions. Columns that written rows lack are null. A table that has never
+    been written reads as empty.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition: Column):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition: Column, rebalance: bool = True):
         self.spark = spark
         self.path = str(path)
         self.schema = schema
         self.partition = partition.cast("string")
+        self.rebalance = rebalance
         self._last_seen = _newest_version(spark, self.path)
 
     def partitions(self) -> list[str]:
@@ -76,39 +79,31 @@ class VersionedTable:
         scattered = [name for name, folders in current.partitions.items() if len(folders) >= MAX_FOLDERS]
         if scattered:
             rows = union_all([rows, condense(self.read(scattered))])
-        self._commit(rows, replaced=scattered, batch_id=batch_id)
+        self._commit(rows, replaced=scattered, batch_id=batch_id, gather=bool(scattered))
 
-    def replace(self, rows: DataFrame, partitions: Collection[str], clustered: bool = False) -> None:
-        """Drop ``partitions`` and add ``rows``, in one step.
+    def replace(self, rows: DataFrame, partitions: Collection[str]) -> None:
+        """Drop ``partitions`` and add ``rows``, in one step."""
+        self._commit(rows, replaced=partitions)
 
-        ``clustered`` says that each task's rows belong to very few partitions, which saves a shuffle.
+    def upsert(self, rows: DataFrame, keys: Sequence[str], initial: DataFrame | None = None) -> list[str]:
+        """Make each of ``rows`` the only row of its key, and return the partitions of those keys.
+
+        A row's partition must follow from its key. A table that has never been written starts as
+        ``initial``, which is stored in the same step. After a stop the same call can simply be repeated.
         """
-        self._commit(rows, replaced=partitions, clustered=clustered)
+        changed = Lookup(rows, keys, partitions=self.partitions_present())
+        return self._rewrite(changed, lambda stored: changed.table, initial)
 
-    def upsert(
+    def merge(
         self,
-        changes: DataFrame,
+        rows: DataFrame,
         keys: Sequence[str],
-        resolve: Callable[[DataFrame, DataFrame], DataFrame] = lambda stored, changes: changes,
+        resolve: Callable[[DataFrame, DataFrame], DataFrame],
         initial: DataFrame | None = None,
     ) -> list[str]:
-        """Replace the stored rows of each key in ``changes``, and return the partitions of those keys.
-
-        ``changes`` has one row per key, and a row's partition must follow from its key. ``resolve`` gets
-        the stored rows of those keys and the changes, and gives the rows to keep for them. A table that
-        has never been written starts as ``initial``, which is stored in the same step. After a stop the
-        same upsert can simply run again.
-        """
-        changed = Lookup(changes, keys, partitions=self.partitions_present())
-        touched = changed.measures["partitions"]
-        if initial is not None and self._current().number == 0:
-            contested, others = changed.split(conformed(initial, self.schema), ruled_out=~self.partition.isin(touched))
-        elif touched:
-            contested, others = changed.split(self.read(touched))
-        else:
-            return []
-        self._commit(union_all([others, resolve(contested, changed.table)]), replaced=touched)
-        return touched
+        """``upsert`` for rivals: ``resolve`` gets the stored rows of their keys and ``rows``, and gives the winners."""
+        changed = Lookup(rows.select(*keys).distinct(), keys, partitions=self.partitions_present())
+        return self._rewrite(changed, lambda stored: resolve(stored, rows), initial)
 
     def next_version(self) -> int:
         """The number that the next change will have, counting from 1."""
@@ -119,13 +114,26 @@ class VersionedTable:
             self._last_seen = _newest_version(self.spark, self.path)
         return self._last_seen
 
+    def _rewrite(
+        self, changed: Lookup, replacement: Callable[[DataFrame], DataFrame], initial: DataFrame | None
+    ) -> list[str]:
+        touched = changed.measures["partitions"]
+        if initial is not None and self._current().number == 0:
+            contested, others = changed.split(conformed(initial, self.schema), ruled_out=~self.partition.isin(touched))
+        elif touched:
+            contested, others = changed.split(self.read(touched))
+        else:
+            return []
+        self._commit(union_all([others, replacement(contested)]), replaced=touched)
+        return touched
+
     def _commit(
-        self, rows: DataFrame, replaced: Collection[str], batch_id: int | None = None, clustered: bool = False
+        self, rows: DataFrame, replaced: Collection[str], batch_id: int | None = None, gather: bool = False
     ) -> None:
         before = self._current()
         write = f"data/{uuid.uuid4().hex}"
         laid_out = conformed(rows, self.schema).withColumn(_PARTITION, self.partition)
-        if not clustered:
+        if gather or self.rebalance:
             # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
             laid_out = laid_out.hint("rebalance", _PARTITION)
         laid_out.write.partitionBy(_PARTITION).parquet(f"{self.path}/{write}")

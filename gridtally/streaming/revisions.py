@@ -31,8 +31,8 @@ class LatestReadings(StreamJob):
 
     def merge(self, messages: DataFrame) -> list[str]:
         """Upsert the messages that are newer than the stored ones, and return their months."""
-        newest = newest_messages(messages.select(*self.table.schema.names))
-        return self.table.upsert(newest, ZONE_HOUR, lambda stored, new: newest_messages(stored.unionByName(new)))
+        arrived = messages.select(*self.table.schema.names)
+        return self.table.merge(arrived, ZONE_HOUR, lambda stored, new: newest_messages(stored.unionByName(new)))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.merge(batch)
@@ -56,7 +56,7 @@ class MonthlyRankings(StreamJob):
             "country string, date string, carbon_intensity double, cfe double, "
             "carbon_position bigint, cfe_position bigint"
         )
-        self.table = VersionedTable(spark, f"{folder}/result", schema, F.lit("all"))
+        self.table = VersionedTable(spark, f"{folder}/result", schema, F.lit("all"), rebalance=False)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         months = self.latest.merge(batch)
@@ -69,7 +69,7 @@ class MonthlyRankings(StreamJob):
         orders = {"carbon_position": RANKING_TABLES["by_carbon_intensity"], "cfe_position": RANKING_TABLES["by_cfe"]}
         country = Window.partitionBy("country")
         positions = {name: position_over(country.orderBy(*order.columns())) for name, order in orders.items()}
-        self.table.replace(means.withColumns(positions), self.table.partitions(), clustered=True)
+        self.table.replace(means.withColumns(positions), self.table.partitions())
 
     def result(self) -> DataFrame:
         return self.table.read()

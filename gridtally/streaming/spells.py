@@ -29,7 +29,7 @@ class HighCarbonSpells(StreamJob):
         self.threshold = threshold
         self.least_hours = least_hours
         schema = StructType.fromDDL("zone_id string, first_hour timestamp_ntz, last_hour timestamp_ntz, peak double")
-        self.table = VersionedTable(spark, f"{folder}/partial_spells", schema, F.year("first_hour"))
+        self.table = VersionedTable(spark, f"{folder}/partial_spells", schema, F.year("first_hour"), rebalance=False)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         high_hours = stream.where(F.col(CARBON) >= self.threshold)

@@ -153,13 +153,13 @@ def test_reading_a_table_that_was_never_written_by_path_fails(spark, tmp_path):
 def test_the_point_store_reads_by_measurement_and_time(spark, tmp_path):
     store = PointStore(spark, str(tmp_path))
     times = ["2023-12-31 23:59:59.999", "2024-01-01", "2024-07-01", "2026-01-01"]
-    points = [run_point(time, 1.0, measurement=name) for time in times for name in ("a", "b/ c", "é")]
+    points = [run_point(time, 1.0, measurement=name) for time in times for name in ("a", "b/ c", "é", "daily")]
     store.append(table(spark, "run_points", points))
-    for name in ("a", "b/ c"):
+    for name in ("a", "b/ c", "daily"):
         first_half = store.read(name, "2024-01-01", "2024-07-01")
         assert_rows(first_half.select("measurement", "point_time"), [(name, at(times[1]))])
     store.replace_measurement("a", table(spark, "run_points", []))
-    assert_rows(store.read().groupBy("measurement").count(), [("b/ c", 4), ("é", 4)])
+    assert_rows(store.read().groupBy("measurement").count(), [("b/ c", 4), ("é", 4), ("daily", 4)])
 
 
 def test_intermediate_data_goes_to_the_folder_that_the_session_names(spark):
