@@ -13,6 +13,9 @@ DURATION_DECIMALS = 3
 # An optional minus, digits, and optionally a point and digits.
 PLAIN_DECIMAL = r"-?\d++(?:\.\d++)?"
 
+# Bins per factor of e. They are about 1.5 percent wide, and all doubles fit in 91,000 of them.
+_BINS_PER_LOG_UNIT = 64
+
 # Enough places for the digits of the smallest double.
 _ALL_DIGITS = "0." + "#" * 340
 
@@ -37,6 +40,11 @@ def plain_decimal(value: Column) -> Column:
     )
 
 
+def log_bin(value: Column) -> Column:
+    """The histogram bin of a number of any size. Bins rise with the value, and need no look at the data."""
+    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BINS_PER_LOG_UNIT)
+
+
 def median_of(sorted_values: str) -> Column:
     """The median of a sorted, non-empty array: its middle value, or the mean of the middle two."""
     size = F.size(sorted_values)

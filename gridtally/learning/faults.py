@@ -4,7 +4,7 @@ Every zone-day gets a few symptoms, and each symptom is scored against that zone
 is always at zero is therefore not frozen, and one that always swings widely has no spikes.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridtally.functions.numbers import TOLERANCE, tie_rounded
@@ -35,8 +35,9 @@ def daily_symptoms(readings: DataFrame) -> DataFrame:
     """Per zone and day: its ``hours`` with readings and four symptoms.
 
     ``frozen_hours`` repeat both metrics of the hour before. ``largest_jump`` is the greatest step of carbon
-    intensity between two hours. ``mix_gap`` is its mean distance from what the carbon-free share implies.
-    ``impossible_hours`` have numbers that are out of range or contradict each other.
+    intensity between two hours. ``mix_gap`` is its mean distance from what the carbon-free share implies,
+    without the worst hour, so that a spike isn't taken for a lasting disagreement. ``impossible_hours``
+    have numbers that are out of range or contradict each other.
     """
     impossible = F.greatest(*impossible_value_rules().values())
     hourly = checkpoint(hourly_means(readings, F.bool_or(impossible).alias("impossible")))
@@ -51,7 +52,7 @@ def daily_symptoms(readings: DataFrame) -> DataFrame:
         F.count("*").alias("hours"),
         F.count_if(F.greatest(*steps) < TOLERANCE).alias("frozen_hours"),
         F.max("carbon_step").alias("largest_jump"),
-        F.avg(mix_gap).alias("mix_gap"),
+        F.try_divide(F.sum(mix_gap) - F.max(mix_gap), F.count(mix_gap) - 1).alias("mix_gap"),
         F.count_if("impossible").alias("impossible_hours"),
     )
 
@@ -72,14 +73,16 @@ def rank_days(symptoms: DataFrame, normal: DataFrame, suspect_score: float = SUS
 
     ``fault`` names that symptom's fault on suspect days and is null on the others.
     """
-    scores = [
-        F.struct(
-            F.zeroifnull((F.col(symptom) - F.col(f"{symptom}_median")) / F.col(f"{symptom}_spread")).alias("score"),
-            F.lit(fault).alias("fault"),
-        )
-        for fault, (symptom, _) in _FAULTS.items()
-    ]
-    worst = F.greatest(*scores)
+
+    def score(fault: str, symptom: str) -> Column:
+        spreads = F.zeroifnull((F.col(symptom) - F.col(f"{symptom}_median")) / F.col(f"{symptom}_spread"))
+        if fault == "spike":
+            # A spike spoils one hour however tall it is, so it mustn't outrank faults that last all day.
+            damped = suspect_score * (1 + F.log(spreads / suspect_score))
+            spreads = F.when(spreads > suspect_score, damped).otherwise(spreads)
+        return F.struct(spreads.alias("score"), F.lit(fault).alias("fault"))
+
+    worst = F.greatest(*(score(fault, symptom) for fault, (symptom, _) in _FAULTS.items()))
     fault = F.when(tie_rounded(worst["score"]) >= suspect_score, worst["fault"])
     scored = Lookup(normal, ["zone_id"]).attach(symptoms, "left")
     days = scored.select(*symptoms.columns, worst["score"].alias("score"), fault.alias("fault"))

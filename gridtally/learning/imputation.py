@@ -6,9 +6,10 @@ in its carbon-free share that reaches zero at 100 percent. The model is one such
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gridtally.functions.numbers import log_bin
 from gridtally.learning.evaluation import prediction_errors, save_with_errors
 from gridtally.operators.joins import Lookup
 from gridtally.operators.series import hourly_means
@@ -20,6 +21,9 @@ from gridtally.workspace import checkpoint, output_folder
 # The days of each month that are kept out of training to test the model.
 HELD_OUT_DAYS = (10, 20, 30)
 
+# About this share of a zone's hours, at either extreme, takes no part in fitting its line.
+_TRIMMED_SHARE = 0.03
+
 # How firmly a slope is drawn to the line through zero at 100 percent, as a sum of squared percent points.
 _PRIOR_STRENGTH = 25.0
 
@@ -42,29 +46,31 @@ class MixModel:
     def fit(cls, hourly: DataFrame) -> "MixModel":
         """Learn from hourly ``carbon`` and ``cfe``.
 
-        A line is fitted to the median carbon intensity at each whole percent, so spikes don't tilt it.
+        Spikes would tilt a line, so the hours that emit least and most per fossil percent are left out. A
+        histogram of that rate, with the regression's sums in each bin, does both in one aggregation.
         """
-        # A zone has at most one value per calendar hour, few enough for exact medians.
-        steps = (
-            hourly.where(F.col("carbon").isNotNull() & _possible_share())
-            .groupBy("zone_id", F.floor("cfe"))
-            .agg(F.count("*").alias("hours"), F.avg("cfe").alias("cfe"), F.median("carbon").alias("carbon"))
+        cfe, carbon = F.col("cfe"), F.col("carbon")
+        terms = {"hours": F.lit(1), "cfe": cfe, "carbon": carbon, "squares": cfe * cfe, "products": cfe * carbon}
+        zone, hours = Window.partitionBy("zone_id"), F.col("hours")
+        from_either_end = F.least(*(F.sum(hours).over(zone.orderBy(order)) for order in ("bin", F.desc("bin"))))
+        bins = (
+            hourly.where(carbon.isNotNull() & _possible_share())
+            .groupBy("zone_id", log_bin(_slope_to_zero(carbon, cfe)).alias("bin"))
+            .agg(*(F.sum(term).alias(name) for name, term in terms.items()))
+            .withColumn("is_usual", from_either_end > _TRIMMED_SHARE * F.sum(hours).over(zone))
+            .where("is_usual")
         )
 
-        def total(value: Column) -> Column:
-            return F.sum(F.col("hours") * value)
-
-        cfe, carbon = F.col("cfe"), F.col("carbon")
-        usual_cfe, usual_carbon = total(cfe) / F.sum("hours"), total(carbon) / F.sum("hours")
-        covariation = total(cfe * carbon) - total(cfe) * usual_carbon
-        variation = total(cfe * cfe) - total(cfe) * usual_cfe
+        usual_cfe, usual_carbon = F.sum(cfe) / F.sum(hours), F.sum(carbon) / F.sum(hours)
+        covariation = F.sum("products") - F.sum(cfe) * usual_carbon
+        variation = F.sum("squares") - F.sum(cfe) * usual_cfe
         prior = _PRIOR_STRENGTH * _slope_to_zero(usual_carbon, usual_cfe)
         line = {
             "usual_cfe": usual_cfe,
             "usual_carbon": usual_carbon,
             "slope": (covariation + prior) / (variation + _PRIOR_STRENGTH),
         }
-        lines = steps.groupBy("zone_id").agg(*(value.alias(name) for name, value in line.items()))
+        lines = bins.groupBy("zone_id").agg(*(value.alias(name) for name, value in line.items()))
         return cls(Lookup(lines, ["zone_id"]))
 
     def predict(self, hourly: DataFrame) -> DataFrame:

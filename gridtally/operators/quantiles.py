@@ -7,12 +7,10 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridtally.functions.numbers import log_bin
 from gridtally.operators.joins import Lookup
 from gridtally.operators.ordering import with_group_positions
 
-# Histogram bins per factor of e. They are about 1.5 percent wide, and all doubles fit in 91,000 of them.
-_BINS_PER_LOG_UNIT = 64
-
 
 def exact_quantiles(
     rows: DataFrame, group: Sequence[str], value: str, fractions: Mapping[str, float]
@@ -23,8 +21,7 @@ def exact_quantiles(
     a histogram, which tells in which bins the wanted ranks lie, and a second orders only those bins.
     """
     number = F.col(value)
-    bin_index = F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BINS_PER_LOG_UNIT)
-    binned = rows.where(number.isNotNull()).select(*group, value, bin_index.alias("bin"))
+    binned = rows.where(number.isNotNull()).select(*group, value, log_bin(number).alias("bin"))
     ranks = {name: (F.col("value_count") - 1) * float(fraction) for name, fraction in fractions.items()}
 
     bins = Lookup(_bins_around(binned, group, ranks.values()), [*group, "bin"])

@@ -2,14 +2,29 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridtally.schema import INPUT_TABLES
+from gridtally.operators.joins import union_all
+from gridtally.schema import INPUT_TABLES, TIMING_MEASUREMENTS, conformed
+from gridtally.sources import files
+from gridtally.sources.point_store import PointStore
+from gridtally.sources.versioned import read_versioned
 
 
 def table_path(data_dir: str, name: str) -> str:
-    """Where the input table ``name`` lies."""
+    """Where the input table ``name`` lies as Parquet."""
     return f"{data_dir}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan an input table with its declared schema, which saves Spark from inferring one."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
+    """Scan an input table with its declared schema, which saves Spark from inferring one.
+
+    A root that the commands have written to serves as a data folder too: the loaded exports stand for
+    ``readings``, and the timings in its point store for ``run_points``.
+    """
+    schema, path = INPUT_TABLES[name], table_path(data_dir, name)
+    if files.exists(spark, path):
+        return spark.read.schema(schema).parquet(path)
+    if name == "readings" and files.exists(spark, f"{data_dir}/readings"):
+        return conformed(read_versioned(spark, f"{data_dir}/readings"), schema)
+    if name == "run_points" and (store := PointStore.under(spark, data_dir)).table.partitions():
+        return conformed(union_all(map(store.read, TIMING_MEASUREMENTS.values())), schema)
+    raise FileNotFoundError(f"No table {name} in {data_dir}")

@@ -109,13 +109,13 @@ def replay_table(
 ) -> DataFrame:
     """An input table as a file stream of several batches, for backfilling a streaming job.
 
-    A table of many files is streamed where it lies. One with too few to form the batches is first cut
-    up into ``folder``, once, so that a resumed stream finds the same files.
+    A Parquet table of many files is streamed where it lies. Any other is first cut up into ``folder``,
+    once, so that a resumed stream finds the same files.
     """
     path = table_path(data_dir, name)
     table = read_table(spark, data_dir, name).select(*columns)
     file_count = len(table.inputFiles())
-    if file_count < REPLAY_BATCHES:
+    if file_count < REPLAY_BATCHES or not files.exists(spark, path):
         path = f"{folder}/arrivals"
         if not files.exists(spark, f"{path}/_SUCCESS"):
             rows_per_file = math.ceil(table.count() / REPLAY_BATCHES)

@@ -1,15 +1,19 @@
 import pytest
 
+from gridtally.cli import main
 from gridtally.plans.ingest.chain import build_reports
 from gridtally.plans.ingest.combine import combine_exports
 from gridtally.plans.ingest.convert import convert_datasets
 from gridtally.plans.ingest.incremental import ExportLoader
 from gridtally.plans.ingest.validate import validate_exports
+from gridtally.plans.timings.comparisons import runs_by_size_format
 from gridtally.sources.datasets import read_readings
+from gridtally.streaming.statistics import stream_yearly_stats
 from tests.building import HEADER, archive, csv_files, data_folder, export_line, write_exports
 from tests.comparing import assert_rows
 
 GOOD = export_line()
+LOW = export_line(carbon="100")
 
 
 def test_combining_fails_without_the_download_folder_and_keeps_earlier_output(spark, tmp_path):
@@ -85,3 +89,22 @@ def test_the_chain_recovers_from_a_half_written_step(spark, tmp_path):
     assert [line.split(",")[1:3] for line in yearly[1:]] == [["IT", "300.0"], ["ITALY", "100.0"], ["SE", "4.0"]]
     monthly = [csv_files(folder) for folder in (tmp_path / "results/query_2/df-parquet-n").iterdir()]
     assert monthly == [[["date,carbon-intensity,cfe", "2021_01,200.0,40.0"]]] * 5
+
+
+def test_the_commands_lead_from_exports_to_reports_and_to_a_comparison_of_their_timings(spark, tmp_path):
+    write_exports(tmp_path / "dataset/raw", {"IT_2021_hourly.csv": [GOOD, "x"], "IT-SE_2021_hourly.csv": [LOW]})
+    report = "report --yearly --monthly --api sql --format avro --save --timed --publish --label small"
+    for command in ["combine", "convert", report]:
+        main([*command.split(), "--root", str(tmp_path)])
+    # An export that is in both datasets counts once in the monthly report.
+    assert csv_files(tmp_path / "results/query_2/sql-avro-n/by_date")[0][1:] == ["2021_01,200.0,40.0"]
+    timings = runs_by_size_format(spark, str(tmp_path)).select("measurement", "tag_format", "tag_custom", "count")
+    assert_rows(timings, [("t_q1", "avro", "small", 1), ("t_q2", "avro", "small", 1)])
+
+
+def test_loaded_exports_serve_as_the_readings_of_any_job(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="No table readings"):
+        stream_yearly_stats(spark, str(tmp_path))
+    write_exports(tmp_path / "dataset/raw", {"IT_2021_hourly.csv": [GOOD, "x", LOW]})
+    main(["load", "--root", str(tmp_path)])
+    assert_rows(stream_yearly_stats(spark, str(tmp_path)).select("row_count", "carbon_mean"), [(2, 200.0)])
