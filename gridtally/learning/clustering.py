@@ -169,12 +169,19 @@ def shape_clusters(readings: DataFrame, folder: str, seed: int = 0, shapes: int
 
 
 def cluster_zones(spark: SparkSession, data_dir: str, output: str | None = None, seed: int = 0) -> DataFrame:
-    """Group zones with similar carbon intensity and carbon-free share, choosing the number of groups."""
+    """Sort the zones into a few kinds of grid, from the cleanest to the dirtiest.
+
+    Saves scores and centroids in ``models/zone_clusters``. Returns each zone's two means and its ``cluster``.
+    """
     folder = f"{output_folder(spark, output)}/models/zone_clusters"
     return zone_clusters(read_table(spark, data_dir, "readings"), folder, seed)
 
 
 def cluster_daily_shapes(spark: SparkSession, data_dir: str, output: str | None = None, seed: int = 0) -> DataFrame:
-    """Learn six typical daily shapes of carbon intensity and assign every complete zone-day to one."""
+    """Sort the days into six patterns by when their carbon intensity rises and falls.
+
+    Saves the patterns in ``models/daily_shapes``. Returns each complete zone-day's ``cluster`` and its
+    ``distance`` from it.
+    """
     folder = f"{output_folder(spark, output)}/models/daily_shapes"
     return shape_clusters(read_table(spark, data_dir, "readings"), folder, seed)

@@ -95,5 +95,9 @@ def _trend_and_season(years: np.ndarray, levels: np.ndarray, coverage: np.ndarra
 
 
 def seasonal_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split each zone's hourly carbon intensity into trend, yearly season, daily cycle and remainder."""
+    """Explain each hour's carbon intensity as the sum of a trend, a season, a time of day and a rest.
+
+    One row per zone and hour with a value: ``carbon``, ``trend``, ``yearly_season``, ``daily_cycle`` and
+    ``remainder``.
+    """
     return decompose(read_table(spark, data_dir, "readings"))

@@ -92,7 +92,11 @@ def rank_days(symptoms: DataFrame, normal: DataFrame, suspect_score: float = SUS
 def detect_faulty_series(
     spark: SparkSession, data_dir: str, output: str | None = None, suspect_score: float = SUSPECT_SCORE
 ) -> DataFrame:
-    """Learn and save each zone's normal behaviour, and rank the days that look like feed faults."""
+    """Build a review queue of the days on which a zone's feed probably misbehaved.
+
+    Saves what is normal for each zone in ``models/normal_behaviour``. Returns all zone-days, most suspect
+    first, with their symptoms, ``score`` and likely ``fault``.
+    """
     symptoms = checkpoint(daily_symptoms(read_table(spark, data_dir, "readings")))
     normal = save_table(normal_behaviour(symptoms), f"{output_folder(spark, output)}/models/normal_behaviour")
     return rank_days(symptoms, normal, suspect_score)

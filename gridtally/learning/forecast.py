@@ -137,6 +137,10 @@ def backtest(readings: DataFrame, folder: str, test_from: Moment) -> DataFrame:
 def forecast_day_ahead_carbon(
     spark: SparkSession, data_dir: str, output: str | None = None, test_from: Moment = "2024-01-01"
 ) -> DataFrame:
-    """Learn to forecast each zone's hourly carbon intensity a day ahead, and test it on the last year."""
+    """Train tomorrow's carbon forecast, and see whether it beats assuming a repeat of today.
+
+    Saves the model and its errors in ``models/day_ahead``. Returns a ``forecast`` for each zone-hour from
+    ``test_from`` on that can be checked.
+    """
     folder = f"{output_folder(spark, output)}/models/day_ahead"
     return backtest(read_table(spark, data_dir, "readings"), folder, test_from)

@@ -108,5 +108,9 @@ def impute_and_test(readings: DataFrame, folder: str) -> DataFrame:
 
 
 def impute_missing_carbon(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Estimate carbon intensity for hours that report only the energy mix, and test it on held-out days."""
+    """Infer missing carbon intensities from the carbon-free share of the same hour.
+
+    Saves the model and its errors in ``models/energy_mix``. Returns ``imputed`` for the hours that lack a value
+    and for the held-out days.
+    """
     return impute_and_test(read_table(spark, data_dir, "readings"), f"{output_folder(spark, output)}/models/energy_mix")

@@ -103,5 +103,9 @@ def backtest(runs: DataFrame, folder: str, test_from: Moment) -> DataFrame:
 def predict_run_duration(
     spark: SparkSession, data_dir: str, output: str | None = None, test_from: Moment = "2025-01-01"
 ) -> DataFrame:
-    """Learn how run time depends on report, interface, format, caching and size, and predict later runs."""
+    """Tell in advance how long a report will take in a given configuration.
+
+    Saves the model and its errors in ``models/run_time``. Returns the ``actual`` and ``predicted`` seconds of
+    each run from ``test_from`` on.
+    """
     return backtest(read_run_times(spark, data_dir), f"{output_folder(spark, output)}/models/run_time", test_from)

@@ -13,8 +13,11 @@ from gridtally.functions.numbers import TOLERANCE
 from gridtally.operators.joins import Lookup, union_all
 from gridtally.workspace import checkpoint
 
-# A group of up to this many values, 4 MB of them, is clipped inside one task.
-SMALL_GROUP = 500_000
+# A group with more rows than this is reduced to its distinct values and their numbers of copies.
+LARGE_GROUP = 50_000
+
+# Up to this many values, 16 MB with their numbers of copies, are clipped inside one task.
+TASK_VALUES = 1_000_000
 
 _RESULT = "rounds int, kept bigint, dropped bigint, mean double, stddev double"
 _ARROW_RESULT = pa.struct(
@@ -26,24 +29,52 @@ def clipped_stats(rows: DataFrame, group: Sequence[str], value: str, deviations:
     """Per group: the ``rounds`` that dropped something, and ``kept``, ``dropped``, ``mean`` and ``stddev``.
 
     A round drops for good the values further than ``deviations`` sample standard deviations from the
-    mean of those still kept. Small groups go through all their rounds in one task. The values of large
-    groups stay spread over the cluster, and each of their rounds is one aggregation.
+    mean of those still kept. Rounded measurements repeat, so even a huge group usually has few enough
+    distinct values for one task to go through all its rounds. Any other group stays spread over the
+    cluster, and each of its rounds is one aggregation.
     """
     if deviations < 1:
         raise ValueError("Clipping at less than one standard deviation could drop every value")
     values = rows.select(*group, F.col(value).alias("value")).where(F.col("value").isNotNull())
-    sizes = values.groupBy(*group).agg(F.count("*").alias("size"))
-    large = Lookup(sizes.where(F.col("size") > SMALL_GROUP), group)
+    large = Lookup(values.groupBy(*group).count().where(F.col("count") > LARGE_GROUP), group)
     in_large, in_small = large.split(values)
-
-    schema = StructType([*values.select(*group).schema, *StructType.fromDDL(_RESULT)])
-    gathered = in_small.groupBy(*group).agg(F.collect_list("value").alias("values"))
-    results = [gathered.mapInArrow(partial(_clip_batches, deviations), schema)]
+    results = [_clip_within_tasks(in_small.withColumn("copies", F.lit(1)), group, deviations)]
     if large.row_count:
-        results += _clip_across_tasks(in_large, large.table, group, deviations)
+        counted = checkpoint(in_large.groupBy(*group, "value").agg(F.count("*").alias("copies")))
+        sizes = counted.groupBy(*group).agg(F.count("*").alias("distinct"), F.sum("copies").alias("size"))
+        varied = Lookup(sizes.where(F.col("distinct") > TASK_VALUES), group)
+        results.append(_clip_within_tasks(varied.split(counted)[1], group, deviations))
+        if varied.row_count:
+            results += _clip_across_tasks(varied.matching(values), varied.table, group, deviations)
     return union_all(results)
 
 
+def _clip_within_tasks(values: DataFrame, group: Sequence[str], deviations: float) -> DataFrame:
+    schema = StructType([*values.select(*group).schema, *StructType.fromDDL(_RESULT)])
+    gathered = values.groupBy(*group).agg(F.collect_list(F.struct("value", "copies")).alias("values"))
+    return gathered.mapInArrow(partial(_clip_batches, deviations), schema)
+
+
+def _clip_batches(deviations: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        clipped = [_clip(*map(np.asarray, entries.values.flatten()), deviations) for entries in batch["values"]]
+        keys = batch.drop_columns("values")
+        columns = [*keys.columns, *pa.array(clipped, _ARROW_RESULT).flatten()]
+        yield pa.record_batch(columns, names=[*keys.column_names, *_ARROW_RESULT.names])
+
+
+def _clip(values: np.ndarray, copies: np.ndarray, deviations: float) -> tuple[int, int, int, float, float | None]:
+    size, rounds = copies.sum(), 0
+    while True:
+        kept = copies.sum()
+        mean = values @ copies / kept
+        stddev = np.sqrt((values - mean) ** 2 @ copies / (kept - 1)) if kept > 1 else None
+        near = np.abs(values - mean) <= deviations * (stddev or 0.0) + TOLERANCE
+        if near.all():
+            return rounds, kept, size - kept, mean, stddev
+        values, copies, rounds = values[near], copies[near], rounds + 1
+
+
 def _clip_across_tasks(
     values: DataFrame, sizes: DataFrame, group: Sequence[str], deviations: float
 ) -> Iterator[DataFrame]:
@@ -70,21 +101,3 @@ def _clip_across_tasks(
         narrowed = [F.greatest(low, "least").alias("low"), F.least(high, "greatest").alias("high")]
         bounds = Lookup(stats.where(~settled).select(*group, "size", *narrowed), group)
         rounds += 1
-
-
-def _clip_batches(deviations: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        clipped = [_clip(np.sort(values.values.to_numpy()), deviations) for values in batch["values"]]
-        keys = batch.drop_columns("values")
-        columns = [*keys.columns, *pa.array(clipped, _ARROW_RESULT).flatten()]
-        yield pa.record_batch(columns, names=[*keys.column_names, *_ARROW_RESULT.names])
-
-
-def _clip(values: np.ndarray, deviations: float) -> tuple[int, int, int, float, float | None]:
-    kept, rounds = values, 0
-    while True:
-        mean, stddev = kept.mean(), kept.std(ddof=1) if len(kept) > 1 else None
-        near = np.abs(kept - mean) <= deviations * (stddev or 0.0) + TOLERANCE
-        if near.all():
-            return rounds, len(kept), len(values) - len(kept), mean, stddev
-        kept, rounds = kept[near], rounds + 1

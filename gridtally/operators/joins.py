@@ -1,4 +1,4 @@
-"""Joins of a large, possibly skewed table with a keyed one, and of finished tables with each other."""
+"""Joins that stay balanced when a key is hot, and ways to put finished tables together."""
 
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
@@ -101,6 +101,31 @@ def _total_bytes(fields: Iterable[StructField]) -> Column:
     return F.expr(f"zeroifnull(sum({' + '.join(widths)}))")
 
 
+def join_in_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str], row_count: int | None = None) -> DataFrame:
+    """An inner join in which a key may be hot on either side, or on both. Each side is read twice.
+
+    A hot key's distinct rows are cut into blocks on each side, and every two blocks meet in a tile of their
+    own. ``row_count``, the rows of both sides if that is known, lets a small join skip the counting.
+    """
+    if row_count is not None and row_count <= HOT_KEY_ROWS:
+        return left.join(right, list(keys))
+    sides = {"left": left, "right": right}
+    counts = (F.ceil(F.count_if(F.col("side") == side) / HOT_KEY_ROWS).alias(f"{side}_blocks") for side in sides)
+    blocks = stack({side: rows.select(*keys) for side, rows in sides.items()}, "side").groupBy(*keys).agg(*counts)
+    hot = Lookup(blocks.where(F.greatest("left_blocks", "right_blocks") > 1), keys)
+
+    def in_tiles(side: str, other: str) -> DataFrame:
+        own_count, other_count = (F.greatest(f"{name}_blocks", F.lit(1)) for name in (side, other))
+        return hot.attach(sides[side], "left").select(
+            *sides[side].columns,
+            F.pmod(F.xxhash64(*sides[side].columns), own_count).alias(f"{side}_block"),
+            F.explode(F.sequence(F.lit(0), other_count - 1)).alias(f"{other}_block"),
+        )
+
+    tile = ["left_block", "right_block"]
+    return in_tiles("left", "right").join(in_tiles("right", "left"), [*keys, *tile]).drop(*tile)
+
+
 def join_side_by_side(tables: Mapping[str, DataFrame], keys: Sequence[str]) -> DataFrame:
     """Inner-join named tables that have one row per key. A null key matches nothing.
 

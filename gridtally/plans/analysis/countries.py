@@ -64,17 +64,26 @@ def national_gaps(readings: DataFrame) -> DataFrame:
 
 
 def hour_of_day_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each country's average day: both metrics by hour of day, per year."""
+    """Trace how both metrics move over a typical day, and when electricity is cleanest.
+
+    One row per country, year and UTC hour of day.
+    """
     return average_day(read_table(spark, data_dir, "readings"))
 
 
 def compare_two_countries(
     spark: SparkSession, data_dir: str, first: str = "Italy", second: str = "Sweden"
 ) -> DataFrame:
-    """Align two countries hour by hour and compare them per month over the hours that both report."""
+    """Set two countries against each other fairly, on only the hours that both have.
+
+    One row per month in which either has a carbon intensity.
+    """
     return country_comparison(read_table(spark, data_dir, "readings"), first, second)
 
 
 def national_vs_zonal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far the unweighted mean of a country's zones lies from its national series."""
+    """Check whether averaging a country's zones comes close to its own national figure.
+
+    One row per country ``code`` and month, over the hours that have both.
+    """
     return national_gaps(read_table(spark, data_dir, "readings"))

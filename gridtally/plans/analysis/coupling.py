@@ -42,17 +42,28 @@ def coupled_groups(readings: DataFrame, least_correlation: float = LINK_CORRELAT
 
 
 def zone_correlations(spark: SparkSession, data_dir: str, least_days: int = LEAST_SHARED_DAYS) -> DataFrame:
-    """Correlate the daily carbon intensity of the zones of each country, over the days that two zones share."""
+    """Correlate the daily carbon intensity of the zones within each country.
+
+    One row per two zones that share at least ``least_days`` days. For countries of very many zones, prefer
+    ``stand_in_zones`` or ``coupled_zone_groups``, which give one row per zone.
+    """
     series = daily_series(read_table(spark, data_dir, "readings"))
     return pairwise_correlations(series, least_days).toDF("zone_a", "zone_b", "days", "correlation")
 
 
 def coupled_zone_groups(spark: SparkSession, data_dir: str, least_correlation: float = LINK_CORRELATION) -> DataFrame:
-    """Group each country's zones into blocks that move together, directly or through other zones."""
+    """Discover the regions of a country's grid that behave as one.
+
+    One row per zone, with its ``group_id`` and ``group_size``. Zones are linked from ``least_correlation`` on,
+    and links chain.
+    """
     return coupled_groups(read_table(spark, data_dir, "readings"), least_correlation)
 
 
 def stand_in_zones(spark: SparkSession, data_dir: str, least_days: int = LEAST_SHARED_DAYS) -> DataFrame:
-    """Name for each zone the one of its country that follows it most closely, to fall back on in an outage."""
+    """Name for each zone the one of its country that follows it most closely, to fall back on in an outage.
+
+    One row per zone that correlates with any other over at least ``least_days`` days.
+    """
     series = daily_series(read_table(spark, data_dir, "readings"))
     return best_partners(series, least_days).toDF("zone_id", "stand_in", "days", "correlation")

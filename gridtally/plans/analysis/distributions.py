@@ -42,10 +42,17 @@ def duration_curve(readings: DataFrame) -> DataFrame:
 
 
 def yearly_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extend the yearly report with exact quartiles, which spikes distort less than minimum and maximum."""
+    """Describe each country's year by exact quartiles, which a single spike can't move.
+
+    One row per country, year and ``metric`` with values.
+    """
     return quartiles(read_table(spark, data_dir, "readings"))
 
 
 def carbon_duration_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank every reading within its country and year, showing how often each carbon level is reached."""
+    """Lay out each country's year from its dirtiest reading to its cleanest.
+
+    One row per reading with a carbon intensity. ``share_at_or_above`` says for how much of the year it was at
+    least that high.
+    """
     return duration_curve(read_table(spark, data_dir, "readings"))

@@ -81,15 +81,24 @@ def shifting_gains(readings: DataFrame, length: int = DEMAND_HOURS) -> DataFrame
 
 
 def rolling_carbon_mean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Smooth each zone's carbon intensity with trailing one-day and one-week means."""
+    """Put each hour's carbon intensity beside its mean over the past day and the past week.
+
+    One row per zone and hour with a value. The spans are clock time, so missing hours shorten them.
+    """
     return trailing_means(read_table(spark, data_dir, "readings"))
 
 
 def cleanest_daily_window(spark: SparkSession, data_dir: str, length: int = DEMAND_HOURS) -> DataFrame:
-    """Find each zone's consecutive hours of lowest carbon intensity per day, for shifting flexible demand."""
+    """Say when, on each day, a load of a few hours would have caused the least carbon.
+
+    One row per zone and UTC day that has ``length`` reported hours in a row.
+    """
     return cleanest_windows(read_table(spark, data_dir, "readings"), length)
 
 
 def load_shift_savings(spark: SparkSession, data_dir: str, length: int = DEMAND_HOURS) -> DataFrame:
-    """Show what flexible demand gains in each zone by running in the previous day's cleanest hours."""
+    """Show what flexible demand gains in each zone by running in the previous day's cleanest hours.
+
+    One row per zone and year.
+    """
     return shifting_gains(read_table(spark, data_dir, "readings"), length)

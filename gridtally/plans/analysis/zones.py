@@ -110,25 +110,40 @@ def yearly_lines(readings: DataFrame) -> DataFrame:
 
 
 def zone_country_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The yearly report per zone, with country and overall totals for each year."""
+    """Drill down through the yearly statistics, from all readings to countries to single zones.
+
+    One row per year at each ``level``: all, country and zone.
+    """
     return yearly_rollup(read_table(spark, data_dir, "readings"))
 
 
 def monthly_extremes_by_zone(spark: SparkSession, data_dir: str, months: int = DEFAULT_MONTHS) -> DataFrame:
-    """The monthly report per zone: each zone's highest and lowest months per metric."""
+    """Find the record months of every zone, high and low, for both metrics.
+
+    Up to ``months`` rows per zone, ``metric`` and ``side``, with their ``position`` from the extreme.
+    """
     return zone_extremes(read_table(spark, data_dir, "readings"), months)
 
 
 def year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each zone's monthly means with the same month a year earlier."""
+    """See each zone's progress with the seasons taken out, by pairing a month with last year's.
+
+    One row per zone and month. A ``carbon_ratio`` below 1 is an improvement.
+    """
     return against_year_before(read_table(spark, data_dir, "readings"))
 
 
 def yearly_mean_bias(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how far gaps and repeats in some zones or months tilt the yearly report's carbon means."""
+    """Show how far gaps and repeats in some zones or months tilt the yearly report's carbon means.
+
+    One row per country and year. ``bias`` is the reported mean minus the balanced one.
+    """
     return balanced_means(read_table(spark, data_dir, "readings"))
 
 
 def carbon_cfe_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit carbon intensity against carbon-free share, showing how dirty a zone's other generation is."""
+    """Estimate how much carbon each further percent of clean energy saves in a zone.
+
+    One row per zone and year. The steeper its ``slope``, the dirtier the plants that clean energy displaces.
+    """
     return yearly_lines(read_table(spark, data_dir, "readings"))

@@ -41,7 +41,10 @@ def yearly_zone_hours(summaries: DataFrame) -> DataFrame:
 
 
 def approx_distinct_zone_hours(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store monthly summaries of the readings and their updates, and estimate the zone-hours they cover."""
+    """Gauge the coverage of readings and updates together without removing their repeats.
+
+    Replaces ``zone_hour_summaries`` and answers from those: one row per year and country, and one per year.
+    """
     tables = {name: read_table(spark, data_dir, name) for name in ("readings", "reading_updates")}
     stored = save_table(summarise_months(tables), f"{output_folder(spark, output)}/zone_hour_summaries")
     return yearly_zone_hours(stored)

@@ -9,14 +9,20 @@ from gridtally.sources.tables import read_table
 
 
 def approx_carbon_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate percentiles of carbon intensity per country and year."""
+    """Sketch the spread of carbon intensity in one pass, when exact quartiles cost too much.
+
+    One row per country and year, with the 5th, 50th, 95th and 99th percentile.
+    """
     readings = read_table(spark, data_dir, "readings").withColumn("year", F.year(TIME))
     fractions = {"p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
     return approximate_quantiles(readings, ["country", "year"], CARBON, fractions)
 
 
 def approx_run_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and tail durations of each phase per interface and format."""
+    """Sketch how long a usual run and a bad run take, in one pass.
+
+    One row per report, api, format and phase, with the 50th, 95th and 99th percentile.
+    """
     group = ["measurement", "tag_api", "tag_format", "field_name"]
     fractions = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
     return approximate_quantiles(read_table(spark, data_dir, "run_points"), group, "field_value", fractions)

@@ -30,6 +30,10 @@ def preview_means(
 
 
 def sampled_yearly_means(spark: SparkSession, data_dir: str, output: str | None = None, seed: int = 0) -> DataFrame:
-    """Preview the yearly carbon means from a saved random sample of about one reading in a hundred."""
+    """Draw a sample small enough for a laptop, and show the yearly carbon means that it gives.
+
+    Replaces ``sampled_readings.parquet`` with one reading in a hundred, but at least a hundred, of each country
+    and year. Returns one row for each of those.
+    """
     sample_path = f"{output_folder(spark, output)}/sampled_readings.parquet"
     return preview_means(read_table(spark, data_dir, "readings"), sample_path, seed)

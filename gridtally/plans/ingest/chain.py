@@ -33,7 +33,11 @@ def build_reports(spark: SparkSession, downloads: str, root: str) -> dict[str, R
 
 
 def raw_to_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Run the chain from raw exports to saved reports; return the yearly table and the monthly series."""
+    """Go from downloads to saved reports in one job: combine, convert to Parquet, report.
+
+    Writes under ``dataset`` and ``results``. Returns the yearly table and Italy's monthly means, told apart by
+    ``report``.
+    """
     root = output_folder(spark, output)
     results = build_reports(spark, restore_downloads(spark, data_dir, root), root)
     months = results["monthly"].series.withColumnsRenamed({"carbon_intensity": "carbon_mean", "cfe": "cfe_mean"})

@@ -34,7 +34,10 @@ def combine_exports(
 
 
 def combine_raw_exports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Combine the downloads into the Italian and Swedish datasets; return each one's lines and their copies."""
+    """Pool the many small downloads into an Italian and a Swedish CSV dataset, without their headers.
+
+    Replaces the datasets in ``dataset/combined``. Returns each one's distinct lines with their ``copies``.
+    """
     root = output_folder(spark, output)
     datasets = combine_exports(spark, restore_downloads(spark, data_dir, root), combined_folder(root))
     return stack(datasets, "dataset").groupBy("dataset", "line_text").agg(F.count("*").alias("copies"))

@@ -45,12 +45,18 @@ def convert_datasets(spark: SparkSession, folder: str, file_format: str) -> None
 
 
 def convert_to_parquet(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Combine the downloads, convert each dataset to Parquet and return what the Parquet files hold."""
+    """Give the combined datasets names and types as Parquet, the fastest input for the reports.
+
+    Combines the downloads first. Returns the valid readings of each ``dataset`` as read back from its files.
+    """
     return _combine_and_convert(spark, data_dir, output_folder(spark, output), "parquet")
 
 
 def convert_to_avro(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Combine the downloads, convert each dataset to Avro and return what the Avro files hold."""
+    """Give the combined datasets names and types as Avro, for consumers that read whole rows.
+
+    Combines the downloads first. Returns the valid readings of each ``dataset`` as read back from its files.
+    """
     return _combine_and_convert(spark, data_dir, output_folder(spark, output), "avro")
 
 
@@ -73,7 +79,11 @@ def summarise_zones(readings: DataFrame) -> DataFrame:
 
 
 def scan_by_suffix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the readings as CSV, Parquet and Avro, read each back by its path alone, and summarise them."""
+    """Prove that the readings survive CSV, Parquet and Avro alike, each read back by its path alone.
+
+    Writes the three datasets to ``dataset/combined``. Returns a summary per format and zone, which must agree
+    between the formats.
+    """
     folder = combined_folder(output_folder(spark, output))
     readings = read_table(spark, data_dir, "readings")
     paths = {file_format: dataset_path(folder, "all", file_format) for file_format in FORMATS}

@@ -87,7 +87,12 @@ class ExportLoader:
 def ingest_new_exports(
     spark: SparkSession, data_dir: str, output: str | None = None, first_run_at: Moment = "2025-03-01"
 ) -> DataFrame:
-    """Load the downloads fetched before ``first_run_at``, then the later ones; return the ledger of files."""
+    """Load a growing download folder in two sittings, so that no export is ever read twice.
+
+    The first sees the files fetched before ``first_run_at`` and the second all of them. Appends to the tables
+    ``readings`` and ``quarantine``. Returns the ledger: each file's ``load_run`` and its ``loaded`` and
+    ``rejected`` lines.
+    """
     root = output_folder(spark, output)
     downloads = downloads_folder(root)
     archive = read_table(spark, data_dir, "export_lines")

@@ -78,10 +78,18 @@ def column_types(lines: DataFrame) -> DataFrame:
 
 
 def missing_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the downloads with the expected zone and year files, to see what must be fetched again."""
+    """Make the list of downloads to repeat: absent, empty or incomplete years of each zone.
+
+    One row per zone and expected year, with the file's ``data_lines`` and a ``status`` of missing, empty, short
+    or full.
+    """
     return export_status(read_table(spark, data_dir, "export_lines"))
 
 
 def infer_export_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer each hourly export's column types from its values, to spot files that would change the schema."""
+    """Find the exports in which a reader that guesses types would get a column wrong.
+
+    One row per hourly file and ``field_no``, with the narrowest type that all its values fit. One stray ``n/a``
+    makes a number column a string.
+    """
     return column_types(hourly_data_lines(read_table(spark, data_dir, "export_lines")))

@@ -43,6 +43,9 @@ def carbon_differences(downloaded: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def reconcile_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the downloads with the stored readings: which hours they add, lack or change."""
+    """Compare the downloads with the stored readings: which hours they add, lack or change.
+
+    One row per zone and year for which a valid downloaded line has a carbon intensity.
+    """
     downloaded = accepted_readings(hourly_data_lines(read_table(spark, data_dir, "export_lines")))
     return carbon_differences(downloaded, read_table(spark, data_dir, "readings"))

@@ -34,7 +34,11 @@ def rejected_lines(lines: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
 
 
 def validate_exports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Split the hourly export lines into a typed readings table and a quarantine; return the quarantine."""
+    """Sort the lines of the hourly exports into usable readings and rejects that someone can look into.
+
+    Writes ``accepted_readings.parquet`` and ``rejected_lines``, and returns the latter: one row per malformed
+    line, with its file, its number and the first ``reason`` that applies.
+    """
     root = output_folder(spark, output)
     lines = hourly_data_lines(read_table(spark, data_dir, "export_lines"))
     _, quarantine = run_together(

@@ -46,27 +46,39 @@ def _publish(points: DataFrame, measurement: str, output: str | None) -> DataFra
 
 
 def publish_yearly_points(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Replace the yearly report's points in the store; return the stored points."""
+    """Make the yearly report available to dashboards, as one point per country and year.
+
+    Replaces the measurement ``query_1`` in the point store. Returns its stored fields.
+    """
     return _publish(_yearly_points_of(read_table(spark, data_dir, "readings")), YEARLY_NAME, output)
 
 
 def publish_monthly_points(
     spark: SparkSession, data_dir: str, output: str | None = None, country: str = DEFAULT_COUNTRY
 ) -> DataFrame:
-    """Replace the points of a country's monthly means in the store; return the stored points."""
+    """Make a country's monthly means available to dashboards, as one point per month.
+
+    Replaces the measurement ``query_2`` in the point store. Returns its stored fields.
+    """
     means = monthly_means(of_country(read_table(spark, data_dir, "readings"), country))
     return _publish(monthly_points(means), MONTHLY_NAME, output)
 
 
 def publish_daily_points(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Downsample every zone's hourly readings to daily points in the store; return the stored points."""
+    """Give dashboards one point per zone and day, so that they needn't read hourly rows.
+
+    Replaces the measurement ``daily`` in the point store. Returns its stored fields.
+    """
     return _publish(daily_points(read_table(spark, data_dir, "readings")), DAILY_NAME, output)
 
 
 def results_line_protocol(
     spark: SparkSession, data_dir: str, output: str | None = None, country: str = DEFAULT_COUNTRY
 ) -> DataFrame:
-    """Write both reports as line-protocol text; return the written lines, one row per field."""
+    """Prepare both reports for an outside time-series database, as line-protocol files.
+
+    Replaces ``result_lines``. Returns what the files hold, one row per line and field.
+    """
     readings = read_table(spark, data_dir, "readings")
     months = monthly_points(monthly_means(of_country(readings, country)))
     points = _yearly_points_of(readings).unionByName(months, allowMissingColumns=True)

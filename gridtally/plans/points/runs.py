@@ -67,28 +67,42 @@ def load_lines(store: PointStore, lines: DataFrame, quarantine: str) -> None:
 
 
 def store_run_points(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Append the waiting run records to the point store as tagged points; return the stored records' points."""
+    """Move waiting run records into the point store, each record once.
+
+    Only appends, so different records of one point all stay. Returns the stored fields that came from records,
+    with their ``run_id``.
+    """
     store = PointStore.under(spark, output_folder(spark, output))
     append_records(store, read_table(spark, data_dir, "run_log"))
     return store.read().where(F.col("run_id").isNotNull()).select("run_id", *RUN_POINTS.names)
 
 
 def merge_run_points(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Upsert the waiting run records into a store that starts as ``run_points``; return the final store."""
+    """Write waiting run records over the stored timings, so that each field keeps its last value.
+
+    The point store starts as ``run_points``. Returns all its fields after the merge.
+    """
     store = PointStore.under(spark, output_folder(spark, output))
     merge_records(store, read_table(spark, data_dir, "run_log"), initial=read_table(spark, data_dir, "run_points"))
     return store.read().select(*RUN_POINTS.names)
 
 
 def runs_line_protocol(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Export the timing points as line-protocol text; return the written lines."""
+    """Back up the timings as line-protocol files, which ``load_line_protocol`` can read again.
+
+    Replaces ``run_lines``. Returns the written lines, one per point.
+    """
     points = read_table(spark, data_dir, "run_points")
     rounded = points.withColumn("field_value", F.round("field_value", DURATION_DECIMALS))
     return save_lines(encode_points(rounded), f"{output_folder(spark, output)}/run_lines")
 
 
 def load_line_protocol(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load line-protocol text into the point store, quarantining malformed lines; return the store."""
+    """Take timings that arrive as line-protocol text into the point store.
+
+    A later line overrides an earlier one field by field, and malformed lines go to ``rejected_point_lines``.
+    Returns the store's fields.
+    """
     root = output_folder(spark, output)
     store = PointStore.under(spark, root)
     load_lines(store, read_table(spark, data_dir, "point_lines"), f"{root}/rejected_point_lines")

@@ -50,13 +50,20 @@ def with_broken_rules(readings: DataFrame) -> DataFrame:
 
 
 def dedupe_readings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write a readings table with one row per zone and hour, preferring measurements; return it."""
+    """Keep the most trustworthy reading of each zone-hour, so that repeats no longer weigh on the means.
+
+    Replaces and returns ``unique_readings.parquet``.
+    """
     best = best_reading_per_hour(read_table(spark, data_dir, "readings"))
     return save_table(best, f"{output_folder(spark, output)}/unique_readings.parquet")
 
 
 def reading_range_checks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Split the readings into a clean table and a quarantine; return which rows failed, and why."""
+    """Hold back readings that are incomplete or physically impossible.
+
+    Replaces ``clean_readings.parquet`` and ``rejected_readings``. Returns the zone, hour and broken ``rules``
+    of each rejected row.
+    """
     root = output_folder(spark, output)
     checked, sound = with_broken_rules(read_table(spark, data_dir, "readings")), F.col("rules") == ""
     _, quarantine = run_together(

@@ -104,15 +104,25 @@ def interpolate_gaps(readings: DataFrame, longest_gap: int = LONGEST_FILLED_GAP)
 
 
 def monthly_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count rows and hours per zone and month, to show which means rest on incomplete or repeated data."""
+    """Tell how much data stands behind each zone's monthly mean.
+
+    One row per zone and month from its first to its last, empty months included. More rows than ``hours`` means
+    repeats.
+    """
     return coverage_by_month(read_table(spark, data_dir, "readings"))
 
 
 def missing_hour_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the stretches of hours for which a zone has no carbon intensity."""
+    """Locate the outages in each zone's carbon series.
+
+    One row per gap, with its first and last absent hour and its length in ``hours``.
+    """
     return carbon_gaps(read_table(spark, data_dir, "readings"))
 
 
 def fill_short_gaps(spark: SparkSession, data_dir: str, longest_gap: int = LONGEST_FILLED_GAP) -> DataFrame:
-    """Build a regular hourly carbon series per zone, interpolating across short outages."""
+    """Bridge outages of a few hours with a straight line, for tools that need an unbroken series.
+
+    One row per zone and hour, reported or ``filled``. Gaps of more than ``longest_gap`` hours stay open.
+    """
     return interpolate_gaps(read_table(spark, data_dir, "readings"), longest_gap)

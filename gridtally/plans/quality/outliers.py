@@ -41,5 +41,8 @@ def monthly_outliers(readings: DataFrame, mads: float = OUTLIER_MADS, least_hour
 
 
 def carbon_outliers(spark: SparkSession, data_dir: str, mads: float = OUTLIER_MADS) -> DataFrame:
-    """Flag the hours that lie far from their zone's usual carbon intensity for the month."""
+    """Pick out the spikes and dips that would distort a reported minimum or maximum.
+
+    One row per outlying zone-hour, with the ``median`` and median absolute deviation, ``mad``, of its month.
+    """
     return monthly_outliers(read_table(spark, data_dir, "readings"), mads)

@@ -46,10 +46,17 @@ def publisher_usage(readings: DataFrame) -> DataFrame:
 
 
 def estimated_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how much of each country's year is estimated, by which method, and how the metrics differ."""
+    """Tell how far each country's figures rest on estimates, and whether those look like its measurements.
+
+    One row per country, year, ``status`` and estimation method, with its ``share`` of the rows and the means of
+    all four metrics.
+    """
     return estimation_breakdown(read_table(spark, data_dir, "readings"))
 
 
 def source_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many readings and zones depend on each data publisher per year."""
+    """Tell what would be lost if a publisher stopped delivering.
+
+    One row per publisher and year. ``sole_rows`` are the readings that have no other source.
+    """
     return publisher_usage(read_table(spark, data_dir, "readings"))

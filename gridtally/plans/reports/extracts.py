@@ -35,12 +35,18 @@ def in_global_order(readings: DataFrame) -> DataFrame:
 
 
 def project_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce the readings to the columns that the reports use, with period labels and country codes."""
+    """Cut the readings down to a narrow extract, ready to be grouped by year, month or country.
+
+    One row per reading, repeats included.
+    """
     return report_columns(read_table(spark, data_dir, "readings"))
 
 
 def sort_readings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Export all readings, numbered, as CSV files that hold them in one order when taken by name."""
+    """Hand all readings to sequential consumers as numbered CSV rows, by country, time and zone.
+
+    Replaces ``sorted_readings``, whose files continue each other in name order. Returns the same rows.
+    """
     ordered = in_global_order(read_table(spark, data_dir, "readings"))
     save_csv(ordered, f"{output_folder(spark, output)}/sorted_readings")
     return ordered

@@ -19,5 +19,8 @@ def yearly_stats_of_folder(spark: SparkSession, downloads: str) -> DataFrame:
 
 
 def yearly_stats_from_text(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The yearly report from the raw text of the downloads, without converting them first."""
+    """Get a first yearly report from the text of the downloads, before anything is converted.
+
+    One row per year and country, over all hourly exports.
+    """
     return yearly_stats_of_folder(spark, restore_downloads(spark, data_dir, output_folder(spark, output)))

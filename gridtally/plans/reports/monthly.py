@@ -147,7 +147,11 @@ def monthly_report(
     months: int = DEFAULT_MONTHS,
     single_file: bool = False,
 ) -> DataFrame:
-    """Save a country's monthly means and its highest and lowest months as five CSV tables; return them."""
+    """Build the monthly report: one country month by month, and its extreme months for each metric.
+
+    Replaces five CSV tables in ``query_2``: the series, and the top and bottom ``months`` by either mean.
+    Returns them as one, with each row's ``report`` and ``position``.
+    """
     tables = monthly_tables(of_country(read_table(spark, data_dir, "readings"), country), months)
     save_monthly(tables, f"{output_folder(spark, output)}/{MONTHLY_NAME}", single_file)
     return stack_in_order(tables, "report")
@@ -156,7 +160,10 @@ def monthly_report(
 def monthly_report_sql(
     spark: SparkSession, data_dir: str, country: str = DEFAULT_COUNTRY, months: int = DEFAULT_MONTHS
 ) -> DataFrame:
-    """The monthly report for SQL users: five tables answered from the view ``base``."""
+    """Answer the monthly report in SQL, leaving the views ``carbon_data`` and ``base`` for further questions.
+
+    Returns the same rows as ``monthly_report`` and saves nothing.
+    """
     readings = of_country(read_table(spark, data_dir, "readings"), country)
     return stack_in_order(monthly_tables_in_sql(readings, months), "report")
 
@@ -168,7 +175,11 @@ def monthly_rankings(
     country: str = DEFAULT_COUNTRY,
     months: int = DEFAULT_MONTHS,
 ) -> DataFrame:
-    """Save all of a country's months ranked by each metric; return them with the head and tail marked."""
+    """Order every month of a country by each metric, for when the extremes alone aren't enough.
+
+    Replaces two CSV tables in ``query_2``, highest first. Returns both; ``in_head`` and ``in_tail`` mark the
+    first and last ``months`` of a ranking.
+    """
     means = _kept(monthly_means(of_country(read_table(spark, data_dir, "readings"), country)))
     tables = {name: means.orderBy(*order.columns()) for name, order in RANKING_TABLES.items()}
     save_monthly(tables, f"{output_folder(spark, output)}/{MONTHLY_NAME}")

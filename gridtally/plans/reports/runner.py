@@ -193,9 +193,10 @@ def describe_results(spark: SparkSession, runs: Sequence[ReportOptions]) -> Data
 
 
 def report_entry_point(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the readings as datasets, save both reports from CSV and from Parquet, and list the folders.
+    """Take the report command through two variants on freshly stored datasets, and list what it saved.
 
-    The first run is the ``report`` command with its defaults; the second asks for single files.
+    The first has the command's defaults; the second reads Parquet and asks for single files. Returns each
+    result ``folder`` with its header and number of rows.
     """
     root = output_folder(spark, output)
     readings = read_table(spark, data_dir, "readings")
@@ -214,7 +215,11 @@ def report_entry_point(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def timed_report_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Compute, save and publish both reports, timing each phase; return the timing points in the store."""
+    """Measure how long each report takes to compute, to save and to publish.
+
+    Writes ``results`` and ``points``, where it adds one timing point per report. Returns all stored timings,
+    one row per point and phase.
+    """
     root = output_folder(spark, output)
     options = ReportOptions(
         root,

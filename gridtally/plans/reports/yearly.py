@@ -62,14 +62,22 @@ def save_yearly(report: DataFrame, path: str, single_file: bool = False) -> None
 def yearly_country_stats(
     spark: SparkSession, data_dir: str, output: str | None = None, single_file: bool = False
 ) -> DataFrame:
-    """Save the yearly report as CSV, and return it with each row's position in the files."""
+    """Build the yearly report: the level and range of both metrics for every country and year.
+
+    Replaces the CSV files in ``query_1``, ordered by country and year. Returns their rows, each with its
+    ``position``.
+    """
     report = with_positions(yearly_stats(read_table(spark, data_dir, "readings")), YEARLY_ORDER)
     save_yearly(report, f"{output_folder(spark, output)}/{YEARLY_NAME}", single_file)
     return report
 
 
 def yearly_country_stats_sql(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The yearly report for SQL users, over the view ``carbon_data``, in order of country and year."""
+    """Answer the yearly report in SQL, leaving the view ``carbon_data`` for further questions.
+
+    Unlike the saved report it has ``year`` as a number and countries under their full names. ``position``
+    follows country, then year.
+    """
     return with_positions(yearly_stats_in_sql(read_table(spark, data_dir, "readings")), ["country", "year"])
 
 
@@ -80,7 +88,11 @@ def reassemble_stats(means: DataFrame, minima: DataFrame, maxima: DataFrame) ->
 
 
 def join_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Make a table each of the yearly means, minima and maxima, from one scan, and reassemble them."""
+    """Put a table each of yearly means, minima and maxima back together by country and year.
+
+    The three come from one scan here; ``reassemble_stats`` takes them from anywhere. Readings without a country
+    give no row.
+    """
     groups = read_table(spark, data_dir, "readings").groupBy("country", F.year(TIME).alias("year"))
     stats = checkpoint(groups.agg(*metric_stats()))
     tables = (stats.select("country", "year", f"carbon_{name}", f"cfe_{name}") for name in ("mean", "min", "max"))

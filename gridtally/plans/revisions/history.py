@@ -56,11 +56,17 @@ def first_against_latest(updates: DataFrame) -> DataFrame:
 
 
 def revision_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write every published version of a reading with its validity period; return the history."""
+    """Record which value held for each zone-hour from when to when, so that past reports can be explained.
+
+    Replaces and returns the table ``revision_history``, one row per message. ``as_of`` reads it at any moment.
+    """
     history = version_history(read_table(spark, data_dir, "reading_updates"))
     return save_table(history, f"{output_folder(spark, output)}/revision_history")
 
 
 def revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far revisions have moved each country's monthly carbon mean from its first publication."""
+    """Measure how far revisions have moved each country's monthly carbon mean from its first publication.
+
+    One row per country and month with messages.
+    """
     return first_against_latest(read_table(spark, data_dir, "reading_updates"))

@@ -97,13 +97,21 @@ class MonthlyZoneMeans:
 
 
 def merge_reading_updates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Upsert published revisions and new hours into the stored readings; return the merged table."""
+    """Apply the newest message about each zone-hour to the stored readings.
+
+    The table ``revised_readings`` starts as the readings. Returns all its rows, with the ``action`` that this
+    merge took on each.
+    """
     stored = RevisedReadings(spark, f"{output_folder(spark, output)}/revised_readings")
     return stored.merge(read_table(spark, data_dir, "reading_updates"), read_table(spark, data_dir, "readings"))
 
 
 def refresh_monthly_stats(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Bring the stored monthly zone means up to date with the revisions; return the refreshed table."""
+    """Correct the stored monthly means of the zones after revisions, without computing them all again.
+
+    The table ``monthly_zone_means`` is made from the readings on the first run. Returns it, one row per zone
+    and month.
+    """
     readings = read_table(spark, data_dir, "readings")
     stored = MonthlyZoneMeans(spark, f"{output_folder(spark, output)}/monthly_zone_means")
     stored.create(readings)

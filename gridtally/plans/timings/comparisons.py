@@ -52,7 +52,10 @@ def _reads_csv() -> Column:
 def runs_by_api(
     spark: SparkSession, data_dir: str, start: Moment | None = None, stop: Moment | None = None
 ) -> DataFrame:
-    """Compare the programming interfaces on uncached CSV input at country size."""
+    """Which interface is fastest? Ranks them on CSV input without caching, at country size.
+
+    One row per report, api and year, ranked within the report.
+    """
     chosen = _reads_csv() & tag_is_not("cache", "True") & tag_is("custom", "country")
     return compare_runs(read_run_times(spark, data_dir, start, stop).where(chosen), "tag_api")
 
@@ -60,7 +63,10 @@ def runs_by_api(
 def runs_by_cache(
     spark: SparkSession, data_dir: str, start: Moment | None = None, stop: Moment | None = None
 ) -> DataFrame:
-    """Compare runs with and without caching on CSV input at region size."""
+    """Does caching pay? Ranks ``rdd`` and ``df`` runs with and without it, on CSV input at region size.
+
+    One row per report, api, cache setting and year, ranked within report and api.
+    """
     chosen = tag_is("api", "rdd", "df") & tag_is("format", "csv") & tag_is("custom", "region")
     return compare_runs(read_run_times(spark, data_dir, start, stop).where(chosen), "tag_cache", ["tag_api"])
 
@@ -68,7 +74,10 @@ def runs_by_cache(
 def runs_by_format(
     spark: SparkSession, data_dir: str, start: Moment | None = None, stop: Moment | None = None
 ) -> DataFrame:
-    """Compare uncached runs on CSV, Parquet and Avro input at country size."""
+    """Which input format is fastest? Ranks them for uncached ``df`` and ``sql`` runs at country size.
+
+    One row per report, api, format and year, ranked within report and api.
+    """
     chosen = tag_is("api", "df", "sql") & tag_is_not("cache", "True") & tag_is("custom", "country")
     return compare_runs(read_run_times(spark, data_dir, start, stop).where(chosen), "tag_format", ["tag_api"])
 
@@ -76,7 +85,10 @@ def runs_by_format(
 def runs_by_size_api(
     spark: SparkSession, data_dir: str, start: Moment | None = None, stop: Moment | None = None
 ) -> DataFrame:
-    """Show how each interface's run time on CSV input, cached where it can be, changes with dataset size."""
+    """How does each interface scale? Ranks the dataset sizes on CSV input, cached where that applies.
+
+    One row per report, api, label and year, ranked within report and api.
+    """
     chosen = _reads_csv() & (tag_is("cache", "True") | tag_is("api", "sql", "baseline"))
     return compare_runs(read_run_times(spark, data_dir, start, stop).where(chosen), "tag_custom", ["tag_api"])
 
@@ -84,7 +96,10 @@ def runs_by_size_api(
 def runs_by_size_cache(
     spark: SparkSession, data_dir: str, start: Moment | None = None, stop: Moment | None = None
 ) -> DataFrame:
-    """Show how cached and uncached ``rdd`` runs change with dataset size."""
+    """Does caching matter more on larger input? Ranks the dataset sizes for ``rdd`` runs.
+
+    One row per report, cache setting, label and year, ranked within report and cache setting.
+    """
     chosen = tag_is("api", "rdd")
     return compare_runs(read_run_times(spark, data_dir, start, stop).where(chosen), "tag_custom", ["tag_cache"])
 
@@ -92,7 +107,10 @@ def runs_by_size_cache(
 def runs_by_size_format(
     spark: SparkSession, data_dir: str, start: Moment | None = None, stop: Moment | None = None
 ) -> DataFrame:
-    """Show how ``sql`` runs on each input format change with dataset size."""
+    """How does each input format scale? Ranks the dataset sizes for ``sql`` runs.
+
+    One row per report, format, label and year, ranked within report and format.
+    """
     chosen = tag_is("api", "sql")
     return compare_runs(read_run_times(spark, data_dir, start, stop).where(chosen), "tag_custom", ["tag_format"])
 
@@ -104,14 +122,22 @@ def scan_points_range(
     stop: Moment | None = "2025-01-01",
     filters: Sequence[Column] | None = None,
 ) -> DataFrame:
-    """Read the points of a time range that pass tag filters; by default, the uncached CSV runs of 2024."""
+    """Fetch the raw timing points behind a dashboard panel; by default, the uncached CSV runs of 2024.
+
+    Returns every field from ``start`` up to but not including ``stop`` that passes all ``filters``, which are
+    made with ``tag_is`` and ``tag_is_not``.
+    """
     if filters is None:
         filters = [_reads_csv(), tag_is_not("cache", "True")]
     return select_points(read_table(spark, data_dir, "run_points"), *filters, start=start, stop=stop)
 
 
 def join_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put the run times of the yearly and the monthly report side by side, per interface, format and label."""
+    """Line up the run times of the two reports wherever both were run the same way.
+
+    One row per api, format, label and year; ``_t1`` is the yearly report and ``_t2`` the monthly one. Runs that
+    lack one of those tags are left out.
+    """
     runs, tags = read_run_times(spark, data_dir), ["tag_api", "tag_format", "tag_custom"]
     series = (yearly_series(runs.where(F.col("measurement") == name), tags) for name in TIMING_MEASUREMENTS.values())
     return side_by_side(*series, tags)

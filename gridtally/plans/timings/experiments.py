@@ -114,20 +114,34 @@ def plan_coverage(points: DataFrame) -> DataFrame:
 
 
 def run_speedup_vs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show at which dataset sizes each configuration beats the single-process baseline, and which is fastest."""
+    """Is Spark worth it? Sets each configuration against the single-process run of the same experiment.
+
+    One row per configuration. A ``speedup`` above 1 beats the baseline, and ``fastest`` marks an experiment's
+    winners.
+    """
     return speedups(read_run_times(spark, data_dir))
 
 
 def run_gaps_to_fastest(spark: SparkSession, data_dir: str, errors: float = CLEAR_GAP_ERRORS) -> DataFrame:
-    """Tell which configurations are really slower than the fastest, and which differ only by noise."""
+    """Tell which configurations are really slower than the fastest, and which differ only by noise.
+
+    One row per configuration with several runs. It is ``clearly_slower`` if its gap exceeds ``errors`` standard
+    errors.
+    """
     return gaps_to_fastest(read_run_times(spark, data_dir), errors)
 
 
 def run_phase_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split run time into computing, saving and publishing, to see what single-file output costs."""
+    """Where does a run's time go? Weighs saving and publishing against computing.
+
+    One row per report, api, format and file layout. ``output_share`` is the part of the time spent on output.
+    """
     return phase_shares(read_table(spark, data_dir, "run_points"))
 
 
 def experiment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each experiment label against the plan of twenty configurations with ten runs each."""
+    """Count the runs that each experiment still owes before its comparisons can be trusted.
+
+    One row per label and planned configuration, even if it was never run.
+    """
     return plan_coverage(read_table(spark, data_dir, "run_points"))

@@ -27,10 +27,17 @@ def monthly_slowdowns(run_times: DataFrame, slowdown_ratio: float = SLOWDOWN_RAT
 
 
 def run_slowdowns(spark: SparkSession, data_dir: str, slowdown_ratio: float = SLOWDOWN_RATIO) -> DataFrame:
-    """Find the months in which a configuration became markedly slower than before."""
+    """Catch performance regressions by following each configuration's median from month to month.
+
+    One row per configuration and month with runs. It is ``slower`` if its median exceeds the previous one by
+    ``slowdown_ratio``.
+    """
     return monthly_slowdowns(read_run_times(spark, data_dir), slowdown_ratio)
 
 
 def clipped_run_stats(spark: SparkSession, data_dir: str, deviations: float = 3.0) -> DataFrame:
-    """Report each configuration's run time after repeatedly dropping values far from its mean."""
+    """Give each configuration's typical run time, with its stragglers clipped away.
+
+    One row per configuration, with how many runs were ``kept`` and ``dropped``.
+    """
     return clipped_stats(read_run_times(spark, data_dir), RUN_CONFIGURATION, "field_value", deviations)

@@ -5,16 +5,21 @@ import uuid
 from collections.abc import Iterator
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.functions.file_names import stored_name
+from gridtally.operators.joins import union_all
 from gridtally.sources import files
 from gridtally.sources.tables import read_table
 from gridtally.sources.text import read_numbered_lines
 
+# An export of a whole year has fewer lines than this.
+_USUAL_LINES = 10_000
 _LINES_PER_BLOCK = 2048
 
 
@@ -49,33 +54,45 @@ def downloads_folder(root: str) -> str:
 def restore_exports(lines: DataFrame, folder: str) -> int:
     """Write archived lines back into ``folder``, one text file per ``file_name``; return how many.
 
-    Spark's writers can't name a file, so tasks write them. Lines are first joined into blocks across
-    the cluster, which leaves a file's task only the copying of its blocks, one at a time. A file
-    appears under its name only once it is complete, so retried tasks and watching streams are safe.
+    Spark's writers can't name a file, so tasks write them. What a file has beyond a year's lines is first
+    joined into blocks across the cluster, which leaves its task only the copying. A file appears under
+    its name only once it is complete, so retried tasks and watching streams are safe.
     """
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
+    line_no, is_beyond = F.col("line_no"), F.col("line_no") > _USUAL_LINES
+    in_order = F.sort_array(F.collect_list(F.struct(line_no, "line_text")))["line_text"]
     blocks = (
-        lines.groupBy("file_name", F.floor(F.col("line_no") / _LINES_PER_BLOCK).alias("block"))
-        .agg(F.concat(F.array_join(in_order, "\n"), F.lit("\n")).cast("binary").alias("content"))
+        lines.where(is_beyond)
+        .groupBy("file_name", F.floor(line_no / _LINES_PER_BLOCK))
+        .agg(F.min(line_no).alias("line_no"), F.array_join(in_order, "\n").alias("line_text"))
+    )
+    pieces = (
+        union_all([lines.where(~is_beyond), blocks])
         .repartition("file_name")
-        .sortWithinPartitions("file_name", "block")
+        .sortWithinPartitions("file_name", line_no)
+        .select("file_name", F.col("line_text").cast("binary"))
     )
     location = files.make_folder(lines.sparkSession, folder)
-    return blocks.mapInArrow(partial(_write_files, location), "file_name string").count()
+    return pieces.mapInArrow(partial(_write_files, location), "file_name string").count()
 
 
 def _write_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     system, directory = _open_folder(folder)
-    blocks = (block for batch in batches for block in zip(batch["file_name"].to_pylist(), batch["content"]))
-    for name, file_blocks in itertools.groupby(blocks, key=lambda block: block[0]):
+    for name, runs in itertools.groupby(_runs_of_one_file(batches), key=lambda run: run[0]):
         draft = f"{directory}/.{uuid.uuid4().hex}"
         with system.open_output_stream(draft) as stream:
-            for _, content in file_blocks:
-                stream.write(content.as_buffer())
+            for _, texts in runs:
+                stream.write(b"\n".join([*texts, b""]))
         system.move(draft, f"{directory}/{stored_name(name)}")
         yield pa.record_batch({"file_name": [name]})
 
 
+def _runs_of_one_file(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray]]:
+    for batch in batches:
+        runs = pc.run_end_encode(batch["file_name"])
+        texts = batch["line_text"].to_numpy(zero_copy_only=False)
+        yield from zip(runs.values.to_pylist(), np.split(texts, runs.run_ends.to_numpy()))
+
+
 def _open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     if uri.startswith("file:"):
         return fs.LocalFileSystem(), uri.removeprefix("file:")

@@ -16,8 +16,10 @@ from gridtally.sources.tables import read_table, table_path
 MAX_FILES_PER_BATCH = 10_000
 REPLAY_BATCHES = 3
 
-# State lives on the executors' disks and not in their heap, and a batch uploads only its changes.
-_STATE_SETTINGS = {
+STATE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+# Large state lives on the executors' disks and not in their heap, and a batch uploads only its changes.
+_LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -41,6 +43,14 @@ class StreamJob(ABC):
         """The part of the work that runs as a streaming plan, before ``store``."""
         return stream
 
+    def state_settings(self) -> dict[str, str]:
+        """Settings that the first start fixes for good.
+
+        Unless the session says otherwise, state is kept in RocksDB, in one partition per core.
+        """
+        defaults = {**_LARGE_STATE, STATE_PARTITIONS: str(self.spark.sparkContext.defaultParallelism)}
+        return {key: value for key, value in defaults.items() if self.spark.conf.get(key, None) is None}
+
     @abstractmethod
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the tables up to date with one batch of the transformed stream."""
@@ -50,19 +60,14 @@ class StreamJob(ABC):
         """The result as of the last stored batch."""
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
-        """Start or resume the job. ``trigger`` is as in Spark, for example ``processingTime="1 minute"``.
-
-        The first start fixes the number of state partitions: ``spark.sql.shuffle.partitions`` if the
-        session sets it, else one per core.
-        """
+        """Start or resume the job. ``trigger`` is as in Spark, for example ``processingTime="1 minute"``."""
         writer = (
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/progress")
             .foreachBatch(self.store)
         )
-        cores = str(self.spark.sparkContext.defaultParallelism)
-        with _defaults(self.spark, {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": cores}):
+        with _applied(self.spark, self.state_settings()):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
@@ -72,16 +77,19 @@ class StreamJob(ABC):
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open. A stream copies them when it starts."""
-    applied = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in applied:
-        spark.conf.set(key, settings[key])
+def _applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change the session's settings for a moment. A stream copies them when it starts."""
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in applied:
-            spark.conf.unset(key)
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def first_deliveries(stream: DataFrame, id_column: str) -> DataFrame:

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridtally.functions.periods import epoch_hour, hours, month_label
-from gridtally.operators.joins import Lookup
+from gridtally.operators.joins import Lookup, join_in_tiles
 from gridtally.schema import CARBON, READING_UPDATES, TIME, ZONE_HOUR
 from gridtally.sources.versioned import VersionedTable
 from gridtally.streaming.base import StreamJob, replay_table
-from gridtally.workspace import checkpoint, output_folder
+from gridtally.workspace import checkpoint_and_measure, output_folder
 
 # A measurement corrects the estimates of its zone-hour that were published up to this long before it.
 CORRECTION_HOURS = 168
@@ -17,11 +17,11 @@ CORRECTION_HOURS = 168
 MESSAGE_COLUMNS = ("update_id", "published_at", *ZONE_HOUR, CARBON, "data_estimated", "data_estimation_method")
 
 
-def new_corrections(messages: DataFrame) -> DataFrame:
+def new_corrections(messages: DataFrame, message_count: int | None = None) -> DataFrame:
     """The matching estimates and measurements among distinct ``messages`` of which at least one ``is_new``.
 
-    The week of publication is part of the join key, so an hour with very many versions is spread over
-    tasks, and a message is compared only with those published near it.
+    The week of publication is part of the join key, so a message is compared only with those published
+    near it. An hour with very many versions in one week is spread over tasks.
     """
 
     def week(time: Column) -> Column:
@@ -41,7 +41,7 @@ def new_corrections(messages: DataFrame) -> DataFrame:
     measurements = messages.where(~F.col("data_estimated")).withColumn("week", week(published))
     in_time = published.between(F.col("open_from"), F.col("open_to"))
     return (
-        estimates.join(measurements, [*ZONE_HOUR, "week"])
+        join_in_tiles(estimates, measurements, [*ZONE_HOUR, "week"], message_count)
         .where(in_time & (F.col("estimate_is_new") | F.col("is_new")))
         .withColumnsRenamed({"update_id": "measured_id", CARBON: "measured_carbon"})
     )
@@ -71,9 +71,10 @@ class EstimateCorrections(StreamJob):
         zone_hours = Lookup(batch.select(*ZONE_HOUR).distinct(), ZONE_HOUR, months=self.messages.partitions_present())
         earlier = zone_hours.matching(self.messages.read(zone_hours.measures["months"]))
         deliveries = earlier.withColumn("is_new", F.lit(False)).unionByName(batch.withColumn("is_new", F.lit(True)))
-        messages = checkpoint(deliveries.groupBy(*MESSAGE_COLUMNS).agg(F.bool_and("is_new").alias("is_new")))
+        distinct = deliveries.groupBy(*MESSAGE_COLUMNS).agg(F.bool_and("is_new").alias("is_new"))
+        messages, measures = checkpoint_and_measure(distinct, count=F.count("*"))
         # Pairs go first: once the messages are stored, a repeated batch would no longer see them as new.
-        self.pairs.append(new_corrections(messages), batch_id)
+        self.pairs.append(new_corrections(messages, measures["count"]), batch_id)
         self.messages.append(messages.where("is_new"), batch_id)
 
     def result(self) -> DataFrame:
@@ -81,6 +82,10 @@ class EstimateCorrections(StreamJob):
 
 
 def stream_estimate_corrections(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Match streamed estimates with the measurements that follow within a week; return all pairs."""
+    """Confront each estimate with the measurements published in the week after it.
+
+    Keeps its tables and progress in ``streams/estimate_corrections``. Returns one row per estimate and
+    measurement.
+    """
     job = EstimateCorrections(spark, f"{output_folder(spark, output)}/streams/estimate_corrections")
     return job.catch_up(replay_table(spark, data_dir, "reading_updates", job.folder, MESSAGE_COLUMNS))

@@ -34,7 +34,10 @@ class ExportIngest(StreamJob):
 
 
 def stream_ingest_exports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Stream the download folder into the typed readings table, each hourly export once; return the table."""
+    """Turn exports into typed readings as they appear in the download folder.
+
+    Keeps its tables and progress in ``streams/exports``. Returns the loaded readings with their ``file_name``.
+    """
     root = output_folder(spark, output)
     downloads = downloads_folder(root)
     file_count = restore_exports(read_table(spark, data_dir, "export_lines"), downloads)

@@ -76,12 +76,18 @@ class MonthlyRankings(StreamJob):
 
 
 def stream_latest_readings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Upsert a stream of published readings into a table of each hour's latest version; return the table."""
+    """Follow the published messages and always hold the newest word on each zone-hour.
+
+    Keeps its table and progress in ``streams/latest_readings``. Returns the winning messages whole.
+    """
     job = LatestReadings(spark, f"{output_folder(spark, output)}/streams/latest_readings")
     return job.catch_up(replay_table(spark, data_dir, "reading_updates", job.folder))
 
 
 def stream_monthly_rankings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep every country's monthly means and rankings current under revisions; return the final table."""
+    """Re-rank each country's months whenever a revision changes one of their means.
+
+    Keeps its tables and progress in ``streams/monthly_rankings``. Returns one row per country and month.
+    """
     job = MonthlyRankings(spark, f"{output_folder(spark, output)}/streams/monthly_rankings")
     return job.catch_up(replay_table(spark, data_dir, "reading_updates", job.folder, job.COLUMNS))

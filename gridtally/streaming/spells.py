@@ -50,6 +50,10 @@ def stream_high_carbon_spells(
     threshold: float = HIGH_CARBON,
     least_hours: int = LEAST_SPELL_HOURS,
 ) -> DataFrame:
-    """Track spells of high carbon intensity while the readings arrive; return the spells."""
+    """Track the episodes in which a zone's electricity stays dirty for hours on end.
+
+    Keeps its table and progress in a folder per threshold under ``streams``. Returns one row per spell of at
+    least ``least_hours``.
+    """
     job = HighCarbonSpells(spark, f"{output_folder(spark, output)}/streams/spells_{threshold}", threshold, least_hours)
     return job.catch_up(replay_table(spark, data_dir, "readings", job.folder, [*ZONE_HOUR, CARBON]))

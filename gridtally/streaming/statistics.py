@@ -1,4 +1,4 @@
-"""Statistics that Spark's state store keeps current. Each batch upserts only the groups that it changed."""
+"""Statistics that Spark's state store keeps current."""
 
 from collections.abc import Sequence
 
@@ -12,13 +12,41 @@ from gridtally.plans.points.runs import normalise_records
 from gridtally.plans.reports.yearly import with_report_labels
 from gridtally.schema import CARBON, CFE, TIME
 from gridtally.sources.versioned import VersionedTable
-from gridtally.streaming.base import StreamJob, first_deliveries, replay_table
+from gridtally.streaming.base import STATE_PARTITIONS, StreamJob, first_deliveries, replay_table
 from gridtally.workspace import output_folder
 
 # A message published more than this long after its hour is late.
 PROMPT_HOURS = 48
 
 
+class YearlyStats(StreamJob):
+    """The yearly report over a stream of readings, in the table ``folder/result``.
+
+    Its state is one row per country and year however long the stream, so each batch stores all of it.
+    """
+
+    output_mode = "complete"
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        columns = ["date string", "country string", "row_count bigint", *(f"{name} double" for name in STAT_COLUMNS)]
+        schema = StructType.fromDDL(", ".join(columns))
+        self.table = VersionedTable(spark, f"{folder}/result", schema, F.lit("all"), rebalance=False)
+
+    def state_settings(self) -> dict[str, str]:
+        return {STATE_PARTITIONS: "4"}
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        groups = stream.groupBy(F.year(TIME).alias("year"), "country")
+        return with_report_labels(groups.agg(row_count(), *metric_stats()))
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        self.table.replace(batch, self.table.partitions())
+
+    def result(self) -> DataFrame:
+        return self.table.read()
+
+
 class RunningAggregate(StreamJob):
     """A streaming aggregation whose changed groups are upserted into the table ``folder/result``."""
 
@@ -36,20 +64,6 @@ class RunningAggregate(StreamJob):
         return self.table.read()
 
 
-class YearlyStats(RunningAggregate):
-    """The yearly report over a stream of readings. Its state is one row per country and year."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        values = ", ".join(["row_count bigint", *(f"{name} double" for name in STAT_COLUMNS)])
-        super().__init__(spark, folder, "year int, country string", values, F.col("year"))
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.groupBy(F.year(TIME).alias("year"), "country").agg(row_count(), *metric_stats())
-
-    def result(self) -> DataFrame:
-        return with_report_labels(super().result())
-
-
 class SlidingCarbon(RunningAggregate):
     """Each zone's carbon statistics over 24 hours, every six hours, from a stream of published messages.
 
@@ -97,18 +111,27 @@ class RunReport(RunningAggregate):
 
 
 def stream_yearly_stats(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep the yearly report current while the readings arrive in batches; return the final table."""
+    """Update the yearly report batch by batch instead of computing it anew.
+
+    Keeps its table and progress in ``streams/yearly_stats``. Returns one row per year and country.
+    """
     job = YearlyStats(spark, f"{output_folder(spark, output)}/streams/yearly_stats")
     return job.catch_up(replay_table(spark, data_dir, "readings", job.folder, [TIME, "country", CARBON, CFE]))
 
 
 def stream_sliding_carbon(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep each zone's sliding 24-hour carbon statistics current; return the final table."""
+    """Monitor each zone's last 24 hours as a live display would have seen them, four times a day.
+
+    Keeps its table and progress in ``streams/sliding_carbon``. Returns one row per zone and window.
+    """
     job = SlidingCarbon(spark, f"{output_folder(spark, output)}/streams/sliding_carbon")
     return job.catch_up(replay_table(spark, data_dir, "reading_updates", job.folder, job.COLUMNS))
 
 
 def stream_run_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep run-time statistics current while run records arrive; return the final table."""
+    """Watch an experiment's run times build up while it is still running.
+
+    Keeps its table and progress in ``streams/run_report``. Returns one row per configuration and year.
+    """
     job = RunReport(spark, f"{output_folder(spark, output)}/streams/run_report")
     return job.catch_up(replay_table(spark, data_dir, "run_log", job.folder))

@@ -15,7 +15,7 @@ from gridtally.operators.clipping import clipped_stats
 from gridtally.operators.components import connected_components
 from gridtally.operators.correlation import best_partners, correlated_links, pairwise_correlations
 from gridtally.operators.intervals import merge_across_months, merge_within_months
-from gridtally.operators.joins import Lookup, join_side_by_side
+from gridtally.operators.joins import Lookup, join_in_tiles, join_side_by_side
 from gridtally.operators.ordering import with_group_positions, with_scan_positions, with_scan_ranks
 from gridtally.operators.quantiles import exact_quantiles
 from gridtally.operators.series import daily_profiles, trailing_sum, with_lookback
@@ -59,6 +59,18 @@ def test_a_lookup_too_large_to_broadcast_keeps_a_hot_key_spread_out(spark, as_if
     assert largest_share(joined) < 0.2
 
 
+def test_a_join_in_tiles_gives_every_match_once_and_spreads_a_hot_key(spark, as_if_large):
+    def side(name: str, sizes: dict):
+        rows = [(key, number) for key, size in sizes.items() for number in range(size)]
+        return rows, frame(spark, f"key string, {name} int", rows)
+
+    lefts, left = side("a", {"both": 150, "left": 200, "right": 1, "few": 2, "alone": 99, None: 50})
+    rights, right = side("b", {"both": 90, "left": 2, "right": 300, "few": 3, None: 50})
+    joined = join_in_tiles(left, right, ["key"])
+    assert_rows(joined, [(key, a, b) for key, a in lefts for other, b in rights if key == other is not None])
+    assert largest_share(joined) < 0.3
+
+
 def test_tables_side_by_side_get_suffixes_only_where_columns_clash(spark):
     first = frame(spark, "key string, mean double, low double", [("a", 1.0, 0.0), (None, 5.0, 5.0), ("b", 1.0, 1.0)])
     second = frame(spark, "key string, mean double", [("a", None), (None, 6.0)])
@@ -118,9 +130,12 @@ def test_exact_quantiles_equal_numpys(spark, any_size):
     assert_rows(exact_quantiles(frame(spark, "key string, x double", rows), ["key"], "x", fractions), expected)
 
 
-@pytest.mark.parametrize("small_group", [10**6, 40], ids=["within tasks", "across tasks"])
-def test_clipping_equals_a_plain_loop(spark, monkeypatch, small_group):
-    monkeypatch.setattr(clipping, "SMALL_GROUP", small_group)
+@pytest.mark.parametrize(
+    ("large_group", "task_values"), [(10**6, 10**6), (40, 10**6), (40, 40)], ids=["as given", "counted", "across tasks"]
+)
+def test_clipping_equals_a_plain_loop(spark, monkeypatch, large_group, task_values):
+    monkeypatch.setattr(clipping, "LARGE_GROUP", large_group)
+    monkeypatch.setattr(clipping, "TASK_VALUES", task_values)
     rows = skewed_values(300) + [("flat", 90.0)]
     expected = []
     for key, values in by_group(rows).items():

@@ -23,8 +23,8 @@ def spread_and_hot_rows() -> dict[str, list[dict]]:
     for index in range(HOT_ROWS):
         hour, zone = at("2023-12-01", index // 60 * 5), f"Z{index % 60}"
         tables["readings"] += [reading(hour, index / 20, zone=zone, country=zone), reading(hot_hour, 450.0)]
-        hot_id = -1 - index * (index % 2)
-        tables["reading_updates"] += [message(index, hour, hour, zone=zone), message(hot_id, hot_hour, hot_hour)]
+        hot_message = message(-1 - index * (index % 2), hot_hour, hot_hour, data_estimated=index % 2 == 1)
+        tables["reading_updates"] += [message(index, hour, hour, zone=zone), hot_message]
         moment = at("2024-06-01", index / 2)
         tables["run_points"] += [run_point(moment, index / 8, custom=zone), run_point(moment, 5 + index / 1000)]
         tables["run_log"] += [run_record(index, moment, 1.0, tag_custom=zone), run_record(-1, hot_hour, 1.0)]
@@ -72,7 +72,8 @@ def shuffled_rows_by_stage(spark, action: Callable[[], object]) -> list[list[int
 def small_tasks(spark, as_if_large, monkeypatch):
     """Scale what counts as too much for one task down to these tables."""
     monkeypatch.setattr(ordering, "WINDOW_ROWS", 1000)
-    monkeypatch.setattr(clipping, "SMALL_GROUP", 1000)
+    monkeypatch.setattr(clipping, "LARGE_GROUP", 1000)
+    monkeypatch.setattr(clipping, "TASK_VALUES", 1000)
     spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k")
     yield
     spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")

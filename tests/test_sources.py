@@ -89,9 +89,9 @@ def test_lines_are_numbered_alike_whole_and_in_splits(spark, tmp_path, whole_fil
 
 def test_archived_exports_survive_a_round_trip_through_files(spark, tmp_path):
     awkward = {name: ["x", ""] for name in ["_a", ".b", "%c", "d:e", "f.gz", "../g", "h+%20 [i]"]}
-    rows = archive({"long.csv": map(str, range(5000)), **awkward})
+    rows = archive({"long.csv": map(str, range(15_000)), **awkward})
     assert restore_exports(table(spark, "export_lines", rows[::-1]), str(tmp_path / "raw")) == 8
-    assert (tmp_path / "raw/long.csv").read_text() == "".join(f"{index}\n" for index in range(5000))
+    assert (tmp_path / "raw/long.csv").read_text() == "".join(f"{index}\n" for index in range(15_000))
     lines = read_exports(spark, str(tmp_path / "raw")).drop("file_path")
     assert_rows(lines, [(row["file_name"], row["line_no"], row["line_text"]) for row in rows])
 

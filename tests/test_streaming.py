@@ -104,7 +104,14 @@ def test_a_running_job_keeps_its_table_current(spark, tmp_path):
         assert_rows(job.result().select("date", "carbon_mean"), [("2021", 5.0), ("2024", 20.0)])
     finally:
         query.stop()
+
+
+@pytest.mark.parametrize(("kind", "name"), [(YearlyStats, "readings"), (RunReport, "run_log")])
+def test_starting_a_job_leaves_the_sessions_settings_as_they_were(spark, tmp_path, kind, name):
+    before = spark.conf.getAll
+    kind(spark, tmp_path / "job").catch_up(deliver(spark, tmp_path / "in", name, []))
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+    assert spark.conf.getAll == before
 
 
 def test_watched_exports_are_loaded_once_across_a_stop(spark, tmp_path):
