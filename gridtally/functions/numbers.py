@@ -43,14 +43,3 @@ def plain_decimal(value: Column) -> Column:
 def log_bin(value: Column) -> Column:
     """The histogram bin of a number of any size. Bins rise with the value, and need no look at the data."""
     return F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BINS_PER_LOG_UNIT)
-
-
-def median_of(sorted_values: str) -> Column:
-    """The median of a sorted, non-empty array: its middle value, or the mean of the middle two."""
-    size = F.size(sorted_values)
-    return (F.get(sorted_values, F.shiftright(size - 1, 1)) + F.get(sorted_values, F.shiftright(size, 1))) / 2
-
-
-def sum_of(values: Column | str) -> Column:
-    """The sum of an array of doubles."""
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)

@@ -11,7 +11,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridtally.functions.numbers import TOLERANCE, sum_of, tie_rounded
+from gridtally.functions.arrays import each_with, sum_of, sum_of_squares
+from gridtally.functions.numbers import TOLERANCE, tie_rounded
 from gridtally.learning.evaluation import report_scores
 from gridtally.operators.aggregates import metric_stats
 from gridtally.operators.ordering import with_positions
@@ -142,15 +143,12 @@ def zone_clusters(readings: DataFrame, folder: str, seed: int = 0) -> DataFrame:
 
 def daily_shapes(readings: DataFrame) -> DataFrame:
     """Each complete, non-constant zone-day with its 24 values as ``point``, scaled to mean 0 and deviation 1."""
-    values = [f"profile[{hour}]" for hour in range(HOURS_PER_DAY)]
-    squares = [f"({value} - mean) * ({value} - mean)" for value in values]
-    scaled = [F.expr(f"({value} - mean) / deviation") for value in values]
+    mean, deviation = sum_of("profile") / HOURS_PER_DAY, F.sqrt(sum_of_squares("centred") / HOURS_PER_DAY)
     return (
         daily_profiles(readings)
-        .withColumn("mean", F.expr(" + ".join(values)) / HOURS_PER_DAY)
-        .where(F.col("mean").isNotNull() & (F.array_max("profile") - F.array_min("profile") > TOLERANCE))
-        .withColumn("deviation", F.sqrt(F.expr(" + ".join(squares)) / HOURS_PER_DAY))
-        .select("zone_id", "day", F.array(*scaled).alias("point"))
+        .where(mean.isNotNull() & (F.array_max("profile") - F.array_min("profile") > TOLERANCE))
+        .withColumn("centred", each_with("profile", mean, lambda value, centre: value - centre))
+        .select("zone_id", "day", each_with("centred", deviation, lambda value, scale: value / scale).alias("point"))
     )
 
 
@@ -164,7 +162,7 @@ def shape_clusters(readings: DataFrame, folder: str, seed: int = 0, shapes: int
     summary = {"shape": F.array(*(F.avg(F.col("point")[hour]) for hour in range(HOURS_PER_DAY))), "days": F.count("*")}
     lowest_hour = F.array_position("shape", F.array_min("shape"))
     numbered = _numbered_clusters(members, summary, [lowest_hour, "shape"], f"{folder}/mean_shapes")
-    distance = F.sqrt(sum_of(F.zip_with("point", "shape", lambda value, typical: (value - typical) ** 2)))
+    distance = F.sqrt(sum_of_squares(F.zip_with("point", "shape", lambda value, typical: value - typical)))
     return numbered.select("zone_id", "day", "cluster", distance.alias("distance"))
 
 

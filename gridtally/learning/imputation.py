@@ -102,7 +102,8 @@ def impute_and_test(readings: DataFrame, folder: str) -> DataFrame:
     hourly = checkpoint(hourly_means(readings).where(F.col("cfe").isNotNull()))
     held_out = F.dayofmonth(TIME).isin(*HELD_OUT_DAYS)
     model = MixModel.fit(hourly.where(~held_out))
-    estimates = model.predict(hourly.where(held_out | F.isnull("carbon"))).withColumnRenamed("carbon", "actual")
+    wanted = hourly.where(held_out | F.isnull("carbon"))
+    estimates = checkpoint(model.predict(wanted).withColumnRenamed("carbon", "actual"))
     save_with_errors(model, prediction_errors(estimates, ["imputed", "usual_carbon"]), folder)
     return estimates.select(*ZONE_HOUR, "cfe", "actual", "imputed")
 

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridtally.functions.numbers import TOLERANCE, sum_of, tie_rounded
+from gridtally.functions.arrays import sum_of
+from gridtally.functions.numbers import TOLERANCE, tie_rounded
 from gridtally.functions.periods import hours, midnight
 from gridtally.operators.series import HOURS_PER_DAY, daily_profiles, trailing_sum, with_lookback
 from gridtally.sources.tables import read_table
@@ -27,18 +28,19 @@ def _daily_windows(readings: DataFrame, length: int) -> DataFrame:
     """The zone-days with a window: its ``means`` by starting hour, the cleanest ``start``, and ``day_mean``."""
     if not 1 <= length <= HOURS_PER_DAY:
         raise ValueError(f"A window lasts from 1 to {HOURS_PER_DAY} hours, not {length}")
-    values = [f"profile[{hour}]" for hour in range(HOURS_PER_DAY)]
-    means = [f"({' + '.join(values[start : start + length])}) / {length}" for start in range(len(values) - length + 1)]
     lowest, known = F.col("lowest"), F.array_compact("profile")
 
+    def mean_from(first_hour: Column) -> Column:
+        return sum(F.get("profile", first_hour + later) for later in range(length)) / length
+
     def ties_for_lowest(mean: Column) -> Column:
-        # Rounding is slow, so it is left to the few means that are close enough to tie.
-        return (mean - lowest < 2 * TOLERANCE) & (tie_rounded(mean) == tie_rounded(lowest))
+        # Rounding is slow, so it is left to the few other means that are close enough to tie.
+        return (mean == lowest) | ((mean - lowest < 2 * TOLERANCE) & (tie_rounded(mean) == tie_rounded(lowest)))
 
     start = F.array_position(F.transform("means", ties_for_lowest), True).cast("int") - 1
     return (
         daily_profiles(readings)
-        .withColumn("means", F.array(*map(F.expr, means)))
+        .withColumn("means", F.transform(F.sequence(F.lit(0), F.lit(HOURS_PER_DAY - length)), mean_from))
         .withColumn("lowest", F.array_min("means"))
         .where(lowest.isNotNull())
         .select("zone_id", "day", "means", start.alias("start"), (sum_of(known) / F.size(known)).alias("day_mean"))

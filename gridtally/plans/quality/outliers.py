@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridtally.functions.numbers import TOLERANCE, median_of
+from gridtally.functions.arrays import each_with, median_of
+from gridtally.functions.numbers import TOLERANCE
 from gridtally.functions.periods import hours, midnight, month_start
 from gridtally.operators.series import daily_profiles, hours_of_day
 from gridtally.schema import TIME
@@ -19,8 +20,7 @@ def monthly_outliers(readings: DataFrame, mads: float = OUTLIER_MADS, least_hour
     A zone-month has at most 744 hourly values, so both medians are taken exactly from one small array.
     """
     median = F.col("median")
-    # The median stays outside the lambda, where a filter on the result would have it computed for every value.
-    distances = F.zip_with("sorted", F.array_repeat(median, F.size("sorted")), lambda value, mid: F.abs(value - mid))
+    distances = each_with("sorted", median, lambda value, middle: F.abs(value - middle))
     months = (
         daily_profiles(readings)
         .groupBy("zone_id", month_start("day"))

@@ -5,7 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridtally.functions import periods
-from gridtally.functions.numbers import is_finite, median_of, plain_decimal
+from gridtally.functions.arrays import median_of
+from gridtally.functions.numbers import is_finite, plain_decimal
 from gridtally.functions.places import is_national, short_country, zone_code
 from gridtally.functions.tags import flag_tag, tag_is, tag_is_not
 from tests.building import at, frame
