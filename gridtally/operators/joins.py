@@ -12,7 +12,8 @@ from gridtally.workspace import checkpoint_and_measure
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 
-# A key with about this many rows is hot. A sample that sees such a key some fifty times finds them.
+# A key with about this many rows is hot. Such keys are found in a sample that sees each some fifty times.
+# The sample only decides how rows are routed; every row is joined, whatever it finds.
 HOT_KEY_ROWS = 50_000
 _SIGHTINGS = 50
 
@@ -78,11 +79,15 @@ class Lookup:
         return union_all(joined).drop(*aliases.values())
 
 
-def _frequent_values(rows: DataFrame, value: Column) -> list:
+def _estimated_copies(rows: DataFrame) -> DataFrame:
+    """The distinct rows of a sample, each with an estimate of its ``copies`` in ``rows``."""
     fraction = min(_SIGHTINGS / HOT_KEY_ROWS, 1.0)
-    sightings = rows.select(value.alias("value")).sample(fraction, seed=0).groupBy("value").count()
-    frequent = sightings.where(F.col("count") >= fraction * HOT_KEY_ROWS)
-    return [row.value for row in frequent.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)]
+    return rows.sample(fraction, seed=0).groupBy(*rows.columns).agg((F.count("*") / fraction).alias("copies"))
+
+
+def _frequent_values(rows: DataFrame, value: Column) -> list:
+    frequent = _estimated_copies(rows.select(value.alias("value"))).where(F.col("copies") >= HOT_KEY_ROWS)
+    return [row.value for row in frequent.orderBy(F.desc("copies")).take(_MAX_HOT_KEYS)]
 
 
 def _total_bytes(fields: Iterable[StructField]) -> Column:
@@ -110,8 +115,10 @@ def join_in_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str], row_co
     if row_count is not None and row_count <= HOT_KEY_ROWS:
         return left.join(right, list(keys))
     sides = {"left": left, "right": right}
-    counts = (F.ceil(F.count_if(F.col("side") == side) / HOT_KEY_ROWS).alias(f"{side}_blocks") for side in sides)
-    blocks = stack({side: rows.select(*keys) for side, rows in sides.items()}, "side").groupBy(*keys).agg(*counts)
+    sizes = _estimated_copies(stack({side: rows.select(*keys) for side, rows in sides.items()}, "side"))
+    needed = F.ceil(F.col("copies") / HOT_KEY_ROWS)
+    counts = (F.max(F.when(F.col("side") == side, needed)).alias(f"{side}_blocks") for side in sides)
+    blocks = sizes.groupBy(*keys).agg(*counts)
     hot = Lookup(blocks.where(F.greatest("left_blocks", "right_blocks") > 1), keys)
 
     def in_tiles(side: str, other: str) -> DataFrame:

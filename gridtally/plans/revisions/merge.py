@@ -49,28 +49,25 @@ class RevisedReadings:
         return self.table.read().select(*READING_COLUMNS, action.alias("action"))
 
 
-def zone_month_means(readings: DataFrame) -> DataFrame:
-    """The number of rows and the mean of each metric per zone and month."""
-    means = readings.groupBy("zone_id", month_start(TIME).alias("date")).agg(row_count(), *report_means())
+def _zone_month_means(readings: DataFrame, is_revised: Column) -> DataFrame:
+    months = readings.groupBy("zone_id", month_start(TIME).alias("date"))
+    means = months.agg(row_count(), *report_means(), F.bool_or(is_revised).alias("refreshed"))
     return means.withColumn("date", month_label("date"))
 
 
 def revised_zone_months(readings: DataFrame, updates: DataFrame) -> DataFrame:
-    """``zone_month_means`` as they are after ``updates``, for only the zone-months that those touch."""
-    columns = [*ZONE_HOUR, CARBON, CFE]
-    winners = Lookup(newest_messages(updates.select(*columns, *PUBLICATION_ORDER)).select(*columns), ZONE_HOUR)
-    month = month_start(TIME).alias("month")
-    touched = Lookup(
-        winners.table.select("zone_id", month).distinct(),
-        ["zone_id", "month"],
-        start=F.min("month").cast("string"),
-        stop=F.add_months(F.max("month"), 1).cast("string"),
+    """The row count and both means after ``updates``, for only the zone-months that those touch."""
+    columns, month = [*ZONE_HOUR, CARBON, CFE], month_start(TIME)
+    winners = Lookup(
+        newest_messages(updates.select(*columns, *PUBLICATION_ORDER)),
+        ZONE_HOUR,
+        start=F.min(month).cast("string"),
+        stop=F.add_months(F.max(month), 1).cast("string"),
     )
-
-    # The plain time range lets the scan skip most of the history before any join.
-    recent = readings.where(in_range(TIME, touched.measures["start"], touched.measures["stop"]))
-    _, surviving = winners.split(touched.matching(recent.select(*columns, month)).drop("month"))
-    return zone_month_means(surviving.unionByName(winners.table))
+    # The plain time range lets the scan skip most of the history before the join.
+    recent = readings.where(in_range(TIME, winners.measures["start"], winners.measures["stop"]))
+    _, surviving = winners.split(recent.select(*columns))
+    return _zone_month_means(union_all([surviving, winners.table]), F.col("update_id").isNotNull()).where("refreshed")
 
 
 class MonthlyZoneMeans:
@@ -85,15 +82,14 @@ class MonthlyZoneMeans:
     def create(self, readings: DataFrame) -> None:
         """Compute the table from ``readings``, unless an earlier run has already done so."""
         if self.table.next_version() == 1:
-            self.table.append(zone_month_means(readings).withColumn("refreshed", F.lit(False)))
+            self.table.append(_zone_month_means(readings, is_revised=F.lit(False)))
 
     def refresh(self, readings: DataFrame, updates: DataFrame) -> None:
         """Recompute the zone-months that ``updates`` touch.
 
         ``readings`` must include the updates of earlier refreshes, and may include these ones or not.
         """
-        revised = revised_zone_months(readings, updates).withColumn("refreshed", F.lit(True))
-        self.table.upsert(revised, ["zone_id", "date"])
+        self.table.upsert(revised_zone_months(readings, updates), ["zone_id", "date"])
 
 
 def merge_reading_updates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -101,7 +101,10 @@ class VersionedTable:
         resolve: Callable[[DataFrame, DataFrame], DataFrame],
         initial: DataFrame | None = None,
     ) -> list[str]:
-        """``upsert`` for rivals: ``resolve`` gets the stored rows of their keys and ``rows``, and gives the winners."""
+        """Like ``upsert``, where ``rows`` may repeat a key and a stored row may win over them.
+
+        ``resolve`` gets the stored rows of the keys concerned and ``rows``, and gives the rows to keep.
+        """
         changed = Lookup(rows.select(*keys).distinct(), keys, partitions=self.partitions_present())
         return self._rewrite(changed, lambda stored: resolve(stored, rows), initial)
 

@@ -16,7 +16,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="gridtally-"))
+    context.setCheckpointDir(_temporary_folder(spark, f"file:{tempfile.gettempdir()}"))
     return context.getCheckpointDir()
 
 
@@ -39,4 +39,8 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
     """Where a job writes: ``output``, or else a new shared folder that lasts as long as the application."""
     if output is not None:
         return files.qualified(spark, output)
-    return files.make_temporary_folder(spark, f"{shared_folder(spark)}/gridtally-{uuid.uuid4().hex}")
+    return _temporary_folder(spark, shared_folder(spark))
+
+
+def _temporary_folder(spark: SparkSession, parent: str) -> str:
+    return files.make_temporary_folder(spark, f"{parent}/gridtally-{uuid.uuid4().hex}")
