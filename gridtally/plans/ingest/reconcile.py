@@ -24,7 +24,7 @@ def carbon_differences(downloaded: DataFrame, stored: DataFrame) -> DataFrame:
         known = readings.where(F.col(CARBON).isNotNull())
         return known.select(*ZONE_HOUR, F.year(TIME).alias("year"), F.col(CARBON).alias(name))
 
-    fresh = checkpoint(carbon_as("new", downloaded))
+    fresh = carbon_as("new", checkpoint(downloaded.select(*ZONE_HOUR, CARBON)))
     concerned = Lookup(fresh.select(*_ZONE_YEAR).distinct(), _ZONE_YEAR).matching(carbon_as("old", stored))
     new, old = F.col("new"), F.col("old")
     return (

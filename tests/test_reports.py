@@ -159,6 +159,13 @@ def test_any_job_runs_from_the_command_line_with_its_parameters(spark, data, tmp
     assert spark.read.parquet(f"{tmp_path}/rows").count() == 2 + 4
 
 
+def test_saving_a_jobs_rows_never_replaces_an_existing_folder(spark, data, tmp_path):
+    (tmp_path / "notes.txt").write_text("made-up notes")
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+        main(f"run project_readings --data {data} --save-to {tmp_path}".split())
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_timed_runs_add_one_point_per_report_and_keep_earlier_ones(spark, data, tmp_path):
     started = datetime.now(timezone.utc).replace(tzinfo=None)
     rows = timed_report_run(spark, data, str(tmp_path)).collect()
