@@ -1,7 +1,7 @@
 WITH vectors AS (
-    SELECT vec_id, max(list_transform(embedding, x -> floor(256 * x::DOUBLE))) AS vector
+    SELECT vec_id, max(list_transform(embedding, lambda x: floor(256 * x::DOUBLE))) AS vector
     FROM embeddings
-    WHERE vec_id IS NOT NULL AND len(list_filter(embedding, x -> isfinite(x))) = len(embedding)
+    WHERE vec_id IS NOT NULL AND len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
     GROUP BY vec_id
 ),
 scored AS (
