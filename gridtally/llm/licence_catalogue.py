@@ -24,19 +24,22 @@ class Rule(NamedTuple):
 class Catalogue(NamedTuple):
     """What a scan knows. Patterns are searched in normalised sentences, and their order decides ties of position.
 
-    A sentence is looked at only if it has one of ``keywords``. ``spellings`` then brings its variants to one form.
+    A sentence is looked at only if it has one of ``keywords`` or ``hints``, and ``spellings`` then brings its
+    variants to one form. If it matches no pattern, it is reported as unknown only if it has a keyword.
     """
 
     keywords: tuple[str, ...]
+    hints: tuple[str, ...]
     spellings: dict[str, str]
     sentences: dict[str, str]
     rules: tuple[Rule, ...]
 
 
-_KEYWORDS = (
-    "apache", "cc by", "cc-by", "cc0", "commons", "copyright", "domain", "gpl", "liable", "licen", "permission",
-    "redistribut", "reserved", "warrant", "©",
-)
+# A sentence with one of these is about licensing, even if it is no known one.
+_KEYWORDS = ("copyright", "licenc", "licens", "redistribut", "warranty", "©")
+
+# Every known sentence without a keyword has one of these, but so does much everyday prose.
+_HINTS = ("apache", "bsd", "cc by", "cc-by", "cc0", "commons", "domain", "gpl", "liable", "permission", "reserved")
 
 _SPELLINGS = {
     "licenc(e|ing)": "licens$1",
@@ -142,4 +145,4 @@ _RULES = (
     Rule("LicenseRef-All-Rights-Reserved", "proprietary", "AllRights", fallback=True),
 )
 
-COMMON_LICENCES = Catalogue(_KEYWORDS, _SPELLINGS, _SENTENCES, _RULES)
+COMMON_LICENCES = Catalogue(_KEYWORDS, _HINTS, _SPELLINGS, _SENTENCES, _RULES)

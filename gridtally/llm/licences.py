@@ -51,14 +51,19 @@ def _no_strings() -> Column:
     return F.array().cast("array<string>")
 
 
+def _has_any(text: Column, parts: tuple[str, ...]) -> Column:
+    return F.exists(F.lit(list(parts)), lambda part: text.contains(part))
+
+
 def _sentence_ids(text: Column, catalogue: Catalogue) -> Column:
-    def is_legal(words: Column) -> Column:
-        return reduce(lambda found, keyword: found | words.contains(keyword), catalogue.keywords, F.lit(False))
+    def identified(sentence: Column) -> Column:
+        unknown = F.when(_has_any(sentence, catalogue.keywords), F.array(F.lit(UNKNOWN))).otherwise(_no_strings())
+        known = once(_normalised(sentence, catalogue.spellings), lambda plain: _known_in(plain, catalogue.sentences))
+        return once(known, lambda names: F.when(F.size(names) > 0, names).otherwise(unknown))
 
-    legal = F.filter(F.split(text, _SENTENCE_END), is_legal)
-    normalised = F.transform(legal, lambda sentence: _normalised(sentence, catalogue.spellings))
-    identified = F.transform(normalised, lambda sentence: _identify(sentence, catalogue.sentences))
-    return F.when(is_legal(text), F.flatten(identified)).otherwise(_no_strings())
+    signs = catalogue.keywords + catalogue.hints
+    legal = F.filter(F.split(text, _SENTENCE_END), lambda sentence: _has_any(sentence, signs))
+    return F.when(_has_any(text, signs), F.flatten(F.transform(legal, identified))).otherwise(_no_strings())
 
 
 def _normalised(sentence: Column, spellings: dict[str, str]) -> Column:
@@ -68,7 +73,7 @@ def _normalised(sentence: Column, spellings: dict[str, str]) -> Column:
     return reduce(lambda words, spelling: F.regexp_replace(words, *spelling), spellings.items(), plain)
 
 
-def _identify(sentence: Column, known: dict[str, str]) -> Column:
+def _known_in(sentence: Column, known: dict[str, str]) -> Column:
     """The known sentences that this one contains, in order. Several can run together for want of a full stop."""
     searches = (
         F.struct(
@@ -78,8 +83,7 @@ def _identify(sentence: Column, known: dict[str, str]) -> Column:
         )
         for order, (name, pattern) in enumerate(known.items())
     )
-    found = F.sort_array(F.filter(F.array(*searches), lambda search: search["position"] > 0))["name"]
-    return once(found, lambda names: F.when(F.size(names) > 0, names).otherwise(F.array(F.lit(UNKNOWN))))
+    return F.sort_array(F.filter(F.array(*searches), lambda search: search["position"] > 0))["name"]
 
 
 def _apply_rules(sentences: Column, rules: tuple[Rule, ...]) -> Column:
