@@ -32,7 +32,7 @@ SEED_WORDS = {
     "threat": ("die", "hurt", "kill", "murder", "shoot", "stab", "strangle"),
 }
 
-_STEM_LENGTH = 4
+_STEM_LENGTHS = (4, 6)
 _PENALTY = 0.05
 
 # A term is weighed only if the category's texts contain it this many times as often as the others do, and if
@@ -133,10 +133,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _terms(texts: pa.Array) -> tuple[Words, np.ndarray]:
-    """The words in lower case and without punctuation, and for each distinct one the hashes of it and its stem."""
+    """The words in lower case and without punctuation, and for each distinct one the hashes of it and its stems."""
     words = split_words(pc.utf8_lower(pc.replace_substring_regex(texts, r"[^\pL\pM\pN \n]+", " ")))
-    stems = pc.utf8_slice_codeunits(words.vocabulary, 0, _STEM_LENGTH)
-    return words, np.stack([hash_strings(words.vocabulary), ~hash_strings(stems)])
+    stems = (~hash_strings(pc.utf8_slice_codeunits(words.vocabulary, 0, length)) for length in _STEM_LENGTHS)
+    return words, np.stack([hash_strings(words.vocabulary), *stems])
 
 
 def _distinct(values: np.ndarray) -> np.ndarray:
