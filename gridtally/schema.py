@@ -1,6 +1,7 @@
 """Columns and types of the input tables and of the point store. All times mean UTC."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
     DataType,
@@ -10,8 +11,11 @@ from pyspark.sql.types import (
     StructField,
     StructType,
     TimestampNTZType,
+    TimestampType,
 )
 
+from gridtally.functions.periods import from_epoch_micros
+
 TIME = "datetime_utc"
 CARBON = "co2_intensity_direct"
 LIFECYCLE = "co2_intensity_lifecycle"
@@ -38,7 +42,8 @@ YEARLY_NAME = "query_1"
 MONTHLY_NAME = "query_2"
 DAILY_NAME = "daily"
 TIMING_MEASUREMENTS = {"yearly": "t_q1", "monthly": "t_q2"}
-MEASUREMENTS = (YEARLY_NAME, MONTHLY_NAME, DAILY_NAME, *TIMING_MEASUREMENTS.values())
+REPORT_MEASUREMENTS = (YEARLY_NAME, MONTHLY_NAME, DAILY_NAME)
+MEASUREMENTS = (*REPORT_MEASUREMENTS, *TIMING_MEASUREMENTS.values())
 
 STORE_TAGS = [*RUN_TAGS, "tag_country", "tag_zone"]
 
@@ -115,7 +120,17 @@ INPUT_TABLES = {
 
 
 def conformed(rows: DataFrame, schema: StructType) -> DataFrame:
-    """``rows`` with exactly the columns of ``schema``, in its order and types. Those it lacks are null."""
+    """``rows`` with exactly the columns of ``schema``, in its order and types. Those it lacks are null.
+
+    A time with a zone becomes the same instant in UTC, where a cast would give the session's local time.
+    """
+    if zoned := [field.name for field in rows.schema if field.dataType == TimestampType()]:
+        rows = rows.withColumns({name: from_epoch_micros(F.unix_micros(f"`{name}`")) for name in zoned})
     values = dict.fromkeys(schema.names, "NULL") | {name: f"`{name}`" for name in rows.columns}
     casts = (f"CAST({values[field.name]} AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
     return rows.selectExpr(*casts)
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table, which the optimiser knows to be so."""
+    return conformed(spark.range(1).select(), schema).limit(0)

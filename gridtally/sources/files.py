@@ -2,10 +2,18 @@
 
 import re
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class Size(NamedTuple):
+    """A number of files, and their bytes."""
+
+    files: int
+    bytes: int
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -28,13 +36,40 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches the glob ``pattern``."""
+    system, location = _locate(spark, pattern)
+    return bool(system.globStatus(location))
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at ``path``."""
+    system, location = _locate(spark, path)
+    return system.isDirectory(location)
+
+
 def require_folder(spark: SparkSession, path: str) -> None:
     """Raise ``FileNotFoundError`` unless ``path`` is a folder."""
-    system, location = _locate(spark, path)
-    if not system.isDirectory(location):
+    if not is_folder(spark, path):
         raise FileNotFoundError(f"No such folder: {path}")
 
 
+def identity(spark: SparkSession, path: str) -> str:
+    """Text that names a folder for good, and a file for as long as it isn't written again."""
+    system, location = _locate(spark, path)
+    status = system.getFileStatus(location)
+    if status.isDirectory():
+        return f"the folder {qualified(spark, path)}"
+    return f"the file {qualified(spark, path)} ({status.getLen()} bytes, written at {status.getModificationTime()})"
+
+
+def total_size(spark: SparkSession, *folders: str) -> Size:
+    """Everything under these folders, as summed by the file system. A missing folder counts as empty."""
+    located = (_locate(spark, folder) for folder in folders)
+    summaries = [system.getContentSummary(location) for system, location in located if system.exists(location)]
+    return Size(sum(summary.getFileCount() for summary in summaries), sum(summary.getLength() for summary in summaries))
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in ``folder``, without hidden ones; none if it doesn't exist."""
     system, location = _locate(spark, folder)
@@ -61,6 +96,12 @@ def make_temporary_folder(spark: SparkSession, path: str) -> str:
     return folder
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run has made, with all it holds."""
+    system, location = _locate(spark, path)
+    system.delete(location, True)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _locate(spark, path)

@@ -14,7 +14,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.partition("[")[0] != "local":
+    if _on_cluster(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(_temporary_folder(spark, f"file:{tempfile.gettempdir()}"))
     return context.getCheckpointDir()
@@ -38,9 +38,22 @@ def checkpoint_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFra
 def output_folder(spark: SparkSession, output: str | None) -> str:
     """Where a job writes: ``output``, or else a new shared folder that lasts as long as the application."""
     if output is not None:
-        return files.qualified(spark, output)
+        return reachable_folder(spark, output)
     return _temporary_folder(spark, shared_folder(spark))
 
 
+def reachable_folder(spark: SparkSession, folder: str) -> str:
+    """``folder`` made absolute. A cluster may use a local path only if its shared folder is on a common mount too."""
+    location = files.qualified(spark, folder)
+    if _on_cluster(spark) and location.startswith("file:"):
+        if not files.qualified(spark, shared_folder(spark)).startswith("file:"):
+            raise ValueError(f"Each executor would write to a {location} of its own; use a shared file system")
+    return location
+
+
+def _on_cluster(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] != "local"
+
+
 def _temporary_folder(spark: SparkSession, parent: str) -> str:
     return files.make_temporary_folder(spark, f"{parent}/gridtally-{uuid.uuid4().hex}")
