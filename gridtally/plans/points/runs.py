@@ -1,15 +1,16 @@
 """Run timings on their way into and out of the point store."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.functions.numbers import DURATION_DECIMALS
 from gridtally.functions.periods import floor_to_millis
 from gridtally.functions.tags import flag_tag
 from gridtally.functions.text import empty_as_null
+from gridtally.operators.joins import union_all
 from gridtally.operators.line_protocol import decode_points, encode_points, is_blank_or_comment, is_valid_line
 from gridtally.operators.points import to_points
-from gridtally.schema import DURATION_FIELDS, RUN_POINT, RUN_POINTS, RUN_TAGS
+from gridtally.schema import DURATION_FIELDS, REPORT_MEASUREMENTS, RUN_POINT, RUN_POINTS, RUN_TAGS
 from gridtally.session import run_together
 from gridtally.sources.point_store import PointStore
 from gridtally.sources.results import save_lines, save_table
@@ -34,36 +35,49 @@ def run_record_points(records: DataFrame) -> DataFrame:
     return to_points(normalise_records(records), F.col("measurement"), time, fields, **carried)
 
 
-def last_writes(points: DataFrame, write_order: str) -> DataFrame:
+def last_writes(points: DataFrame, write_order: str, *extra: Column) -> DataFrame:
     """For each point and field, the value of the row that is greatest in the column ``write_order``."""
     return points.groupBy(*RUN_POINT, "field_name").agg(
-        F.max_by("field_value", write_order).alias("field_value"), F.max(write_order).alias(write_order)
+        F.max_by("field_value", write_order).alias("field_value"), F.max(write_order).alias(write_order), *extra
     )
 
 
 def append_records(store: PointStore, records: DataFrame) -> None:
-    """Append the points of the records that the store doesn't hold yet, each ``run_id`` once."""
-    stored_ids = store.read().select("run_id").where(F.col("run_id").isNotNull())
+    """Append the points of the records that the store doesn't hold yet, each ``run_id`` once.
+
+    All copies of a record have the same measurement and time, so the store is searched only there.
+    """
+    stored_ids = store.read_at(_places(records)).select("run_id").where(F.col("run_id").isNotNull())
     store.append(run_record_points(records.distinct().join(stored_ids, "run_id", "left_anti")))
 
 
 def merge_records(store: PointStore, records: DataFrame, initial: DataFrame | None = None) -> None:
-    """Write the records' fields over the stored ones. Where records disagree, the greatest ``run_id`` wins."""
-    store.merge(last_writes(run_record_points(records), "run_id"), initial)
+    """Write the records' fields over the stored ones. The greatest ``run_id`` wins, in whichever merge it came."""
+    recorded = store.read_at(_places(records)).where(F.col("run_id").isNotNull())
+    rivals = union_all([run_record_points(records), recorded.withColumn("stored_id", F.col("run_id"))])
+    winners = last_writes(rivals, "run_id", F.max("stored_id").alias("stored_id"))
+    store.merge(winners.where(~F.col("stored_id").eqNullSafe(F.col("run_id"))), initial)
+
+
+def _places(records: DataFrame) -> DataFrame:
+    return records.select("measurement", floor_to_millis("finished_at").alias("point_time"))
 
 
-def load_lines(store: PointStore, lines: DataFrame, quarantine: str) -> None:
-    """Merge line-protocol text into the store, the greatest ``line_id`` winning.
+def load_lines(store: PointStore, lines: DataFrame, quarantine: str) -> list[str]:
+    """Merge line-protocol text into the store, the greatest ``line_id`` winning; return the reports written to.
 
     Blank lines and comments are skipped; other invalid lines go to the table at ``quarantine``.
     """
+    name, seen = F.col("measurement"), Observation()
+    reports = F.collect_set(F.when(name.isin(*REPORT_MEASUREMENTS), name)).alias("reports")
     run_together(
         lines.sparkSession,
         [
-            lambda: store.merge(last_writes(decode_points(lines, RUN_TAGS), "line_id")),
+            lambda: store.merge(last_writes(decode_points(lines, RUN_TAGS), "line_id").observe(seen, reports)),
             lambda: save_table(lines.where(~is_blank_or_comment() & ~is_valid_line()), quarantine),
         ],
     )
+    return seen.get["reports"]
 
 
 def store_run_points(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -80,11 +94,11 @@ def store_run_points(spark: SparkSession, data_dir: str, output: str | None = No
 def merge_run_points(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write waiting run records over the stored timings, so that each field keeps its last value.
 
-    The point store starts as ``run_points``. Returns all its fields after the merge.
+    The point store starts as ``run_points``. Returns its fields after the merge, without any published reports.
     """
     store = PointStore.under(spark, output_folder(spark, output))
     merge_records(store, read_table(spark, data_dir, "run_log"), initial=read_table(spark, data_dir, "run_points"))
-    return store.read().select(*RUN_POINTS.names)
+    return store.read_timings().select(*RUN_POINTS.names)
 
 
 def runs_line_protocol(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -101,9 +115,9 @@ def load_line_protocol(spark: SparkSession, data_dir: str, output: str | None =
     """Take timings that arrive as line-protocol text into the point store.
 
     A later line overrides an earlier one field by field, and malformed lines go to ``rejected_point_lines``.
-    Returns the store's fields.
+    Returns the store's fields, leaving out the published reports that no line adds to.
     """
     root = output_folder(spark, output)
     store = PointStore.under(spark, root)
-    load_lines(store, read_table(spark, data_dir, "point_lines"), f"{root}/rejected_point_lines")
-    return store.read().select(*RUN_POINTS.names)
+    reports = load_lines(store, read_table(spark, data_dir, "point_lines"), f"{root}/rejected_point_lines")
+    return union_all([store.read_timings(), *map(store.read, reports)]).select(*RUN_POINTS.names)

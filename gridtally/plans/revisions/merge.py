@@ -1,5 +1,7 @@
 """Upserting published revisions into the stored readings and into the monthly means made from them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -18,6 +20,26 @@ def newest_messages(updates: DataFrame, *extra: Column) -> DataFrame:
     return latest(updates, ZONE_HOUR, PUBLICATION_ORDER, *extra)
 
 
+class NewestMessages:
+    """A stored table of the newest message about each zone-hour, with some or all of its ``columns``."""
+
+    def __init__(self, spark: SparkSession, path: str, columns: Sequence[str] = tuple(READING_UPDATES.names)):
+        schema = StructType([READING_UPDATES[name] for name in columns])
+        self.table = VersionedTable(spark, path, schema, month_label(TIME))
+
+    def news_in(self, messages: DataFrame) -> DataFrame:
+        """The newest of ``messages`` where it is newer than the stored one, which comes along as ``replaced``."""
+        stored = self.table.matching(messages.select(*ZONE_HOUR), TIME).withColumn("replaced", F.struct("*"))
+        rivals = union_all([stored, messages.select(*self.table.schema.names)])
+        winners = newest_messages(rivals, F.any_value("replaced", True).alias("stored")).drop("replaced")
+        is_new = ~F.col("stored.update_id").eqNullSafe(F.col("update_id"))
+        return winners.where(is_new).withColumnRenamed("stored", "replaced")
+
+    def store(self, news: DataFrame) -> None:
+        """Write the result of ``news_in``, and nothing else."""
+        self.table.upsert(news, ZONE_HOUR)
+
+
 class RevisedReadings:
     """The stored readings, partitioned by month so that a merge rewrites only the months it revises.
 
@@ -78,6 +100,7 @@ class MonthlyZoneMeans:
             "zone_id string, date string, row_count bigint, carbon_intensity double, cfe double, refreshed boolean"
         )
         self.table = VersionedTable(spark, path, schema, F.substring_index("date", "_", 1), rebalance=False)
+        self.revisions = NewestMessages(spark, f"{path}/revisions", [*PUBLICATION_ORDER, *ZONE_HOUR, CARBON, CFE])
 
     def create(self, readings: DataFrame) -> None:
         """Compute the table from ``readings``, unless an earlier run has already done so."""
@@ -87,9 +110,13 @@ class MonthlyZoneMeans:
     def refresh(self, readings: DataFrame, updates: DataFrame) -> None:
         """Recompute the zone-months that ``updates`` touch.
 
-        ``readings`` must include the updates of earlier refreshes, and may include these ones or not.
+        The winning messages are kept beside the means, so those of earlier refreshes still count, in any order.
         """
-        self.table.upsert(revised_zone_months(readings, updates), ["zone_id", "date"])
+        self.revisions.store(self.revisions.news_in(updates))
+        key, month = ["zone_id", "date"], month_label(TIME).alias("date")
+        touched = Lookup(updates.select("zone_id", month).distinct(), key, months=F.collect_set("date"))
+        messages = touched.matching(self.revisions.table.read(touched.measures["months"]).select("*", month))
+        self.table.upsert(revised_zone_months(readings, messages), key)
 
 
 def merge_reading_updates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

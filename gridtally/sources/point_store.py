@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gridtally.functions.periods import Moment, as_utc, in_range
 from gridtally.operators.joins import union_all
-from gridtally.schema import MEASUREMENTS, STORE_TAGS, STORED_POINTS, conformed
+from gridtally.schema import MEASUREMENTS, REPORT_MEASUREMENTS, STORE_TAGS, STORED_POINTS, conformed
 from gridtally.sources.versioned import VersionedTable
 
 _FIELD_KEY = ["point_time", "measurement", *STORE_TAGS, "field_name"]
@@ -39,6 +39,15 @@ class PointStore:
         points = self.table.read(partitions).where(in_range("point_time", start, stop))
         return points if measurement is None else points.where(F.col("measurement") == measurement)
 
+    def read_timings(self) -> DataFrame:
+        """The points of all measurements but the published reports."""
+        names = self.table.partitions()
+        return self.table.read([name for name in names if name.partition("-")[0] not in REPORT_MEASUREMENTS])
+
+    def read_at(self, points: DataFrame) -> DataFrame:
+        """What is stored under the measurements and times of ``points``, opening only the files that may hold it."""
+        return self.table.matching(points.select("measurement", "point_time"), "point_time")
+
     def append(self, points: DataFrame) -> None:
         """Add points, keeping everything that the store holds."""
         self.table.append(points)
@@ -46,7 +55,7 @@ class PointStore:
     def merge(self, points: DataFrame, initial: DataFrame | None = None) -> None:
         """Write fields, each given once, replacing the stored value of the same point and field.
 
-        A store that has never been written starts as the points ``initial``.
+        The first merge that gives ``initial`` also stores those points, beneath whatever the store holds.
         """
         self.table.upsert(conformed(points, STORED_POINTS), _FIELD_KEY, initial)
 
@@ -58,6 +67,11 @@ class PointStore:
             rows = union_all([rows, self.table.read(partitions).where(F.col("measurement") != measurement)])
         self.table.replace(rows, partitions)
 
+    def compact(self, file_bytes: int) -> None:
+        """Gather scattered writes into files in time order, and delete the replaced ones that this object wrote."""
+        self.table.compact(file_bytes, _FIELD_KEY)
+        self.table.reclaim()
+
     def _partitions_for(self, measurement: str) -> list[str]:
         prefix = measurement if measurement in MEASUREMENTS else _SHARED
         return [name for name in self.table.partitions() if name.partition("-")[0] == prefix]

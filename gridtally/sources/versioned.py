@@ -2,10 +2,12 @@
 
 Spark's own overwrite deletes before it commits, so a stop halfway would lose data. Here a change goes
 to a new folder, and then one small file says which folders make up each partition. Until that file
-exists, readers see the table as it was. Partitions that a change doesn't touch are not rewritten.
+exists, readers see the table as it was. An append or an upsert writes only its own rows: readers leave
+out the rows that a later upsert has replaced, until the partition is next gathered into one folder.
 """
 
 import json
+import math
 import uuid
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
@@ -14,24 +16,39 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gridtally.functions.periods import time_literal
 from gridtally.operators.joins import Lookup, union_all
-from gridtally.schema import conformed
+from gridtally.schema import conformed, no_rows
 from gridtally.sources import files
 
-# A partition that appends have spread over this many folders is gathered into one again.
+# A partition that writes have spread over this many folders is gathered into one again.
 MAX_FOLDERS = 64
 
 _PARTITION = "part"
+_WRITE_NO = "write_no"
+_NO_MARKER_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
+Step = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class _Version:
-    """One state of a table: the folders of each partition, and the last batch of a stream that it holds."""
+    """One state of a table: the folders of each partition, and the last batch of a stream that it holds.
+
+    The rows in the folders ``upserts`` replace the earlier ones that have the same ``keys``.
+    """
 
     number: int = 0
     batch_id: int = -1
+    seeded: bool = False
     schema: dict | None = None
     partitions: dict[str, list[str]] = field(default_factory=dict)
+    upserts: list[str] = field(default_factory=list)
+    keys: list[str] = field(default_factory=list)
+
+    def folders(self, partitions: Collection[str] | None = None) -> list[str]:
+        names = self.partitions if partitions is None else sorted(self.partitions.keys() & set(partitions))
+        return [folder for name in names for folder in self.partitions[name]]
 
 
 class VersionedTable:
@@ -50,6 +67,7 @@ class VersionedTable:
         self.partition = partition.cast("string")
         self.rebalance = rebalance
         self._last_seen = _newest_version(spark, self.path)
+        self._own_folders: set[str] = set()
 
     def partitions(self) -> list[str]:
         """The partitions that hold rows."""
@@ -63,36 +81,54 @@ class VersionedTable:
         """The table, or some partitions of it, as it is now. Later changes don't affect the result."""
         return _scan(self.spark, self.path, self._current(), self.schema, partitions)
 
-    def append(
-        self,
-        rows: DataFrame,
-        batch_id: int | None = None,
-        condense: Callable[[DataFrame], DataFrame] = lambda stored: stored,
-    ) -> None:
+    def matching(self, keys: DataFrame, time: str | None = None) -> DataFrame:
+        """The stored rows that agree with a row of ``keys``, from whose columns the partition must follow.
+
+        Only those partitions are opened, and in them only the range that the key column ``time`` covers.
+        """
+        if not self.partitions():
+            return self.read()
+        extremes = {"first": F.min(time).cast("string"), "last": F.max(time).cast("string")} if time else {}
+        wanted = Lookup(keys.distinct(), keys.columns, partitions=self.partitions_present(), **extremes)
+
+        def narrowed(stored: DataFrame) -> DataFrame:
+            bounds = [time_literal(wanted.measures[name]) for name in extremes]
+            return wanted.matching(stored.where(F.col(time).between(*bounds)) if time else stored)
+
+        return _scan(self.spark, self.path, self._current(), self.schema, wanted.measures["partitions"], narrowed)
+
+    def append(self, rows: DataFrame, batch_id: int | None = None, condense: Step = lambda stored: stored) -> None:
         """Add rows. Given a stream's ``batch_id``, a batch that is replayed after a stop is added once.
 
         When a partition's folders are gathered into one, its stored rows pass through ``condense``.
         """
-        current = self._current()
-        if batch_id is not None and batch_id <= current.batch_id:
+        if self._holds(batch_id):
             return
-        scattered = [name for name, folders in current.partitions.items() if len(folders) >= MAX_FOLDERS]
-        if scattered:
+        if scattered := self._scattered():
             rows = union_all([rows, condense(self.read(scattered))])
-        self._commit(rows, replaced=scattered, batch_id=batch_id, gather=bool(scattered))
+        self._commit(self._laid_out(rows, gather=bool(scattered)), scattered, batch_id)
 
     def replace(self, rows: DataFrame, partitions: Collection[str]) -> None:
         """Drop ``partitions`` and add ``rows``, in one step."""
-        self._commit(rows, replaced=partitions)
+        self._commit(self._laid_out(rows), partitions)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], initial: DataFrame | None = None) -> list[str]:
-        """Make each of ``rows`` the only row of its key, and return the partitions of those keys.
+    def upsert(
+        self, rows: DataFrame, keys: Sequence[str], initial: DataFrame | None = None, batch_id: int | None = None
+    ) -> None:
+        """Make each of ``rows`` the only row of its key. A table's upserts must all use the same ``keys``.
 
-        A row's partition must follow from its key. A table that has never been written starts as
-        ``initial``, which is stored in the same step. After a stop the same call can simply be repeated.
+        A row's partition must follow from its key. The first time that ``initial`` is given, its rows are stored
+        beforehand, except those whose key the table already has. After a stop the same call can be repeated, and
+        with a ``batch_id`` it takes effect once.
         """
-        changed = Lookup(rows, keys, partitions=self.partitions_present())
-        return self._rewrite(changed, lambda stored: changed.table, initial)
+        if initial is not None and not self._current().seeded:
+            unknown = _without(conformed(initial, self.schema), self.read(), keys)
+            self._commit(self._laid_out(unknown), seeds=True)
+        if self._holds(batch_id):
+            return
+        if scattered := self._scattered():
+            self._commit(self._laid_out(self.read(scattered), gather=True), scattered)
+        self._commit(self._laid_out(rows), batch_id=batch_id, upsert_keys=keys)
 
     def merge(
         self,
@@ -100,68 +136,115 @@ class VersionedTable:
         keys: Sequence[str],
         resolve: Callable[[DataFrame, DataFrame], DataFrame],
         initial: DataFrame | None = None,
-    ) -> list[str]:
-        """Like ``upsert``, where ``rows`` may repeat a key and a stored row may win over them.
+    ) -> None:
+        """Rewrite the partitions that ``rows`` touch. Dearer than ``upsert``, but readers get plain scans.
 
-        ``resolve`` gets the stored rows of the keys concerned and ``rows``, and gives the rows to keep.
+        ``resolve`` gets the stored rows of the keys concerned and ``rows``, and gives the rows to keep. A table
+        that has never been written starts as ``initial``, which is stored in the same step.
         """
         changed = Lookup(rows.select(*keys).distinct(), keys, partitions=self.partitions_present())
-        return self._rewrite(changed, lambda stored: resolve(stored, rows), initial)
+        touched = changed.measures["partitions"]
+        if initial is not None and self._current().number == 0:
+            contested, others = changed.split(conformed(initial, self.schema), ruled_out=~self.partition.isin(touched))
+        elif touched:
+            contested, others = changed.split(self.read(touched))
+        else:
+            return
+        self.replace(union_all([others, resolve(contested, rows)]), touched)
+
+    def compact(self, file_bytes: int, order: Sequence[str]) -> None:
+        """Rewrite the partitions that have several folders or needlessly many files, sorted by ``order``.
+
+        The new files have about ``file_bytes`` at most, and none of the replaced rows. Readers see no change.
+        """
+        untidy = {}
+        for name, folders in self._current().partitions.items():
+            file_count, size = files.total_size(self.spark, *(f"{self.path}/{folder}" for folder in folders))
+            if len(folders) > 1 or file_count > 2 * math.ceil(size / file_bytes):
+                untidy[name] = size
+        if untidy:
+            rows, in_order = self.read(untidy).withColumn(_PARTITION, self.partition), [_PARTITION, *order]
+            ranges = rows.repartitionByRange(math.ceil(sum(untidy.values()) / file_bytes), *in_order)
+            self._commit(ranges.sortWithinPartitions(*in_order), untidy)
+
+    def reclaim(self) -> None:
+        """Delete the folders that this object wrote and has since replaced. Reads begun before that will fail.
+
+        What other runs wrote is never deleted; ``unused_folders`` lists it.
+        """
+        for folder in self._own_folders - set(self._current().folders()):
+            files.remove_folder(self.spark, f"{self.path}/{folder}")
+            self._own_folders.remove(folder)
 
     def next_version(self) -> int:
         """The number that the next change will have, counting from 1."""
         return self._current().number + 1
 
     def _current(self) -> _Version:
-        if files.exists(self.spark, _version_path(self.path, self._last_seen.number + 1)):
-            self._last_seen = _newest_version(self.spark, self.path)
+        self._last_seen = _newest_version(self.spark, self.path, self._last_seen)
         return self._last_seen
 
-    def _rewrite(
-        self, changed: Lookup, replacement: Callable[[DataFrame], DataFrame], initial: DataFrame | None
-    ) -> list[str]:
-        touched = changed.measures["partitions"]
-        if initial is not None and self._current().number == 0:
-            contested, others = changed.split(conformed(initial, self.schema), ruled_out=~self.partition.isin(touched))
-        elif touched:
-            contested, others = changed.split(self.read(touched))
-        else:
-            return []
-        self._commit(union_all([others, replacement(contested)]), replaced=touched)
-        return touched
+    def _holds(self, batch_id: int | None) -> bool:
+        return batch_id is not None and batch_id <= self._current().batch_id
+
+    def _scattered(self) -> list[str]:
+        return [name for name, folders in self._current().partitions.items() if len(folders) >= MAX_FOLDERS]
+
+    def _laid_out(self, rows: DataFrame, gather: bool = False) -> DataFrame:
+        # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
+        partitioned = conformed(rows, self.schema).withColumn(_PARTITION, self.partition)
+        return partitioned.hint("rebalance", _PARTITION) if gather or self.rebalance else partitioned
 
     def _commit(
-        self, rows: DataFrame, replaced: Collection[str], batch_id: int | None = None, gather: bool = False
+        self,
+        laid_out: DataFrame,
+        replaced: Collection[str] = (),
+        batch_id: int | None = None,
+        upsert_keys: Sequence[str] = (),
+        seeds: bool = False,
     ) -> None:
         before = self._current()
         write = f"data/{uuid.uuid4().hex}"
-        laid_out = conformed(rows, self.schema).withColumn(_PARTITION, self.partition)
-        if gather or self.rebalance:
-            # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
-            laid_out = laid_out.hint("rebalance", _PARTITION)
-        laid_out.write.partitionBy(_PARTITION).parquet(f"{self.path}/{write}")
+        numbered = laid_out.withColumn(_WRITE_NO, F.lit(before.number + 1))
+        numbered.write.options(**_NO_MARKER_FILE).partitionBy(_PARTITION).parquet(f"{self.path}/{write}")
 
         partitions = {name: folders for name, folders in before.partitions.items() if name not in replaced}
-        for folder in files.list_names(self.spark, f"{self.path}/{write}"):
-            name = folder.removeprefix(f"{_PARTITION}=")
-            partitions[name] = [*partitions.get(name, []), f"{write}/{folder}"]
-        last_batch = before.batch_id if batch_id is None else batch_id
-        after = _Version(before.number + 1, last_batch, self.schema.jsonValue(), partitions)
+        upserts = sorted(set(before.upserts) - set(before.folders(replaced)))
+        for entry in files.list_names(self.spark, f"{self.path}/{write}"):
+            name, folder = entry.removeprefix(f"{_PARTITION}="), f"{write}/{entry}"
+            if upsert_keys and name in partitions:
+                upserts.append(folder)
+            partitions[name] = [*partitions.get(name, []), folder]
+            self._own_folders.add(folder)
+        after = _Version(
+            number=before.number + 1,
+            batch_id=before.batch_id if batch_id is None else batch_id,
+            seeded=before.seeded or seeds,
+            schema=self.schema.jsonValue(),
+            partitions=partitions,
+            upserts=upserts,
+            keys=list(upsert_keys or before.keys),
+        )
         files.publish_text(self.spark, _version_path(self.path, after.number), json.dumps(asdict(after)))
         self._last_seen = after
 
 
-def read_versioned(spark: SparkSession, path: str) -> DataFrame:
+def read_versioned(spark: SparkSession, path: str, partitions: Collection[str] | None = None) -> DataFrame:
     """Read the current version of any table that a job has stored, given only its path."""
     current = _newest_version(spark, path)
     if current.number == 0:
         raise FileNotFoundError(f"No table at {path}")
-    return _scan(spark, path, current, StructType.fromJson(current.schema), None)
+    return _scan(spark, path, current, StructType.fromJson(current.schema), partitions)
+
+
+def partition_folders(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The folders of each partition of a table. They stay the same for as long as its rows do."""
+    return _newest_version(spark, path).partitions
 
 
 def unused_folders(spark: SparkSession, path: str) -> list[str]:
     """A table's data folders of older versions and unfinished writes, for a retention job to remove."""
-    used = {folder for folders in _newest_version(spark, path).partitions.values() for folder in folders}
+    used = set(_newest_version(spark, path).folders())
     writes = (f"data/{name}" for name in files.list_names(spark, f"{path}/data"))
     folders = (f"{write}/{name}" for write in writes for name in files.list_names(spark, f"{path}/{write}"))
     return [f"{path}/{folder}" for folder in folders if folder not in used]
@@ -171,17 +254,44 @@ def _version_path(path: str, number: int) -> str:
     return f"{path}/versions/{number:010}.json"
 
 
-def _newest_version(spark: SparkSession, path: str) -> _Version:
-    names = files.list_names(spark, f"{path}/versions")
-    return _Version(**json.loads(files.read_text(spark, f"{path}/versions/{names[-1]}"))) if names else _Version()
+def _newest_version(spark: SparkSession, path: str, known: _Version = _Version()) -> _Version:
+    """Versions are numbered without gaps, so a few probes find the newest and none have to be listed."""
+    number, stride = known.number, 1
+    while stride:
+        if files.exists(spark, _version_path(path, number + stride)):
+            number, stride = number + stride, 2 * stride
+        else:
+            stride //= 2
+    if number == known.number:
+        return known
+    return _Version(**json.loads(files.read_text(spark, _version_path(path, number))))
 
 
 def _scan(
-    spark: SparkSession, path: str, version: _Version, schema: StructType, partitions: Collection[str] | None
+    spark: SparkSession,
+    path: str,
+    version: _Version,
+    schema: StructType,
+    partitions: Collection[str] | None,
+    narrowed: Step = lambda stored: stored,
 ) -> DataFrame:
-    stored = version.partitions
-    names = stored if partitions is None else sorted(stored.keys() & set(partitions))
-    folders = [f"{path}/{folder}" for name in names for folder in stored[name]]
+    def read(folders: Collection[str]) -> DataFrame:
+        reader = spark.read.schema(StructType([*schema]).add(_WRITE_NO, "integer"))
+        return narrowed(reader.parquet(*(f"{path}/{folder}" for folder in sorted(folders))))
+
+    folders = set(version.folders(partitions))
     if not folders:
-        return conformed(spark.range(1).select(), schema).limit(0)
-    return spark.read.schema(schema).parquet(*folders)
+        return no_rows(spark, schema)
+    upserts = folders.intersection(version.upserts)
+    contested = {folder for own in version.partitions.values() if not upserts.isdisjoint(own) for folder in own}
+    parts = [read(folders - contested)] if folders - contested else []
+    if upserts:
+        newest = read(upserts).groupBy(*version.keys).agg(F.max(_WRITE_NO).alias(_WRITE_NO))
+        is_older = F.zeroifnull(f"own.{_WRITE_NO}") < F.col(f"rival.{_WRITE_NO}")
+        parts.append(_without(read(contested), newest, version.keys, is_older))
+    return union_all(parts).select(*schema.names)
+
+
+def _without(rows: DataFrame, rivals: DataFrame, keys: Sequence[str], *conditions: Column) -> DataFrame:
+    same_key = (F.col(f"own.{key}").eqNullSafe(F.col(f"rival.{key}")) for key in keys)
+    return rows.alias("own").join(rivals.alias("rival"), [*same_key, *conditions], "left_anti")

@@ -1,30 +1,11 @@
-"""What all streaming jobs share: starting and resuming, and replaying a stored table as a stream."""
+"""What all streaming jobs share: starting, storing batches and resuming."""
 
-import math
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from gridtally.sources import files
-from gridtally.sources.tables import read_table, table_path
-
-MAX_FILES_PER_BATCH = 10_000
-REPLAY_BATCHES = 3
-
-STATE_PARTITIONS = "spark.sql.shuffle.partitions"
-
-# Large state lives on the executors' disks and not in their heap, and a batch uploads only its changes.
-_LARGE_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+from gridtally.session import with_settings
 
 
 class StreamJob(ABC):
@@ -44,12 +25,8 @@ class StreamJob(ABC):
         return stream
 
     def state_settings(self) -> dict[str, str]:
-        """Settings that the first start fixes for good.
-
-        Unless the session says otherwise, state is kept in RocksDB, in one partition per core.
-        """
-        defaults = {**_LARGE_STATE, STATE_PARTITIONS: str(self.spark.sparkContext.defaultParallelism)}
-        return {key: value for key, value in defaults.items() if self.spark.conf.get(key, None) is None}
+        """For a job that uses Spark's state store, the settings that the first start fixes for good."""
+        return {}
 
     @abstractmethod
     def store(self, batch: DataFrame, batch_id: int) -> None:
@@ -67,66 +44,10 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.folder}/progress")
             .foreachBatch(self.store)
         )
-        with _applied(self.spark, self.state_settings()):
+        with with_settings(self.spark, self.state_settings()):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Work through everything that has arrived, stop, and return the result."""
         self.start(stream, availableNow=True).awaitTermination()
         return self.result()
-
-
-@contextmanager
-def _applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change the session's settings for a moment. A stream copies them when it starts."""
-    earlier = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
-def first_deliveries(stream: DataFrame, id_column: str) -> DataFrame:
-    """One row for each id, however often and however late it is delivered again.
-
-    On a stream, ``dropDuplicates`` sends every copy of an id to one task. So the copies within each
-    block of some thousand rows are dropped first, where they are read.
-    """
-
-    def drop_nearby_copies(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks:
-            _, first_rows = np.unique(block[id_column].to_numpy(), return_index=True)
-            yield block.take(first_rows)
-
-    return stream.mapInArrow(drop_nearby_copies, stream.schema).dropDuplicates([id_column])
-
-
-def files_per_batch(file_count: int, batches: int = REPLAY_BATCHES) -> int:
-    """The batch size that takes ``file_count`` files in about ``batches`` batches, or more if they are many."""
-    return min(max(round(file_count / batches), 1), MAX_FILES_PER_BATCH)
-
-
-def replay_table(
-    spark: SparkSession, data_dir: str, name: str, folder: str, columns: Sequence[str] = ("*",)
-) -> DataFrame:
-    """An input table as a file stream of several batches, for backfilling a streaming job.
-
-    A Parquet table of many files is streamed where it lies. Any other is first cut up into ``folder``,
-    once, so that a resumed stream finds the same files.
-    """
-    path = table_path(data_dir, name)
-    table = read_table(spark, data_dir, name).select(*columns)
-    file_count = len(table.inputFiles())
-    if file_count < REPLAY_BATCHES or not files.exists(spark, path):
-        path = f"{folder}/arrivals"
-        if not files.exists(spark, f"{path}/_SUCCESS"):
-            rows_per_file = math.ceil(table.count() / REPLAY_BATCHES)
-            table.write.option("maxRecordsPerFile", rows_per_file).parquet(path, mode="overwrite")
-        file_count = len(files.list_names(spark, path))
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch(file_count)).parquet(path)

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridtally.functions.periods import epoch_hour, hours, month_label
-from gridtally.operators.joins import Lookup, join_in_tiles
+from gridtally.operators.joins import join_in_tiles
 from gridtally.schema import CARBON, READING_UPDATES, TIME, ZONE_HOUR
 from gridtally.sources.versioned import VersionedTable
-from gridtally.streaming.base import StreamJob, replay_table
+from gridtally.streaming.base import StreamJob
+from gridtally.streaming.replay import replay_table
 from gridtally.workspace import checkpoint_and_measure, output_folder
 
 # A measurement corrects the estimates of its zone-hour that were published up to this long before it.
@@ -68,8 +69,7 @@ class EstimateCorrections(StreamJob):
         return stream.select(*MESSAGE_COLUMNS).dropna(subset=[CARBON, "data_estimated"])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        zone_hours = Lookup(batch.select(*ZONE_HOUR).distinct(), ZONE_HOUR, months=self.messages.partitions_present())
-        earlier = zone_hours.matching(self.messages.read(zone_hours.measures["months"]))
+        earlier = self.messages.matching(batch.select(*ZONE_HOUR), TIME)
         deliveries = earlier.withColumn("is_new", F.lit(False)).unionByName(batch.withColumn("is_new", F.lit(True)))
         distinct = deliveries.groupBy(*MESSAGE_COLUMNS).agg(F.bool_and("is_new").alias("is_new"))
         messages, measures = checkpoint_and_measure(distinct, count=F.count("*"))

@@ -6,16 +6,14 @@ from gridtally.plans.ingest.incremental import HOURLY_EXPORTS, ExportTables
 from gridtally.sources.exports import downloads_folder, restore_exports
 from gridtally.sources.tables import read_table
 from gridtally.sources.text import number_split_lines, with_split_columns
-from gridtally.streaming.base import MAX_FILES_PER_BATCH, StreamJob, files_per_batch
+from gridtally.streaming.base import StreamJob
+from gridtally.streaming.replay import ANY_FILE_AGE, MAX_FILES_PER_BATCH, files_per_batch
 from gridtally.workspace import output_folder
 
-# Downloaders keep a file's original date, and Spark would skip files a week older than its newest.
-_ANY_FILE_AGE = "36500d"
-
 
 def watch_downloads(spark: SparkSession, downloads: str, batch_files: int = MAX_FILES_PER_BATCH) -> DataFrame:
     """The lines of the hourly exports that appear in a folder. A file must appear whole, as by a rename."""
-    reader = spark.readStream.options(maxFilesPerTrigger=batch_files, maxFileAge=_ANY_FILE_AGE)
+    reader = spark.readStream.options(maxFilesPerTrigger=batch_files, maxFileAge=ANY_FILE_AGE)
     return with_split_columns(reader.text(downloads, pathGlobFilter=HOURLY_EXPORTS))
 
 

@@ -1,57 +1,58 @@
 """Streams of published revisions, where a later message replaces an earlier one.
 
 What these jobs remember is as large as the data, so it is kept in month-partitioned tables and not in
-the state store. A batch reads and rewrites only the months that it has messages for.
+the state store. A batch looks up only its own zone-hours, and writes only the messages that win.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gridtally.functions.periods import month_label, month_start
-from gridtally.operators.aggregates import report_means
+from gridtally.functions.periods import month_label
 from gridtally.operators.ordering import position_over
 from gridtally.plans.reports.monthly import RANKING_TABLES
-from gridtally.plans.revisions.merge import newest_messages
-from gridtally.schema import CARBON, CFE, PUBLICATION_ORDER, READING_UPDATES, TIME, ZONE_HOUR
+from gridtally.plans.revisions.merge import NewestMessages
+from gridtally.schema import CARBON, CFE, METRICS, PUBLICATION_ORDER, TIME, ZONE_HOUR
 from gridtally.sources.versioned import VersionedTable
-from gridtally.streaming.base import StreamJob, replay_table
-from gridtally.workspace import output_folder
+from gridtally.streaming.base import StreamJob
+from gridtally.streaming.replay import replay_table
+from gridtally.workspace import checkpoint, output_folder
+
+# A value is summed as a decimal with this many digits on either side of the point, times a power of ten.
+_DIGITS = 12
+_SUM_TYPE = f"decimal(38, {_DIGITS})"
+_SUM_KEY = ["country", "date", *(f"{metric}_scale" for metric in METRICS)]
 
 
 class LatestReadings(StreamJob):
     """Keeps the newest message of each zone and hour in the table ``folder/latest``."""
 
-    def __init__(self, spark: SparkSession, folder: str, columns: Sequence[str] = tuple(READING_UPDATES.names)):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        schema = StructType([READING_UPDATES[name] for name in columns])
-        self.table = VersionedTable(spark, f"{folder}/latest", schema, month_label(TIME))
-
-    def merge(self, messages: DataFrame) -> list[str]:
-        """Upsert the messages that are newer than the stored ones, and return their months."""
-        arrived = messages.select(*self.table.schema.names)
-        return self.table.merge(arrived, ZONE_HOUR, lambda stored, new: newest_messages(stored.unionByName(new)))
+        self.latest = NewestMessages(spark, f"{folder}/latest")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.merge(batch)
+        self.latest.store(self.latest.news_in(batch))
 
     def result(self) -> DataFrame:
-        return self.table.read()
+        return self.latest.table.read()
 
 
 class MonthlyRankings(StreamJob):
     """Keeps every country's monthly means and their rankings in the table ``folder/result``.
 
-    A month's means are computed anew from its newest messages, so a replaced value leaves no trace.
+    A batch adds its winners to the sums of their months and takes out the messages that they replace. The sums
+    are decimals, kept apart by order of magnitude, so even a huge replaced value leaves no trace.
     """
 
     COLUMNS = (*PUBLICATION_ORDER, *ZONE_HOUR, "country", CARBON, CFE)
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.latest = LatestReadings(spark, folder, self.COLUMNS)
+        self.latest = NewestMessages(spark, f"{folder}/latest", self.COLUMNS)
+        by_metric = (f"{metric}_scale double, {metric}_sum {_SUM_TYPE}, {metric}_count bigint" for metric in METRICS)
+        sums = StructType.fromDDL(", ".join(["country string, date string, messages bigint", *by_metric]))
+        self.sums = VersionedTable(spark, f"{folder}/sums", sums, F.lit("all"), rebalance=False)
         schema = StructType.fromDDL(
             "country string, date string, carbon_intensity double, cfe double, "
             "carbon_position bigint, cfe_position bigint"
@@ -59,13 +60,18 @@ class MonthlyRankings(StreamJob):
         self.table = VersionedTable(spark, f"{folder}/result", schema, F.lit("all"), rebalance=False)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        months = self.latest.merge(batch)
-        if not months:
-            return
-        newest = self.latest.table.read(months)
-        revised = newest.groupBy("country", month_start(TIME).alias("date")).agg(*report_means())
-        others = self.table.read().where(~F.col("date").isin(months)).select(*revised.columns)
-        means = others.unionByName(revised.withColumn("date", month_label("date")))
+        news = checkpoint(self.latest.news_in(batch))
+        replaced = news.where(F.col("replaced").isNotNull()).select("replaced.*")
+        # Sums go first: once the messages are stored, a repeated batch would no longer see them as new.
+        self.sums.append(_summed(_terms(news, 1).union(_terms(replaced, -1))), batch_id, condense=_summed)
+        self.latest.store(news)
+
+        means = (
+            _summed(self.sums.read())
+            .where(F.col("messages") > 0)
+            .groupBy("country", "date")
+            .agg(_mean("carbon").alias("carbon_intensity"), _mean("cfe").alias("cfe"))
+        )
         orders = {"carbon_position": RANKING_TABLES["by_carbon_intensity"], "cfe_position": RANKING_TABLES["by_cfe"]}
         country = Window.partitionBy("country")
         positions = {name: position_over(country.orderBy(*order.columns())) for name, order in orders.items()}
@@ -75,6 +81,25 @@ class MonthlyRankings(StreamJob):
         return self.table.read()
 
 
+def _terms(messages: DataFrame, sign: int) -> DataFrame:
+    """What each message adds to the sums of its month, or takes from them."""
+    terms = {"country": F.col("country"), "date": month_label(TIME), "messages": F.lit(sign)}
+    for metric, column in METRICS.items():
+        scale = F.pow(10, _DIGITS * F.floor(F.log10(F.greatest(F.abs(column), F.lit(1))) / _DIGITS))
+        terms[f"{metric}_scale"] = scale
+        terms[f"{metric}_sum"] = (sign * F.col(column) / scale).cast(_SUM_TYPE)
+        terms[f"{metric}_count"] = sign * F.col(column).isNotNull().cast("int")
+    return messages.select(*(term.alias(name) for name, term in terms.items()))
+
+
+def _summed(terms: DataFrame) -> DataFrame:
+    return terms.groupBy(*_SUM_KEY).agg(*(F.sum(name).alias(name) for name in terms.columns if name not in _SUM_KEY))
+
+
+def _mean(metric: str) -> Column:
+    return F.try_divide(F.sum(F.col(f"{metric}_sum") * F.col(f"{metric}_scale")), F.sum(f"{metric}_count"))
+
+
 def stream_latest_readings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Follow the published messages and always hold the newest word on each zone-hour.
 

@@ -7,7 +7,8 @@ from pyspark.sql.types import StructType
 from gridtally.operators.intervals import merge_across_months, merge_within_months, spell_hours
 from gridtally.schema import CARBON, TIME, ZONE_HOUR
 from gridtally.sources.versioned import VersionedTable
-from gridtally.streaming.base import StreamJob, replay_table
+from gridtally.streaming.base import StreamJob
+from gridtally.streaming.replay import replay_table
 from gridtally.workspace import output_folder
 
 HIGH_CARBON = 400.0

@@ -1,6 +1,6 @@
-"""Statistics that Spark's state store keeps current."""
+"""Statistics that are kept current batch by batch."""
 
-from collections.abc import Sequence
+from abc import abstractmethod
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +12,9 @@ from gridtally.plans.points.runs import normalise_records
 from gridtally.plans.reports.yearly import with_report_labels
 from gridtally.schema import CARBON, CFE, TIME
 from gridtally.sources.versioned import VersionedTable
-from gridtally.streaming.base import STATE_PARTITIONS, StreamJob, first_deliveries, replay_table
-from gridtally.workspace import output_folder
+from gridtally.streaming.base import StreamJob
+from gridtally.streaming.replay import replay_table
+from gridtally.workspace import checkpoint, output_folder
 
 # A message published more than this long after its hour is late.
 PROMPT_HOURS = 48
@@ -34,7 +35,7 @@ class YearlyStats(StreamJob):
         self.table = VersionedTable(spark, f"{folder}/result", schema, F.lit("all"), rebalance=False)
 
     def state_settings(self) -> dict[str, str]:
-        return {STATE_PARTITIONS: "4"}
+        return {"spark.sql.shuffle.partitions": "4"}
 
     def transform(self, stream: DataFrame) -> DataFrame:
         groups = stream.groupBy(F.year(TIME).alias("year"), "country")
@@ -48,17 +49,38 @@ class YearlyStats(StreamJob):
 
 
 class RunningAggregate(StreamJob):
-    """A streaming aggregation whose changed groups are upserted into the table ``folder/result``."""
+    """Statistics by group in the table ``folder/result``, over records that may be delivered again at any time.
 
-    output_mode = "update"
+    No watermark may drop a late record, so state would only grow. The ids that have been seen lie in a table by
+    month instead. A batch looks up its own ids and groups, and writes only those.
+    """
+
+    id_column: str
+    time_column: str
 
     def __init__(self, spark: SparkSession, folder: str, keys: str, values: str, partition: Column):
         super().__init__(spark, folder)
-        self.keys: Sequence[str] = StructType.fromDDL(keys).names
+        self.keys = StructType.fromDDL(keys).names
         self.table = VersionedTable(spark, f"{folder}/result", StructType.fromDDL(f"{keys}, {values}"), partition)
+        identity = StructType.fromDDL(f"{self.id_column} bigint, {self.time_column} timestamp_ntz")
+        self.seen = VersionedTable(spark, f"{folder}/seen", identity, month_label(self.time_column))
+
+    @abstractmethod
+    def summarise(self, records: DataFrame) -> DataFrame:
+        """The result table for these distinct records alone."""
+
+    @abstractmethod
+    def combined(self) -> list[Column]:
+        """Aggregates that make one row of a group's stored row, if there is one, and its row from ``summarise``."""
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.upsert(batch, self.keys)
+        repeats = self.seen.matching(batch.select(self.id_column, self.time_column), self.time_column)
+        records = checkpoint(batch.distinct().join(repeats, self.id_column, "left_anti"))
+        added = self.summarise(records)
+        parts = self.table.matching(added.select(*self.keys), "window_start").unionByName(added)
+        # The result goes first: once the ids are stored, a repeated batch would no longer see its records as new.
+        self.table.upsert(parts.groupBy(*self.keys).agg(*self.combined()), self.keys, batch_id=batch_id)
+        self.seen.append(records, batch_id)
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -67,47 +89,72 @@ class RunningAggregate(StreamJob):
 class SlidingCarbon(RunningAggregate):
     """Each zone's carbon statistics over 24 hours, every six hours, from a stream of published messages.
 
-    Late messages are counted but left out of the statistics. The state holds each message's id, since
-    a message may be delivered again at any time.
+    Late messages are counted but left out of the statistics.
     """
 
     COLUMNS = ("update_id", "published_at", TIME, "zone_id", CARBON)
 
+    id_column = "update_id"
+    time_column = TIME
+
     def __init__(self, spark: SparkSession, folder: str):
         keys = "zone_id string, window_start timestamp_ntz"
-        values = "messages bigint, late_messages bigint, carbon_mean double, carbon_max double"
+        values = "messages bigint, late_messages bigint, carbon_mean double, carbon_max double, carbon_count bigint"
         super().__init__(spark, folder, keys, values, month_label("window_start"))
 
     def transform(self, stream: DataFrame) -> DataFrame:
+        return stream.select(*self.COLUMNS)
+
+    def summarise(self, records: DataFrame) -> DataFrame:
         late = F.col("published_at") > F.col(TIME) + hours(PROMPT_HOURS)
         prompt_carbon = F.when(~late, F.col(CARBON))
-        windows = (
-            first_deliveries(stream.select(*self.COLUMNS), "update_id")
-            .groupBy("zone_id", F.window(TIME, "24 hours", "6 hours"))
-            .agg(
-                F.count_if(~late).alias("messages"),
-                F.count_if(late).alias("late_messages"),
-                F.avg(prompt_carbon).alias("carbon_mean"),
-                F.max(prompt_carbon).alias("carbon_max"),
-            )
+        windows = records.groupBy("zone_id", F.window(TIME, "24 hours", "6 hours")).agg(
+            F.count_if(~late).alias("messages"),
+            F.count_if(late).alias("late_messages"),
+            F.avg(prompt_carbon).alias("carbon_mean"),
+            F.max(prompt_carbon).alias("carbon_max"),
+            F.count(prompt_carbon).alias("carbon_count"),
         )
         return windows.withColumn("window_start", F.col("window.start")).drop("window")
 
+    def combined(self) -> list[Column]:
+        counts = (F.sum(name).alias(name) for name in ("messages", "late_messages", "carbon_count"))
+        return [*counts, _pooled_mean("carbon_mean", "carbon_count"), F.max("carbon_max").alias("carbon_max")]
+
+    def result(self) -> DataFrame:
+        return self.table.read().drop("carbon_count")
+
 
 class RunReport(RunningAggregate):
     """Run-time statistics per configuration and year from a stream of run records, each ``run_id`` once."""
 
     _CONFIGURATION = ("measurement", "tag_api", "tag_format", "tag_cache", "tag_custom")
 
+    id_column = "run_id"
+    time_column = "finished_at"
+
     def __init__(self, spark: SparkSession, folder: str):
         keys = ", ".join([*(f"{name} string" for name in self._CONFIGURATION), "window_start date"])
         super().__init__(spark, folder, keys, "mean double, stddev double, count bigint", F.year("window_start"))
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        runs = normalise_records(stream.where(F.col("query_duration").isNotNull())).select(
-            "run_id", *self._CONFIGURATION, year_start("finished_at").alias("window_start"), "query_duration"
-        )
-        return first_deliveries(runs, "run_id").groupBy(*self.keys).agg(*spread_stats("query_duration"))
+        runs = normalise_records(stream.where(F.col("query_duration").isNotNull()))
+        return runs.select("run_id", "finished_at", *self._CONFIGURATION, "query_duration")
+
+    def summarise(self, records: DataFrame) -> DataFrame:
+        years = records.withColumn("window_start", year_start("finished_at"))
+        return years.groupBy(*self.keys).agg(*spread_stats("query_duration"))
+
+    def combined(self) -> list[Column]:
+        count = F.sum("count")
+        within = F.sum(F.zeroifnull("stddev") ** 2 * (F.col("count") - 1))
+        between = (F.max("mean") - F.min("mean")) ** 2 * F.min("count") * F.max("count") / count
+        stddev = F.sqrt(F.try_divide(within + between, count - 1))
+        return [_pooled_mean("mean", "count"), stddev.alias("stddev"), count.alias("count")]
+
+
+def _pooled_mean(mean: str, count: str) -> Column:
+    return F.try_divide(F.sum(F.col(mean) * F.col(count)), F.sum(count)).alias(mean)
 
 
 def stream_yearly_stats(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -122,3 +122,8 @@ def data_folder(folder: Path, **tables: Iterable[dict]) -> str:
 def csv_files(folder: Path) -> list[list[str]]:
     """The lines of each data file in a folder, in name order."""
     return [path.read_text(encoding="utf-8").splitlines() for path in sorted(folder.glob("part-*"))]
+
+
+def rows_on_disk(folder: Path) -> int:
+    """The rows of all Parquet files under a folder, in use or not."""
+    return sum(pq.read_metadata(path).num_rows for path in folder.rglob("part-*.parquet"))

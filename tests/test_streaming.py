@@ -2,11 +2,12 @@
 
 import pytest
 
+from gridtally.plans.ingest.incremental import ExportLoader
 from gridtally.schema import INPUT_TABLES
 from gridtally.sources import versioned
-from gridtally.streaming.base import replay_table
 from gridtally.streaming.corrections import EstimateCorrections, stream_estimate_corrections
 from gridtally.streaming.exports import ExportIngest, watch_downloads
+from gridtally.streaming.replay import replay_table
 from gridtally.streaming.revisions import (
     LatestReadings,
     MonthlyRankings,
@@ -23,7 +24,7 @@ from gridtally.streaming.statistics import (
     stream_yearly_stats,
 )
 from tests import odd_tables
-from tests.building import at, export_line, reading, write_exports, write_rows
+from tests.building import at, data_folder, export_line, message, reading, rows_on_disk, write_exports, write_rows
 from tests.comparing import assert_matches_sql, assert_rows
 
 
@@ -124,12 +125,65 @@ def test_watched_exports_are_loaded_once_across_a_stop(spark, tmp_path):
     assert_rows(job.tables.quarantine.read().drop("load_id"), [("A_hourly.csv", 3, "blank", "")])
 
 
-@pytest.mark.parametrize("file_count", [1, 6])
-def test_a_table_is_replayed_whole_in_several_batches(spark, tmp_path, file_count):
-    for index in range(file_count):
-        write_rows(tmp_path / f"readings.parquet/{index}.parquet", "readings", [reading("2024-01-01")] * 30)
+@pytest.mark.parametrize("names", [[""], list("abcdef")], ids=["one file", "a folder"])
+def test_a_table_is_replayed_whole_in_several_batches(spark, tmp_path, names):
+    for name in names:
+        write_rows(tmp_path / "readings.parquet" / name, "readings", [reading("2024-01-01")] * 30)
     job = YearlyStats(spark, tmp_path / "job")
     query = job.start(replay_table(spark, str(tmp_path), "readings", job.folder), availableNow=True)
     query.awaitTermination()
-    assert [progress.numInputRows for progress in query.recentProgress] == [10 * file_count] * 3
-    assert (tmp_path / "job/arrivals").exists() == (file_count == 1)
+    assert [progress.numInputRows for progress in query.recentProgress] == [10 * len(names)] * 3
+    assert (tmp_path / "job/arrivals").exists() == (len(names) == 1)
+
+
+@pytest.mark.parametrize(
+    ("name", "job"),
+    [
+        ("readings", stream_yearly_stats),
+        ("readings", stream_high_carbon_spells),
+        ("reading_updates", stream_sliding_carbon),
+        ("reading_updates", stream_latest_readings),
+        ("reading_updates", stream_monthly_rankings),
+        ("reading_updates", stream_estimate_corrections),
+        ("run_log", stream_run_report),
+    ],
+)
+def test_a_job_follows_its_table_from_one_file_to_four(spark, tmp_path, name, job):
+    rows = odd_tables.all_tables()[name]
+    for index in range(4):
+        write_rows(tmp_path / f"{name}.parquet/{index}.parquet", name, rows[index::4])
+        assert_matches_sql(job(spark, str(tmp_path), str(tmp_path / "out")), job, str(tmp_path))
+
+
+def test_a_single_file_is_read_once_and_may_not_change(spark, tmp_path):
+    data, output = data_folder(tmp_path, readings=[reading("2024-01-01")]), str(tmp_path / "out")
+    for _ in range(2):
+        assert_rows(stream_yearly_stats(spark, data, output).select("row_count"), [(1,)])
+    with pytest.raises(ValueError, match="new output"):
+        stream_yearly_stats(spark, data_folder(tmp_path, readings=[reading("2024-01-01")] * 2), output)
+
+
+def test_a_job_follows_the_loaded_exports(spark, tmp_path):
+    for count, name in enumerate(["A_hourly.csv", "B_hourly.csv"], 1):
+        ExportLoader(spark, str(tmp_path)).run(write_exports(tmp_path / "raw", {name: [export_line()]}))
+        assert_rows(stream_yearly_stats(spark, str(tmp_path), str(tmp_path)).select("row_count"), [(count,)])
+
+
+def test_a_replaced_message_leaves_no_trace_in_the_monthly_means(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_FOLDERS", 1)
+    job, hours = MonthlyRankings(spark, tmp_path / "job"), [at("2024-01-01", hour) for hour in range(3)]
+    first = [(300.37, "Italy"), (1e300, "Italy"), (5.0, "Atlantis")]
+    early = [message(i, "2024-02-01", hours[i], carbon, country=name) for i, (carbon, name) in enumerate(first)]
+    job.catch_up(deliver(spark, tmp_path / "in", "reading_updates", early))
+    late = [message(10 + i, "2024-02-02", hours[i], 300.37) for i in (1, 2)]
+    means = job.catch_up(deliver(spark, tmp_path / "in", "reading_updates", late))
+    assert_rows(means, [("Italy", "2024_01", 300.37, 40.0, 0, 0)])
+
+
+@pytest.mark.parametrize(("kind", "most_rows"), [(LatestReadings, 1), (MonthlyRankings, 3), (SlidingCarbon, 5)])
+def test_a_batch_of_one_message_writes_a_few_rows(spark, tmp_path, kind, most_rows):
+    job, many = kind(spark, tmp_path / "job"), [message(i, "2024-02-01", at("2024-01-01", i)) for i in range(700)]
+    job.catch_up(deliver(spark, tmp_path / "in", "reading_updates", many))
+    before = rows_on_disk(tmp_path / "job")
+    job.catch_up(deliver(spark, tmp_path / "in", "reading_updates", [message(700, "2024-02-02", "2024-01-09", 1.0)]))
+    assert 0 < rows_on_disk(tmp_path / "job") - before <= most_rows
