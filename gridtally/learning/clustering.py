@@ -31,9 +31,10 @@ _SETTLED_DISTANCE = 0.005
 
 _ZONE_FEATURES = ["carbon_mean", "cfe_mean"]
 
-# Silhouettes are taken on a grid of this many cells per standard deviation, out to that many deviations.
+# Silhouettes are taken on a grid of this many cells per standard deviation. From about that many deviations
+# on, cells widen in proportion to their distance, so even the farthest zones add few.
 _CELLS_PER_DEVIATION = 8
-_GRID_DEVIATIONS = 4
+_WIDENING_FROM = 4
 
 
 def assign_clusters(points: DataFrame, keys: Sequence[str], cluster_counts: Sequence[int], seed: int) -> DataFrame:
@@ -68,8 +69,7 @@ def silhouettes(assigned: DataFrame, cluster_counts: Sequence[int]) -> DataFrame
     x, y = F.col("point")[0], F.col("point")[1]
 
     def cell(axis: Column) -> Column:
-        on_grid = F.least(F.greatest(axis, F.lit(-_GRID_DEVIATIONS)), F.lit(_GRID_DEVIATIONS))
-        return F.floor(on_grid * _CELLS_PER_DEVIATION)
+        return F.floor(F.asinh(axis / _WIDENING_FROM) * _WIDENING_FROM * _CELLS_PER_DEVIATION)
 
     def membership(k: int) -> Column:
         return F.struct(F.lit(k).alias("clusters"), F.col(f"cluster_of_{k}").alias("cluster"))

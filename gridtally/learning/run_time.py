@@ -10,7 +10,7 @@ import math
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,9 +29,11 @@ DATASET_SIZES = ("country", "region")
 
 _CONFIGURATION = ["measurement", *RUN_TAGS]
 _SHORTEST_SECONDS = 0.001
-_MAX_TERMS = 1000
 _RIDGE = 0.01
 
+# Terms are hashed, so there may be any number. A setting occurs in seven, which won't all share their buckets.
+_TERM_BUCKETS = 1024
+
 # A label's correction counts half once it has this many runs.
 _LABEL_PRIOR_RUNS = 20
 
@@ -60,7 +62,7 @@ class RunTimeModel:
         if configurations.isEmpty():
             return None
         stages = [
-            CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_MAX_TERMS),
+            HashingTF(inputCol="terms", outputCol="features", numFeatures=_TERM_BUCKETS),
             LinearRegression(weightCol="runs", solver="normal", regParam=_RIDGE),
         ]
         regression = Pipeline(stages=stages).fit(configurations)

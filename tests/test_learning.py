@@ -9,7 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridtally.learning import forecast, run_time
-from gridtally.learning.clustering import cluster_daily_shapes, cluster_zones, shape_clusters, zone_clusters
+from gridtally.learning.clustering import (
+    cluster_daily_shapes,
+    cluster_zones,
+    shape_clusters,
+    silhouettes,
+    zone_clusters,
+)
 from gridtally.learning.decomposition import decompose, seasonal_decomposition
 from gridtally.learning.faults import detect_faulty_series
 from gridtally.learning.imputation import MixModel, impute_and_test, impute_missing_carbon
@@ -239,3 +245,19 @@ def test_models_are_finite_on_odd_rows_and_empty_on_none(spark, odd_data, empty_
     values = [row[estimate] for row in odd.collect()]
     assert values and all(map(math.isfinite, values))
     assert empty.dtypes == odd.dtypes and empty.isEmpty()
+
+
+def test_the_silhouette_holds_for_zones_far_beyond_four_deviations(spark):
+    near = np.random.default_rng(0).normal(0, 0.5, (30, 2))
+    points = np.vstack([near, [[x, 5.0] for x in (4.5, 5, 6, 7, 9, 12, 16, 25, 40, 90)]])
+    labels = np.array([0] * 30 + [1] * 10)
+    assigned = frame(spark, "point array<double>, cluster_of_2 int", zip(points.tolist(), labels.tolist()))
+    assert silhouettes(assigned, [2]).first().silhouette == pytest.approx(silhouette(points, labels), abs=0.002)
+
+
+def test_a_rare_setting_moves_its_prediction_among_thousands_of_terms(spark):
+    settings = [(f"format{index}", api) for index in range(300) for api in ("df", "sql")]
+    usual = [run_point("2024-01-01", 10.0, format=name, api=api) for name, api in settings]
+    runs = table(spark, "run_points", [*usual, run_point("2024-01-01", 80.0, format="rare")])
+    predicted = {row.tag_format: row.predicted for row in run_time.RunTimeModel.fit(runs).predict(runs).collect()}
+    assert predicted.pop("rare") > 60 and max(predicted.values()) < 13
