@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 from gridtally.functions.periods import Moment, as_utc, in_range
 from gridtally.learning.evaluation import prediction_errors, save_with_errors
 from gridtally.operators.joins import Lookup
-from gridtally.operators.series import along_series, daily_profiles, hours_of_day, trailing_sum, with_lookback
+from gridtally.operators.series import (
+    along_series,
+    daily_profiles,
+    hours_of_day,
+    trailing_count,
+    trailing_sum,
+    with_lookback,
+)
 from gridtally.schema import TIME, ZONE_HOUR
 from gridtally.sources.results import save_table
 from gridtally.sources.tables import read_table
@@ -104,12 +111,11 @@ def _with_features(days: DataFrame, levels: Lookup) -> DataFrame:
     despiked = F.zip_with(raised, "most", lambda value, most: F.least(value, most))
     departure = F.zip_with(despiked, "usual", lambda value, usual: value - usual).alias("departure")
     departures = levels.attach(days, "left").select("zone_id", "day", "profile", "usual", departure)
-    known = F.col("departure").isNotNull().cast("int")
     features = {"day_before": F.max("carbon").over(along_series().rangeBetween(-LEAD_HOURS, -LEAD_HOURS))}
     for name, lag in _LAGS.items():
         features[name] = F.zeroifnull(F.max("departure").over(along_series().rangeBetween(-lag, -lag)))
     for name, span in _SPANS.items():
-        total, count = (trailing_sum(value, span, LEAD_HOURS) for value in ("departure", known))
+        total, count = trailing_sum("departure", span, LEAD_HOURS), trailing_count("departure", span, LEAD_HOURS)
         features[name] = F.zeroifnull(F.try_divide(total, count))
     return with_lookback(departures, history_hours(), features).where(F.col("day_before").isNotNull())
 

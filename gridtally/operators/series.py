@@ -70,11 +70,16 @@ def with_lookback(days: DataFrame, lookback_hours: int, columns: Mapping[str, Co
 def trailing_sum(value: Column | str, span_hours: int, delay_hours: int = 0) -> Column:
     """The sum over the ``span_hours`` clock hours that end ``delay_hours`` before each row's hour.
 
-    A difference of two running sums costs the same for any span, whereas Spark adds up a sliding
-    frame anew for every row.
+    Each span is added up anew. A difference of running sums would let one huge value blur all later ones.
     """
+    span = along_series().rangeBetween(1 - delay_hours - span_hours, -delay_hours)
+    return F.zeroifnull(F.sum(value).over(span))
+
+
+def trailing_count(value: Column | str, span_hours: int, delay_hours: int = 0) -> Column:
+    """The number of values that ``trailing_sum`` adds up. Counts are exact, so running ones can be subtracted."""
 
     def up_to(hours_ago: int) -> Column:
-        return F.zeroifnull(F.sum(value).over(along_series().rangeBetween(Window.unboundedPreceding, -hours_ago)))
+        return F.count(value).over(along_series().rangeBetween(Window.unboundedPreceding, -hours_ago))
 
     return up_to(delay_hours) - up_to(delay_hours + span_hours)

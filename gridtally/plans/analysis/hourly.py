@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gridtally.functions.arrays import sum_of
 from gridtally.functions.numbers import TOLERANCE, tie_rounded
 from gridtally.functions.periods import hours, midnight
-from gridtally.operators.series import HOURS_PER_DAY, daily_profiles, trailing_sum, with_lookback
+from gridtally.operators.series import HOURS_PER_DAY, daily_profiles, trailing_count, trailing_sum, with_lookback
 from gridtally.sources.tables import read_table
 
 SMOOTHING_HOURS = (24, 168)
@@ -19,7 +19,7 @@ def trailing_means(readings: DataFrame, spans: Sequence[int] = SMOOTHING_HOURS)
     """Each hourly value with the mean and number of the values in each span of clock hours that ends there."""
     columns = {}
     for span in spans:
-        count = trailing_sum(F.lit(1), span)
+        count = trailing_count("carbon", span)
         columns |= {f"mean_{span}h": trailing_sum("carbon", span) / count, f"hours_{span}h": count}
     return with_lookback(daily_profiles(readings), max(spans) - 1, columns)
 
