@@ -1,5 +1,7 @@
 """Evaluating timing experiments: what is fastest, where the time goes, and which runs are still owed."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,8 +27,8 @@ PLANNED_SETUPS = (
 )
 PLANNED_RUNS = 10
 
-# A gap between two mean run times is clear if it exceeds this many standard errors.
-CLEAR_GAP_ERRORS = 2.0
+# Of experiments whose configurations differ only by noise, at most about this share get any called slower.
+FALSE_ALARM_RATE = 0.05
 
 _PLAN_COLUMNS = ["measurement", "tag_api", "tag_format", "tag_cache"]
 
@@ -53,18 +55,39 @@ def speedups(run_times: DataFrame) -> DataFrame:
     ).where(is_contender)
 
 
-def gaps_to_fastest(run_times: DataFrame, errors: float = CLEAR_GAP_ERRORS) -> DataFrame:
-    """Each configuration's ``gap`` to the fastest of its experiment, and Welch's standard error of that gap.
+def gaps_to_fastest(run_times: DataFrame, false_alarm_rate: float = FALSE_ALARM_RATE) -> DataFrame:
+    """Each configuration's ``gap`` to the fastest of its experiment, and whether Welch's test finds it real.
 
+    Any configuration might have come out fastest by luck, so the test is corrected for all ordered pairs of them.
     Configurations with a single run are left out, since it says nothing about their spread.
     """
     configurations = run_times.groupBy(*RUN_CONFIGURATION).agg(*spread_stats("field_value")).where(F.col("count") > 1)
-    by_speed = Window.partitionBy(*_EXPERIMENT).orderBy(tie_rounded("mean"), *_PLAN_COLUMNS)
+    experiment = Window.partitionBy(*_EXPERIMENT)
+    by_speed = experiment.orderBy(tie_rounded("mean"), *_PLAN_COLUMNS)
+
+    def with_fastest(value: Column) -> Column:
+        return value + F.first(value).over(by_speed)
+
     squared_error = F.col("stddev") ** 2 / F.col("count")
-    gap = F.col("mean") - F.first("mean").over(by_speed)
-    gap_error = F.sqrt(squared_error + F.first(squared_error).over(by_speed))
-    clearly_slower = gap > errors * gap_error + TOLERANCE
-    return configurations.withColumns({"gap": gap, "gap_error": gap_error, "clearly_slower": clearly_slower})
+    uncertainty = with_fastest(squared_error**2 / (F.col("count") - 1))
+    compared = configurations.withColumns(
+        {
+            "gap": F.col("mean") - F.first("mean").over(by_speed),
+            "gap_error": F.sqrt(with_fastest(squared_error)),
+            "freedom": F.try_divide(with_fastest(squared_error) ** 2, uncertainty),
+            "rivals": F.count("*").over(experiment),
+        }
+    )
+    gap, pairs = F.col("gap"), F.col("rivals") * (F.col("rivals") - 1)
+    by_chance = F.zeroifnull(_t_tail_bound(F.try_divide(gap, "gap_error"), F.col("freedom")))
+    clearly_slower = (gap > TOLERANCE) & (pairs * by_chance < false_alarm_rate)
+    return compared.withColumn("clearly_slower", clearly_slower).drop("freedom", "rivals")
+
+
+def _t_tail_bound(t: Column, freedom: Column) -> Column:
+    """Slightly more than the chance that Student's t exceeds ``t``: Wallace's normal deviate, and Mills' ratio."""
+    z = F.sqrt((freedom - 0.5) * F.log1p(t**2 / freedom))
+    return F.when(z < 1, 1.0).otherwise(F.exp(-(z**2) / 2) / (z * math.sqrt(2 * math.pi)))
 
 
 def phase_shares(points: DataFrame) -> DataFrame:
@@ -122,13 +145,13 @@ def run_speedup_vs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return speedups(read_run_times(spark, data_dir))
 
 
-def run_gaps_to_fastest(spark: SparkSession, data_dir: str, errors: float = CLEAR_GAP_ERRORS) -> DataFrame:
+def run_gaps_to_fastest(spark: SparkSession, data_dir: str, false_alarm_rate: float = FALSE_ALARM_RATE) -> DataFrame:
     """Tell which configurations are really slower than the fastest, and which differ only by noise.
 
-    One row per configuration with several runs. It is ``clearly_slower`` if its gap exceeds ``errors`` standard
-    errors.
+    One row per configuration with at least two runs. Where only noise tells an experiment's configurations apart,
+    the chance that any is marked ``clearly_slower`` is at most about ``false_alarm_rate``.
     """
-    return gaps_to_fastest(read_run_times(spark, data_dir), errors)
+    return gaps_to_fastest(read_run_times(spark, data_dir), false_alarm_rate)
 
 
 def run_phase_shares(spark: SparkSession, data_dir: str) -> DataFrame:
