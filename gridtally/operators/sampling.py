@@ -1,32 +1,36 @@
 """Repeatable simple random samples of an exact size per group."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.operators.joins import Lookup
 from gridtally.operators.ordering import with_group_positions
 from gridtally.workspace import checkpoint_and_measure
 
-_COPIES_PER_CHUNK = 65_536
+
+def with_places(rows: DataFrame) -> DataFrame:
+    """Add ``place``, which tells the copies of a row apart: where it lies in its file, or else in its partition."""
+    try:
+        stored_at = rows.metadataColumn("_metadata")
+        return rows.withColumn("place", F.xxhash64(stored_at["file_name"], stored_at["row_index"]))
+    except AnalysisException:
+        return rows.withColumn("place", F.monotonically_increasing_id())
 
 
 def stratified_sample(rows: DataFrame, quotas: Lookup, seed: int, margin: float = 6.0) -> DataFrame:
     """Draw ``sample_size`` of the ``value_count`` rows of each group in ``quotas``, without replacement.
 
-    Every row, and every copy of a repeated row, gets a lottery ticket from its values and ``seed``; a
-    group's lowest tickets win. So the sample doesn't depend on how the rows are stored or split. Only
-    tickets low enough to have a chance, by ``margin`` standard deviations, are sorted. Should that
-    leave a group short, the margin is widened, which never changes who wins.
+    Rows must be distinct, which ``with_places`` sees to. Each gets a lottery ticket from its values and ``seed``,
+    and a group's lowest tickets win. Only tickets low enough to have a chance, by ``margin`` standard deviations,
+    leave the scan. Should that leave a group short, the margin is widened, which never changes who wins.
     """
     wanted = quotas.table.agg(F.zeroifnull(F.sum("sample_size"))).first()[0]
     # A hash skips nulls, so rows that differ only in where a null stands need telling apart.
     digest = F.xxhash64(F.lit(seed), *rows.columns, *map(F.isnull, rows.columns))
-    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-    distinct = quotas.attach(counted).withColumn("digest", digest)
+    tickets = quotas.attach(rows).withColumn("ticket", F.shiftrightunsigned(digest, 11) / float(2**53))
     while True:
         cutoff = (F.col("sample_size") + margin * (F.sqrt("sample_size") + margin)) / F.col("value_count")
-        hopeful = distinct.where((F.col("copies") > 1) | (_ticket(F.lit(1)) <= cutoff))
-        tickets = _each_copy(hopeful).withColumn("ticket", _ticket(F.col("copy")))
         ranked = with_group_positions(tickets.where(F.col("ticket") <= cutoff), quotas.keys, ["ticket"])
         winners = ranked.where(F.col("position") < F.col("sample_size")).select(*rows.columns)
         sample, measures = checkpoint_and_measure(winners, drawn=F.count("*"))
@@ -35,18 +39,3 @@ def stratified_sample(rows: DataFrame, quotas: Lookup, seed: int, margin: float
         if quotas.table.where(cutoff < 1).isEmpty():
             raise ValueError("A group has fewer rows than its sample size")
         margin = 2 * margin + 1
-
-
-def _ticket(copy: Column) -> Column:
-    """A number that is uniform from 0 to 1, for that copy of a row."""
-    return F.shiftrightunsigned(F.xxhash64("digest", copy.cast("long")), 11) / float(2**53)
-
-
-def _each_copy(counted: DataFrame) -> DataFrame:
-    """Repeat each row ``copies`` times, numbered as ``copy``. Many tasks share a much repeated row."""
-    copies, first = F.col("copies"), F.col("first_copy")
-    counted, measures = checkpoint_and_measure(counted, most=F.zeroifnull(F.max(copies)))
-    chunks = counted.withColumn("first_copy", F.explode(F.sequence(F.lit(1), copies, F.lit(_COPIES_PER_CHUNK))))
-    if measures["most"] > _COPIES_PER_CHUNK:
-        chunks = chunks.repartition(counted.sparkSession.sparkContext.defaultParallelism)
-    return chunks.withColumn("copy", F.explode(F.sequence(first, F.least(first + (_COPIES_PER_CHUNK - 1), copies))))

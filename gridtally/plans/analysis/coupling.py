@@ -3,16 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridtally.functions.numbers import TOLERANCE, tie_rounded
 from gridtally.functions.periods import day_of
-from gridtally.functions.places import zone_code
+from gridtally.functions.places import is_national, zone_code
 from gridtally.operators.components import connected_components
-from gridtally.operators.correlation import best_partners, correlated_links, pairwise_correlations
+from gridtally.operators.correlation import correlated_links, pairwise_correlations
 from gridtally.operators.joins import Lookup
 from gridtally.schema import CARBON, TIME
 from gridtally.sources.tables import read_table
 from gridtally.workspace import checkpoint
 
 LEAST_SHARED_DAYS = 10
+LEAST_STAND_IN_DAYS = 30
 LINK_CORRELATION = 0.7
 
 
@@ -41,6 +43,39 @@ def coupled_groups(readings: DataFrame, least_correlation: float = LINK_CORRELAT
     return Lookup(sizes, ["group_id"]).attach(zones, "left").fillna({"group_size": 1})
 
 
+def stand_ins(readings: DataFrame, least_days: int = LEAST_STAND_IN_DAYS) -> DataFrame:
+    """For each zone, the better match of two: its national zone (``IT``), or its country's other areas (``IT-*``).
+
+    Both come from one total per country and day, so the work grows with the zones and not with their pairs.
+    """
+    means = readings.groupBy("zone_id", day_of(TIME).alias("day")).agg(F.avg(CARBON).alias("carbon"))
+    days = checkpoint(means.dropna(subset="carbon")).withColumn("code", zone_code())
+    of_area = F.when(~is_national(), F.col("carbon"))
+    totals = days.groupBy("code", "day").agg(
+        F.max(F.when(is_national(), F.col("carbon"))).alias("national"),
+        F.sum(of_area).alias("area_sum"),
+        F.count(of_area).alias("areas"),
+    )
+    others = F.try_divide(F.col("area_sum") - F.zeroifnull(of_area), F.col("areas") - of_area.isNotNull().cast("int"))
+    national = F.when(~is_national(), F.col("national"))
+    offers = F.stack(F.lit(2), "code", national, F.concat("code", F.lit("-*")), others).alias("stand_in", "offer")
+    varies = F.least(*(F.max(name) - F.min(name) for name in ("carbon", "offer"))) >= TOLERANCE
+    pearson = F.try_divide(F.covar_pop("carbon", "offer"), F.stddev_pop("carbon") * F.stddev_pop("offer"))
+    best = F.min_by(F.struct("stand_in", "days", "correlation"), F.struct(-tie_rounded("correlation"), "stand_in"))
+    return (
+        Lookup(totals, ["code", "day"])
+        .attach(days)
+        .select("zone_id", "carbon", offers)
+        .dropna(subset="offer")
+        .groupBy("zone_id", "stand_in")
+        .agg(F.count("*").alias("days"), F.when(varies, pearson).alias("correlation"))
+        .where((F.col("days") >= least_days) & F.col("correlation").isNotNull())
+        .groupBy("zone_id")
+        .agg(best.alias("best"))
+        .select("zone_id", "best.*", (tie_rounded("best.correlation") >= LINK_CORRELATION).alias("reliable"))
+    )
+
+
 def zone_correlations(spark: SparkSession, data_dir: str, least_days: int = LEAST_SHARED_DAYS) -> DataFrame:
     """Correlate the daily carbon intensity of the zones within each country.
 
@@ -60,10 +95,10 @@ def coupled_zone_groups(spark: SparkSession, data_dir: str, least_correlation: f
     return coupled_groups(read_table(spark, data_dir, "readings"), least_correlation)
 
 
-def stand_in_zones(spark: SparkSession, data_dir: str, least_days: int = LEAST_SHARED_DAYS) -> DataFrame:
-    """Name for each zone the one of its country that follows it most closely, to fall back on in an outage.
+def stand_in_zones(spark: SparkSession, data_dir: str, least_days: int = LEAST_STAND_IN_DAYS) -> DataFrame:
+    """Say what each zone can fall back on in an outage: its national zone, or the mean of its fellow areas.
 
-    One row per zone that correlates with any other over at least ``least_days`` days.
+    One row per zone that shares at least ``least_days`` days with either. A stand-in is ``reliable`` if it
+    correlates as strongly as coupled zones do.
     """
-    series = daily_series(read_table(spark, data_dir, "readings"))
-    return best_partners(series, least_days).toDF("zone_id", "stand_in", "days", "correlation")
+    return stand_ins(read_table(spark, data_dir, "readings"), least_days)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.operators.joins import Lookup
-from gridtally.operators.sampling import stratified_sample
+from gridtally.operators.sampling import stratified_sample, with_places
 from gridtally.schema import CARBON, READING_COLUMNS, TIME
 from gridtally.sources.results import save_table
 from gridtally.sources.tables import read_table
@@ -20,7 +20,7 @@ def preview_means(
     readings: DataFrame, sample_path: str, seed: int = 0, one_in: int = ONE_IN, least_rows: int = LEAST_ROWS
 ) -> DataFrame:
     """Save a sample of each country's and year's carbon readings, and give its mean beside the sizes."""
-    values = readings.where(F.col(CARBON).isNotNull()).withColumn("year", F.year(TIME))
+    values = with_places(readings).where(F.col(CARBON).isNotNull()).withColumn("year", F.year(TIME))
     count = F.count("*")
     size = F.least(F.greatest(F.ceil(count / one_in), F.lit(least_rows)), count)
     quotas = Lookup(values.groupBy(*_GROUP).agg(count.alias("value_count"), size.alias("sample_size")), _GROUP)

@@ -13,7 +13,7 @@ from gridtally.operators import clipping, sampling
 from gridtally.operators.aggregates import latest
 from gridtally.operators.clipping import clipped_stats
 from gridtally.operators.components import connected_components
-from gridtally.operators.correlation import best_partners, correlated_links, pairwise_correlations
+from gridtally.operators.correlation import correlated_links, pairwise_correlations
 from gridtally.operators.intervals import merge_across_months, merge_within_months
 from gridtally.operators.joins import Lookup, join_in_tiles, join_side_by_side
 from gridtally.operators.ordering import with_group_positions, with_scan_positions, with_scan_ranks
@@ -226,14 +226,6 @@ def test_few_links_connect_what_all_strong_pairs_connect(spark, family_series, b
     assert len(links) < len(strong)
 
 
-@pytest.mark.parametrize("block_members", [256, 4])
-def test_the_best_partner_is_the_best_of_all_pairs(spark, family_series, block_members):
-    pairs = [pair for pair in plain_correlations(family_series) if pair[3] is not None]
-    pairs += [(second, first, *rest) for first, second, *rest in pairs]
-    best = {pair[0]: pair for pair in sorted(pairs, key=lambda pair: (-round(pair[3], 6), pair[1]), reverse=True)}
-    assert_rows(best_partners(series_frame(spark, family_series), 10, block_members), best.values())
-
-
 def test_spells_join_across_whole_months_and_not_across_a_missing_hour(spark):
     hours = [*range(1500), *range(1501, 1503), 20, 21]
     rows = [("IT", at("2023-12-31", hour), at("2023-12-31", hour), float(hour % 900)) for hour in hours]
@@ -247,12 +239,13 @@ def test_spells_join_across_whole_months_and_not_across_a_missing_hour(spark):
     assert_rows(merge_across_months(merge_within_months(spells)), expected)
 
 
-def draw_sample(spark, rows, sizes, seed=0, **options):
+def draw_sample(spark, rows, sizes, seed=0, step=1, **options):
     counts = Counter(key for key, _ in rows)
     wanted = [(key, counts[key], size) for key, size in sizes.items()]
     quotas = frame(spark, "key string, value_count long, sample_size long", wanted)
-    values = frame(spark, "key string, value int", rows)
-    return Counter(map(tuple, sampling.stratified_sample(values, Lookup(quotas, ["key"]), seed, **options).collect()))
+    values = frame(spark, "key string, value int, place int", [(*row, place) for place, row in enumerate(rows)][::step])
+    sample = sampling.stratified_sample(values, Lookup(quotas, ["key"]), seed, **options)
+    return Counter(row[:2] for row in sample.collect())
 
 
 def test_a_sample_depends_on_the_seed_but_not_on_row_order_or_margin(spark):
@@ -261,13 +254,12 @@ def test_a_sample_depends_on_the_seed_but_not_on_row_order_or_margin(spark):
     sample = draw_sample(spark, rows, sizes)
     assert Counter(key for key, _ in sample.elements()) == sizes
     assert sample <= Counter(rows)
-    assert draw_sample(spark, rows[::-1], sizes, margin=0) == sample
+    assert draw_sample(spark, rows, sizes, step=-1, margin=0) == sample
     assert draw_sample(spark, rows, sizes, seed=1) != sample
 
 
-def test_each_copy_of_a_repeated_row_has_its_own_chance(spark, monkeypatch):
+def test_each_copy_of_a_repeated_row_has_its_own_chance(spark):
     rows = [("a", value) for value in range(1, 4001)] + [("a", 0)] * 2000
     sample = draw_sample(spark, rows, {"a": 600})
     assert 160 < sample["a", 0] < 240
-    monkeypatch.setattr(sampling, "_COPIES_PER_CHUNK", 64)
-    assert draw_sample(spark, rows, {"a": 600}) == sample
+    assert draw_sample(spark, rows, {"a": 600}, step=-1) == sample

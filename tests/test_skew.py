@@ -41,8 +41,8 @@ def hot_data(tmp_path_factory) -> str:
     return str(folder)
 
 
-def shuffled_rows_by_stage(spark, action: Callable[[], object]) -> list[list[int]]:
-    """For each stage that ``action`` ran, the number of rows that each task received from a shuffle."""
+def ended_tasks(spark, action: Callable[[], object]) -> list[dict]:
+    """The event log's record of each task that ``action`` ran."""
     [path] = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
     with path.open("rb") as log:
 
@@ -60,9 +60,13 @@ def shuffled_rows_by_stage(spark, action: Callable[[], object]) -> list[list[int
         log.seek(path.stat().st_size)
         read_all_events()
         action()
-        tasks = [json.loads(line) for line in read_all_events() if line.startswith(b'{"Event":"SparkListenerTaskEnd"')]
+        return [json.loads(line) for line in read_all_events() if line.startswith(b'{"Event":"SparkListenerTaskEnd"')]
+
+
+def shuffled_rows_by_stage(spark, action: Callable[[], object]) -> list[list[int]]:
+    """For each stage that ``action`` ran, the number of rows that each task received from a shuffle."""
     stages = defaultdict(list)
-    for task in tasks:
+    for task in ended_tasks(spark, action):
         shuffle = task.get("Task Metrics", {}).get("Shuffle Read Metrics", {})
         stages[task["Stage ID"]].append(shuffle.get("Total Records Read", 0))
     return list(stages.values())
@@ -112,3 +116,12 @@ def test_a_plain_shuffle_on_the_hot_key_is_noticed(spark, hot_data, small_tasks)
 )
 def test_no_task_receives_the_hot_key_whole(spark, hot_data, small_tasks, name):
     assert lopsided_stages(spark, lambda: JOBS[name](spark, hot_data)) == []
+
+
+def test_a_sample_of_one_in_a_hundred_shuffles_a_small_part_of_the_table(spark, small_tasks, tmp_path):
+    rows = [reading(at("2024-01-01", index % 8000), index / 7, zone=f"Z{index % 97}") for index in range(60_000)]
+    write_rows(tmp_path / "readings.parquet", "readings", rows)
+    tasks = ended_tasks(spark, lambda: JOBS["sampled_yearly_means"](spark, str(tmp_path)).collect())
+    written = [task["Task Metrics"]["Shuffle Write Metrics"] for task in tasks]
+    assert sum(metrics["Shuffle Records Written"] for metrics in written) < len(rows) / 20
+    assert sum(metrics["Shuffle Bytes Written"] for metrics in written) < 3 * len(rows)
