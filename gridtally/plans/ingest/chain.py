@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gridtally.operators.joins import stack
-from gridtally.plans.ingest.combine import combine_exports
+from gridtally.plans.ingest.combine import DATASET_PATTERNS, combine_exports
 from gridtally.plans.ingest.convert import convert_datasets
 from gridtally.plans.reports.runner import ReportOptions, ReportResult, run_reports
 from gridtally.sources.datasets import combined_folder, dataset_path
@@ -39,6 +39,6 @@ def raw_to_reports(spark: SparkSession, data_dir: str, output: str | None = None
     ``report``.
     """
     root = output_folder(spark, output)
-    results = build_reports(spark, restore_downloads(spark, data_dir, root), root)
+    results = build_reports(spark, restore_downloads(spark, data_dir, root, DATASET_PATTERNS.values()), root)
     months = results["monthly"].series.withColumnsRenamed({"carbon_intensity": "carbon_mean", "cfe": "cfe_mean"})
     return stack({"yearly": results["yearly"].series, "monthly": months}, "report")

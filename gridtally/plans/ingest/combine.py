@@ -39,5 +39,6 @@ def combine_raw_exports(spark: SparkSession, data_dir: str, output: str | None =
     Replaces the datasets in ``dataset/combined``. Returns each one's distinct lines with their ``copies``.
     """
     root = output_folder(spark, output)
-    datasets = combine_exports(spark, restore_downloads(spark, data_dir, root), combined_folder(root))
+    downloads = restore_downloads(spark, data_dir, root, DATASET_PATTERNS.values())
+    datasets = combine_exports(spark, downloads, combined_folder(root))
     return stack(datasets, "dataset").groupBy("dataset", "line_text").agg(F.count("*").alias("copies"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridtally.operators.aggregates import metric_stats, row_count
 from gridtally.operators.joins import stack
-from gridtally.plans.ingest.combine import combine_exports
+from gridtally.plans.ingest.combine import DATASET_PATTERNS, combine_exports
 from gridtally.plans.ingest.validate import accepted_readings, rejected_lines
 from gridtally.schema import TIME
 from gridtally.session import run_together
@@ -28,10 +28,11 @@ from gridtally.workspace import output_folder
 TYPED_FORMATS = ("parquet", "avro")
 
 
-def convert_datasets(spark: SparkSession, folder: str, file_format: str) -> None:
+def convert_datasets(spark: SparkSession, folder: str, file_format: str, by_country: bool = False) -> None:
     """Rewrite every ``NAME.csv`` in ``folder`` as ``NAME.parquet`` or ``NAME.avro``, replacing earlier output.
 
-    Invalid lines go to the table ``quarantine/NAME`` in the same folder, with their reason.
+    Invalid lines go to the table ``quarantine/NAME`` in the same folder, with their reason. ``by_country`` gives
+    each country files of its own.
     """
     if file_format not in TYPED_FORMATS:
         raise ValueError(f"Can only convert to one of {TYPED_FORMATS}, not {file_format!r}")
@@ -39,31 +40,37 @@ def convert_datasets(spark: SparkSession, folder: str, file_format: str) -> None
     for path in list_datasets(spark, folder, "csv"):
         stem = path.rpartition("/")[2].removesuffix(".csv")
         lines = spark.read.text(files.literal(path)).toDF("line_text")
-        writes.append(partial(write_readings, accepted_readings(lines), f"{folder}/{stem}.{file_format}"))
+        writes.append(partial(write_readings, accepted_readings(lines), f"{folder}/{stem}.{file_format}", by_country))
         writes.append(partial(save_table, rejected_lines(lines), f"{folder}/quarantine/{stem}"))
     run_together(spark, writes)
 
 
-def convert_to_parquet(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def convert_to_parquet(
+    spark: SparkSession, data_dir: str, output: str | None = None, by_country: bool = False
+) -> DataFrame:
     """Give the combined datasets names and types as Parquet, the fastest input for the reports.
 
     Combines the downloads first. Returns the valid readings of each ``dataset`` as read back from its files.
     """
-    return _combine_and_convert(spark, data_dir, output_folder(spark, output), "parquet")
+    return _combine_and_convert(spark, data_dir, output_folder(spark, output), "parquet", by_country)
 
 
-def convert_to_avro(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def convert_to_avro(
+    spark: SparkSession, data_dir: str, output: str | None = None, by_country: bool = False
+) -> DataFrame:
     """Give the combined datasets names and types as Avro, for consumers that read whole rows.
 
     Combines the downloads first. Returns the valid readings of each ``dataset`` as read back from its files.
     """
-    return _combine_and_convert(spark, data_dir, output_folder(spark, output), "avro")
+    return _combine_and_convert(spark, data_dir, output_folder(spark, output), "avro", by_country)
 
 
-def _combine_and_convert(spark: SparkSession, data_dir: str, root: str, file_format: str) -> DataFrame:
+def _combine_and_convert(
+    spark: SparkSession, data_dir: str, root: str, file_format: str, by_country: bool
+) -> DataFrame:
     folder = combined_folder(root)
-    names = combine_exports(spark, restore_downloads(spark, data_dir, root), folder)
-    convert_datasets(spark, folder, file_format)
+    names = combine_exports(spark, restore_downloads(spark, data_dir, root, DATASET_PATTERNS.values()), folder)
+    convert_datasets(spark, folder, file_format, by_country)
     return stack({name: read_readings(spark, dataset_path(folder, name, file_format)) for name in names}, "dataset")
 
 

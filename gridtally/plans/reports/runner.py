@@ -21,6 +21,7 @@ from gridtally.sources.datasets import (
     dataset_path,
     format_of,
     list_datasets,
+    read_country,
     read_readings,
     write_readings,
 )
@@ -138,7 +139,7 @@ def _yearly_result(spark: SparkSession, options: ReportOptions) -> ReportResult:
 
 def _monthly_result(spark: SparkSession, options: ReportOptions) -> ReportResult:
     paths = options.monthly_datasets or options.datasets or _stored_datasets(spark, options, options.country)
-    readings = read_readings(spark, *paths)
+    readings = read_country(spark, options.country, *paths) if options.country else read_readings(spark, *paths)
     build = monthly.monthly_tables_in_sql if options.api == "sql" else monthly.monthly_tables
     tables = build(monthly.of_country(readings, options.country), options.months, options.cache)
     series = tables[monthly.SERIES_TABLE]

@@ -1,13 +1,15 @@
 """Readings datasets as headerless CSV, Parquet or Avro. A dataset's path ends in its format."""
 
+import hashlib
 from collections.abc import Sequence
 from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from gridtally.functions.text import empty_as_null
-from gridtally.schema import READING_COLUMNS, READINGS, conformed
+from gridtally.schema import READING_COLUMNS, READINGS, conformed, no_rows
 from gridtally.sources import files
 
 # Avro goes by its class name, which Spark resolves without the separate connector package.
@@ -20,6 +22,9 @@ _CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTraili
 # Only writers name the time format. Without one, Spark reads such times with a faster parser.
 CSV_WRITE_OPTIONS = {**_CSV_DIALECT, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
 
+# A country's folder is named by a digest, since file systems differ on case, spaces and accents in names.
+_COUNTRY_KEY = "country_key"
+
 
 def combined_folder(root: str) -> str:
     """The folder under ``root`` that holds the datasets."""
@@ -53,8 +58,13 @@ def read_readings(spark: SparkSession, *paths: str) -> DataFrame:
     Parquet and Avro are read with their own schema, and eleven columns under other names are taken in
     order. A malformed CSV value fails the read, so convert or validate unchecked exports first.
     """
-    file_format = format_of(*paths)
+    return _read(spark, format_of(*paths), paths)
+
+
+def _read(spark: SparkSession, file_format: str, paths: Sequence[str]) -> DataFrame:
     reader = spark.read.format(_SPARK_FORMATS[file_format])
+    if len(paths) > 1 and any(is_by_country(spark, path) for path in paths):
+        reader = reader.option("recursiveFileLookup", True)
     if file_format == "csv":
         reader = reader.schema(READINGS).options(mode="FAILFAST", **_CSV_DIALECT)
     rows = reader.load([str(path) for path in paths])
@@ -65,16 +75,47 @@ def read_readings(spark: SparkSession, *paths: str) -> DataFrame:
     return conformed(rows, READINGS)
 
 
-def write_readings(readings: DataFrame, path: str, cluster_by: Sequence[str] = ()) -> None:
+def write_readings(readings: DataFrame, path: str, by_country: bool = False) -> None:
     """Replace the dataset at ``path``. Empty text becomes null, since CSV can't tell the two apart.
 
-    ``cluster_by`` gathers equal values of those columns in the same files, splitting large groups, so
-    that a filter on them, such as one country, skips most of a Parquet dataset.
+    ``by_country`` gives each country a folder of its own, into which as many tasks write as it needs.
     """
-    file_format = format_of(path)
+    _write(readings, str(path), format_of(path), by_country)
+
+
+def is_by_country(spark: SparkSession, path: str) -> bool:
+    """Whether the dataset at ``path`` has a folder per country."""
+    return files.any_match(spark, f"{files.literal(str(path))}/{_COUNTRY_KEY}=*")
+
+
+def read_country(spark: SparkSession, country: str | None, *paths: str) -> DataFrame:
+    """One country's rows of some datasets. Of those laid out by country, no other country's files are opened."""
+    laid_out = [path for path in paths if is_by_country(spark, path)]
+    own = [folder for path in laid_out if files.exists(spark, folder := _country_folder(path, country))]
+    opened = [*own, *(path for path in paths if path not in laid_out)]
+    rows = _read(spark, format_of(*paths), opened) if opened else no_rows(spark, READINGS)
+    return rows.where(F.col("country") == country if country else F.isnull("country"))
+
+
+def reload_country(readings: DataFrame, path: str, country: str | None) -> None:
+    """In a dataset laid out by country, replace one country's files by its rows among ``readings``."""
+    spark = readings.sparkSession
+    if not is_by_country(spark, path) and files.list_names(spark, path):
+        raise ValueError(f"{path} is not laid out by country")
+    own = readings.where(empty_as_null("country").eqNullSafe(country or None))
+    _write(own, _country_folder(path, country), format_of(path), by_country=False)
+
+
+def _country_folder(path: str, country: str | None) -> str:
+    return f"{path}/{_COUNTRY_KEY}=c{hashlib.sha256((country or '').encode()).hexdigest()}"
+
+
+def _write(readings: DataFrame, path: str, file_format: str, by_country: bool) -> None:
     text_columns = [field.name for field in READINGS if field.dataType == StringType()]
     rows = readings.select(*READING_COLUMNS).withColumns({name: empty_as_null(name) for name in text_columns})
-    if cluster_by:
-        rows = rows.hint("rebalance", *cluster_by).sortWithinPartitions(*cluster_by)
+    writer = rows.write
+    if by_country:
+        key = F.concat(F.lit("c"), F.sha2(F.coalesce("country", F.lit("")), 256))
+        writer = rows.withColumn(_COUNTRY_KEY, key).hint("rebalance", _COUNTRY_KEY).write.partitionBy(_COUNTRY_KEY)
     options = CSV_WRITE_OPTIONS if file_format == "csv" else {}
-    rows.write.format(_SPARK_FORMATS[file_format]).options(**options).save(str(path), mode="overwrite")
+    writer.format(_SPARK_FORMATS[file_format]).options(**options).save(path, mode="overwrite")

@@ -1,9 +1,11 @@
 """The download folder: one CSV export per zone and year, each with a header line."""
 
 import itertools
+import re
 import uuid
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Iterable, Iterator
+from functools import partial, reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +19,7 @@ from gridtally.operators.joins import union_all
 from gridtally.sources import files
 from gridtally.sources.tables import read_table
 from gridtally.sources.text import read_numbered_lines
+from gridtally.workspace import reachable_folder
 
 # An export of a whole year has fewer lines than this.
 _USUAL_LINES = 10_000
@@ -39,10 +42,14 @@ def hourly_data_lines(lines: DataFrame) -> DataFrame:
     return data_lines(lines).where(F.col("file_name").contains("hourly"))
 
 
-def restore_downloads(spark: SparkSession, data_dir: str, root: str) -> str:
-    """Unpack the archived downloads, the table ``export_lines``, under ``root`` and return their folder."""
+def restore_downloads(spark: SparkSession, data_dir: str, root: str, patterns: Iterable[str] = ("*",)) -> str:
+    """Unpack the archived downloads, the table ``export_lines``, under ``root`` and return their folder.
+
+    Files that can't match any of the globs ``patterns`` are left in the archive.
+    """
     folder = downloads_folder(root)
-    restore_exports(read_table(spark, data_dir, "export_lines"), folder)
+    wanted = reduce(or_, (F.col("file_name").like(_loosely_like(pattern)) for pattern in patterns))
+    restore_exports(read_table(spark, data_dir, "export_lines").where(wanted), folder)
     return folder
 
 
@@ -71,10 +78,15 @@ def restore_exports(lines: DataFrame, folder: str) -> int:
         .sortWithinPartitions("file_name", line_no)
         .select("file_name", F.col("line_text").cast("binary"))
     )
-    location = files.make_folder(lines.sparkSession, folder)
+    location = files.make_folder(lines.sparkSession, reachable_folder(lines.sparkSession, folder))
     return pieces.mapInArrow(partial(_write_files, location), "file_name string").count()
 
 
+def _loosely_like(glob: str) -> str:
+    """A ``LIKE`` pattern that matches all that the glob does, and perhaps more."""
+    return re.sub(r"[\[{\\].*|[*?]", "%", glob)
+
+
 def _write_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     system, directory = _open_folder(folder)
     for name, runs in itertools.groupby(_runs_of_one_file(batches), key=lambda run: run[0]):

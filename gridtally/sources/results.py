@@ -3,9 +3,15 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from gridtally.sources.datasets import CSV_WRITE_OPTIONS
 
+_BYTE_ORDER_MARK = "\ufeff"
+
+# Spark numbers a partition's rows from a multiple of this.
+_IDS_PER_PARTITION = 2**33
+
 
 def save_csv(rows: DataFrame, path: str, headers: Mapping[str, str] | None = None) -> None:
     """Write CSV files with headers. Sorted rows keep their order across the files, taken by name.
@@ -28,6 +34,12 @@ def save_table(rows: DataFrame, path: str) -> DataFrame:
 
 
 def save_lines(lines: DataFrame, path: str) -> DataFrame:
-    """Write ``line_text`` as text files and return a scan of them."""
-    lines.select("line_text").write.mode("overwrite").text(path)
+    """Write ``line_text`` as text files and return a scan of them.
+
+    Readers drop a byte-order mark at the start of a file, so a first line that begins with one gets another.
+    """
+    line, starts_file = F.col("line_text"), F.monotonically_increasing_id() % _IDS_PER_PARTITION == 0
+    marked = F.when(starts_file & line.startswith(_BYTE_ORDER_MARK), F.concat(F.lit(_BYTE_ORDER_MARK), line))
+    writer = lines.select(marked.otherwise(line).alias("line_text")).write
+    writer.option("maxRecordsPerFile", 0).mode("overwrite").text(path)
     return lines.sparkSession.read.text(path).toDF("line_text")

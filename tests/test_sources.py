@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gridtally import workspace
 from gridtally.schema import READING_COLUMNS, READINGS
 from gridtally.sources import versioned
-from gridtally.sources.datasets import FORMATS, read_readings, write_readings
+from gridtally.sources.datasets import FORMATS, read_country, read_readings, reload_country, write_readings
 from gridtally.sources.exports import read_exports, restore_exports
 from gridtally.sources.point_store import PointStore
 from gridtally.sources.results import in_one_file, save_csv
@@ -16,7 +17,7 @@ from gridtally.sources.text import read_numbered_lines
 from gridtally.sources.versioned import VersionedTable, read_versioned, unused_folders
 from gridtally.workspace import checkpoint, output_folder, shared_folder
 from tests import odd_tables
-from tests.building import archive, at, csv_files, export_line, reading, run_point, table
+from tests.building import archive, at, csv_files, export_line, frame, reading, run_point, table
 from tests.comparing import assert_rows
 
 
@@ -25,16 +26,38 @@ def test_readings_survive_every_format(spark, tmp_path, file_format):
     rows = [reading("2021-03-28 02:00", 1e-7, None, country=text, zone_name=text) for text in odd_tables.ODD_TEXT]
     paths = [str(tmp_path / f"{name}.{file_format}") for name in ("first", "second")]
     write_readings(table(spark, "readings", rows), paths[0])
-    write_readings(table(spark, "readings", rows), paths[1], cluster_by=["country"])
+    write_readings(table(spark, "readings", rows), paths[1], by_country=True)
     both = read_readings(spark, *paths)
     assert both.schema == READINGS
     assert_rows(both, [[None if row[name] == "" else row[name] for name in READING_COLUMNS] for row in rows * 2])
 
 
+@pytest.mark.parametrize("file_format", ["parquet", "avro"])
+def test_a_time_with_a_zone_is_read_as_utc_in_any_session(spark, tmp_path, file_format):
+    path, zoned = str(tmp_path / f"zoned.{file_format}"), F.lit("2023-12-31T23:00:00Z").cast("timestamp")
+    write_readings(table(spark, "readings", [reading("2021-06-01")]).withColumn("datetime_utc", zoned), path)
+    assert_rows(read_readings(spark, path).select("datetime_utc"), [(at("2023-12-31 23:00"),)])
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "avro"])
+def test_one_country_is_read_and_reloaded_without_the_files_of_the_others(spark, tmp_path, file_format):
+    path, countries = str(tmp_path / f"all.{file_format}"), ["Italy", "Italy ", "ITALY", "007", "Côte, d'/x", None, ""]
+    write_readings(table(spark, "readings", [reading("2024-01-01", 1.0, country=c) for c in countries]), path, True)
+    before, [italian] = set(read_readings(spark, path).inputFiles()), read_country(spark, "Italy", path).inputFiles()
+    assert len(before) == 6 and read_country(spark, "Atlantis", path).collect() == []
+    assert read_country(spark, None, path).count() == 2
+
+    again = [reading("2024-01-01", 2.0), reading("2024-01-01", 3.0, country="007")]
+    reload_country(table(spark, "readings", again), path, "Italy")
+    assert before - set(read_readings(spark, path).inputFiles()) == {italian}
+    expected = [("Italy", 2.0), *((country or None, 1.0) for country in countries[1:])]
+    assert_rows(read_readings(spark, path).select("country", "co2_intensity_direct"), expected)
+
+
 def test_a_dataset_with_other_column_names_is_read_by_position(spark, tmp_path):
     rows, path = table(spark, "readings", [reading("2021-06-01", 7.0)]), str(tmp_path / "foreign.parquet")
-    guessed_types = {"datetime_utc": "timestamp", "co2_intensity_direct": "int"}
-    foreign = rows.withColumns({name: F.col(name).cast(kind) for name, kind in guessed_types.items()})
+    zoned = F.lit("2021-06-01T00:00:00Z").cast("timestamp")
+    foreign = rows.withColumns({"datetime_utc": zoned, "co2_intensity_direct": F.lit(7)})
     foreign.toDF(*"abcdefghijk").write.parquet(path)
     assert read_readings(spark, path).schema == READINGS
     assert_rows(read_readings(spark, path), rows.collect())
@@ -140,6 +163,29 @@ def test_a_partition_scattered_by_appends_is_gathered_again(spark, numbers, monk
     assert ids(numbers.read()) == [0, 0, 0, *range(30)]
 
 
+@pytest.mark.parametrize("max_folders", [64, 2], ids=["as written", "gathered"])
+def test_the_last_upsert_of_a_key_replaces_all_its_earlier_rows(spark, tmp_path, any_size, monkeypatch, max_folders):
+    monkeypatch.setattr(versioned, "MAX_FOLDERS", max_folders)
+    columns = "key string, value int"
+    stored = VersionedTable(spark, tmp_path, StructType.fromDDL(columns), F.isnull("key"))
+    stored.append(frame(spark, columns, [("a", 1), ("a", 2), ("b", 3), (None, 4)]))
+    for batch_id, rows in [(0, [("a", 5), ("c", 6)]), (1, [("c", 7), (None, 8)]), (0, [("c", 6)])]:
+        stored.upsert(frame(spark, columns, rows), ["key"], batch_id=batch_id)
+    stored.append(frame(spark, columns, [("a", 9)]))
+    assert_rows(read_versioned(spark, str(tmp_path)), [("a", 5), ("a", 9), ("b", 3), ("c", 7), (None, 8)])
+    assert_rows(stored.matching(frame(spark, "key string", [("c",), ("c",), (None,), ("d",)])), [("c", 7), (None, 8)])
+
+
+def test_a_table_reclaims_only_what_it_wrote_itself(spark, numbers):
+    later = VersionedTable(spark, numbers.path, numbers.schema, numbers.partition)
+    for count in (2, 3):
+        later.replace(spark.range(count), ["0"])
+    later.reclaim()
+    assert ids(spark.read.parquet(*unused_folders(spark, numbers.path))) == list(range(10))
+    numbers.reclaim()
+    assert unused_folders(spark, numbers.path) == [] and ids(later.read()) == [0, 1, 2, *range(10, 30)]
+
+
 def test_a_reader_sees_what_another_writer_has_stored_since(spark, numbers):
     VersionedTable(spark, numbers.path, numbers.schema, numbers.partition).append(spark.range(30, 32))
     assert ids(numbers.read()) == list(range(32))
@@ -173,3 +219,11 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_cluster_may_not_write_to_local_disks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    assert output_folder(spark, str(tmp_path)) == f"file:{tmp_path}"
+    monkeypatch.setattr(workspace, "shared_folder", lambda spark: "hdfs://localhost/shared")
+    with pytest.raises(ValueError, match="of its own"):
+        output_folder(spark, str(tmp_path))
