@@ -9,10 +9,12 @@ from gridtally.jobs import JOBS, JOBS_BY_SUBJECT
 from gridtally.plans.ingest.combine import DATASET_PATTERNS, combine_exports
 from gridtally.plans.ingest.convert import TYPED_FORMATS, convert_datasets
 from gridtally.plans.ingest.incremental import ExportLoader
+from gridtally.plans.points.compaction import FILE_MEGABYTES, compact_and_report
 from gridtally.plans.reports.runner import APIS, MODES, RESULT_NAMES, ReportOptions, run_reports
 from gridtally.session import get_session
 from gridtally.sources.datasets import FORMATS, combined_folder
 from gridtally.sources.exports import downloads_folder
+from gridtally.sources.point_store import PointStore
 from gridtally.streaming.exports import ExportIngest, watch_downloads
 
 _SHOWN_ROWS = 100
@@ -36,10 +38,10 @@ def _combine(root: str, downloads: str | None, datasets: list[list[str]] | None)
     combine_exports(get_session(), downloads or downloads_folder(root), combined_folder(root), patterns)
 
 
-def _convert(root: str, formats: Sequence[str]) -> None:
+def _convert(root: str, formats: Sequence[str], by_country: bool) -> None:
     """Rewrite every combined CSV dataset as typed Parquet and Avro."""
     for file_format in formats:
-        convert_datasets(get_session(), combined_folder(root), file_format)
+        convert_datasets(get_session(), combined_folder(root), file_format, by_country)
 
 
 def _load(root: str, downloads: str | None) -> None:
@@ -66,6 +68,11 @@ def _report(show: int, **settings) -> None:
             print(f"{report} report, {phase}: {seconds:.3f} s")
 
 
+def _compact(root: str, file_megabytes: float) -> None:
+    """Condense the point store into few files, and list the folders that it no longer uses."""
+    compact_and_report(PointStore.under(get_session(), root), file_megabytes)
+
+
 def _list() -> None:
     """List the jobs that the run command knows."""
     lines = []
@@ -110,12 +117,15 @@ def _parser() -> argparse.ArgumentParser:
         metavar=("NAME", "PATTERN"),
         help="a dataset and the glob of its exports; may be repeated (default: italy and sweden)",
     )
-    add(_convert, root).add_argument("--formats", nargs="+", choices=TYPED_FORMATS, default=TYPED_FORMATS)
+    convert = add(_convert, root)
+    convert.add_argument("--formats", nargs="+", choices=TYPED_FORMATS, default=TYPED_FORMATS)
+    convert.add_argument("--by-country", action="store_true", help="give each country files of its own")
     add(_load, root, downloads)
     add(_watch, root, downloads).add_argument(
         "--every", metavar="INTERVAL", help="keep watching, for example every '1 minute' (default: catch up and stop)"
     )
     _add_report_options(add(_report, root))
+    add(_compact, root).add_argument("--file-megabytes", type=float, default=FILE_MEGABYTES, help="size to aim for")
     add(_list)
     jobs = add(_run).add_subparsers(required=True, metavar="JOB")
     for name, job in JOBS.items():
@@ -155,4 +165,7 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Callable) -> None:
         if bool in kinds:
             parser.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
         elif kind := next((kind for kind in (str, float, int) if kind in kinds), None):
-            parser.add_argument(flag, type=kind, default=parameter.default, help="default: %(default)s")
+            count = "+" if isinstance(parameter.default, tuple) else None
+            parser.add_argument(flag, type=kind, nargs=count, default=parameter.default, help="default: %(default)s")
+        if name == "field":
+            parser.add_argument("--all-fields", dest=name, action="store_const", const=None, help="mix all fields")

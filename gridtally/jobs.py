@@ -25,8 +25,10 @@ from gridtally.plans.ingest.combine import combine_raw_exports
 from gridtally.plans.ingest.convert import convert_to_avro, convert_to_parquet, scan_by_suffix
 from gridtally.plans.ingest.incremental import ingest_new_exports
 from gridtally.plans.ingest.inventory import infer_export_types, missing_exports
+from gridtally.plans.ingest.layout import store_by_country
 from gridtally.plans.ingest.reconcile import reconcile_exports
 from gridtally.plans.ingest.validate import validate_exports
+from gridtally.plans.points.compaction import compact_point_store
 from gridtally.plans.points.results import (
     publish_daily_points,
     publish_monthly_points,
@@ -36,6 +38,7 @@ from gridtally.plans.points.results import (
 from gridtally.plans.points.runs import load_line_protocol, merge_run_points, runs_line_protocol, store_run_points
 from gridtally.plans.quality.cleaning import dedupe_readings, reading_range_checks
 from gridtally.plans.quality.gaps import fill_short_gaps, missing_hour_gaps, monthly_coverage
+from gridtally.plans.quality.labels import repair_zone_labels
 from gridtally.plans.quality.outliers import carbon_outliers
 from gridtally.plans.quality.provenance import estimated_share, source_usage
 from gridtally.plans.reports.extracts import project_readings, sort_readings
@@ -46,6 +49,7 @@ from gridtally.plans.reports.yearly import join_stats, yearly_country_stats, yea
 from gridtally.plans.revisions.history import revision_history, revision_impact
 from gridtally.plans.revisions.merge import merge_reading_updates, refresh_monthly_stats
 from gridtally.plans.timings.comparisons import (
+    experiment_report,
     join_series,
     runs_by_api,
     runs_by_cache,
@@ -73,6 +77,7 @@ JOBS_BY_SUBJECT = {
         combine_raw_exports,
         convert_to_parquet,
         convert_to_avro,
+        store_by_country,
         validate_exports,
         ingest_new_exports,
         raw_to_reports,
@@ -109,6 +114,7 @@ JOBS_BY_SUBJECT = {
         runs_line_protocol,
         load_line_protocol,
         publish_daily_points,
+        compact_point_store,
     ),
     "Run timings": (
         runs_by_api,
@@ -117,6 +123,7 @@ JOBS_BY_SUBJECT = {
         runs_by_size_api,
         runs_by_size_cache,
         runs_by_size_format,
+        experiment_report,
         run_speedup_vs_baseline,
         run_gaps_to_fastest,
         run_phase_shares,
@@ -129,6 +136,7 @@ JOBS_BY_SUBJECT = {
     "Data quality": (
         monthly_coverage,
         dedupe_readings,
+        repair_zone_labels,
         reading_range_checks,
         missing_hour_gaps,
         fill_short_gaps,

@@ -1,10 +1,13 @@
 """The six standard comparisons of run times, and the dashboard reads behind them.
 
 Each comparison holds some tags fixed, varies one, and ranks that tag's values from fastest to slowest.
-The tag ``custom`` is the label of an experiment, mostly its dataset size: ``country`` or ``region``.
+The tag ``custom`` is the label of an experiment, mostly its dataset size: ``country`` or ``region``. A job's
+``field`` is the phase that it times: computing, saving (``fs_duration``) or publishing (``influx_duration``).
+``None`` mixes the values of all fields.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,11 +23,50 @@ from gridtally.schema import TIMING_MEASUREMENTS
 from gridtally.sources.tables import read_table
 
 
+class Comparison(NamedTuple):
+    """The runs that a comparison takes, the tag that it varies, and the tag within whose values it ranks."""
+
+    chosen: Callable[[], Column]
+    varied: str
+    within: tuple[str, ...] = ()
+
+
+def _reads_csv() -> Column:
+    # The single-process baseline always reads CSV and carries no format tag.
+    return tag_is("format", "csv") | tag_is("api", "baseline")
+
+
+def _uncached_country() -> Column:
+    return tag_is_not("cache", "True") & tag_is("custom", "country")
+
+
+COMPARISONS = {
+    "api": Comparison(lambda: _reads_csv() & _uncached_country(), "tag_api"),
+    "cache": Comparison(
+        lambda: tag_is("api", "rdd", "df") & tag_is("format", "csv") & tag_is("custom", "region"),
+        "tag_cache",
+        ("tag_api",),
+    ),
+    "format": Comparison(lambda: tag_is("api", "df", "sql") & _uncached_country(), "tag_format", ("tag_api",)),
+    "size_api": Comparison(
+        lambda: _reads_csv() & (tag_is("cache", "True") | tag_is("api", "sql", "baseline")), "tag_custom", ("tag_api",)
+    ),
+    "size_cache": Comparison(lambda: tag_is("api", "rdd"), "tag_custom", ("tag_cache",)),
+    "size_format": Comparison(lambda: tag_is("api", "sql"), "tag_custom", ("tag_format",)),
+}
+
+COMPUTING = "query_duration"
+
+_COMPARED_TAGS = ["tag_api", "tag_format", "tag_cache", "tag_custom"]
+
+Bound = Moment | None
+
+
 def read_run_times(
-    spark: SparkSession, data_dir: str, start: Moment | None = None, stop: Moment | None = None
+    spark: SparkSession, data_dir: str, start: Bound = None, stop: Bound = None, field: str | None = COMPUTING
 ) -> DataFrame:
-    """The ``query_duration`` fields of the timing points from ``start`` up to but not including ``stop``."""
-    return select_points(read_table(spark, data_dir, "run_points"), start=start, stop=stop, field="query_duration")
+    """One field of the timing points, or with ``None`` all, from ``start`` up to but not including ``stop``."""
+    return select_points(read_table(spark, data_dir, "run_points"), start=start, stop=stop, field=field)
 
 
 def yearly_series(points: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -32,11 +74,27 @@ def yearly_series(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     return points.groupBy(*keys, year_start("point_time").alias("window_start")).agg(*spread_stats("field_value"))
 
 
-def compare_runs(points: DataFrame, varied: str, within: Sequence[str] = ()) -> DataFrame:
-    """``yearly_series`` by the tag column ``varied``, ranked by mean within each measurement and ``within``."""
-    group = ["measurement", *within]
-    series = yearly_series(points, [*group, varied])
-    return with_group_positions(series, group, [tie_rounded("mean"), varied, "window_start"])
+def compare_runs(points: DataFrame, comparison: Comparison) -> DataFrame:
+    """``yearly_series`` by the varied tag, ranked by mean within each measurement and value of the other tag."""
+    group = ["measurement", *comparison.within]
+    series = yearly_series(points.where(comparison.chosen()), [*group, comparison.varied])
+    return with_group_positions(series, group, [tie_rounded("mean"), comparison.varied, "window_start"])
+
+
+def compare_all(points: DataFrame, reports: Sequence[str]) -> DataFrame:
+    """Several of the ``COMPARISONS`` for each ``field_name``, in one scan. Tags that a report ignores are null."""
+
+    def membership(name: str) -> Column:
+        chosen, varied, within = COMPARISONS[name]
+        shown = (F.when(F.lit(tag in (varied, *within)), F.col(tag)).alias(tag) for tag in _COMPARED_TAGS)
+        ranked = [F.array(*within).cast("array<string>").alias("within"), F.col(varied).alias("varied")]
+        return F.when(chosen(), F.struct(F.lit(name).alias("report"), *ranked, *shown))
+
+    group = ["report", "field_name", "measurement", "within"]
+    memberships = F.explode(F.array(*map(membership, dict.fromkeys(reports)))).alias("member")
+    members = points.select("*", memberships).where(F.col("member").isNotNull()).drop(*_COMPARED_TAGS)
+    series = yearly_series(members.select("*", "member.*"), [*group, "varied", *_COMPARED_TAGS])
+    return with_group_positions(series, group, [tie_rounded("mean"), "varied", "window_start"]).drop("within", "varied")
 
 
 def side_by_side(first: DataFrame, second: DataFrame, tags: Sequence[str]) -> DataFrame:
@@ -44,75 +102,84 @@ def side_by_side(first: DataFrame, second: DataFrame, tags: Sequence[str]) -> Da
     return join_side_by_side({"t1": first, "t2": second}, [*tags, "window_start"])
 
 
-def _reads_csv() -> Column:
-    # The single-process baseline always reads CSV and carries no format tag.
-    return tag_is("format", "csv") | tag_is("api", "baseline")
-
-
 def runs_by_api(
-    spark: SparkSession, data_dir: str, start: Moment | None = None, stop: Moment | None = None
+    spark: SparkSession, data_dir: str, start: Bound = None, stop: Bound = None, field: str | None = COMPUTING
 ) -> DataFrame:
     """Which interface is fastest? Ranks them on CSV input without caching, at country size.
 
     One row per report, api and year, ranked within the report.
     """
-    chosen = _reads_csv() & tag_is_not("cache", "True") & tag_is("custom", "country")
-    return compare_runs(read_run_times(spark, data_dir, start, stop).where(chosen), "tag_api")
+    return compare_runs(read_run_times(spark, data_dir, start, stop, field), COMPARISONS["api"])
 
 
 def runs_by_cache(
-    spark: SparkSession, data_dir: str, start: Moment | None = None, stop: Moment | None = None
+    spark: SparkSession, data_dir: str, start: Bound = None, stop: Bound = None, field: str | None = COMPUTING
 ) -> DataFrame:
     """Does caching pay? Ranks ``rdd`` and ``df`` runs with and without it, on CSV input at region size.
 
     One row per report, api, cache setting and year, ranked within report and api.
     """
-    chosen = tag_is("api", "rdd", "df") & tag_is("format", "csv") & tag_is("custom", "region")
-    return compare_runs(read_run_times(spark, data_dir, start, stop).where(chosen), "tag_cache", ["tag_api"])
+    return compare_runs(read_run_times(spark, data_dir, start, stop, field), COMPARISONS["cache"])
 
 
 def runs_by_format(
-    spark: SparkSession, data_dir: str, start: Moment | None = None, stop: Moment | None = None
+    spark: SparkSession, data_dir: str, start: Bound = None, stop: Bound = None, field: str | None = COMPUTING
 ) -> DataFrame:
     """Which input format is fastest? Ranks them for uncached ``df`` and ``sql`` runs at country size.
 
     One row per report, api, format and year, ranked within report and api.
     """
-    chosen = tag_is("api", "df", "sql") & tag_is_not("cache", "True") & tag_is("custom", "country")
-    return compare_runs(read_run_times(spark, data_dir, start, stop).where(chosen), "tag_format", ["tag_api"])
+    return compare_runs(read_run_times(spark, data_dir, start, stop, field), COMPARISONS["format"])
 
 
 def runs_by_size_api(
-    spark: SparkSession, data_dir: str, start: Moment | None = None, stop: Moment | None = None
+    spark: SparkSession, data_dir: str, start: Bound = None, stop: Bound = None, field: str | None = COMPUTING
 ) -> DataFrame:
     """How does each interface scale? Ranks the dataset sizes on CSV input, cached where that applies.
 
     One row per report, api, label and year, ranked within report and api.
     """
-    chosen = _reads_csv() & (tag_is("cache", "True") | tag_is("api", "sql", "baseline"))
-    return compare_runs(read_run_times(spark, data_dir, start, stop).where(chosen), "tag_custom", ["tag_api"])
+    return compare_runs(read_run_times(spark, data_dir, start, stop, field), COMPARISONS["size_api"])
 
 
 def runs_by_size_cache(
-    spark: SparkSession, data_dir: str, start: Moment | None = None, stop: Moment | None = None
+    spark: SparkSession, data_dir: str, start: Bound = None, stop: Bound = None, field: str | None = COMPUTING
 ) -> DataFrame:
     """Does caching matter more on larger input? Ranks the dataset sizes for ``rdd`` runs.
 
     One row per report, cache setting, label and year, ranked within report and cache setting.
     """
-    chosen = tag_is("api", "rdd")
-    return compare_runs(read_run_times(spark, data_dir, start, stop).where(chosen), "tag_custom", ["tag_cache"])
+    return compare_runs(read_run_times(spark, data_dir, start, stop, field), COMPARISONS["size_cache"])
 
 
 def runs_by_size_format(
-    spark: SparkSession, data_dir: str, start: Moment | None = None, stop: Moment | None = None
+    spark: SparkSession, data_dir: str, start: Bound = None, stop: Bound = None, field: str | None = COMPUTING
 ) -> DataFrame:
     """How does each input format scale? Ranks the dataset sizes for ``sql`` runs.
 
     One row per report, format, label and year, ranked within report and format.
     """
-    chosen = tag_is("api", "sql")
-    return compare_runs(read_run_times(spark, data_dir, start, stop).where(chosen), "tag_custom", ["tag_format"])
+    return compare_runs(read_run_times(spark, data_dir, start, stop, field), COMPARISONS["size_format"])
+
+
+def experiment_report(
+    spark: SparkSession,
+    data_dir: str,
+    start: Bound = None,
+    stop: Bound = None,
+    field: str | None = "each",
+    reports: Sequence[str] = tuple(COMPARISONS),
+) -> DataFrame:
+    """Answer all six comparisons at once, for the time spent computing, saving or publishing.
+
+    The ``field`` ``each`` gives every field on its own, and all of them mixed under a null ``field_name``.
+    """
+    if not reports or not set(reports) <= set(COMPARISONS):
+        raise ValueError(f"Choose reports from {', '.join(COMPARISONS)}")
+    own, mixed = F.col("field_name"), F.lit(None).cast("string")
+    counted_under = {"each": [own, mixed], None: [mixed]}.get(field, [own])
+    points = read_run_times(spark, data_dir, start, stop, None if field == "each" else field)
+    return compare_all(points.withColumn("field_name", F.explode(F.array(*counted_under))), reports)
 
 
 def scan_points_range(

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from gridtally.jobs import JOBS
 from gridtally.operators import joins, ordering
 from gridtally.session import get_session
 from gridtally.sources import files
@@ -89,6 +90,16 @@ def empty_data(tmp_path_factory) -> str:
     return data_folder(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def run_job(spark, tmp_path_factory):
+    """Run a job by name on a data folder that holds just the given rows."""
+
+    def run(name: str, tables: dict, **options):
+        return JOBS[name](spark, data_folder(tmp_path_factory.mktemp("tables"), **tables), **options)
+
+    return run
+
+
 @pytest.fixture
 def stop_before_commit(monkeypatch):
     """A context in which the run stops just before the ``nth`` new version of a table becomes visible."""

@@ -108,3 +108,31 @@ def test_loaded_exports_serve_as_the_readings_of_any_job(spark, tmp_path):
     write_exports(tmp_path / "dataset/raw", {"IT_2021_hourly.csv": [GOOD, "x", LOW]})
     main(["load", "--root", str(tmp_path)])
     assert_rows(stream_yearly_stats(spark, str(tmp_path)).select("row_count", "carbon_mean"), [(2, 200.0)])
+
+
+@pytest.mark.parametrize("position", [0, 1])
+def test_a_data_line_with_a_byte_order_mark_is_kept_and_quarantined_wherever_it_lands(spark, tmp_path, position):
+    lines, marked = [LOW], f"\ufeff{GOOD}"
+    lines.insert(position, marked)
+    combined = combine_exports(spark, write_exports(tmp_path / "raw", {"IT_hourly.csv": lines}), str(tmp_path))
+    assert_rows(combined["italy"], [(marked,), (LOW,)])
+    convert_datasets(spark, str(tmp_path), "parquet")
+    assert read_readings(spark, f"{tmp_path}/combined_dataset-italy_hourly.parquet").count() == 1
+    assert_rows(spark.read.parquet(f"{tmp_path}/quarantine/combined_dataset-italy_hourly"), [("time", marked)])
+
+
+def test_exports_that_no_dataset_wants_stay_in_the_archive(run_job, tmp_path):
+    names = ["IT_2021_hourly.csv", "FR_2021_hourly.csv", "IT_2021_daily.csv"]
+    run_job("combine_raw_exports", {"export_lines": archive(dict.fromkeys(names, [HEADER]))}, output=str(tmp_path))
+    assert [path.name for path in (tmp_path / "dataset/raw").iterdir()] == names[:1]
+
+
+def test_the_command_line_converts_by_country_and_reports_from_that(spark, tmp_path):
+    exports = {"IT_hourly.csv": [GOOD, export_line(country="San Marino")], "SE_hourly.csv": [export_line(country="")]}
+    write_exports(tmp_path / "dataset/raw", exports)
+    report = "report --yearly --monthly --api df --format avro --save --single-file"
+    for command in ("combine", "convert --by-country", report):
+        main([*command.split(), "--root", str(tmp_path)])
+    assert len(list(tmp_path.glob("dataset/combined/*/country_key=*"))) == 2 * 3
+    assert [len(lines) for lines in csv_files(tmp_path / "results/query_1/df-avro-1")] == [1 + 3]
+    assert [len(lines) for lines in csv_files(tmp_path / "results/query_2/df-avro-1/by_date")] == [1 + 1]

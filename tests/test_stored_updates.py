@@ -2,8 +2,16 @@
 
 from pyspark.sql import functions as F
 
+from gridtally.plans.points.compaction import compact_and_report
 from gridtally.plans.points.results import publish_daily_points, publish_monthly_points, publish_yearly_points
-from gridtally.plans.points.runs import load_line_protocol, merge_run_points, runs_line_protocol, store_run_points
+from gridtally.plans.points.runs import (
+    append_records,
+    load_line_protocol,
+    merge_records,
+    merge_run_points,
+    runs_line_protocol,
+    store_run_points,
+)
 from gridtally.plans.quality.cleaning import reading_range_checks
 from gridtally.plans.revisions.history import as_of, version_history
 from gridtally.plans.revisions.merge import RevisedReadings, merge_reading_updates, refresh_monthly_stats
@@ -12,8 +20,8 @@ from gridtally.sources.datasets import read_readings
 from gridtally.sources.point_store import PointStore
 from gridtally.sources.tables import read_table
 from gridtally.sources.versioned import read_versioned
-from tests.building import data_folder, message, reading, run_point, run_record, table
-from tests.comparing import assert_rows
+from tests.building import at, data_folder, message, reading, rows_on_disk, run_point, run_record, table
+from tests.comparing import assert_matches_sql, assert_rows
 
 STORED = [
     reading("2021-05-01", 1.0),
@@ -66,6 +74,18 @@ def test_refreshing_the_monthly_means_again_changes_nothing(spark, tmp_path):
         assert_rows(refresh_monthly_stats(spark, data, str(tmp_path / "out")).drop("zone_id", "cfe"), expected)
 
 
+def test_several_refreshes_equal_one_full_recomputation_in_any_order(spark, tmp_path):
+    readings = [reading("2024-01-01", 10.0), reading("2024-01-02", 10.0)]
+    steps = [
+        (message(2, "2024-02-02", "2024-01-01", 100.0), 55.0),
+        (message(3, "2024-02-03", "2024-01-02", 200.0), 150.0),
+        (message(1, "2024-02-01", "2024-01-01", 0.0), 150.0),
+    ]
+    for update, mean in steps:
+        data = data_folder(tmp_path / str(update["update_id"]), readings=readings, reading_updates=[update])
+        assert_rows(refresh_monthly_stats(spark, data, str(tmp_path / "out")).select("carbon_intensity"), [(mean,)])
+
+
 def test_the_history_gives_the_version_that_held_at_any_time(spark):
     history = version_history(table(spark, "reading_updates", UPDATES))
     for moment, ids in {"2024-01-31": [], "2024-02-01": [9], "2024-02-02": [1], "2030-01-01": [1, 2]}.items():
@@ -104,6 +124,58 @@ def test_a_stopped_merge_leaves_the_old_points_and_reruns_add_nothing(spark, tmp
         assert_rows(merge_run_points(spark, data, output).select("field_value"), [(1.235,), (1.0,)])
 
 
+def test_publishing_before_or_after_a_merge_leaves_the_same_timings(spark, odd_data, tmp_path):
+    publish_monthly_points(spark, odd_data, str(tmp_path))
+    assert_matches_sql(merge_run_points(spark, odd_data, str(tmp_path)), merge_run_points, odd_data)
+    publish_yearly_points(spark, odd_data, str(tmp_path))
+    assert_matches_sql(merge_run_points(spark, odd_data, str(tmp_path)), merge_run_points, odd_data)
+
+
+def test_loaded_lines_are_returned_without_the_published_reports(spark, odd_data, tmp_path):
+    publish_monthly_points(spark, odd_data, str(tmp_path))
+    lines = [{"line_id": i, "line_text": f"{name} f=1 1700000000000000000"} for i, name in enumerate(["m", "daily"])]
+    loaded = load_line_protocol(spark, data_folder(tmp_path / "data", point_lines=lines), str(tmp_path))
+    assert_rows(loaded.select("measurement"), [("m",), ("daily",)])
+    assert load_line_protocol(spark, data_folder(tmp_path / "no lines")).collect() == []
+
+
+def test_merging_one_record_writes_one_row_and_an_older_record_none(spark, tmp_path):
+    store, points = PointStore(spark, str(tmp_path)), [run_point(at("2024-01-01", hour), 9.0) for hour in range(3000)]
+    merge_records(store, table(spark, "run_log", []), initial=table(spark, "run_points", points))
+    for run_id in (2, 2, 1):
+        merge_records(store, table(spark, "run_log", [run_record(run_id, "2024-01-01", float(run_id))]))
+        assert rows_on_disk(tmp_path) == 3001
+    assert_rows(store.read().groupBy("field_value").count(), [(2.0, 1), (9.0, 2999)])
+
+
+def test_storing_a_record_opens_only_its_own_measurement_and_year(spark, tmp_path):
+    store = PointStore.under(spark, str(tmp_path))
+    elsewhere = [run_point("2023-01-01", 1.0), run_point("2024-01-01", 1.0, measurement="t_q2")]
+    store.append(table(spark, "run_points", elsewhere))
+    for path in tmp_path.rglob("part-*.parquet"):
+        path.write_text("deliberately unreadable")
+    for _ in range(2):
+        append_records(store, table(spark, "run_log", [run_record(1, "2024-01-01 00:00:00.001999", 2.0)]))
+    assert_rows(store.read("t_q1", "2024-01-01").select("run_id"), [(1,)])
+
+
+def test_compacting_keeps_the_points_through_a_stop_and_frees_the_replaced_ones(spark, tmp_path, stop_before_commit):
+    store = PointStore.under(spark, str(tmp_path))
+    for first in (0, 200, 400):
+        hours = range(first, first + 400)
+        store.merge(table(spark, "run_points", [run_point(at("2024-01-01", hour), first) for hour in hours]))
+    points = store.read().collect()
+    with stop_before_commit("points"):
+        compact_and_report(store)
+    assert_rows(PointStore.under(spark, str(tmp_path)).read(), points)
+
+    before, after = compact_and_report(store)
+    assert after.files == 1 < before.files and after.bytes < before.bytes
+    assert rows_on_disk(tmp_path) == len(points) == 800
+    assert_rows(store.read(), points)
+    assert compact_and_report(store) == (after, after)
+
+
 def test_only_lines_meant_as_points_are_quarantined(spark, tmp_path):
     texts = ["m f=1 1700000000000000000", "", "# made-up comment", "m f=1", "m f=x 1700000000000000000"]
     data = data_folder(tmp_path, point_lines=[{"line_id": i, "line_text": text} for i, text in enumerate(texts)])
