@@ -53,10 +53,12 @@ def append_records(store: PointStore, records: DataFrame) -> None:
 
 def merge_records(store: PointStore, records: DataFrame, initial: DataFrame | None = None) -> None:
     """Write the records' fields over the stored ones. The greatest ``run_id`` wins, in whichever merge it came."""
-    recorded = store.read_at(_places(records)).where(F.col("run_id").isNotNull())
-    rivals = union_all([run_record_points(records), recorded.withColumn("stored_id", F.col("run_id"))])
-    winners = last_writes(rivals, "run_id", F.max("stored_id").alias("stored_id"))
-    store.merge(winners.where(~F.col("stored_id").eqNullSafe(F.col("run_id"))), initial)
+    stored = store.read_at(_places(records)).withColumns({"is_stored": F.lit(True), "stored_id": F.col("run_id")})
+    is_written = F.bool_or(F.isnull("is_stored"))
+    is_in_place = (F.count("is_stored") == 1) & F.max("stored_id").eqNullSafe(F.max("run_id"))
+    changes = (is_written & ~is_in_place).alias("changes")
+    winners = last_writes(union_all([run_record_points(records), stored]), "run_id", changes)
+    store.merge(winners.where("changes"), initial)
 
 
 def _places(records: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from gridtally.cli import main
 from gridtally.plans.points.compaction import compact_and_report
 from gridtally.plans.points.results import publish_daily_points, publish_monthly_points, publish_yearly_points
 from gridtally.plans.points.runs import (
@@ -131,6 +132,11 @@ def test_publishing_before_or_after_a_merge_leaves_the_same_timings(spark, odd_d
     assert_matches_sql(merge_run_points(spark, odd_data, str(tmp_path)), merge_run_points, odd_data)
 
 
+def test_merging_records_that_were_appended_leaves_one_value_per_field(spark, odd_data, tmp_path):
+    store_run_points(spark, odd_data, str(tmp_path))
+    assert_matches_sql(merge_run_points(spark, odd_data, str(tmp_path)), merge_run_points, odd_data)
+
+
 def test_loaded_lines_are_returned_without_the_published_reports(spark, odd_data, tmp_path):
     publish_monthly_points(spark, odd_data, str(tmp_path))
     lines = [{"line_id": i, "line_text": f"{name} f=1 1700000000000000000"} for i, name in enumerate(["m", "daily"])]
@@ -176,6 +182,15 @@ def test_compacting_keeps_the_points_through_a_stop_and_frees_the_replaced_ones(
     assert compact_and_report(store) == (after, after)
 
 
+def test_the_compact_command_lists_the_files_of_earlier_runs_and_leaves_them(spark, tmp_path, caplog):
+    store = PointStore.under(spark, str(tmp_path))
+    for seconds in (1.0, 2.0):
+        store.merge(table(spark, "run_points", [run_point("2024-01-01", seconds)]))
+    main(["compact", "--root", str(tmp_path), "--file-megabytes", "1"])
+    assert_rows(spark.read.parquet(*store.read().inputFiles()).select("field_value"), [(2.0,)])
+    assert caplog.text.count("No longer used") == 2 and rows_on_disk(tmp_path) == 3
+
+
 def test_only_lines_meant_as_points_are_quarantined(spark, tmp_path):
     texts = ["m f=1 1700000000000000000", "", "# made-up comment", "m f=1", "m f=x 1700000000000000000"]
     data = data_folder(tmp_path, point_lines=[{"line_id": i, "line_text": text} for i, text in enumerate(texts)])
