@@ -99,9 +99,9 @@ def canonical_turns(records: DataFrame, layouts: Layouts = COMMON_LAYOUTS) -> Da
     """Add the ``layout`` and the ``turns`` (``role``, ``text``) of the JSON in each ``record``.
 
     Fields that the layout doesn't name are ignored, and a null role or text is empty. Of several fitting layouts
-    the first wins. A record that is null, malformed or of no known layout gets null in both columns. Texts are
-    kept whole, and so is every row, repeats included. Other columns pass through, nulls and all, unless they are
-    named like the new ones. No rows give no rows. ``records`` is read twice.
+    the first wins. A record that is null, that Spark can't parse or that fits no layout gets null in both columns.
+    Texts are kept whole, and so is every row, repeats included. Other columns pass through, nulls and all, unless
+    they are named like the new ones. No rows give no rows. ``records`` is read twice.
     """
     chosen = Lookup(layout_census(records, layouts).select("schema_fingerprint", "layout"), ["schema_fingerprint"])
     fingerprint = _fingerprint(_field_paths(F.schema_of_variant(_parsed())))

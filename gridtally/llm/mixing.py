@@ -12,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridtally.functions.numbers import is_finite
 from gridtally.llm.expressions import text_or_empty, word_count
 from gridtally.llm.offsets import shuffled_place, with_offsets
 from gridtally.llm.tables import stored
@@ -105,14 +106,14 @@ def _divided(number: Column, divisor: int) -> Column:
 
 def _targets(sized: DataFrame, weights: DataFrame, total_share: float, max_repeats: int) -> DataFrame:
     """Each ``source`` with its ``source_size`` and ``target``. Words per weight rise until no more sources fill up."""
-    stated = weights.select(F.col("source").cast("string"), F.col("weight").cast("double")).where(F.col("weight") > 0)
+    weight, most = F.col("weight"), F.col("source_size") * float(max_repeats)
+    stated = weights.select(F.col("source").cast("string"), weight.cast("double"))
     sources = checkpoint(
         sized.select("source", "size")
-        .unionByName(stated, allowMissingColumns=True)
+        .unionByName(stated.where(is_finite(weight) & (weight > 0)), allowMissingColumns=True)
         .groupBy("source")
         .agg(F.zeroifnull(F.sum("size")).alias("source_size"), F.zeroifnull(F.max("weight")).alias("weight"))
     )
-    weight, most = F.col("weight"), F.col("source_size") * float(max_repeats)
     per_weight, full_before = 0.0, -1
     while True:
         is_full = weight * per_weight >= most

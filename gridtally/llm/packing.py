@@ -36,6 +36,7 @@ def cut_pieces(docs: DataFrame, tokenizer_definition: str, sequence_length: int,
 
     A null or empty text is one piece, ``end_id`` alone. A text of any length is tokenized whole. Every row is a
     document, even if its ``doc_id`` is null or repeated. Other columns are ignored, and no rows give no pieces.
+    As in ``tokenizers`` itself, the string of a special token within a text becomes that token.
     """
     leads = word_leads(tokenizer_definition)
 

@@ -5,11 +5,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from gridtally.llm.expressions import decodable_text, text_or_empty
-from gridtally.workspace import checkpoint
+from gridtally.workspace import checkpoint_and_measure
 
 
 @dataclass(frozen=True)
@@ -38,18 +38,21 @@ def labelled_sample(
     )
     text = text_or_empty("text")
     ticket = F.xxhash64(text).alias("ticket")
-    candidates = checkpoint(
+    is_positive = F.element_at("marks", -1)
+    classes = {"negative": ~is_positive, "positive": is_positive}
+    candidates, sizes = checkpoint_and_measure(
         docs.select("doc_id", ticket, F.octet_length(text).alias("bytes"))
         .distinct()
         .join(votes, "doc_id")
         .groupBy("ticket")
-        .agg(F.max("bytes").alias("bytes"), F.array(*(F.sum(name) >= 0 for name in names)).alias("marks"))
+        .agg(F.max("bytes").alias("bytes"), F.array(*(F.sum(name) >= 0 for name in names)).alias("marks")),
+        **{name: F.count_if(member) for name, member in classes.items()},
     )
 
     chosen = {}
-    for positive in (False, True):
+    for name, member in classes.items():
         room = bound.text_bytes // 2
-        for row in candidates.where(F.element_at("marks", -1) == positive).orderBy("ticket").take(bound.texts // 2):
+        for row in _lowest_tickets(candidates.where(member), sizes[name], bound.texts // 2):
             if row.bytes <= room:
                 chosen[row.ticket] = row.marks
                 room -= row.bytes
@@ -59,3 +62,9 @@ def labelled_sample(
     sample = matching.groupBy("ticket").agg(F.min(decodable_text("text")).alias("text")).toArrow().sort_by("ticket")
     targets = np.array([chosen[key] for key in sample["ticket"].to_pylist()], np.int64)
     return sample["text"].combine_chunks(), targets.reshape(-1, len(columns))
+
+
+def _lowest_tickets(candidates: DataFrame, size: int, wanted: int) -> list[Row]:
+    """Tickets are uniform, so those far too high are dropped first. Otherwise every task would send ``wanted``."""
+    share = (2 * wanted + 100) / max(size, 1)
+    return candidates.where(F.col("ticket") / 2.0**64 + 0.5 <= share).orderBy("ticket").take(wanted)
