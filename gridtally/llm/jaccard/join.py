@@ -15,22 +15,25 @@ from gridtally.workspace import checkpoint
 
 
 def jaccard_components(
-    docs: DataFrame, width: int = 5, threshold: float = 0.8, boundary: int | None = None
+    docs: DataFrame, width: int = 5, threshold: float = 0.8, boundary: int | None = None, count_links: bool = False
 ) -> DataFrame:
-    """For each document: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
+    """For each document: ``doc_id``, ``n_shingles``, ``component_id`` and, with ``count_links``, ``n_links``.
 
     Words are split at ASCII white space, with A to Z in lower case. A text's set is its distinct runs of ``width``
     words, or the whole text as one if it is shorter. Two documents are linked if the Jaccard similarity of their
     sets is at least ``threshold``, and ``component_id`` is the least ``doc_id`` that links lead to. No link is
     missed; shingles are compared by 52-bit hashes. ``boundary`` is the set size from which inverted lists replace
-    subsets. It is chosen by cost unless given, and never changes the result.
+    subsets. It is chosen by cost unless given, and never changes the result. Counting links means comparing every
+    two different texts of a group of near copies, which the components alone don't need.
 
     A null, empty or blank text has no shingles and no links. Long texts count whole. Every row is a document, so
     repeated rows are linked to each other; a null ``doc_id`` names a component only if that has no other id. Other
     columns are ignored, and no rows give no rows. ``docs`` must come in the same order whenever it is computed, as
     a scan or a checkpoint does; if a repeated task finds otherwise, the job fails rather than miss links.
     """
-    return _grouped(docs, width, threshold, boundary).select("doc_id", "n_shingles", "component_id", "n_links")
+    grouped = _grouped(docs, width, threshold, boundary, count_links)
+    counted = [F.zeroifnull("n_links").alias("n_links")] if count_links else []
+    return grouped.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), *counted)
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -39,7 +42,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     If several rows have that id, one of them stays. Texts without words are like no other, so they all stay.
     """
     key = ["doc_id", "text_hash"]
-    linked = _grouped(docs, width, threshold, None).where(F.col("n_links") > 0)
+    linked = _grouped(docs, width, threshold, boundary=None, count_links=False).dropna(subset="component")
     versions = checkpoint(linked.groupBy(*key, "component").agg(F.count("*").alias("rows")))
     first = F.min(F.struct(F.isnull("doc_id"), *key, "rows")).alias("first")
     winners = checkpoint(versions.groupBy("component").agg(first).select("first.*").select(*key, "rows"))
@@ -54,7 +57,8 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     return settled.select("row.*")
 
 
-def _grouped(docs: DataFrame, width: int, threshold: float, boundary: int | None) -> DataFrame:
+def _grouped(docs: DataFrame, width: int, threshold: float, boundary: int | None, count_links: bool) -> DataFrame:
+    """All documents, and for those with a link the labels of their profile."""
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("The width must be at least 1, and the threshold above 0 and at most 1")
     least = Fraction(threshold).limit_denominator(1_000_000)
@@ -72,9 +76,8 @@ def _grouped(docs: DataFrame, width: int, threshold: float, boundary: int | None
         )
     )
     boundary = cheapest_boundary(sets, least) if boundary is None else boundary
-    links = checkpoint(confirmed_links(sets, signatures(sets, least, boundary), least))
-    labelled = Lookup(_label_profiles(sets, links, least), ["profile"]).attach(documents.drop("shared"), "left")
-    return labelled.withColumn("component_id", F.coalesce("component_id", "doc_id")).fillna({"n_links": 0})
+    links = checkpoint(confirmed_links(sets, signatures(sets, least, boundary), least, count_links))
+    return Lookup(_label_profiles(sets, links, least), ["profile"]).attach(documents.drop("shared"), "left")
 
 
 def _label_profiles(sets: DataFrame, links: DataFrame, least: Fraction) -> DataFrame:
@@ -86,13 +89,13 @@ def _label_profiles(sets: DataFrame, links: DataFrame, least: Fraction) -> DataF
         sets.select("set_id", "profile", "least_id", F.when(alike, F.col("copies") - 1).alias("inner_links"))
         .join(links.groupBy("set_id").agg(F.sum("links").alias("outer_links")), "set_id", "left")
         .join(components.toDF("set_id", "component"), "set_id", "left")
+        .where(F.col("component").isNotNull() | (F.col("inner_links") > 0))
         .select(
             "profile",
             "least_id",
             F.coalesce("component", "set_id").alias("component"),
             (F.zeroifnull("inner_links") + F.zeroifnull("outer_links")).alias("n_links"),
         )
-        .where(F.col("n_links") > 0)
     )
     names = linked.groupBy("component").agg(F.min("least_id").alias("component_id"))
     return Lookup(names, ["component"]).attach(linked).drop("least_id")

@@ -3,13 +3,17 @@
 Each signature is represented by its hub, the least set that has it, and a set goes once to each of its hubs.
 Near copies share hundreds of signatures but only a few hubs. Pairs never leave a task: a tile returns, for each of
 its sets, the number of links found and one link that stands for them all.
+
+A hub with too many sets for one tile is cut into parts, and every two parts meet. That is needless where only the
+components are wanted: a first pass compares each set with one part, and the sets that this already connects are
+never compared with each other. So a group of true near copies costs in proportion to its size.
 """
 
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from gridtally.llm.ragged import bounds_of, from_lists, owners_of, take_lists
@@ -24,12 +28,35 @@ PART_SHINGLES = 1024 * 1024
 _HEAVY_SHARE = 1 / 400
 _HEAVY_AT_ONCE = 2048
 
+_LINKS = "set_id long, reaches long, links long"
+
 
-def confirmed_links(sets: DataFrame, signatures: DataFrame, threshold: Fraction) -> DataFrame:
-    """Rows of ``set_id``, ``reaches`` (a set that links lead to) and ``links``.
+def confirmed_links(sets: DataFrame, signatures: DataFrame, threshold: Fraction, count_links: bool) -> DataFrame:
+    """Rows of ``set_id``, ``reaches`` (a set that links lead to) and ``links``, which connect all similar sets.
 
-    A set's ``links`` add up to the ``copies`` of all other sets that are similar to it.
+    With ``count_links``, a set's ``links`` add up to the ``copies`` of all other sets that are similar to it.
     """
+
+    def compare(tile: pa.Table) -> pa.Table:
+        return _compare(tile, threshold)
+
+    def probe(tile: pa.Table) -> pa.Table:
+        return _probe(tile, threshold)
+
+    visits = _visits(sets, signatures)
+    crowds = Lookup(visits.groupBy("hub").agg(_parts_for(F.lit(True)).alias("parts")).where("parts > 1"), ["hub"])
+    cut = crowds.attach(visits, "left").fillna({"parts": 1}).withColumn("part", _one_of("parts"))
+    if count_links or crowds.row_count == 0:
+        return _tiles(cut, sets, F.col("parts")).applyInArrow(compare, _LINKS)
+
+    with_first_part = _tiles(cut.where("parts > 1"), sets, F.lit(1))
+    settled = checkpoint(with_first_part.applyInArrow(probe, "hub long, set_id long, reaches long"))
+    links = _tiles(_open_first(visits, settled), sets, F.col("open_parts")).applyInArrow(compare, _LINKS)
+    return links.unionByName(settled.drop("hub"), allowMissingColumns=True)
+
+
+def _visits(sets: DataFrame, signatures: DataFrame) -> DataFrame:
+    """One row per set and ``hub`` that it goes to, with its ``earlier_hubs``."""
     hubs = (
         signatures.groupBy("signature")
         .agg(F.min("set_id").alias("hub"), ((F.count("*") > 1) & F.bool_or("seeks")).alias("wanted"))
@@ -37,40 +64,65 @@ def confirmed_links(sets: DataFrame, signatures: DataFrame, threshold: Fraction)
         .drop("wanted")
     )
     routed = Lookup(hubs, ["signature"]).attach(signatures)
-    routes = checkpoint(routed.groupBy("set_id").agg(F.sort_array(F.collect_set("hub")).alias("hubs")))
-
-    visits = sets.join(routes, "set_id").select("*", F.posexplode("hubs").alias("visit", "hub"))
-    filled = F.sum(F.least(F.col("n_shingles") / PART_SHINGLES, F.lit(1)))
-    parts = F.ceil(F.greatest(F.count("*") / PART_SETS, filled))
-    crowded = visits.groupBy("hub").agg(parts.alias("parts")).where(F.col("parts") > 1)
-    part_count = F.coalesce("parts", F.lit(1))
-    members = (
-        Lookup(crowded, ["hub"])
-        .attach(visits, "left")
-        .select(
-            *("hub", "set_id", "copies", "n_shingles", "shared"),
-            F.slice("hubs", 1, F.col("visit")).alias("earlier_hubs"),
-            F.pmod(F.xxhash64("set_id"), part_count).alias("part"),
-            F.explode(F.sequence(F.lit(0), part_count - 1)).alias("other_part"),
-        )
+    routes = routed.groupBy("set_id").agg(F.sort_array(F.collect_set("hub")).alias("hubs"))
+    return (
+        checkpoint(routes.join(sets.select("set_id", "n_shingles"), "set_id"))
+        .select("*", F.posexplode("hubs").alias("visit", "hub"))
+        .select("hub", "set_id", "n_shingles", F.slice("hubs", 1, F.col("visit")).alias("earlier_hubs"))
+    )
+
+
+def _parts_for(chosen: Column) -> Column:
+    """An aggregate: the number of parts that the chosen sets fill."""
+    filled = F.sum(F.when(chosen, F.least(F.col("n_shingles") / PART_SHINGLES, F.lit(1))))
+    return F.ceil(F.greatest(F.count_if(chosen) / PART_SETS, filled))
+
+
+def _one_of(parts: Column | str) -> Column:
+    return F.pmod(F.xxhash64("set_id"), parts)
+
+
+def _open_first(visits: DataFrame, settled: DataFrame) -> DataFrame:
+    """Cut each hub anew, so that its sets that aren't ``settled`` fill the first ``open_parts`` of its parts."""
+    marked, is_open = visits.join(settled, ["hub", "set_id"], "left"), F.isnull("reaches")
+    counts = {"open_parts": _parts_for(is_open), "parts": _parts_for(is_open) + _parts_for(~is_open)}
+    layouts = marked.groupBy("hub").agg(*(count.alias(name) for name, count in counts.items()))
+    unusual = Lookup(layouts.where("parts > 1 OR open_parts = 0"), ["hub"])
+    after_open = F.col("open_parts") + _one_of(F.col("parts") - F.col("open_parts"))
+    return (
+        unusual.attach(marked, "left")
+        .fillna(1, list(counts))
+        .where("open_parts > 0")
+        .withColumn("part", F.when(is_open, _one_of("open_parts")).otherwise(after_open))
+    )
+
+
+def _tiles(visits: DataFrame, sets: DataFrame, open_parts: Column) -> GroupedData:
+    """Let each of a hub's first ``open_parts`` meet every one of its ``parts``, itself included."""
+    partners = F.when(F.col("part") < open_parts, F.col("parts")).otherwise(open_parts)
+    return (
+        visits.join(sets.select("set_id", "copies", "shared"), "set_id")
+        .withColumn("other_part", F.explode(F.sequence(F.lit(0), partners - 1)))
         .withColumns({"low_part": F.least("part", "other_part"), "high_part": F.greatest("part", "other_part")})
+        .groupBy("hub", "low_part", "high_part")
     )
 
-    def compare(tile: pa.Table) -> pa.Table:
-        return _compare(tile, threshold)
 
-    tiles = members.groupBy("hub", "low_part", "high_part")
-    return tiles.applyInArrow(compare, "set_id long, reaches long, links long")
+def _sides(tile: pa.Table) -> list[np.ndarray]:
+    return [np.flatnonzero(tile["part"].to_numpy() == tile[name][0].as_py()) for name in ("low_part", "high_part")]
 
 
-def _compare(tile: pa.Table, threshold: Fraction) -> pa.Table:
-    ids, copies, sizes, parts = (tile[name].to_numpy() for name in ("set_id", "copies", "n_shingles", "part"))
-    left, right = (np.flatnonzero(parts == tile[name][0].as_py()) for name in ("low_part", "high_part"))
-    overlaps = _common_counts(*from_lists(tile["shared"]), left, right)
+def _similar(tile: pa.Table, left: np.ndarray, right: np.ndarray, threshold: Fraction) -> np.ndarray:
+    sizes, overlaps = tile["n_shingles"].to_numpy(), _common_counts(*from_lists(tile["shared"]), left, right)
     unions = sizes[left, None] + sizes[right] - overlaps
-    linked = (overlaps * threshold.denominator >= unions * threshold.numerator) & (left[:, None] != right)
+    return (overlaps * threshold.denominator >= unions * threshold.numerator) & (left[:, None] != right)
+
+
+def _compare(tile: pa.Table, threshold: Fraction) -> pa.Table:
+    ids, copies, (left, right) = tile["set_id"].to_numpy(), tile["copies"].to_numpy(), _sides(tile)
     # Two sets may meet at several hubs. Their link belongs to the first.
-    linked &= _common_counts(*from_lists(tile["earlier_hubs"]), left, right) == 0
+    meet_first = _common_counts(*from_lists(tile["earlier_hubs"]), left, right) == 0
+    linked = _similar(tile, left, right, threshold) & meet_first
 
     links = np.zeros(len(ids), np.int64)
     links[left], links[right] = linked @ copies[right], copies[left] @ linked
@@ -79,6 +131,20 @@ def _compare(tile: pa.Table, threshold: Fraction) -> pa.Table:
     return pa.table({"set_id": ids[links > 0], "reaches": reaches[links > 0], "links": links[links > 0]})
 
 
+def _probe(tile: pa.Table, threshold: Fraction) -> pa.Table:
+    """The sets of the high part that links within the tile join to the best-linked set of the low part."""
+    tile = tile.sort_by("set_id")
+    ids, (panel, probed) = tile["set_id"].to_numpy(), _sides(tile)
+    if len(panel) == 0:
+        return pa.table(dict.fromkeys(["hub", "set_id", "reaches"], ids[:0]))
+    similar = _similar(tile, panel, np.arange(len(ids)), threshold)
+    anchor = panel[similar[:, panel].sum(axis=1).argmax()]
+    rows, columns = np.nonzero(similar)
+    components = _least_reachable(ids, panel[rows], columns)
+    joined = tile.select(["hub", "set_id"]).take(probed[components[probed] == components[anchor]])
+    return joined.append_column("reaches", pa.array(np.full(len(joined), ids[anchor])))
+
+
 def _common_counts(values: np.ndarray, bounds: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """How many values each of the ``left`` lists has in common with each of the ``right`` ones."""
     counts = np.zeros((len(left), len(right)), np.int64)

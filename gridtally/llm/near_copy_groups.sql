@@ -31,8 +31,7 @@ reached(row_id, doc_id) AS (
     UNION
     SELECT other, doc_id FROM reached JOIN links ON one = row_id
 )
-SELECT doc_id, coalesce(size, 0) AS n_shingles, component_id, coalesce(n_links, 0) AS n_links
+SELECT doc_id, coalesce(size, 0) AS n_shingles, component_id
 FROM split
 JOIN (SELECT row_id, min(doc_id) AS component_id FROM reached GROUP BY row_id) USING (row_id)
 LEFT JOIN sizes USING (row_id)
-LEFT JOIN (SELECT one AS row_id, count(*) AS n_links FROM links GROUP BY one) USING (row_id)

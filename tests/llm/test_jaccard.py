@@ -58,25 +58,36 @@ def awkward_rows() -> list[tuple]:
     ("width", "threshold", "boundary"), [(3, 0.9, None), (5, 0.8, 0), (3, 0.9, 64), (1, 0.5, 30), (2, 1.0, 1000)]
 )
 def test_components_and_links_are_exact_wherever_the_boundary_lies(spark, awkward_rows, width, threshold, boundary):
-    found = jaccard_components(frame(spark, DOCS, awkward_rows), width, threshold, boundary)
+    found = jaccard_components(frame(spark, DOCS, awkward_rows), width, threshold, boundary, count_links=True)
     assert_rows(found, brute_force(awkward_rows, width, threshold))
 
 
-def test_groups_cut_into_tiles_and_scanned_by_lists_give_the_same(spark, awkward_rows, as_if_large, monkeypatch):
-    monkeypatch.setattr(overlaps, "PART_SETS", 5)
+@pytest.mark.parametrize("count_links", [True, False])
+def test_groups_cut_into_tiles_give_the_same(spark, awkward_rows, as_if_large, monkeypatch, count_links):
+    monkeypatch.setattr(overlaps, "PART_SETS", 3)
     monkeypatch.setattr(overlaps, "_HEAVY_SHARE", 0.6)
-    assert_rows(jaccard_components(frame(spark, DOCS, awkward_rows)), brute_force(awkward_rows, 5, 0.8))
+    found = jaccard_components(frame(spark, DOCS, awkward_rows), count_links=count_links)
+    assert_rows(found, [row[: len(found.columns)] for row in brute_force(awkward_rows, 5, 0.8)])
 
 
 def test_the_job_matches_its_sql(spark, medium_data):
     assert_job_matches_sql(spark, near_copy_groups, medium_data, "documents")
 
 
-def test_a_large_group_gives_rows_in_proportion_to_its_members(spark):
-    members = frame(spark, SETS, [(i, 1, 299, [*range(i), *range(i + 1, 300)]) for i in range(300)])
-    links = overlaps.confirmed_links(members, signatures(members, Fraction(9, 10), 0), Fraction(9, 10)).collect()
-    assert sum(row.links for row in links) == 300 * 299
-    assert len(links) <= 2 * 300
+def test_a_large_group_of_near_copies_fills_tiles_in_proportion_to_its_size(spark, monkeypatch):
+    tiles, tiled_rows = overlaps._tiles, []
+
+    def measured(*arguments):
+        tiled_rows.extend(row["count"] for row in tiles(*arguments).count().collect())
+        return tiles(*arguments)
+
+    monkeypatch.setattr(overlaps, "_tiles", measured)
+    monkeypatch.setattr(overlaps, "PART_SETS", 10)
+    least = Fraction(99, 100)
+    members = frame(spark, SETS, [(i, 1, 399, [*range(i), *range(i + 1, 400)]) for i in range(400)])
+    links = overlaps.confirmed_links(members, signatures(members, least, 0), least, count_links=False).collect()
+    assert len({row.set_id for row in links}) == 400
+    assert sum(tiled_rows) < 8 * 400 and max(tiled_rows) < 50
 
 
 def test_small_sets_of_frequent_shingles_use_subsets_and_those_of_rare_ones_lists(spark):
@@ -98,7 +109,7 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]], ids=["no rows", "no words"])
 def test_without_any_shingle(spark, rows):
-    assert_rows(jaccard_components(frame(spark, DOCS, rows)), brute_force(rows, 5, 0.8))
+    assert_rows(jaccard_components(frame(spark, DOCS, rows), count_links=True), brute_force(rows, 5, 0.8))
 
 
 def test_answers_about_another_reading_of_a_block_are_noticed():
