@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridtally.session import with_settings
 from gridtally.sources import files
 from gridtally.sources.tables import table_path
 from gridtally.workspace import output_folder
@@ -15,10 +16,12 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 def stored(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder as Parquet, for the life of the application, and scan them from there.
 
-    Unlike a checkpoint, the table is compressed and later steps read only the columns that they need.
+    Unlike a checkpoint, the table is compressed and later steps read only the columns that they need. The shuffle
+    files that went into it are freed at once, since nothing will be computed from them again.
     """
     path = f"{output_folder(rows.sparkSession, None)}/rows"
-    rows.write.parquet(path, compression="zstd")
+    with with_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        rows.write.parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(files.literal(path))
 
 
