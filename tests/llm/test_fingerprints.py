@@ -21,7 +21,8 @@ from tests.llm.corpus import DOCS, assert_row_by_row_in_the_jvm
 
 def test_fingerprints_are_equal_exactly_when_the_paragraphs_are(spark):
     long = "\n".join(map(str, range(5000)))
-    texts = [None, "", "\n\n", " ", "a", "A", "a\na", "a\nb", "b\n\na\n", "ab", "é😀", long, f"{long}0", "a\n" * 4096]
+    texts = [None, "", "\n\n", " ", "a", "A", "a\na", "a\nb", "b\n\na\n", "ab", "é😀"]
+    texts += [long, f"{long}0", "a\n" * 4096]
     found = [row.fingerprint for row in fingerprint_documents(frame(spark, DOCS, enumerate(texts))).collect()]
     bags = [Counter(filter(None, (text or "").split("\n"))) for text in texts]
     for (one, one_bag), (other, other_bag) in combinations(zip(found, bags), 2):
