@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gridtally.cli import main
 from gridtally.functions.tags import tag_is, tag_is_not
-from tests.building import at, data_folder, run_point
+from tests.building import data_folder, run_point
 from tests.comparing import assert_rows
 
 YEAR = date(2024, 1, 1)
