@@ -81,6 +81,9 @@ def write_readings(readings: DataFrame, path: str, by_country: bool = False) ->
     ``by_country`` gives each country a folder of its own, into which as many tasks write as it needs.
     """
     _write(readings, str(path), format_of(path), by_country)
+    if by_country and not is_by_country(readings.sparkSession, path):
+        # Without rows there is no folder, and so no file that tells a reader the columns.
+        reload_country(readings.limit(0), path, None)
 
 
 def is_by_country(spark: SparkSession, path: str) -> bool:

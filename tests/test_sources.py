@@ -54,6 +54,11 @@ def test_one_country_is_read_and_reloaded_without_the_files_of_the_others(spark,
     assert_rows(read_readings(spark, path).select("country", "co2_intensity_direct"), expected)
 
 
+def test_an_empty_dataset_by_country_can_be_read(spark, tmp_path):
+    write_readings(table(spark, "readings", []), f"{tmp_path}/none.avro", by_country=True)
+    assert read_readings(spark, f"{tmp_path}/none.avro").collect() == []
+
+
 def test_a_dataset_with_other_column_names_is_read_by_position(spark, tmp_path):
     rows, path = table(spark, "readings", [reading("2021-06-01", 7.0)]), str(tmp_path / "foreign.parquet")
     zoned = F.lit("2021-06-01T00:00:00Z").cast("timestamp")
