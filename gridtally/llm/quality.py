@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.llm.expressions import decodable_text
+from gridtally.llm.logistic import sigmoid
 from gridtally.llm.ragged import bounds_of, take_lists
 from gridtally.llm.training import SampleBound, labelled_sample
 from gridtally.llm.words import Words, extend_hashes, hash_strings, portions, split_words
@@ -91,7 +92,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
         log_odds = np.full(len(texts), prior)
         for part in portions(texts, _PORTION_BYTES):
             log_odds[part] += _mean_effects(texts[part], effects)
-        return pa.array(np.exp(-np.logaddexp(0, -log_odds)))
+        return pa.array(sigmoid(log_odds))
 
     # Marked as nondeterministic, or a filter on the score would have it computed twice.
     return docs.withColumn("score", F.arrow_udf(score, "double").asNondeterministic()(decodable_text("text")))
