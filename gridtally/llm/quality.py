@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from gridtally.llm.expressions import decodable_text
 from gridtally.llm.logistic import sigmoid
 from gridtally.llm.ragged import bounds_of, take_lists
-from gridtally.llm.training import SampleBound, labelled_sample
+from gridtally.llm.training import SampleBound, fit_on_sample
 from gridtally.llm.words import Words, extend_hashes, hash_strings, portions, split_words
 
 DEFAULT_SAMPLE = SampleBound(texts=6000, text_bytes=24 * 1024 * 1024)
@@ -61,20 +61,23 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn ``labels.quality`` (0 or 1) from the ``text`` of ``docs``, by stochastic gradient descent.
 
-    ``sample`` bounds what is fitted on; ``labelled_sample`` says how it is drawn, and how null, repeated and
+    ``sample`` bounds what is fitted on; ``fit_on_sample`` says how it is drawn, and how null, repeated and
     conflicting labels count. Each of the ``steps`` sees one text. Without any labelled word, all texts score 0.5.
     """
-    texts, targets = labelled_sample(docs, labels, ["quality"], sample)
-    examples = [(*bag, target) for bag, target in zip(_bags(texts), targets[:, 0]) if len(bag[0])]
-    random = np.random.default_rng(seed)
-    model = QualityModel(
-        vectors=np.zeros((2**_BUCKET_BITS, dimensions), np.float32),
-        output=random.normal(0, dimensions**-0.5, (dimensions, 2)).astype(np.float32),
-        bias=np.zeros(2, np.float32),
-    )
-    for step, drawn in enumerate(random.permutation(steps) if examples else ()):
-        _descend(model, *examples[drawn % len(examples)], learning_rate * (1 - step / steps))
-    return model
+
+    def fit(texts: pa.Array, targets: np.ndarray) -> dict:
+        examples = [(*bag, target) for bag, target in zip(_bags(texts), targets[:, 0]) if len(bag[0])]
+        random = np.random.default_rng(seed)
+        model = QualityModel(
+            vectors=np.zeros((2**_BUCKET_BITS, dimensions), np.float32),
+            output=random.normal(0, dimensions**-0.5, (dimensions, 2)).astype(np.float32),
+            bias=np.zeros(2, np.float32),
+        )
+        for step, drawn in enumerate(random.permutation(steps) if examples else ()):
+            _descend(model, *examples[drawn % len(examples)], learning_rate * (1 - step / steps))
+        return vars(model)
+
+    return QualityModel(**fit_on_sample(docs, labels, ["quality"], sample, fit))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from gridtally.llm.expressions import decodable_text
 from gridtally.llm.logistic import SparseMatrix, fit_logistic, sigmoid
 from gridtally.llm.ragged import starts_run
-from gridtally.llm.training import SampleBound, labelled_sample
+from gridtally.llm.training import SampleBound, fit_on_sample
 from gridtally.llm.words import Words, hash_strings, portions, split_words
 
 DEFAULT_SAMPLE = SampleBound(texts=8000, text_bytes=32 * 1024 * 1024)
@@ -86,26 +86,16 @@ def fit_toxicity_model(
     The last category should be the overall one. Where nobody has labelled finer ones, ``seed_words`` puts a
     category per entry in front: the texts that have the last label and contain one of its words.
 
-    ``sample`` bounds what is fitted on; ``labelled_sample`` says how it is drawn, and how null, repeated and
+    ``sample`` bounds what is fitted on; ``fit_on_sample`` says how it is drawn, and how null, repeated and
     conflicting labels count. A category without examples is predicted near 0; without any labels, all are 0.5.
     """
     if folds < 2:
         raise ValueError("Out-of-fold predictions need at least two folds")
-    seed_words = seed_words or {}
-    texts, labelled = labelled_sample(docs, labels, categories, sample)
-    hashes, presence = _index_sample(texts)
-    seeded = [labelled[:, -1] * _contains_any(words, hashes, presence, len(texts)) for words in seed_words.values()]
-    targets = np.column_stack([*seeded, labelled])
 
-    fold_of = np.arange(len(texts)) % folds
-    out_of_fold, links = np.zeros(targets.shape), []
-    for position, target in enumerate(targets.T):
-        earlier = out_of_fold[:, :position]
-        links.append(_fit_link(presence, earlier, target, np.ones(len(texts), bool)))
-        for fold in range(folds if position + 1 < targets.shape[1] else 0):
-            held = fold_of == fold
-            out_of_fold[held, position] = _fit_link(presence, earlier, target, ~held).predicted[held]
-    return _as_model((*seed_words, *categories), hashes, links)
+    def fit(texts: pa.Array, labelled: np.ndarray) -> dict:
+        return vars(_fit_chain(texts, labelled, categories, seed_words or {}, folds))
+
+    return ToxicityModel(**fit_on_sample(docs, labels, categories, sample, fit))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -132,6 +122,24 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.withColumn("toxicity", scores(decodable_text("text")))
 
 
+def _fit_chain(
+    texts: pa.Array, labelled: np.ndarray, categories: Sequence[str], seed_words: Mapping, folds: int
+) -> ToxicityModel:
+    hashes, presence = _index_sample(texts)
+    seeded = [labelled[:, -1] * _contains_any(words, hashes, presence, len(texts)) for words in seed_words.values()]
+    targets = np.column_stack([*seeded, labelled])
+
+    fold_of = np.arange(len(texts)) % folds
+    out_of_fold, links = np.zeros(targets.shape), []
+    for position, target in enumerate(targets.T):
+        earlier = out_of_fold[:, :position]
+        links.append(_fit_link(presence, earlier, target, np.ones(len(texts), bool)))
+        for fold in range(folds if position + 1 < targets.shape[1] else 0):
+            held = fold_of == fold
+            out_of_fold[held, position] = _fit_link(presence, earlier, target, ~held).predicted[held]
+    return _as_model((*seed_words, *categories), hashes, links)
+
+
 def _terms(texts: pa.Array) -> tuple[Words, np.ndarray]:
     """The words in lower case and without punctuation, and for each distinct one the hashes of it and its stems."""
     words = split_words(pc.utf8_lower(pc.replace_substring_regex(texts, r"[^\pL\pM\pN \n]+", " ")))

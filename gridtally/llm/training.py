@@ -1,7 +1,9 @@
-"""A bounded sample of labelled texts, for fitting a classifier in one process."""
+"""Fitting a classifier in one task, on a bounded sample of the labelled texts."""
 
-from collections.abc import Sequence
+import pickle
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +13,10 @@ from pyspark.sql import functions as F
 from gridtally.llm.expressions import decodable_text, text_or_empty
 from gridtally.workspace import checkpoint_and_measure
 
+T = TypeVar("T")
+
+_DRAWN = pa.schema({"ticket": pa.int64(), "marks": pa.list_(pa.bool_())})
+
 
 @dataclass(frozen=True)
 class SampleBound:
@@ -20,15 +26,34 @@ class SampleBound:
     text_bytes: int
 
 
-def labelled_sample(
-    docs: DataFrame, labels: DataFrame, columns: Sequence[str], bound: SampleBound
-) -> tuple[pa.Array, np.ndarray]:
-    """Whole texts, and a matrix of their 0/1 labels in ``columns``, the last of which is the class.
+def fit_on_sample(
+    docs: DataFrame,
+    labels: DataFrame,
+    columns: Sequence[str],
+    bound: SampleBound,
+    fit: Callable[[pa.Array, np.ndarray], T],
+) -> T:
+    """The result of ``fit`` on whole texts and a matrix of their 0/1 labels in ``columns``, the last being the class.
 
     Labels reach texts by ``doc_id``. A label row with a null or any other value in ``columns`` is ignored. Equal
     texts count once, with the label that most of their rows have; a tie gives 1. Texts are drawn in the order
     of their hashes, so the sample doesn't depend on row order, and only the chosen texts are ever shuffled.
+    ``fit`` runs on an executor and must return plain values or arrays.
     """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts, marks = pa.array([], pa.string()), np.empty(0)
+        if received := list(batches):
+            sample = pa.concat_batches(received)
+            texts, marks = sample["text"], sample["marks"].flatten().to_numpy(zero_copy_only=False)
+        fitted = fit(texts, marks.astype(np.int64).reshape(-1, len(columns)))
+        yield pa.record_batch({"fitted": [pickle.dumps(fitted)]})
+
+    together = _labelled_sample(docs, labels, columns, bound).repartition(1).sortWithinPartitions("ticket")
+    return pickle.loads(together.mapInArrow(run, "fitted binary").toArrow()["fitted"][0].as_buffer())
+
+
+def _labelled_sample(docs: DataFrame, labels: DataFrame, columns: Sequence[str], bound: SampleBound) -> DataFrame:
     names = [f"label_{index}" for index in range(len(columns))]
     marks = labels.select("doc_id", *(F.col(column).cast("double") for column in columns)).toDF("doc_id", *names)
     votes = (
@@ -57,11 +82,9 @@ def labelled_sample(
                 chosen[row.ticket] = row.marks
                 room -= row.bytes
 
-    tickets = docs.sparkSession.createDataFrame(pa.table({"ticket": pa.array(list(chosen), pa.int64())}))
-    matching = docs.select(ticket, "text").join(F.broadcast(tickets), "ticket", "left_semi")
-    sample = matching.groupBy("ticket").agg(F.min(decodable_text("text")).alias("text")).toArrow().sort_by("ticket")
-    targets = np.array([chosen[key] for key in sample["ticket"].to_pylist()], np.int64)
-    return sample["text"].combine_chunks(), targets.reshape(-1, len(columns))
+    drawn = pa.table({"ticket": list(chosen), "marks": list(chosen.values())}, schema=_DRAWN)
+    matching = docs.select(ticket, "text").join(F.broadcast(docs.sparkSession.createDataFrame(drawn)), "ticket")
+    return matching.groupBy("ticket", "marks").agg(F.min(decodable_text("text")).alias("text"))
 
 
 def _lowest_tickets(candidates: DataFrame, size: int, wanted: int) -> list[Row]:

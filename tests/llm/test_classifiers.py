@@ -5,6 +5,7 @@ import zlib
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from gridtally.llm.jobs import document_quality, document_toxicity
 from gridtally.llm.logistic import SparseMatrix, fit_logistic, sigmoid
 from gridtally.llm.quality import fit_quality_model, score_quality
 from gridtally.llm.toxicity import fit_toxicity_model, score_toxicity
-from gridtally.llm.training import SampleBound, labelled_sample
+from gridtally.llm.training import SampleBound, fit_on_sample
 from tests.building import frame
 from tests.comparing import assert_rows
 from tests.llm.corpus import DOCS, INSULTS, THREATS, corpus_folder, junk, plan_of, prose, sample_rows, with_abuse
@@ -73,7 +74,7 @@ def test_earlier_categories_feed_the_later_ones(spark, toxicity_model):
     assert insulting.toxicity.toxic > 2 * clean.toxicity.toxic
 
 
-def test_a_later_model_is_trained_on_predictions_by_models_that_never_saw_the_text(spark, monkeypatch):
+def test_a_later_model_is_trained_on_predictions_by_models_that_never_saw_the_text(monkeypatch):
     fit_link, given = toxicity._fit_link, []
 
     def mark_seen_texts(presence, earlier, target, trains):
@@ -81,8 +82,8 @@ def test_a_later_model_is_trained_on_predictions_by_models_that_never_saw_the_te
         return fit_link(presence, earlier, target, trains)._replace(predicted=np.where(trains, 1.0, 0.25))
 
     monkeypatch.setattr(toxicity, "_fit_link", mark_seen_texts)
-    docs = spark.range(40).selectExpr("id AS doc_id", "concat('zwurk ', id) AS text", "id % 2 AS toxic")
-    assert fit_toxicity_model(docs, docs, seed_words={"insult": ["Zwurk"]}).categories == ("insult", "toxic")
+    texts, marks = pa.array([f"zwurk {index}" for index in range(40)]), np.arange(40).reshape(-1, 1) % 2
+    assert toxicity._fit_chain(texts, marks, ["toxic"], {"insult": ["Zwurk"]}, 4).categories == ("insult", "toxic")
     assert given[-1].tolist() == [[0.25]] * 40
 
 
@@ -114,11 +115,13 @@ def test_the_sample_counts_equal_texts_once_and_keeps_its_bounds(spark):
     rows = [*((i, "copied") for i in range(3)), (3, None), (4, "x" * 900), (5, "unmarked"), (None, "no id")]
     marks = [(0, 0), (1, 0), (2, 1), (3, 0), (3, 1), (4, 1), (5, None), (5, 7), (None, 1), (99, 1)]
     docs, labels = frame(spark, DOCS, rows), frame(spark, "doc_id long, mark int", marks)
-    texts, targets = labelled_sample(docs, labels, ["mark"], SampleBound(10, 1000))
-    assert dict(zip(texts.to_pylist(), targets[:, 0])) == {"copied": 0, "": 1}
 
+    def as_given(texts, targets) -> dict:
+        return dict(zip(texts.to_pylist(), targets[:, 0], strict=True))
+
+    assert fit_on_sample(docs, labels, ["mark"], SampleBound(10, 1000), as_given) == {"copied": 0, "": 1}
     many = spark.range(500).selectExpr("id AS doc_id", "string(id) AS text", "int(id < 50) AS mark")
-    assert sorted(labelled_sample(many, many, ["mark"], SampleBound(20, 1000))[1][:, 0]) == [0] * 10 + [1] * 10
+    assert sorted(fit_on_sample(many, many, ["mark"], SampleBound(20, 1000), as_given).values()) == [0] * 10 + [1] * 10
 
 
 def test_logistic_weights_level_the_gradient():
