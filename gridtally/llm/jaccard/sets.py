@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from gridtally.llm.expressions import decodable_text, text_or_empty
 from gridtally.llm.ragged import bounds_of, from_binary, starts_run, to_binary
 from gridtally.llm.tables import shuffle_partitions
-from gridtally.llm.words import extend_hashes, hash_strings, portions, split_words
+from gridtally.llm.words import extend_hashes, hash_strings, in_small_batches, portions, release_memory, split_words
 
 _OWNER_BITS = 12
 _OWNER_MASK = np.uint64(2**_OWNER_BITS - 1)
@@ -50,12 +50,14 @@ def shared_shingles(docs: DataFrame, width: int, threshold: Fraction) -> DataFra
         for batch in batches:
             for part in portions(batch["text"], max_rows=2**_OWNER_BITS):
                 yield from _requests(batch[part], width, buckets)
+        release_memory()
 
     def assemble(messages: pa.Table) -> pa.Table:
         return _assemble(messages, threshold)
 
     return (
-        docs.select(
+        in_small_batches(docs)
+        .select(
             F.col("doc_id").cast("long"),
             text_hash().alias("text_hash"),
             F.monotonically_increasing_id().alias("row_id"),

@@ -19,7 +19,7 @@ from gridtally.llm.offsets import shuffled_place, with_offsets
 from gridtally.llm.ragged import bounds_of, owners_of, to_binary
 from gridtally.llm.tables import stored
 from gridtally.llm.tokens import TOKEN_ID, WordwiseTokenizer, word_leads
-from gridtally.llm.words import portions
+from gridtally.llm.words import in_small_batches, portions, release_memory
 
 # The lengths of a sequence's pieces, longest first.
 Pattern = tuple[int, ...]
@@ -48,8 +48,12 @@ def cut_pieces(docs: DataFrame, tokenizer_definition: str, sequence_length: int,
                 ids, bounds = tokenizer.encode(batch["text"][part])
                 ended = np.insert(ids, bounds[1:], end_id)
                 yield _pieces_of(batch["doc_id"][part], ended, np.diff(bounds) + 1, sequence_length)
+            release_memory()
+        del tokenizer
+        release_memory()
 
-    return docs.select(F.col("doc_id").cast("long"), decodable_text("text").alias("text")).mapInArrow(cut, _PIECES)
+    texts = docs.select(F.col("doc_id").cast("long"), decodable_text("text").alias("text"))
+    return in_small_batches(texts).mapInArrow(cut, _PIECES)
 
 
 def pack_pieces(pieces: DataFrame, sequence_length: int) -> DataFrame:

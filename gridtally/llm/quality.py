@@ -19,7 +19,15 @@ from gridtally.llm.expressions import decodable_text
 from gridtally.llm.logistic import sigmoid
 from gridtally.llm.ragged import bounds_of, take_lists
 from gridtally.llm.training import SampleBound, fit_on_sample
-from gridtally.llm.words import Words, extend_hashes, hash_strings, portions, split_words
+from gridtally.llm.words import (
+    Words,
+    extend_hashes,
+    hash_strings,
+    in_small_batches,
+    portions,
+    release_memory,
+    split_words,
+)
 
 DEFAULT_SAMPLE = SampleBound(texts=6000, text_bytes=24 * 1024 * 1024)
 
@@ -67,6 +75,7 @@ def fit_quality_model(
 
     def fit(texts: pa.Array, targets: np.ndarray) -> dict:
         examples = [(*bag, target) for bag, target in zip(_bags(texts), targets[:, 0]) if len(bag[0])]
+        release_memory()
         random = np.random.default_rng(seed)
         model = QualityModel(
             vectors=np.zeros((2**_BUCKET_BITS, dimensions), np.float32),
@@ -95,10 +104,12 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
         log_odds = np.full(len(texts), prior)
         for part in portions(texts, _PORTION_BYTES):
             log_odds[part] += _mean_effects(texts[part], effects)
+        release_memory()
         return pa.array(sigmoid(log_odds))
 
     # Marked as nondeterministic, or a filter on the score would have it computed twice.
-    return docs.withColumn("score", F.arrow_udf(score, "double").asNondeterministic()(decodable_text("text")))
+    scores = F.arrow_udf(score, "double").asNondeterministic()
+    return in_small_batches(docs).withColumn("score", scores(decodable_text("text")))
 
 
 def _descend(model: QualityModel, buckets: np.ndarray, shares: np.ndarray, target: int, rate: float) -> None:

@@ -20,7 +20,7 @@ from gridtally.llm.expressions import decodable_text
 from gridtally.llm.logistic import SparseMatrix, fit_logistic, sigmoid
 from gridtally.llm.ragged import starts_run
 from gridtally.llm.training import SampleBound, fit_on_sample
-from gridtally.llm.words import Words, hash_strings, portions, split_words
+from gridtally.llm.words import Words, hash_strings, in_small_batches, portions, release_memory, split_words
 
 DEFAULT_SAMPLE = SampleBound(texts=8000, text_bytes=32 * 1024 * 1024)
 
@@ -111,6 +111,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         for part in portions(texts):
             found = _presence(*_terms(texts[part]), model.terms)
             np.add.at(log_odds[part], found.texts, model.term_weights[found.terms])
+        release_memory()
         probabilities = np.zeros(log_odds.shape)
         for position, weights in enumerate(model.chain_weights.T):
             probabilities[:, position] = sigmoid(log_odds[:, position] + (probabilities * weights).sum(axis=1))
@@ -119,7 +120,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     fields = ", ".join(f"`{category}`: double" for category in model.categories)
     # Marked as nondeterministic, or a filter on the scores would have them computed twice.
     scores = F.arrow_udf(score, f"struct<{fields}>").asNondeterministic()
-    return docs.withColumn("toxicity", scores(decodable_text("text")))
+    return in_small_batches(docs).withColumn("toxicity", scores(decodable_text("text")))
 
 
 def _fit_chain(
@@ -143,8 +144,12 @@ def _fit_chain(
 def _terms(texts: pa.Array) -> tuple[Words, np.ndarray]:
     """The words in lower case and without punctuation, and for each distinct one the hashes of it and its stems."""
     words = split_words(pc.utf8_lower(pc.replace_substring_regex(texts, r"[^\pL\pM\pN \n]+", " ")))
-    stems = (~hash_strings(pc.utf8_slice_codeunits(words.vocabulary, 0, length)) for length in _STEM_LENGTHS)
-    return words, np.stack([hash_strings(words.vocabulary), *stems])
+    hashes, lengths = hash_strings(words.vocabulary), pc.utf8_length(words.vocabulary).to_numpy()
+    stems = (
+        np.where(lengths >= length, ~hash_strings(pc.utf8_slice_codeunits(words.vocabulary, 0, length)), hashes)
+        for length in _STEM_LENGTHS
+    )
+    return words, np.stack([hashes, *stems])
 
 
 def _distinct(values: np.ndarray) -> np.ndarray:
@@ -161,25 +166,36 @@ def _presence(words: Words, hashes: np.ndarray, known: np.ndarray) -> _Presence:
     return _Presence((pairs >> 32).astype(np.int32), pairs.astype(np.int32), len(known))
 
 
-def _index_sample(texts: pa.Array) -> tuple[np.ndarray, _Presence]:
-    """The sorted hashes of all the sample's terms, and where they occur."""
-    parts = {part.start: _terms(texts[part]) for part in portions(texts)} or {0: _terms(texts)}
-    known = _distinct(np.concatenate([hashes for _, hashes in parts.values()], axis=1))
-    found = {start: _presence(*terms, known) for start, terms in parts.items()}
-    owners = np.concatenate([start + presence.texts for start, presence in found.items()])
-    return known, _Presence(owners, np.concatenate([presence.terms for presence in found.values()]), len(known))
+def _index_sample(texts: pa.Array) -> tuple[np.ndarray, list[_Presence]]:
+    """The sorted hashes of all the sample's terms, and where they occur. Portions stay apart, to save memory."""
+    parts, known, presence = list(portions(texts)) or [slice(0, 0)], np.empty(0, np.uint64), []
+    for part in parts:
+        known = _distinct(np.append(known, _terms(texts[part])[1]))
+    for part in parts:
+        found = _presence(*_terms(texts[part]), known)
+        presence.append(found._replace(texts=found.texts + part.start))
+        release_memory()
+    return known, presence
+
+
+def _occurrences(presence: list[_Presence], is_wanted: np.ndarray) -> np.ndarray:
+    """Two rows: the texts and the terms of all occurrences of the wanted terms."""
+    return np.hstack([np.stack([part.texts, part.terms])[:, is_wanted[part.terms]] for part in presence])
 
 
-def _contains_any(words: Sequence[str], hashes: np.ndarray, presence: _Presence, text_count: int) -> np.ndarray:
+def _contains_any(words: Sequence[str], hashes: np.ndarray, presence: list[_Presence], text_count: int) -> np.ndarray:
     is_seed = np.isin(hashes, hash_strings(pc.utf8_lower(pa.array(words, pa.string()))))
-    return np.bincount(presence.texts[is_seed[presence.terms]], minlength=text_count) > 0
+    return np.bincount(_occurrences(presence, is_seed)[0], minlength=text_count) > 0
 
 
-def _evidence(presence: _Presence, positive: np.ndarray, negative: np.ndarray) -> np.ndarray:
+def _evidence(presence: list[_Presence], positive: np.ndarray, negative: np.ndarray) -> np.ndarray:
     """The G statistic of each term that is far more common in the ``positive`` texts; 0 for the other terms."""
-    evidence = np.zeros(presence.term_count)
-    classes = (positive, negative)
-    having = np.stack([np.bincount(presence.terms[c[presence.texts]], minlength=presence.term_count) for c in classes])
+
+    def texts_having(is_member: np.ndarray) -> np.ndarray:
+        return sum(np.bincount(part.terms[is_member[part.texts]], minlength=part.term_count) for part in presence)
+
+    having = np.stack([texts_having(positive), texts_having(negative)])
+    evidence = np.zeros(having.shape[1])
     sizes = np.array([[positive.sum()], [negative.sum()]])
     lifted = having[0] * sizes[1] > _LEAST_LIFT * having[1] * sizes[0]
     observed = np.stack([having[:, lifted], sizes - having[:, lifted]])
@@ -189,17 +205,17 @@ def _evidence(presence: _Presence, positive: np.ndarray, negative: np.ndarray) -
     return evidence
 
 
-def _fit_link(presence: _Presence, earlier: np.ndarray, target: np.ndarray, trains: np.ndarray) -> _Link:
+def _fit_link(presence: list[_Presence], earlier: np.ndarray, target: np.ndarray, trains: np.ndarray) -> _Link:
     """Choose terms and fit weights on the texts that ``trains`` marks, and predict all texts."""
     evidence = _evidence(presence, trains & (target == 1), trains & (target == 0))
     telling = evidence >= _LEAST_EVIDENCE
-    terms, used = np.flatnonzero(telling), telling[presence.terms]
+    terms, (rows, occurring) = np.flatnonzero(telling), _occurrences(presence, telling)
     dense = np.column_stack([earlier, np.ones(len(target))])
     dense_rows, dense_columns = np.nonzero(dense)
     features = SparseMatrix(
-        rows=np.concatenate([presence.texts[used], dense_rows]),
-        columns=np.concatenate([np.searchsorted(terms, presence.terms[used]), len(terms) + dense_columns]),
-        values=np.concatenate([np.ones(used.sum()), dense[dense_rows, dense_columns]]),
+        rows=np.concatenate([rows, dense_rows]),
+        columns=np.concatenate([np.searchsorted(terms, occurring), len(terms) + dense_columns]),
+        values=np.concatenate([np.ones(len(rows)), dense[dense_rows, dense_columns]]),
         shape=(len(target), len(terms) + dense.shape[1]),
     )
     penalties = _PENALTY + np.pad((_FIRM_EVIDENCE / evidence[terms]) ** 3, (0, dense.shape[1]))

@@ -7,16 +7,15 @@ from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from gridtally.llm.expressions import decodable_text, text_or_empty
+from gridtally.llm.words import in_small_batches, release_memory
 from gridtally.workspace import checkpoint_and_measure
 
 T = TypeVar("T")
 
-_DRAWN = pa.schema({"ticket": pa.int64(), "marks": pa.list_(pa.bool_())})
-
 
 @dataclass(frozen=True)
 class SampleBound:
@@ -42,18 +41,32 @@ def fit_on_sample(
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts, marks = pa.array([], pa.string()), np.empty(0)
-        if received := list(batches):
-            sample = pa.concat_batches(received)
-            texts, marks = sample["text"], sample["marks"].flatten().to_numpy(zero_copy_only=False)
-        fitted = fit(texts, marks.astype(np.int64).reshape(-1, len(columns)))
-        yield pa.record_batch({"fitted": [pickle.dumps(fitted)]})
+        sample = pa.concat_batches(list(batches))
+        marks = sample["marks"].flatten().cast(pa.int64()).to_numpy().reshape(-1, len(columns))
+        yield pa.record_batch({"fitted": [pickle.dumps(fit(sample["text"], marks))]})
+        release_memory()
+
+    chosen = _draw(docs, labels, columns, bound)
+    if not chosen:
+        return fit(pa.array([], pa.string()), np.empty((0, len(columns)), np.int64))
+    drawn = docs.sparkSession.createDataFrame(pa.table({"ticket": list(chosen), "marks": list(chosen.values())}))
+    together = (
+        docs.select(_ticket(), "text")
+        .join(F.broadcast(drawn), "ticket")
+        .groupBy("ticket", "marks")
+        .agg(F.min(decodable_text("text")).alias("text"))
+        .repartition(1)
+        .sortWithinPartitions("ticket")
+    )
+    return pickle.loads(in_small_batches(together).mapInArrow(run, "fitted binary").toArrow()["fitted"][0].as_buffer())
 
-    together = _labelled_sample(docs, labels, columns, bound).repartition(1).sortWithinPartitions("ticket")
-    return pickle.loads(together.mapInArrow(run, "fitted binary").toArrow()["fitted"][0].as_buffer())
 
+def _ticket() -> Column:
+    return F.xxhash64(text_or_empty("text")).alias("ticket")
 
-def _labelled_sample(docs: DataFrame, labels: DataFrame, columns: Sequence[str], bound: SampleBound) -> DataFrame:
+
+def _draw(docs: DataFrame, labels: DataFrame, columns: Sequence[str], bound: SampleBound) -> dict[int, list[bool]]:
+    """The labels of the chosen texts, by ticket."""
     names = [f"label_{index}" for index in range(len(columns))]
     marks = labels.select("doc_id", *(F.col(column).cast("double") for column in columns)).toDF("doc_id", *names)
     votes = (
@@ -61,12 +74,10 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, columns: Sequence[str],
         .groupBy("doc_id")
         .agg(*(F.sum(2 * F.col(name) - 1).alias(name) for name in names))
     )
-    text = text_or_empty("text")
-    ticket = F.xxhash64(text).alias("ticket")
     is_positive = F.element_at("marks", -1)
     classes = {"negative": ~is_positive, "positive": is_positive}
     candidates, sizes = checkpoint_and_measure(
-        docs.select("doc_id", ticket, F.octet_length(text).alias("bytes"))
+        docs.select("doc_id", _ticket(), F.octet_length(text_or_empty("text")).alias("bytes"))
         .distinct()
         .join(votes, "doc_id")
         .groupBy("ticket")
@@ -81,10 +92,7 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, columns: Sequence[str],
             if row.bytes <= room:
                 chosen[row.ticket] = row.marks
                 room -= row.bytes
-
-    drawn = pa.table({"ticket": list(chosen), "marks": list(chosen.values())}, schema=_DRAWN)
-    matching = docs.select(ticket, "text").join(F.broadcast(docs.sparkSession.createDataFrame(drawn)), "ticket")
-    return matching.groupBy("ticket", "marks").agg(F.min(decodable_text("text")).alias("text"))
+    return chosen
 
 
 def _lowest_tickets(candidates: DataFrame, size: int, wanted: int) -> list[Row]:

@@ -1,5 +1,7 @@
 """Splitting and hashing the words of many texts at once, inside a task."""
 
+import ctypes
+import platform
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -7,12 +9,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import DataFrame
 
 from gridtally.llm.ragged import bounds_of
 
 # The text that a task works on at a time. Its arrays take some thirty times as much memory.
 PORTION_BYTES = 4 * 1024 * 1024
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -24,6 +29,17 @@ class Words(NamedTuple):
     owners: np.ndarray
 
 
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """``docs``, once their session sends Python less than a portion at a time, unless it has a limit of its own.
+
+    Spark's usual batches are tens of megabytes of text, whose buffers lie outside the executor's heap and are
+    rarely given back to the system. The setting has to outlast this call, since it is read when a job runs.
+    """
+    if docs.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        docs.sparkSession.conf.set(_BATCH_BYTES_SETTING, PORTION_BYTES * 3 // 4)
+    return docs
+
+
 def portions(texts: pa.Array, max_bytes: int = PORTION_BYTES, max_rows: int | None = None) -> Iterator[slice]:
     """Consecutive slices that cover ``texts`` within the limits. A longer text is a slice of its own."""
     bounds = bounds_of(pc.binary_length(texts).to_numpy())
@@ -35,6 +51,13 @@ def portions(texts: pa.Array, max_bytes: int = PORTION_BYTES, max_rows: int | No
         start = stop
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. A Python worker outlives its task, and would otherwise keep its peak."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def split_words(texts: pa.Array) -> Words:
     """Split texts at ASCII white space."""
     lists = pc.ascii_split_whitespace(texts)
