@@ -41,6 +41,13 @@ _DOUBLED_WORD_BUCKET = 0
 
 @dataclass(frozen=True)
 class QualityModel:
+    """A trained network, which is linear up to its softmax: each bucket's effect on the log-odds, and their bias."""
+
+    effects: np.ndarray
+    bias: float
+
+
+class _Network(NamedTuple):
     """A vector for each hash bucket, and the softmax layer from a mean vector to the labels 0 and 1."""
 
     vectors: np.ndarray
@@ -73,20 +80,20 @@ def fit_quality_model(
     conflicting labels count. Each of the ``steps`` sees one text. Without any labelled word, all texts score 0.5.
     """
 
-    def fit(texts: pa.Array, targets: np.ndarray) -> dict:
+    def fit(texts: pa.Array, targets: np.ndarray) -> tuple[np.ndarray, float]:
         examples = [(*bag, target) for bag, target in zip(_bags(texts), targets[:, 0]) if len(bag[0])]
         release_memory()
         random = np.random.default_rng(seed)
-        model = QualityModel(
+        network = _Network(
             vectors=np.zeros((2**_BUCKET_BITS, dimensions), np.float32),
             output=random.normal(0, dimensions**-0.5, (dimensions, 2)).astype(np.float32),
             bias=np.zeros(2, np.float32),
         )
         for step, drawn in enumerate(random.permutation(steps) if examples else ()):
-            _descend(model, *examples[drawn % len(examples)], learning_rate * (1 - step / steps))
-        return vars(model)
+            _descend(network, *examples[drawn % len(examples)], learning_rate * (1 - step / steps))
+        return network.vectors @ np.diff(network.output)[:, 0], float(np.diff(network.bias)[0])
 
-    return QualityModel(**fit_on_sample(docs, labels, ["quality"], sample, fit))
+    return QualityModel(*fit_on_sample(docs, labels, ["quality"], sample, fit))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -96,14 +103,11 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     Equal texts score alike, and every row is kept, repeats included. Other columns pass through, nulls and all;
     one named ``score`` is replaced. No rows give no rows.
     """
-    # The layers are linear up to the softmax, so each vector's effect on the log-odds is worked out beforehand.
-    effects = model.vectors @ (model.output[:, 1] - model.output[:, 0])
-    prior = float(model.bias[1] - model.bias[0])
 
     def score(texts: pa.Array) -> pa.Array:
-        log_odds = np.full(len(texts), prior)
+        log_odds = np.full(len(texts), model.bias)
         for part in portions(texts, _PORTION_BYTES):
-            log_odds[part] += _mean_effects(texts[part], effects)
+            log_odds[part] += _mean_effects(texts[part], model.effects)
         release_memory()
         return pa.array(sigmoid(log_odds))
 
@@ -112,17 +116,17 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     return in_small_batches(docs).withColumn("score", scores(decodable_text("text")))
 
 
-def _descend(model: QualityModel, buckets: np.ndarray, shares: np.ndarray, target: int, rate: float) -> None:
+def _descend(network: _Network, buckets: np.ndarray, shares: np.ndarray, target: int, rate: float) -> None:
     """One step on the cross-entropy of one text, scaled so that its mean vector moves alike at any length."""
-    vectors = model.vectors.take(buckets, axis=0)
+    vectors = network.vectors.take(buckets, axis=0)
     mean = shares @ vectors
-    logits = mean @ model.output + model.bias
+    logits = mean @ network.output + network.bias
     error = np.exp(logits - np.logaddexp(*logits))
     error[target] -= 1
-    model.vectors[buckets] = vectors - np.outer(shares * (rate / (shares @ shares)), model.output @ error)
+    network.vectors[buckets] = vectors - np.outer(shares * (rate / (shares @ shares)), network.output @ error)
     layer_step = error * (0.1 * rate / (1 + mean @ mean))
-    model.output[:] -= np.outer(mean, layer_step)
-    model.bias[:] -= layer_step
+    network.output[:] -= np.outer(mean, layer_step)
+    network.bias[:] -= layer_step
 
 
 def _bucket(hashes: np.ndarray) -> np.ndarray:
