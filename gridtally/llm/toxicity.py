@@ -35,6 +35,9 @@ SEED_WORDS = {
 _STEM_LENGTHS = (4, 6)
 _PENALTY = 0.05
 
+# One word may have a telling stem by chance, but hardly two. So a second word with it is a term of its own.
+_WORDS_PER_STEM = 2
+
 # A term is weighed only if the category's texts contain it this many times as often as the others do, and if
 # chance is an unlikely reason: a G statistic of 10.8 is the 0.1% level.
 _LEAST_LIFT = 4
@@ -46,7 +49,10 @@ _FIRM_EVIDENCE = 15
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A column for each category: the weights of the sorted term hashes, and of the earlier categories."""
+    """A column for each category: the weights of the sorted term hashes, and of the earlier categories.
+
+    A hash has two rows of ``term_weights``: for a text's first word with it, and for a second, different one.
+    """
 
     categories: tuple[str, ...]
     terms: np.ndarray
@@ -158,12 +164,22 @@ def _distinct(values: np.ndarray) -> np.ndarray:
 
 
 def _presence(words: Words, hashes: np.ndarray, known: np.ndarray) -> _Presence:
+    """Each of the ``known`` hashes stands for two terms: one word of a text has it, and a second word has it."""
     places = np.searchsorted(known, hashes)
     is_known = places < len(known)
     is_known[is_known] = known[places[is_known]] == hashes[is_known]
-    kinds, positions = np.nonzero(is_known[:, words.codes])
-    pairs = _distinct(words.owners[positions] << 32 | places[kinds, words.codes[positions]])
-    return _Presence((pairs >> 32).astype(np.int32), pairs.astype(np.int32), len(known))
+    # A word too short for a stem stands in for it, which makes no second word.
+    is_known[1:] &= hashes[1:] != hashes[0]
+    matters = is_known.any(axis=0)[words.codes]
+    owners, codes = _halves(_distinct(words.owners[matters] << 32 | words.codes[matters]))
+    kinds, positions = np.nonzero(is_known[:, codes])
+    pairs = np.sort(owners[positions].astype(np.int64) << 32 | places[kinds, codes[positions]] * _WORDS_PER_STEM)
+    pairs += ~starts_run(pairs)
+    return _Presence(*_halves(pairs[starts_run(pairs)]), len(known) * _WORDS_PER_STEM)
+
+
+def _halves(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return (pairs >> 32).astype(np.int32), pairs.astype(np.int32)
 
 
 def _index_sample(texts: pa.Array) -> tuple[np.ndarray, list[_Presence]]:
@@ -185,7 +201,7 @@ def _occurrences(presence: list[_Presence], is_wanted: np.ndarray) -> np.ndarray
 
 def _contains_any(words: Sequence[str], hashes: np.ndarray, presence: list[_Presence], text_count: int) -> np.ndarray:
     is_seed = np.isin(hashes, hash_strings(pc.utf8_lower(pa.array(words, pa.string()))))
-    return np.bincount(_occurrences(presence, is_seed)[0], minlength=text_count) > 0
+    return np.bincount(_occurrences(presence, is_seed.repeat(_WORDS_PER_STEM))[0], minlength=text_count) > 0
 
 
 def _evidence(presence: list[_Presence], positive: np.ndarray, negative: np.ndarray) -> np.ndarray:
@@ -224,10 +240,11 @@ def _fit_link(presence: list[_Presence], earlier: np.ndarray, target: np.ndarray
 
 
 def _as_model(categories: tuple[str, ...], hashes: np.ndarray, links: Sequence[_Link]) -> ToxicityModel:
-    terms = _distinct(np.concatenate([link.terms for link in links]))
+    used = _distinct(np.concatenate([link.terms for link in links]) // _WORDS_PER_STEM)
+    terms = np.add.outer(used * _WORDS_PER_STEM, np.arange(_WORDS_PER_STEM)).ravel()
     term_weights, chain_weights = np.zeros((len(terms), len(links))), np.zeros((len(links), len(links)))
     for position, link in enumerate(links):
         term_weights[np.searchsorted(terms, link.terms), position] = link.term_weights
         chain_weights[:position, position] = link.chain_weights
     biases = np.array([link.bias for link in links])
-    return ToxicityModel(categories, hashes[terms], term_weights, chain_weights, biases)
+    return ToxicityModel(categories, hashes[used], term_weights, chain_weights, biases)

@@ -67,6 +67,19 @@ def test_each_kind_of_abuse_is_found_in_any_spelling_and_at_the_end_of_a_long_te
     assert [[round(p) for p in row] for row in scored] == [[0, 0, 0], [0, 1, 1], [1, 0, 1], [1, 0, 1], [1, 1, 1]]
 
 
+def test_two_words_with_a_stem_tell_more_than_one_word_twice(spark):
+    rng = random.Random(2)
+
+    def with_stems(count: int) -> list[str]:
+        return prose(rng, 30) + [f"zwurkz{ending}" for ending in prose(rng, count)]
+
+    counts = [(0, 0, 0, 0, 0, 0, 1, 1, 2)[index % 9] for index in range(450)]
+    labels = frame(spark, "doc_id long, toxic int", [(index, count // 2) for index, count in enumerate(counts)])
+    model = fit_toxicity_model(documents(spark, map(with_stems, counts)), labels)
+    scored = score_toxicity(documents(spark, [with_stems(1), with_stems(1) * 2, with_stems(2), with_stems(5)]), model)
+    assert [round(row.toxicity.toxic) for row in scored.collect()] == [0, 0, 1, 1]
+
+
 def test_earlier_categories_feed_the_later_ones(spark, toxicity_model):
     assert not np.tril(toxicity_model.chain_weights).any()
     only_chain = replace(toxicity_model, term_weights=toxicity_model.term_weights * [1, 1, 0])
