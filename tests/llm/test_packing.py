@@ -19,6 +19,7 @@ from tests.building import frame
 from tests.llm.corpus import DOCS, sample_rows
 
 AWKWARD_PARTS = [*"  \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u3000ab1'é字😀<!\x00", "'s", "'ll", "the", "<|endoftext|>"]
+AWKWARD_PARTS += [*".,\nZÿ×ßλЖ\u0301", " the", "..."]
 
 
 @cache
@@ -54,6 +55,20 @@ def test_tokenizing_word_by_word_gives_the_ids_of_whole_texts(name, texts):
     assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == [plain_ids(text, name) for text in texts]
 
 
+def test_every_character_of_the_common_alphabets_is_tokenized_as_in_a_whole_text():
+    texts = [f"{sign} a{sign}b {sign}{sign}.\n{sign}," for sign in map(chr, range(0x530))]
+    ids, bounds = both_tokenizers("byte_bpe_50k.json")[1].encode(pa.array(texts))
+    assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == list(map(plain_ids, texts))
+
+
+@pytest.mark.parametrize("added", ["ello", "o.w", "d\nh"])
+def test_an_added_token_is_found_inside_a_word_and_across_a_cut(added):
+    tokenizer, text = Tokenizer.from_str(definition()), "say hello.world\nhello, again"
+    tokenizer.add_tokens([added])
+    wordwise = tokens.WordwiseTokenizer(tokenizer.to_str(), tokens.word_leads(tokenizer.to_str()))
+    assert wordwise.encode(pa.array([text]))[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_a_full_memory_of_words_is_dropped(monkeypatch):
     monkeypatch.setattr(tokens, "_REMEMBERED_BYTES", 0)
     for text in ("one two one", "two three"):
