@@ -23,10 +23,28 @@ from gridtally.workspace import checkpoint
 SHARD_COMPONENTS = 4 * 1024 * 1024
 BATCH_COMPONENTS = 1024 * 1024
 
+# Queries searched together share the blocks that they read. These bound their number and their memory.
 _QUERIES_AT_ONCE = 64
+_SCORES_AT_ONCE = 4 * 1024 * 1024
+
 _HITS = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())])
 
 
+class Hits(NamedTuple):
+    """For each hit, the number of its query, the position of the vector in the index, and the score."""
+
+    queries: np.ndarray
+    positions: np.ndarray
+    scores: np.ndarray
+
+    def merged(self, other: "Hits", k: int) -> "Hits":
+        """Each query's best ``k`` of both, by query and then best first."""
+        both = Hits(*map(np.append, self, other))
+        order = np.lexsort((both.positions, -both.scores, both.queries))
+        ranks = np.arange(len(order)) - np.searchsorted(both.queries[order], both.queries[order])
+        return Hits(*(column[order[ranks < k]] for column in both))
+
+
 class BlockIndex(NamedTuple):
     """Vectors by block, and each block's extremes for each term. The last block is filled up with its last vector."""
 
@@ -46,28 +64,32 @@ class BlockIndex(NamedTuple):
         """For each query and block, a score that no vector there exceeds. A negative weight takes the minimum."""
         return np.maximum(queries, 0) @ self.maxima.T + np.minimum(queries, 0) @ self.minima.T
 
-    def search(self, query: np.ndarray, bounds: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, int]:
-        """The positions and scores of the best ``k`` vectors, ties to the earlier one, and the blocks scored.
+    def search(self, queries: np.ndarray, k: int) -> tuple[Hits, np.ndarray]:
+        """The best ``k`` vectors of each query, ties to the earlier one, and how many blocks each query scored.
 
-        Blocks are taken in runs that double in length, so that numpy does the work.
+        Each query takes its blocks in the order of its bounds, in runs that double in length, and leaves once no
+        bound can compete. A block that one query asks for is read once and scored for all that are still there.
         """
-        _, block_size, terms = self.forward.shape
-        waiting, scored = np.argsort(-bounds, kind="stable"), 0
-        positions, scores = np.empty(0, np.int64), np.empty(0, query.dtype)
-        while len(waiting):
-            run, waiting = waiting[: scored + k], waiting[scored + k :]
-            scored += len(run)
-            found = self.forward[run].reshape(-1, terms) @ query
-            places = np.flatnonzero(found >= scores[-1]) if len(scores) == k else np.arange(len(found))
-            positions = np.append(positions, run[places // block_size] * block_size + places % block_size)
-            scores = np.append(scores, found[places])
-            order = np.lexsort((positions, -scores))
-            best = order[positions[order] < self.size][:k]
-            positions, scores = positions[best], scores[best]
-            if len(best) == k:
-                can_tie = (bounds[waiting] == scores[-1]) & (waiting * block_size < positions[-1])
-                waiting = waiting[(bounds[waiting] > scores[-1]) | can_tie]
-        return positions, scores, scored
+        block_count, block_size, terms = self.forward.shape
+        bounds, block_starts = self.bounds(queries), np.arange(block_count) * block_size
+        in_order, is_waiting, taken = np.argsort(-bounds, axis=1, kind="stable"), np.ones(bounds.shape, bool), 0
+        best, scored = Hits(np.empty(0, int), np.empty(0, int), queries[:0, 0]), np.zeros(len(queries), int)
+        while len(active := np.flatnonzero(is_waiting.any(axis=1))):
+            asked, taken = in_order[active, taken : 2 * taken + k], 2 * taken + k
+            run = np.flatnonzero(np.bincount(asked[is_waiting[active[:, None], asked]]))
+            is_waiting[:, run] = False
+            scored[active] += len(run)
+
+            positions = np.add.outer(block_starts[run], np.arange(block_size)).ravel()
+            positions = positions[positions < self.size]
+            found = queries[active] @ self.forward[run].reshape(-1, terms)[: len(positions)].T
+            rows, columns = _highest(found, k)
+            best = best.merged(Hits(active[rows], positions[columns], found[rows, columns]), k)
+
+            kth = np.searchsorted(best.queries, active, side="right")[:, None] - 1
+            can_tie = (bounds[active] == best.scores[kth]) & (block_starts < best.positions[kth])
+            is_waiting[active] &= (bounds[active] > best.scores[kth]) | can_tie
+        return best, scored
 
 
 def quantised(vector: Column | str, scale: float) -> Column:
@@ -131,14 +153,23 @@ def _search_tile(asking: pa.Table, offered: pa.Table, terms: int, k: int, block_
     queries, vectors = _exact_matrices(asking["components"], offered["components"], terms)
     index = BlockIndex.build(vectors, block_size)
     limits = np.iinfo(np.int64)
-    for start in range(0, len(queries), _QUERIES_AT_ONCE):
-        some = slice(start, start + _QUERIES_AT_ONCE)
-        hits = []
-        for query_id, query, bounds in zip(query_ids[some], queries[some], index.bounds(queries[some])):
-            positions, scores, _ = index.search(query, bounds, k + 1)
-            others = [(found, int(score)) for found, score in zip(ids[positions], scores) if found != query_id]
-            hits += [(query_id, found, min(max(score, limits.min), limits.max)) for found, score in others[:k]]
-        yield pa.record_batch(list(np.array(hits, np.int64).reshape(-1, 3).T), schema=_HITS)
+    at_once = min(_QUERIES_AT_ONCE, math.ceil(_SCORES_AT_ONCE / len(vectors)))
+    for start in range(0, len(queries), at_once):
+        # One more than wanted, since a query may find itself.
+        hits, _ = index.search(queries[start : start + at_once], k + 1)
+        scores = np.array([min(max(int(score), limits.min), limits.max) for score in hits.scores], np.int64)
+        columns = [query_ids[start + hits.queries], ids[hits.positions], scores]
+        yield pa.record_batch(columns, schema=_HITS).filter(columns[0] != columns[1])
+
+
+def _highest(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and columns of each row's ``k`` highest scores, ties to the earlier column."""
+    rest, rows = scores.copy(), np.arange(len(scores))
+    columns = np.empty((min(k, scores.shape[1]), len(scores)), int)
+    for chosen in columns:
+        chosen[:] = rest.argmax(axis=1)
+        rest[rows, chosen] = -np.inf
+    return np.tile(rows, len(columns)), columns.ravel()
 
 
 def _exact_matrices(left: pa.ChunkedArray, right: pa.ChunkedArray, terms: int) -> list[np.ndarray]:

@@ -27,15 +27,16 @@ def brute_force(queries: list[tuple], candidates: list[tuple], k: int) -> list[t
 
 @given(
     arrays(float, st.tuples(st.integers(1, 80), st.just(3)), elements=st.integers(-2, 2)),
-    arrays(float, 3, elements=st.integers(-2, 2)),
+    arrays(float, st.tuples(st.integers(1, 4), st.just(3)), elements=st.integers(-2, 2)),
     st.integers(1, 7),
     st.integers(1, 6),
 )
-def test_pruning_never_changes_the_best_nor_their_ties(vectors, query, block_size, k):
-    index = BlockIndex.build(vectors, block_size)
-    positions, scores, _ = index.search(query, index.bounds(query), k)
-    assert positions.tolist() == np.argsort(-(vectors @ query), kind="stable")[:k].tolist()
-    assert scores.tolist() == (vectors @ query)[positions].tolist()
+def test_pruning_never_changes_the_best_nor_their_ties(vectors, queries, block_size, k):
+    hits, _ = BlockIndex.build(vectors, block_size).search(queries, k)
+    for number, query in enumerate(queries):
+        positions, scores = hits.positions[hits.queries == number], hits.scores[hits.queries == number]
+        assert positions.tolist() == np.argsort(-(vectors @ query), kind="stable")[:k].tolist()
+        assert scores.tolist() == (vectors @ query)[positions].tolist()
 
 
 @pytest.mark.parametrize("noise", [0, 3], ids=["equal vectors", "neighbours alike"])
@@ -43,8 +44,7 @@ def test_most_blocks_are_skipped_where_neighbouring_ids_are_alike(noise):
     rng = np.random.default_rng(0)
     vectors = np.repeat(rng.integers(-50, 50, (4, 16)), 4000, axis=0) + rng.integers(0, noise + 1, (16_000, 16))
     index = BlockIndex.build(vectors.astype(float), 16)
-    query = vectors[5000].astype(float)
-    assert index.search(query, index.bounds(query), 5)[2] <= (250 if noise else 5)
+    assert index.search(vectors[[5000]].astype(float), 5)[1] <= (250 if noise else 5)
 
 
 def test_shards_and_batches_merge_to_the_exact_result(spark, as_if_large, monkeypatch):
