@@ -113,9 +113,10 @@ def top_k_search(queries: DataFrame, candidates: DataFrame, k: int, block_size:
         side.select(F.count("*"), F.zeroifnull(F.max(F.size("vector")))).first() for side in (queries, candidates)
     )
     terms = max(query_terms, candidate_terms, 1)
-    shards = max(math.ceil(candidate_count * terms / SHARD_COMPONENTS), 1)
+    batches = max(math.ceil(query_count * terms / BATCH_COMPONENTS), 1)
+    # Idle cores get further shards, not further batches, since the queries are the cheaper side to copy.
     tasks = 2 * queries.sparkSession.sparkContext.defaultParallelism
-    batches = math.ceil(max(query_count * terms / BATCH_COMPONENTS, tasks / shards))
+    shards = math.ceil(max(candidate_count * terms / SHARD_COMPONENTS, tasks / batches))
 
     def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
         return pa.Table.from_batches(_search_tile(asking, offered, terms, k, block_size), _HITS)
