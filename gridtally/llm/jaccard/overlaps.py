@@ -9,6 +9,7 @@ components are wanted: a first pass compares each set with one part, and the set
 never compared with each other. So a group of true near copies costs in proportion to its size.
 """
 
+from collections.abc import Callable
 from fractions import Fraction
 
 import numpy as np
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from gridtally.llm.ragged import bounds_of, from_lists, owners_of, take_lists
+from gridtally.llm.words import PORTION_BYTES, release_memory
 from gridtally.operators.joins import Lookup
 from gridtally.workspace import checkpoint
 
@@ -38,10 +40,10 @@ def confirmed_links(sets: DataFrame, signatures: DataFrame, threshold: Fraction,
     """
 
     def compare(tile: pa.Table) -> pa.Table:
-        return _compare(tile, threshold)
+        return _and_release(_compare, tile, threshold)
 
     def probe(tile: pa.Table) -> pa.Table:
-        return _probe(tile, threshold)
+        return _and_release(_probe, tile, threshold)
 
     visits = _visits(sets, signatures)
     crowds = Lookup(visits.groupBy("hub").agg(_parts_for(F.lit(True)).alias("parts")).where("parts > 1"), ["hub"])
@@ -55,6 +57,14 @@ def confirmed_links(sets: DataFrame, signatures: DataFrame, threshold: Fraction,
     return links.unionByName(settled.drop("hub"), allowMissingColumns=True)
 
 
+def _and_release(work: Callable[[pa.Table, Fraction], pa.Table], tile: pa.Table, threshold: Fraction) -> pa.Table:
+    """Most tiles are tiny, and leave too little memory behind to be worth giving back."""
+    result = work(tile, threshold)
+    if tile.nbytes > PORTION_BYTES // 4:
+        release_memory()
+    return result
+
+
 def _visits(sets: DataFrame, signatures: DataFrame) -> DataFrame:
     """One row per set and ``hub`` that it goes to, with its ``earlier_hubs``."""
     hubs = (
@@ -114,8 +124,10 @@ def _sides(tile: pa.Table) -> list[np.ndarray]:
 
 def _similar(tile: pa.Table, left: np.ndarray, right: np.ndarray, threshold: Fraction) -> np.ndarray:
     sizes, overlaps = tile["n_shingles"].to_numpy(), _common_counts(*from_lists(tile["shared"]), left, right)
-    unions = sizes[left, None] + sizes[right] - overlaps
-    return (overlaps * threshold.denominator >= unions * threshold.numerator) & (left[:, None] != right)
+    # overlap / (one size + other size - overlap) >= threshold, rearranged to need no second matrix.
+    overlaps *= threshold.denominator + threshold.numerator
+    overlaps -= sizes[left, None] * threshold.numerator
+    return (overlaps >= sizes[right] * threshold.numerator) & (left[:, None] != right)
 
 
 def _compare(tile: pa.Table, threshold: Fraction) -> pa.Table:
@@ -182,7 +194,7 @@ def _has(codes: np.ndarray, bounds: np.ndarray, wanted: np.ndarray, code_count:
 def _least_reachable(ids: np.ndarray, one_end: np.ndarray, other_end: np.ndarray) -> np.ndarray:
     """For each of the distinct ``ids``, the least that the links between these positions lead to."""
     in_order, ranks = np.unique(ids, return_inverse=True)
-    roots, ends = np.arange(len(ids)), np.stack([ranks[one_end], ranks[other_end]])
+    roots, ends = np.arange(len(ids), dtype=np.int32), np.stack([ranks[one_end], ranks[other_end]], dtype=np.int32)
     while ends.size:
         np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
         while (roots != roots[roots]).any():

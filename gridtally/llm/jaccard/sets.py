@@ -30,6 +30,7 @@ _HASH_BITS = 64 - _OWNER_BITS
 # Shared shingles carry their frequency above the hash, on a scale with this many steps to a doubling.
 _STEPS_PER_DOUBLING = 4
 
+_TEXT_BYTES_PER_BLOCK = 4 * 1024 * 1024
 _TEXT_BYTES_PER_BUCKET = 16 * 1024 * 1024
 
 _DOCUMENT = "doc_id: long, text_hash: long, row_id: long, n_shingles: long"
@@ -48,12 +49,14 @@ def shared_shingles(docs: DataFrame, width: int, threshold: Fraction) -> DataFra
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in portions(batch["text"], max_rows=2**_OWNER_BITS):
+            for part in portions(batch["text"], _TEXT_BYTES_PER_BLOCK, max_rows=2**_OWNER_BITS):
                 yield from _requests(batch[part], width, buckets)
         release_memory()
 
     def assemble(messages: pa.Table) -> pa.Table:
-        return _assemble(messages, threshold)
+        documents = _assemble(messages, threshold)
+        release_memory()
+        return documents
 
     return (
         in_small_batches(docs)
@@ -83,6 +86,10 @@ def frequency_of(shingle: Column) -> Column:
 
 def _entries(texts: pa.Array, width: int) -> np.ndarray:
     """The sorted, distinct entries of a block."""
+    return np.sort(np.concatenate([_entries_of_portion(texts[part], width) + part.start for part in portions(texts)]))
+
+
+def _entries_of_portion(texts: pa.Array, width: int) -> np.ndarray:
     words = split_words(pc.ascii_lower(texts))
     hashes = np.pad(hash_strings(words.vocabulary)[words.codes], (0, width))
     count = len(words.codes)

@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 from tokenizers.models import BPE
 
 from gridtally.llm.ragged import bounds_of, from_binary, take_lists, to_binary
-from gridtally.llm.words import portions
+from gridtally.llm.words import portions, release_memory
 
 TOKEN_ID = np.dtype("<u4")
 
@@ -60,6 +60,7 @@ class WordwiseTokenizer:
         self._merger = _merges_alone(self._tokenizer) if leads.any() else None
         self._leads = leads
         self._forget()
+        release_memory()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, without special tokens added, and the bounds between the texts."""

@@ -206,14 +206,14 @@ def _contains_any(words: Sequence[str], hashes: np.ndarray, presence: list[_Pres
 
 def _evidence(presence: list[_Presence], positive: np.ndarray, negative: np.ndarray) -> np.ndarray:
     """The G statistic of each term that is far more common in the ``positive`` texts; 0 for the other terms."""
-
-    def texts_having(is_member: np.ndarray) -> np.ndarray:
-        return sum(np.bincount(part.terms[is_member[part.texts]], minlength=part.term_count) for part in presence)
-
-    having = np.stack([texts_having(positive), texts_having(negative)])
+    having = np.zeros((2, presence[0].term_count), np.int32)
+    for counts, is_member in zip(having, (positive, negative)):
+        for part in presence:
+            np.add.at(counts, part.terms[is_member[part.texts]], np.int32(1))
     evidence = np.zeros(having.shape[1])
     sizes = np.array([[positive.sum()], [negative.sum()]])
-    lifted = having[0] * sizes[1] > _LEAST_LIFT * having[1] * sizes[0]
+    seen = np.flatnonzero(having[0])
+    lifted = seen[having[0, seen] * sizes[1] > _LEAST_LIFT * having[1, seen] * sizes[0]]
     observed = np.stack([having[:, lifted], sizes - having[:, lifted]])
     expected = observed.sum(axis=1, keepdims=True) * sizes / sizes.sum()
     ratios = np.divide(observed, expected, out=np.ones(observed.shape), where=observed > 0)

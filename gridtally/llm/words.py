@@ -14,7 +14,10 @@ from pyspark.sql import DataFrame
 from gridtally.llm.ragged import bounds_of
 
 # The text that a task works on at a time. Its arrays take some thirty times as much memory.
-PORTION_BYTES = 4 * 1024 * 1024
+PORTION_BYTES = 1024 * 1024
+
+# The text that Spark sends to Python at a time.
+BATCH_BYTES = 3 * 1024 * 1024
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -30,13 +33,13 @@ class Words(NamedTuple):
 
 
 def in_small_batches(docs: DataFrame) -> DataFrame:
-    """``docs``, once their session sends Python less than a portion at a time, unless it has a limit of its own.
+    """``docs``, once their session sends Python only ``BATCH_BYTES`` at a time, unless it has a limit of its own.
 
     Spark's usual batches are tens of megabytes of text, whose buffers lie outside the executor's heap and are
     rarely given back to the system. The setting has to outlast this call, since it is read when a job runs.
     """
     if docs.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        docs.sparkSession.conf.set(_BATCH_BYTES_SETTING, PORTION_BYTES * 3 // 4)
+        docs.sparkSession.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
     return docs
 
 

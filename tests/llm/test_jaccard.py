@@ -13,6 +13,7 @@ from gridtally.llm.jaccard import overlaps, sets
 from gridtally.llm.jaccard.join import drop_near_duplicates, jaccard_components
 from gridtally.llm.jaccard.signatures import cheapest_boundary, signatures
 from gridtally.llm.jobs import near_copy_groups
+from gridtally.llm.words import PORTION_BYTES
 from tests.building import frame
 from tests.comparing import assert_rows
 from tests.llm.corpus import DOCS, assert_job_matches_sql, edited, prose
@@ -112,6 +113,12 @@ def test_without_any_shingle(spark, rows):
     assert_rows(jaccard_components(frame(spark, DOCS, rows), count_links=True), brute_force(rows, 5, 0.8))
 
 
+def test_a_block_of_several_portions_keeps_each_document_its_own_shingles():
+    entries = sets._entries(pa.array(["a b", "c " * PORTION_BYTES, "", "b c d"]), 1)
+    assert entries.dtype == "uint64" and entries.tolist() == sorted(entries.tolist())
+    assert sorted(sets._owners(entries)) == [0, 0, 1, 3, 3, 3]
+
+
 def test_answers_about_another_reading_of_a_block_are_noticed():
     def messages(text: str) -> list[pa.RecordBatch]:
         block = pa.record_batch({"doc_id": [1], "text_hash": [1], "row_id": [0], "text": [text]})
