@@ -36,8 +36,8 @@ class Lookup:
         self.table, self.measures = checkpoint_and_measure(
             table,
             row_count=F.count("*"),
-            key_bytes=_total_bytes(table.schema[key] for key in keys),
-            row_bytes=_total_bytes(table.schema),
+            key_bytes=total_bytes(table.schema[key] for key in keys),
+            row_bytes=total_bytes(table.schema),
             **measures,
         )
         self.row_count = self.measures["row_count"]
@@ -90,7 +90,8 @@ def _frequent_values(rows: DataFrame, value: Column) -> list:
     return [row.value for row in frequent.orderBy(F.desc("copies")).take(_MAX_HOT_KEYS)]
 
 
-def _total_bytes(fields: Iterable[StructField]) -> Column:
+def total_bytes(fields: Iterable[StructField]) -> Column:
+    """An aggregate that estimates the memory which these columns take, uncompressed."""
     widths = []
     for field in fields:
         match field.dataType:

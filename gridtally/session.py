@@ -32,12 +32,14 @@ def get_session(app_name: str = "gridtally", settings: Mapping[str, str] | None
     return SparkSession.builder.appName(app_name).config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+def run_together(
+    spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = _MAX_CONCURRENT_ACTIONS
+) -> list[T]:
     """Submit independent Spark actions at once, so that small ones don't leave the cluster idle.
 
     Results come in the order of ``actions``. The first failure is raised once all have ended.
     """
-    with ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
 

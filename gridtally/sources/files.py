@@ -102,6 +102,21 @@ def remove_folder(spark: SparkSession, path: str) -> None:
     system.delete(location, True)
 
 
+def remove_file(spark: SparkSession, path: str) -> None:
+    """Delete a file that this run has made. Fails if it stays."""
+    system, location = _locate(spark, path)
+    if not system.delete(location, False):
+        raise OSError(f"Can't delete {path}")
+
+
+def move_file(spark: SparkSession, path: str, target: str) -> None:
+    """Give a file an unused path on the same file system."""
+    system, location = _locate(spark, path)
+    _, destination = _locate(spark, target)
+    if system.exists(destination) or not system.rename(location, destination):
+        raise OSError(f"Can't move {path} to {target}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _locate(spark, path)

@@ -11,23 +11,31 @@ import math
 import uuid
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridtally.functions.periods import time_literal
-from gridtally.operators.joins import Lookup, union_all
+from gridtally.operators.joins import Lookup, total_bytes, union_all
 from gridtally.schema import conformed, no_rows
+from gridtally.session import run_together, with_settings
 from gridtally.sources import files
 
 # A partition that writes have spread over this many folders is gathered into one again.
 MAX_FOLDERS = 64
 
+# A compacting task sorts about this many bytes of rows. In memory, rows take dozens of times their size in Parquet.
+SORT_BYTES = 128 * 1024 * 1024
+
 _PARTITION = "part"
 _WRITE_NO = "write_no"
 _NO_MARKER_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
+# A task that may keep a file open for each of a few partitions needn't first sort all its rows by partition.
+_SEVERAL_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
+
 Step = Callable[[DataFrame], DataFrame]
 
 
@@ -123,7 +131,8 @@ class VersionedTable:
         """
         if initial is not None and not self._current().seeded:
             unknown = _without(conformed(initial, self.schema), self.read(), keys)
-            self._commit(self._laid_out(unknown), seeds=True)
+            with with_settings(self.spark, _SEVERAL_OPEN_FILES):
+                self._commit(self._laid_out(unknown), seeds=True)
         if self._holds(batch_id):
             return
         if scattered := self._scattered():
@@ -156,16 +165,20 @@ class VersionedTable:
         """Rewrite the partitions that have several folders or needlessly many files, sorted by ``order``.
 
         The new files have about ``file_bytes`` at most, and none of the replaced rows. Readers see no change.
+        Rows are sorted in pieces of about ``SORT_BYTES``, which are then copied end to end into those files.
         """
-        untidy = {}
-        for name, folders in self._current().partitions.items():
+        current, untidy = self._current(), {}
+        for name, folders in current.partitions.items():
             file_count, size = files.total_size(self.spark, *(f"{self.path}/{folder}" for folder in folders))
             if len(folders) > 1 or file_count > 2 * math.ceil(size / file_bytes):
                 untidy[name] = size
         if untidy:
+            stored = _read_stored(self.spark, self.path, self.schema, current.folders(untidy))
+            [row_bytes] = stored.agg(total_bytes(self.schema)).first()
+            piece_count = math.ceil(max(row_bytes / SORT_BYTES, sum(untidy.values()) / file_bytes))
             rows, in_order = self.read(untidy).withColumn(_PARTITION, self.partition), [_PARTITION, *order]
-            ranges = rows.repartitionByRange(math.ceil(sum(untidy.values()) / file_bytes), *in_order)
-            self._commit(ranges.sortWithinPartitions(*in_order), untidy)
+            pieces = rows.repartitionByRange(piece_count, *in_order).sortWithinPartitions(*in_order)
+            self._commit(pieces, untidy, file_bytes=file_bytes)
 
     def reclaim(self) -> None:
         """Delete the folders that this object wrote and has since replaced. Reads begun before that will fail.
@@ -202,6 +215,7 @@ class VersionedTable:
         batch_id: int | None = None,
         upsert_keys: Sequence[str] = (),
         seeds: bool = False,
+        file_bytes: int | None = None,
     ) -> None:
         before = self._current()
         write = f"data/{uuid.uuid4().hex}"
@@ -216,6 +230,8 @@ class VersionedTable:
                 upserts.append(folder)
             partitions[name] = [*partitions.get(name, []), folder]
             self._own_folders.add(folder)
+        if file_bytes is not None:
+            self._fill_files(write, file_bytes)
         after = _Version(
             number=before.number + 1,
             batch_id=before.batch_id if batch_id is None else batch_id,
@@ -228,6 +244,36 @@ class VersionedTable:
         files.publish_text(self.spark, _version_path(self.path, after.number), json.dumps(asdict(after)))
         self._last_seen = after
 
+    def _fill_files(self, write: str, file_bytes: int) -> None:
+        """Put neighbouring files together up to ``file_bytes``, in a new write that no version names yet."""
+        folders = (f"{write}/{entry}" for entry in files.list_names(self.spark, f"{self.path}/{write}"))
+        groups = (group for folder in folders for group in self._neighbours(folder, file_bytes))
+        copies = [partial(self._concatenate, group) for group in groups if len(group) > 1]
+        run_together(self.spark, copies, at_once=self.spark.sparkContext.defaultParallelism)
+
+    def _neighbours(self, folder: str, file_bytes: int) -> list[list[str]]:
+        """A folder's files in the order of the tasks that wrote them, in groups that fit ``file_bytes``."""
+        groups, room = [], 0
+        for name in sorted(files.list_names(self.spark, f"{self.path}/{folder}"), key=_task_number):
+            size = files.total_size(self.spark, f"{self.path}/{folder}/{name}").bytes
+            if size > room:
+                groups.append([])
+                room = file_bytes
+            groups[-1].append(f"{folder}/{name}")
+            room -= size
+        return groups
+
+    def _concatenate(self, pieces: Sequence[str]) -> None:
+        """Stream newly written files, in order, into one that takes their place."""
+        draft = f"{self.path}/{pieces[0]}.draft"
+        rows = union_all(_read_stored(self.spark, self.path, self.schema, [piece]) for piece in pieces)
+        rows.coalesce(1).write.options(**_NO_MARKER_FILE, maxRecordsPerFile=0).parquet(draft)
+        [name] = files.list_names(self.spark, draft)
+        for piece in pieces:
+            files.remove_file(self.spark, f"{self.path}/{piece}")
+        files.move_file(self.spark, f"{draft}/{name}", f"{self.path}/{pieces[0]}")
+        files.remove_folder(self.spark, draft)
+
 
 def read_versioned(spark: SparkSession, path: str, partitions: Collection[str] | None = None) -> DataFrame:
     """Read the current version of any table that a job has stored, given only its path."""
@@ -267,6 +313,16 @@ def _newest_version(spark: SparkSession, path: str, known: _Version = _Version()
     return _Version(**json.loads(files.read_text(spark, _version_path(path, number))))
 
 
+def _task_number(file_name: str) -> int:
+    return int(file_name.split("-")[1])
+
+
+def _read_stored(spark: SparkSession, path: str, schema: StructType, entries: Collection[str]) -> DataFrame:
+    """All rows in these folders or files of a table, replaced or not, with the number of their write."""
+    reader = spark.read.schema(StructType([*schema]).add(_WRITE_NO, "integer"))
+    return reader.parquet(*(f"{path}/{entry}" for entry in sorted(entries)))
+
+
 def _scan(
     spark: SparkSession,
     path: str,
@@ -276,8 +332,7 @@ def _scan(
     narrowed: Step = lambda stored: stored,
 ) -> DataFrame:
     def read(folders: Collection[str]) -> DataFrame:
-        reader = spark.read.schema(StructType([*schema]).add(_WRITE_NO, "integer"))
-        return narrowed(reader.parquet(*(f"{path}/{folder}" for folder in sorted(folders))))
+        return narrowed(_read_stored(spark, path, schema, folders))
 
     folders = set(version.folders(partitions))
     if not folders:
