@@ -13,7 +13,7 @@ from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -31,6 +31,7 @@ SORT_BYTES = 128 * 1024 * 1024
 
 _PARTITION = "part"
 _WRITE_NO = "write_no"
+_UPSERT_NO = "upsert_no"
 _NO_MARKER_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 # A task that may keep a file open for each of a few partitions needn't first sort all its rows by partition.
@@ -176,8 +177,7 @@ class VersionedTable:
             stored = _read_stored(self.spark, self.path, self.schema, current.folders(untidy))
             [row_bytes] = stored.agg(total_bytes(self.schema)).first()
             piece_count = math.ceil(max(row_bytes / SORT_BYTES, sum(untidy.values()) / file_bytes))
-            rows, in_order = self.read(untidy).withColumn(_PARTITION, self.partition), [_PARTITION, *order]
-            pieces = rows.repartitionByRange(piece_count, *in_order).sortWithinPartitions(*in_order)
+            pieces = self._read_in_ranges(untidy, piece_count, order).sortWithinPartitions(_PARTITION, *order)
             self._commit(pieces, untidy, file_bytes=file_bytes)
 
     def reclaim(self) -> None:
@@ -208,6 +208,25 @@ class VersionedTable:
         partitioned = conformed(rows, self.schema).withColumn(_PARTITION, self.partition)
         return partitioned.hint("rebalance", _PARTITION) if gather or self.rebalance else partitioned
 
+    def _read_in_ranges(self, partitions: Collection[str], count: int, order: Sequence[str]) -> DataFrame:
+        """The rows that ``read`` gives, with their partition, in ``count`` ranges of partition and ``order``."""
+
+        def in_ranges(rows: DataFrame) -> DataFrame:
+            return rows.withColumn(_PARTITION, self.partition).repartitionByRange(count, _PARTITION, *order)
+
+        current = self._current()
+        folders = set(current.folders(partitions))
+        upserts = folders.intersection(current.upserts)
+        if not upserts or not set(order) <= set(current.keys):
+            return in_ranges(self.read(partitions))
+
+        # All rows of a key meet in one range, which spares a join. Sampling the ranges would run that join twice.
+        read = partial(_read_stored, self.spark, self.path, self.schema)
+        stored = union_all([read(folders - upserts), read(upserts).withColumn(_UPSERT_NO, F.col(_WRITE_NO))])
+        newest = F.max(_UPSERT_NO).over(Window.partitionBy(_PARTITION, *current.keys))
+        is_current = F.zeroifnull(_WRITE_NO) >= F.zeroifnull(_UPSERT_NO)
+        return in_ranges(stored).withColumn(_UPSERT_NO, newest).where(is_current).drop(_WRITE_NO, _UPSERT_NO)
+
     def _commit(
         self,
         laid_out: DataFrame,

@@ -42,6 +42,36 @@ def test_no_task_sorts_all_the_rows_of_a_file(spark, store, tmp_path):
     assert values_in_file_order(tmp_path) == VALUES
 
 
+def test_replaced_values_are_dropped_in_the_one_shuffle_that_sorts(spark, store, tmp_path, as_if_large):
+    store.merge(table(spark, "run_points", [{**point, "field_value": -1.0} for point in POINTS[::2]]))
+    stages = shuffled_rows_by_stage(spark, lambda: compact_and_report(store))
+    assert [sum(stage) for stage in stages if sum(stage) > 100] == [len(POINTS) + len(POINTS[::2])]
+    assert max(map(max, stages)) < len(POINTS) / 6
+    assert values_in_file_order(tmp_path) == sorted([*((time, -1.0) for time, _ in VALUES[::2]), *VALUES[1::2]])
+
+
+@pytest.mark.parametrize("order", ["point_time", "field_value"])
+def test_only_a_later_merge_replaces_a_value_whatever_the_order_of_the_files(spark, tmp_path, any_size, order):
+    store = PointStore.under(spark, str(tmp_path))
+
+    def points(*hours_and_values):
+        rows = [run_point(at("2024-01-01", hour), value) | {"tag_custom": None} for hour, value in hours_and_values]
+        return table(spark, "run_points", rows)
+
+    store.append(points((0, 9.0), (0, 9.0), (1, 8.0), (1, 7.0), (2, 6.0)))
+    store.merge(points((1, 5.0), (2, 4.0)))
+    store.append(points((1, 3.0), (2, 2.0)))
+    store.merge(points((2, 1.0), (3, 0.0)))
+    store.table.compact(1024 * 1024, [order])
+    store.table.reclaim()
+
+    kept = [(0, 9.0), (0, 9.0), (1, 3.0), (1, 5.0), (2, 1.0), (3, 0.0)]
+    assert sorted(values_in_file_order(tmp_path)) == [(at("2024-01-01", hour), value) for hour, value in kept]
+    [path] = data_files(tmp_path)
+    column = pq.ParquetFile(path).read()[order].to_pylist()
+    assert column == sorted(column)
+
+
 def test_files_are_filled_in_time_order_up_to_the_target_size(store, tmp_path):
     _, after = compact_and_report(store, file_megabytes=1 / 16)
     sizes = [path.stat().st_size for path in data_files(tmp_path)]
